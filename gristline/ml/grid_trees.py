@@ -1,0 +1,209 @@
+"""Boosted trees and other tree ensembles on a few inputs, from a single aggregation of the data.
+
+Trees on binned inputs cannot tell the rows of one grid cell apart. So Spark sums weights and labels per cell,
+once, and the ensembles grow on those sums, each in a task of its own. The grid has at most `MAX_CELLS` cells
+whatever the number of rows. MLlib reads all rows again for every level of every boosted tree; use it when
+there are too many inputs for a grid.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gristline.functions.arrays import to_matrix
+from gristline.ml.encoding import Layout
+from gristline.ml.examples import Block, map_tasks, sample_by_task, task_sizes
+from gristline.ml.linear import sigmoid
+from gristline.plans.parallel import shuffle_width
+
+MAX_CELLS = 2**19
+MAX_BINS, MIN_BINS = 32, 4
+_TINY = 1e-12
+
+
+@dataclass(frozen=True)
+class TreeSpec:
+    """`kind` is 'tree', 'forest', 'boosted' or 'adaptive' for labels 0 and 1, or 'boosted_regression'."""
+
+    kind: str
+    depth: int
+    trees: int = 1
+    rate: float = 0.1
+    min_leaf: float = _TINY
+    impurity: str = "gini"
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble:
+    """Complete binary trees, one per row of each array. Node n's children are 2n + 1 and, above the cut, 2n + 2."""
+
+    features: np.ndarray
+    cuts: np.ndarray
+    leaves: np.ndarray
+    gives_log_odds: bool
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """The predicted value, or the probability of class 1."""
+        total, flat, starts = np.zeros(len(x)), x.ravel(), np.arange(len(x)) * x.shape[1]
+        for features, cuts, leaves in zip(self.features, self.cuts, self.leaves):
+            node = 1 + (x[:, features[0]] > cuts[0])
+            for _ in range(len(features).bit_length() - 1):
+                node = 2 * node + 1 + (flat[starts + features[node]] > cuts[node])
+            total += leaves[node - len(features)]
+        return sigmoid(total) if self.gives_log_odds else total
+
+
+def _purity(weight: np.ndarray, total: np.ndarray, impurity: str) -> np.ndarray:
+    """What a split should raise. For 0 and 1, reducing the variance is reducing Gini impurity."""
+    mean = total / np.maximum(weight, _TINY)
+    if impurity == "entropy":
+        return total * np.log(np.maximum(mean, _TINY)) + (weight - total) * np.log(np.maximum(1 - mean, _TINY))
+    return total * mean
+
+
+class _Grid:
+    """The occupied cells of one task. Every feature's values share one list of slots."""
+
+    def __init__(self, corners: np.ndarray):
+        values, codes = zip(*(np.unique(column, return_inverse=True) for column in corners.T))
+        starts = np.cumsum([0, *map(len, values)])
+        self.cuts, self.owner = np.concatenate(values), np.repeat(np.arange(len(values)), np.diff(starts))
+        self.slots = np.array(codes) + starts[:-1, None]
+        self.up_to = np.triu(self.owner[:, None] == self.owner).astype(float)
+
+    def grow(
+        self, weight: np.ndarray, total: np.ndarray, spec: TreeSpec, offered: Callable | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A tree's features and cuts, level by level, and the leaf of each cell."""
+        node, cells, features, cuts = np.zeros(len(weight), int), np.arange(len(weight)), [], []
+        for nodes in (2**level for level in range(spec.depth)):
+            slots, shape = (node * len(self.cuts) + self.slots).ravel(), (nodes, len(self.cuts))
+            whole = [np.bincount(node, sums, nodes)[:, None] for sums in (weight, total)]
+            left = [
+                np.bincount(slots, np.tile(sums, len(self.slots)), math.prod(shape)).reshape(shape) @ self.up_to
+                for sums in (weight, total)
+            ]
+            right = [both - one for both, one in zip(whole, left)]
+            gain = _purity(*left, spec.impurity) + _purity(*right, spec.impurity) - _purity(*whole, spec.impurity)
+            gain *= np.minimum(left[0], right[0]) >= np.maximum(spec.min_leaf, 1e-9 * whole[0])
+            if offered is not None:
+                gain *= offered(nodes)[:, self.owner]
+            best, splits = gain.argmax(axis=1), gain.max(axis=1) > _TINY * whole[0][:, 0]
+            features.append(self.owner[best])
+            cuts.append(np.where(splits, self.cuts[best], np.inf))
+            node = 2 * node + (splits[node] & (self.slots[self.owner[best][node], cells] > best[node]))
+        return np.concatenate(features), np.concatenate(cuts), node
+
+
+def _leaf_ratios(leaf: np.ndarray, above: np.ndarray, below: np.ndarray, spec: TreeSpec) -> np.ndarray:
+    return np.bincount(leaf, above, 2**spec.depth) / np.maximum(np.bincount(leaf, below, 2**spec.depth), _TINY)
+
+
+def _log_odds(share: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(share, _TINY) / np.maximum(1 - share, _TINY))
+
+
+def _single(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
+    features, cuts, leaf = grid.grow(weight, total, spec)
+    yield features, cuts, _leaf_ratios(leaf, total, weight, spec)
+
+
+def _forest(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
+    """Each tree sees a Poisson bootstrap of the rows, and each node the square root of the features."""
+    random, width = np.random.default_rng(0), len(grid.slots)
+
+    def offered(nodes: int) -> np.ndarray:
+        return random.random((nodes, width)).argsort(axis=1) < math.ceil(math.sqrt(width))
+
+    for _ in range(spec.trees):
+        ones, zeros = random.poisson([total, weight - total]).astype(float)
+        features, cuts, leaf = grid.grow(ones + zeros, ones, spec, offered)
+        yield features, cuts, _leaf_ratios(leaf, ones, ones + zeros, spec) / spec.trees
+
+
+def _gradient_boosted(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
+    """Each tree fits the residuals, and its leaves take a damped Newton step (Friedman, 2001)."""
+    classifies, mean = spec.kind == "boosted", total.sum() / weight.sum()
+    start = _log_odds(mean) if classifies else mean
+    fitted = np.full(len(weight), start)
+    for number in range(spec.trees):
+        expected = sigmoid(fitted) if classifies else fitted
+        residual, curvature = total - weight * expected, weight * (expected * (1 - expected) if classifies else 1)
+        features, cuts, leaf = grid.grow(weight, residual, spec)
+        steps = spec.rate * _leaf_ratios(leaf, residual, curvature, spec)
+        fitted = fitted + steps[leaf]
+        yield features, cuts, steps + (start if number == 0 else 0)
+
+
+def _adaptive(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
+    """Real AdaBoost: rows weigh more the worse they are fitted (Friedman, Hastie and Tibshirani, 2000)."""
+    fitted = np.zeros(len(weight))
+    for _ in range(spec.trees):
+        ones, zeros = total * np.exp(-fitted / 2), (weight - total) * np.exp(fitted / 2)
+        features, cuts, leaf = grid.grow(ones + zeros, ones, spec)
+        steps = spec.rate * _log_odds(_leaf_ratios(leaf, ones, ones + zeros, spec))
+        fitted = fitted + steps[leaf]
+        yield features, cuts, steps
+
+
+_GROWERS = {
+    "tree": _single,
+    "forest": _forest,
+    "boosted": _gradient_boosted,
+    "boosted_regression": _gradient_boosted,
+    "adaptive": _adaptive,
+}
+
+
+def _bin_edges(sample: Block, layout: Layout) -> list[np.ndarray]:
+    """Upper bin edges per feature: 0.5 for indicators, and for numbers as many quantiles as the grid allows."""
+    x, _, weight = sample
+    columns = [np.unique(x[:, slot], return_inverse=True) for slot in range(layout.numbers)]
+    budget = MAX_CELLS / math.prod(levels + 1 for levels in layout.levels)
+    if budget < MIN_BINS ** len(columns):
+        raise ValueError("These inputs do not fit a grid. Use an MLlib ensemble from gristline.ml.estimators.")
+    edges = {}
+    for done, slot in enumerate(sorted(range(len(columns)), key=lambda slot: len(columns[slot][0]))):
+        values, codes = columns[slot]
+        bins = min(MAX_BINS, int(budget ** (1 / (len(columns) - done))))
+        shares = np.bincount(codes, weight).cumsum() / weight.sum()
+        last = np.arange(len(values)) if len(values) <= bins else np.searchsorted(shares, np.arange(1, bins) / bins)
+        last = np.unique(last[last < len(values) - 1])
+        edges[slot] = np.append((values[last] + values[last + 1]) / 2, np.inf)
+        budget /= len(edges[slot])
+    return [edges.get(slot, np.array([0.5, np.inf])) for slot in range(x.shape[1])]
+
+
+def fit_trees(examples: DataFrame, layout: Layout, specs: Sequence[TreeSpec]) -> dict[int, list[TreeEnsemble]]:
+    """Grow every spec on every task."""
+    samples = sample_by_task(examples, task_sizes(examples))
+    edges = {task: _bin_edges(sample, layout) for task, sample in samples.items()}
+
+    def upper_corner(task: int, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([ends[np.searchsorted(ends, column)] for ends, column in zip(edges[task], x.T)])
+
+    def grow(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+        spec, corners = specs[key[1].as_py()], to_matrix(cells["corner"])
+        order = np.lexsort(corners.T)
+        sums = (cells[name].to_numpy()[order] for name in ("weight", "total"))
+        arrays = [np.array(part) for part in zip(*_GROWERS[spec.kind](_Grid(corners[order]), *sums, spec))]
+        return pa.table({"task": pa.array(key[:1]), "setting": pa.array(key[1:]), "trees": [pickle.dumps(arrays)]})
+
+    grown = (
+        examples.groupBy("task", map_tasks(upper_corner).alias("corner"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(weight * label) AS total"))
+        .selectExpr("*", f"explode(sequence(0, {len(specs) - 1})) AS setting")
+        .repartition(shuffle_width(examples.sparkSession), "task", "setting")
+        .groupBy("task", "setting")
+        .applyInArrow(grow, "task int, setting int, trees binary")
+    )
+    models = {task: [] for task in edges}
+    for task, setting, trees in sorted(grown.collect()):
+        models[task].append(TreeEnsemble(*pickle.loads(trees), specs[setting].kind in ("boosted", "adaptive")))
+    return models
