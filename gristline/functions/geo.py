@@ -1,4 +1,8 @@
-"""Points on the Earth, taken as a sphere."""
+"""Points on the Earth, taken as a sphere.
+
+Positions are handled as points in space, where the poles and longitude 180 need no special care. The straight
+line between two of them, the chord, grows with their distance on the surface.
+"""
 
 import math
 
@@ -10,23 +14,19 @@ from gristline.functions.literals import quoted
 EARTH_RADIUS_M = 6_371_000
 
 
-def great_circle_m(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
-    """The haversine distance in metres between two points given in degrees."""
-    lat_a, lng_a, lat_b, lng_b = map(quoted, (lat_a, lng_a, lat_b, lng_b))
-    haversine = F.expr(f"""
-        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)
-    """)
-    return 2.0 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
-
-
 def position_in_space(lat: str, lng: str) -> Column:
-    """Metres from the Earth's centre along three axes. In this form the poles and longitude 180 are ordinary."""
+    """A position in degrees as metres from the Earth's centre along three axes."""
     lat, lng = f"radians({quoted(lat)})", f"radians({quoted(lng)})"
     axes = (f"cos({lat}) * cos({lng})", f"cos({lat}) * sin({lng})", f"sin({lat})")
     return F.expr(f"array({', '.join(f'{EARTH_RADIUS_M} * {axis}' for axis in axes)})")
 
 
+def great_circle_m(chord: Column) -> Column:
+    """The distance on the surface between the ends of a chord."""
+    diameter = 2.0 * EARTH_RADIUS_M
+    return diameter * F.asin(F.when(chord > diameter, 1.0).otherwise(chord / diameter))
+
+
 def chord_m(distance_m: float) -> float:
-    """The length of the straight line between two points that lie `distance_m` apart on the surface."""
+    """The length of the chord between two points that lie `distance_m` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / EARTH_RADIUS_M, math.pi) / 2)

@@ -41,12 +41,14 @@ _CURRENT = """(
 )"""
 
 SIMILAR_USERS = f"""
-    WITH candidates AS (
+    WITH targets AS MATERIALIZED (
+        SELECT * FROM {_CURRENT}
+        QUALIFY max(rated_at) OVER (PARTITION BY user_id) >= max(rated_at) OVER () - 86400
+    ), candidates AS (
         SELECT a.user_id, b.user_id AS neighbor_id, count(*) AS n_shared,
                coalesce(nullif(corr(a.rating, b.rating), 'NaN'), 0) AS similarity
-        FROM {_CURRENT} a JOIN {_CURRENT} b USING (movie_id)
+        FROM targets a JOIN {_CURRENT} b USING (movie_id)
         WHERE a.user_id <> b.user_id
-          AND a.user_id IN (SELECT user_id FROM ratings QUALIFY rated_at >= max(rated_at) OVER () - 86400)
         GROUP BY a.user_id, b.user_id
         QUALIFY row_number() OVER (PARTITION BY a.user_id ORDER BY n_shared DESC, neighbor_id) <= 100
     )

@@ -15,14 +15,15 @@ TOP_CATEGORIES = 10
 
 
 def venues_around(origins: DataFrame, venues: DataFrame) -> DataFrame:
-    """The nearest venues within walking distance of each position."""
+    """The nearest venues within walking distance of each position, as its array `places`."""
     return places_within(origins, venues, "venue_id", WALKING_DISTANCE_M, MAX_VENUES)
 
 
 def category_mix(origins: DataFrame, responses: DataFrame) -> DataFrame:
     """Per position and `category` of its nearby venues: `n_venues`, their `share`, and the category's `rank`."""
-    nearby = venues_around(origins, known_venues(responses).drop("name")).dropna(subset=["category"])
-    counts = nearby.groupBy(*POSITION, "category").agg(F.expr("count(*) AS n_venues"))
+    nearby = venues_around(origins, known_venues(responses).drop("name"))
+    categories = nearby.select(*POSITION, F.explode_outer("places.category").alias("category")).dropna()
+    counts = categories.groupBy(*POSITION, "category").agg(F.expr("count(*) AS n_venues"))
     here = Window.partitionBy(*POSITION)
     return counts.withColumns(
         {
@@ -40,8 +41,9 @@ def listing_nearby_venues(spark: SparkSession, tables: str) -> DataFrame:
     """Up to 100 venues within 500 metres of every room, nearest first."""
     rooms = _located_rooms(spark, tables)
     nearby = venues_around(rooms, known_venues(load_table(spark, tables, "web_responses")))
-    return rooms.join(nearby, POSITION).selectExpr(
-        "room_id", "rank", "venue_id", "name AS venue_name", "category", "distance_m"
+    listed = rooms.join(nearby, POSITION).selectExpr("room_id", "posexplode_outer(places) AS (place, venue)")
+    return listed.where("place IS NOT NULL").selectExpr(
+        "room_id", "place + 1 AS rank", "venue.venue_id", "venue.name AS venue_name", "venue.category", "venue.distance_m"
     )
 
 

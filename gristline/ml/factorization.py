@@ -132,7 +132,8 @@ def cross_validate_biased(ratings: DataFrame, folds: int, penalty: float = 0.15,
     def for_model(rows: DataFrame) -> DataFrame:
         return rows.withColumns({key: F.struct("model", F.col(key).alias("id")) for key in ("user_id", "movie_id")})
 
-    training = ratings.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS model").where("model != fold")
+    others = f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model"
+    training = spread(ratings, "user_id", "movie_id").selectExpr("*", others)
     means = dict(training.groupBy("model").agg(F.avg("rating")).collect())
     mean = F.lit([means.get(model, 0.0) for model in range(folds)])[F.col("model")]
 
@@ -143,7 +144,7 @@ def cross_validate_biased(ratings: DataFrame, folds: int, penalty: float = 0.15,
         residuals = residuals.join(biases, key).selectExpr("user_id", "movie_id", f"rating - {bias} AS rating")
         tested = tested.join(biases, key, "left").withColumn("prediction", F.expr(f"prediction + nvl({bias}, 0)"))
 
-    scored = RatingMatrix.of(residuals).factorise(penalty).predict(tested, "left")
+    scored = RatingMatrix.of(pin(residuals)).factorise(penalty).predict(tested, "left")
     return scored.selectExpr(
         "user_id.id AS user_id", "movie_id.id AS movie_id", "rating", "fold", "prediction + nvl(score, 0) AS prediction"
     )

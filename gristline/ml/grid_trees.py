@@ -68,14 +68,28 @@ def _purity(weight: np.ndarray, total: np.ndarray, impurity: str) -> np.ndarray:
 
 
 class _Grid:
-    """The occupied cells of one task. Every feature's values share one list of slots."""
-
-    def __init__(self, corners: np.ndarray):
-        values, codes = zip(*(np.unique(column, return_inverse=True) for column in corners.T))
-        starts = np.cumsum([0, *map(len, values)])
-        self.cuts, self.owner = np.concatenate(values), np.repeat(np.arange(len(values)), np.diff(starts))
-        self.slots = np.array(codes) + starts[:-1, None]
-        self.up_to = np.triu(self.owner[:, None] == self.owner).astype(float)
+    """The occupied cells of one task, and every split that a tree could make among them."""
+
+    def __init__(self, corners: np.ndarray, numbers: int):
+        self.corners, self.width = corners, corners.shape[1]
+        splits = [(feature, cut) for feature, column in enumerate(corners.T) for cut in np.unique(column)]
+        self.features, self.cuts = map(np.array, zip(*splits))
+        # Each number gets a histogram of its own. The indicators share one, over their combinations.
+        self.histograms = []
+        for group in filter(len, np.split(np.arange(self.width), range(1, numbers + 1))):
+            bins, bin_of_cell = np.unique(corners[:, group], axis=0, return_inverse=True)
+            own = np.isin(self.features, group)
+            goes_left = bins[:, self.features[own] - group[0]] <= self.cuts[own]
+            self.histograms.append((bin_of_cell, goes_left.astype(float)))
+
+    def _left_sums(self, node: np.ndarray, nodes: int, amounts: np.ndarray) -> np.ndarray:
+        """For each node and split, the amount that would go left."""
+        return np.hstack(
+            [
+                np.bincount(node * len(left) + bin_of_cell, amounts, nodes * len(left)).reshape(nodes, -1) @ left
+                for bin_of_cell, left in self.histograms
+            ]
+        )
 
     def grow(
         self, weight: np.ndarray, total: np.ndarray, spec: TreeSpec, offered: Callable | None = None
@@ -83,21 +97,17 @@ class _Grid:
         """A tree's features and cuts, level by level, and the leaf of each cell."""
         node, cells, features, cuts = np.zeros(len(weight), int), np.arange(len(weight)), [], []
         for nodes in (2**level for level in range(spec.depth)):
-            slots, shape = (node * len(self.cuts) + self.slots).ravel(), (nodes, len(self.cuts))
-            whole = [np.bincount(node, sums, nodes)[:, None] for sums in (weight, total)]
-            left = [
-                np.bincount(slots, np.tile(sums, len(self.slots)), math.prod(shape)).reshape(shape) @ self.up_to
-                for sums in (weight, total)
-            ]
+            whole = [np.bincount(node, amounts, nodes)[:, None] for amounts in (weight, total)]
+            left = [self._left_sums(node, nodes, amounts) for amounts in (weight, total)]
             right = [both - one for both, one in zip(whole, left)]
             gain = _purity(*left, spec.impurity) + _purity(*right, spec.impurity) - _purity(*whole, spec.impurity)
             gain *= np.minimum(left[0], right[0]) >= np.maximum(spec.min_leaf, 1e-9 * whole[0])
             if offered is not None:
-                gain *= offered(nodes)[:, self.owner]
+                gain *= offered(nodes)[:, self.features]
             best, splits = gain.argmax(axis=1), gain.max(axis=1) > _TINY * whole[0][:, 0]
-            features.append(self.owner[best])
+            features.append(self.features[best])
             cuts.append(np.where(splits, self.cuts[best], np.inf))
-            node = 2 * node + (splits[node] & (self.slots[self.owner[best][node], cells] > best[node]))
+            node = 2 * node + (self.corners[cells, features[-1][node]] > cuts[-1][node])
         return np.concatenate(features), np.concatenate(cuts), node
 
 
@@ -116,7 +126,7 @@ def _single(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec)
 
 def _forest(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
     """Each tree sees a Poisson bootstrap of the rows, and each node the square root of the features."""
-    random, width = np.random.default_rng(0), len(grid.slots)
+    random, width = np.random.default_rng(0), grid.width
 
     def offered(nodes: int) -> np.ndarray:
         return random.random((nodes, width)).argsort(axis=1) < math.ceil(math.sqrt(width))
@@ -192,7 +202,7 @@ def fit_trees(examples: DataFrame, layout: Layout, specs: Sequence[TreeSpec]) ->
         spec, corners = specs[key[1].as_py()], to_matrix(cells["corner"])
         order = np.lexsort(corners.T)
         sums = (cells[name].to_numpy()[order] for name in ("weight", "total"))
-        arrays = [np.array(part) for part in zip(*_GROWERS[spec.kind](_Grid(corners[order]), *sums, spec))]
+        arrays = [np.array(part) for part in zip(*_GROWERS[spec.kind](_Grid(corners[order], layout.numbers), *sums, spec))]
         return pa.table({"task": pa.array(key[:1]), "setting": pa.array(key[1:]), "trees": [pickle.dumps(arrays)]})
 
     grown = (

@@ -153,7 +153,7 @@ def _shortfalls(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
 def _drawn_copies(rows: DataFrame, label: str, key: str, quotas: DataFrame, seed: Seed) -> DataFrame:
     times = draw_positions(quotas, seed).groupBy(label, "position").agg(F.expr("count(*) AS _times"))
     shuffled = with_random_position(rows, [label], key, seed)
-    drawn = join_null_safe(shuffled, times.hint("merge"), [label, "position"]).select(*rows.columns, "_times")
+    drawn = join_null_safe(shuffled, times.hint("merge"), ["position", label]).select(*rows.columns, "_times")
     return count_off(drawn, "_times", "copy_no").drop("_times")
 
 
@@ -186,21 +186,15 @@ def synthetic_rows(
     shuffled = pin(with_random_position(minority, classes, "base_id", seed).drop("group_size"))
 
     # One more than `k`, since a row is usually among the nearest to its own point.
-    candidates = shuffled.select(*classes, "point", F.col("base_id").alias("id"), F.col("point").alias("at"))
-    circles = (
-        nearest_rows(shuffled.select(*classes, "point"), candidates, "id", k + 1, classes)
-        .groupBy(*classes, "point")
-        .agg(F.expr("sort_array(collect_list(struct(rank, id, at))) AS circle"))
-    )
-    with_circle = join_null_safe(shuffled, circles.hint("merge"), [*classes, "point"])
-    pick = random_index(F.size("others"), *classes, "draw_no", seed=f"{seed}:neighbor")
-    return (
-        join_null_safe(with_circle, draw_positions(quotas, seed), [*classes, "position"])
-        .selectExpr("*", f"slice(filter(circle, near -> near.id != base_id), 1, {k}) AS others")
-        .withColumn("chosen", F.get("others", pick.cast("int")))
-        .withColumn("gap", uniform(*classes, "draw_no", seed=f"{seed}:gap"))
-        .select(
-            *(*classes, "draw_no", "base_id", F.col("chosen.id").alias("neighbor_id"), "gap"),
-            F.expr("zip_with(point, chosen.at, (a, b) -> a + gap * (b - a))").alias(features),
-        )
+    circles = nearest_rows(shuffled, shuffled.drop("position"), "base_id", k + 1, classes)
+    others = f"slice(array_remove(neighbors.base_id, base_id), 1, {k}) AS others"
+    bases = join_null_safe(shuffled, circles, ["point", *classes]).selectExpr("* EXCEPT (neighbors)", others)
+
+    pick = random_index(F.size("others"), *classes, "draw_no", seed=f"{seed}:neighbor").cast("int")
+    drawn = join_null_safe(bases, draw_positions(quotas, seed), ["position", *classes]).withColumns(
+        {"neighbor_id": F.get("others", pick), "gap": uniform(*classes, "draw_no", seed=f"{seed}:gap")}
     )
+    ends = shuffled.select(*classes, F.col("base_id").alias("neighbor_id"), F.col("point").alias("towards"))
+    between = F.expr("zip_with(point, towards, (a, b) -> a + gap * (b - a))").alias(features)
+    joined = join_null_safe(drawn, ends, ["neighbor_id", *classes])
+    return joined.select(*classes, "draw_no", "base_id", "neighbor_id", "gap", between)

@@ -28,13 +28,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table that lies in a few files over all cores, ahead of costly work on each row.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a scanned or pinned table that lies in a few pieces over all cores, ahead of costly work on each row.
 
-    A table of many files is parallel already and is not shuffled. `key` should be close to unique.
+    A table of many files or partitions is parallel already and is not shuffled. `key` should be close to unique.
     """
-    available = cores(rows.sparkSession)
-    return rows.repartition(available, key) if 0 < len(rows.inputFiles()) < available else rows
+    available, pieces = cores(rows.sparkSession), len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(available, *key) if pieces < available else rows
 
 
 def map_concurrently(

@@ -26,3 +26,12 @@ def tables(spark):
     from tests.support import Tables
 
     return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep tiny shuffles in several partitions, so that tests cross the borders that large tables do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)

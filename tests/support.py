@@ -2,16 +2,22 @@
 
 import decimal
 import math
-from collections.abc import Callable, Iterable, Sequence
+import struct
+import zlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gristline.plans.bounds import literal_table
+from gristline.sources.schemas import SCHEMAS
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +27,34 @@ def table(schema: str, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(SparkSession.active(), rows, schema)
 
 
+def raw_table(folder: Path, name: str, **columns: Sequence) -> str:
+    """Write the raw table `name` as Parquet, null in the columns that are not given, and return its path."""
+    length, path = len(next(iter(columns.values()), ())), folder / f"{name}.parquet"
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pq.write_table(pa.table({field: columns.get(field, [None] * length) for field in schema.names}, schema), path)
+    return str(path)
+
+
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files below a folder and return its path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def png(pixels: Sequence) -> bytes:
+    """Rows of grey values or of colour triples as a PNG file."""
+
+    def chunk(kind: bytes, content: bytes) -> bytes:
+        return struct.pack(">I", len(content)) + kind + content + struct.pack(">I", zlib.crc32(kind + content))
+
+    picture = np.array(pixels, np.uint8)
+    header = struct.pack(">IIBBBBB", picture.shape[1], len(picture), 8, 2 if picture.ndim == 3 else 0, 0, 0, 0)
+    lines = zlib.compress(b"".join(b"\0" + line.tobytes() for line in picture))
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", lines) + chunk(b"IEND", b"")
+
+
 def tuples(rows: DataFrame, *columns) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
