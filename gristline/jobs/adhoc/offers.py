@@ -13,6 +13,7 @@ from gristline.ml.estimators import class_label
 from gristline.ml.stages import FittedStep, Score, Step, TabularEncoder
 from gristline.ml.studies import with_folds
 from gristline.ml.tuning import grid, search
+from gristline.operators.cleaning import training_rows
 from gristline.operators.custom import map_groups, map_rows
 from gristline.plans.lineage import pin
 from gristline.reporting import report
@@ -64,7 +65,7 @@ def user_defined_steps(spark: SparkSession, tables: str) -> DataFrame:
     rows = pin(with_folds(prepared, "unique_id", 0.25, FOLDS).select("*", class_label("y_true")))
     classifier = LogisticRegression(regParam=0.001, maxIter=15)
     pipeline = Pipeline(stages=[FittedStep(cap_ages), TabularEncoder(OFFER_INPUTS), classifier])
-    found = search(rows.where("NOT is_test"), pipeline, grid({classifier.threshold: THRESHOLDS}), Score(profit_per_customer), FOLDS)
+    found = search(training_rows(rows), pipeline, grid({classifier.threshold: THRESHOLDS}), Score(profit_per_customer), FOLDS)
     report("Profit per customer by threshold", found.results)
 
     decided = pin(found.best_model.transform(rows.where("is_test")).select("market", "y_true", "prediction"))

@@ -10,6 +10,7 @@ from gristline.jobs.churn.table import Accounts, churn_table, play_status
 from gristline.jobs.request_log import CHURN_INPUTS
 from gristline.ml.estimators import class_label, forest_classifier
 from gristline.ml.stages import TabularEncoder
+from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import classification_report
 from gristline.operators.sampling import with_stratified_folds
 from gristline.plans.lineage import pin, work_folder
@@ -48,6 +49,10 @@ def publish_scorecard(
     ModelStore(spark, models).publish(version, PipelineModel([stage]).save)
 
 
+def _fit_forest(training: DataFrame) -> PipelineModel:
+    return Pipeline(stages=[TabularEncoder(CHURN_INPUTS), forest_classifier(trees=100, depth=2)]).fit(training)
+
+
 def train_churn_model(spark: SparkSession, customers: str, events: str, models: str, version: str) -> DataFrame:
     """Test a churn forest on a holdout, refit it on all customers and publish it with its preprocessing.
 
@@ -60,18 +65,16 @@ def train_churn_model(spark: SparkSession, customers: str, events: str, models:
         )
     )
     rows = pin(with_stratified_folds(labelled, "churned", "customer_id", TEST_SHARE).select("*", class_label("churned")))
-
-    def fit(training: DataFrame) -> PipelineModel:
-        return Pipeline(stages=[TabularEncoder(CHURN_INPUTS), forest_classifier(trees=100, depth=2)]).fit(training)
+    training = training_rows(rows)
 
     def test_on_holdout() -> DataFrame:
-        tested = with_churn_probability(fit(rows.where("NOT is_test")), rows, "holdout_probability")
+        tested = with_churn_probability(_fit_forest(training), rows, "holdout_probability")
         verdicts = tested.where("is_test").selectExpr("churned", "int(holdout_probability > 0.5) AS prediction")
         report("Churn model on the holdout", classification_report(verdicts, "churned", "prediction"))
         return tested
 
     def publish() -> PipelineModel:
-        ModelStore(spark, models).publish(version, fit(rows).save)
+        ModelStore(spark, models).publish(version, _fit_forest(rows).save)
         return load_churn_model(spark, models, version)
 
     tested, published = concurrently(spark, test_on_holdout, publish)

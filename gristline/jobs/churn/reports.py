@@ -7,7 +7,7 @@ from gristline.functions.dates import weekend_flag
 from gristline.functions.numbers import band
 from gristline.jobs.churn.table import load_churn_table
 from gristline.operators.ordering import with_running_totals
-from gristline.operators.profiling import describe
+from gristline.operators.profiling import crosstab, describe
 from gristline.operators.quantiles import equal_width_edges
 from gristline.plans.lineage import pin
 from gristline.sources.tables import load_table
@@ -36,6 +36,13 @@ def churn_market_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def churn_plan_crosstab(spark: SparkSession, tables: str) -> DataFrame:
+    """The active and the lost customers of each market, with one column of counts per plan."""
+    customers = load_churn_table(spark, tables).dropna(subset=["country_name"])
+    groups = ["country_name", "is_subscriber"]
+    return crosstab(pin(customers.select(*groups, "subscriber_type")), groups, "subscriber_type")
+
+
 def churn_by_age_band(spark: SparkSession, tables: str) -> DataFrame:
     """Churn and usage per market in eight equally wide age bands, to see which ages a market loses."""
     known = load_churn_table(spark, tables).dropna(subset=["country_name", "age"])

@@ -93,6 +93,11 @@ CHURN_MARKET_REPORT = f"""
     WINDOW market AS (PARTITION BY country_name)
 """
 
+CHURN_PLAN_CROSSTAB = f"""
+    PIVOT (SELECT country_name, is_subscriber, subscriber_type, 1 AS n FROM {_CUSTOMERS} WHERE country_name NOT NULL)
+    ON subscriber_type USING sum(n)::bigint
+"""
+
 CHURN_BY_AGE_BAND = f"""
     WITH known AS (
         SELECT *, min(age) OVER () AS low, max(age) OVER () AS high

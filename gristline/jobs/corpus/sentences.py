@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.functions.strings import word_count
 from gristline.jobs.corpus.preparation import load_texts
 from gristline.ml.estimators import class_label, linear_svm, with_prediction
 from gristline.ml.text_models import fit_full_weighting
+from gristline.operators.charts import box_summary
+from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import classification_report
-from gristline.functions.strings import word_count
 from gristline.operators.sampling import with_holdout
 from gristline.operators.text import label_by_rules, split_sentences, terms
 from gristline.plans.lineage import pin
@@ -30,12 +32,17 @@ def sentence_rule_labels(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sentence_length_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Box-plot numbers of the words per sentence under each label, to see whether length alone gives labels away."""
+    return box_summary(sentence_rule_labels(spark, tables), "n_words", ["label"])
+
+
 def sentence_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each labelled sentence's label as predicted from its TF-IDF vector by a linear support vector classifier."""
     key = ["doc_id", "sentence_no"]
     labelled = with_holdout(sentence_rule_labels(spark, tables).where("label > 0"), key, TEST_SHARE)
     sentences = pin(labelled.select(*key, "is_test", class_label(F.expr("label - 1")), terms("sentence").alias("terms")))
-    vectors = fit_full_weighting(sentences.where("NOT is_test")).transform(sentences)
+    vectors = fit_full_weighting(training_rows(sentences)).transform(sentences)
     model = linear_svm(PENALTY, maxIter=30, tol=1e-4).fit(vectors.where("NOT is_test"))
     scored = with_prediction(model, vectors)
     predicted = pin(scored.selectExpr(*key, "int(label + 1) AS label", "is_test", "int(prediction + 1) AS prediction"))

@@ -13,6 +13,18 @@ SENTENCE_RULE_LABELS = r"""
     FROM sentences
 """
 
+SENTENCE_LENGTH_SUMMARY = f"""
+    WITH sentences AS ({SENTENCE_RULE_LABELS}), boxes AS (
+        SELECT label, quantile_cont(n_words, 0.25) AS q1, median(n_words) AS median,
+               quantile_cont(n_words, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+        FROM sentences GROUP BY label
+    )
+    SELECT label, count(*) AS n, q1, median, q3, min(n_words) FILTER (n_words >= low) AS lower_whisker,
+           max(n_words) FILTER (n_words <= high) AS upper_whisker, count(*) FILTER (n_words < low) AS n_low,
+           count(*) FILTER (n_words > high) AS n_high
+    FROM sentences JOIN boxes USING (label) GROUP BY ALL
+"""
+
 CORPUS_CLEAN_TOKENS = r"""
     WITH lemmatised AS (
         SELECT doc_id, source, [

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.dates import week_start
-from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, logged_requests
+from gristline.jobs.monitoring.quality import STRESS_CHURN_PERCENTS
+from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, labelled_requests, logged_requests
 from gristline.operators.cleaning import conform
 from gristline.operators.drift import earth_movers_distance, feature_counts
+from gristline.operators.sampling import resample
+from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin, work_folder
 from gristline.sources.schemas import SCHEMAS
 from gristline.sources.stored import UpdatedTable
@@ -32,6 +35,24 @@ def weekly_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return earth_movers_distance(counts.drop("in_baseline"), baseline, "week_start")
 
 
+def class_mix_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the inputs move when real requests are resampled to rising shares of churn.
+
+    Outcomes are known only weeks later. This shows whether the inputs alone would give such a shift away.
+    """
+    requests = pin(labelled_requests(spark, tables, *WATCHED_INPUTS))
+    n_rows = requests.count()
+    sizes = [
+        (percent, outcome, round(n_rows * share / 100))
+        for percent in STRESS_CHURN_PERCENTS
+        for outcome, share in ((0, 100 - percent), (1, percent))
+    ]
+    quotas = literal_table(spark, sizes, "churn_percent int, y_true int, n_draws bigint")
+    drawn, features = resample(requests, "y_true", "unique_id", quotas), [*WATCHED_INPUTS, "y_true"]
+    counts = pin(feature_counts(drawn, features, ["churn_percent"]))
+    return earth_movers_distance(counts, feature_counts(requests, features), "churn_percent")
+
+
 def watch_input_drift(
     spark: SparkSession,
     history: str,

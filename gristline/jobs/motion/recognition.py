@@ -11,11 +11,13 @@ from gristline.ml.estimators import class_label, feature_vector, forest_classifi
 from gristline.ml.examples import ExampleShards, as_examples, merge_equal_rows
 from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
 from gristline.ml.voting import neighbor_votes
+from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import accuracy, by_model, classification_report
+from gristline.operators.relational import union_all
 from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin, work_folder
-from gristline.plans.parallel import concurrently, shuffle_width, spread
+from gristline.plans.parallel import concurrently, map_concurrently, shuffle_width, spread
 from gristline.reporting import report
 from gristline.sources.logs import append_to_monthly_log, log_entries
 from gristline.sources.models import ModelStore, load_arrays, save_arrays
@@ -31,7 +33,7 @@ def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
     """Each sample's activity as predicted by an elastic-net logistic baseline and by a random forest."""
     samples = with_holdout(load_samples(spark, tables), "sample_id", TEST_SHARE)
     features = feature_vector(doubles(AXES), len(AXES))
-    merged = merge_equal_rows(samples.where("NOT is_test"), "activity", *AXES)
+    merged = merge_equal_rows(training_rows(samples), "activity", *AXES)
     points = pin(merged.repartition(shuffle_width(spark), *AXES).sortWithinPartitions(*AXES, "activity"))
     activities = distinct_levels(points, "activity")
     training = points.select(features, class_label(level_index("activity", activities), len(activities)), "weight")
@@ -40,7 +42,7 @@ def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
         "logistic_prediction": LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, weightCol="weight"),
         "forest_prediction": forest_classifier(trees=100, depth=6, weightCol="weight"),
     }
-    models = concurrently(spark, *(lambda estimator=estimator: estimator.fit(training) for estimator in estimators.values()))
+    models = map_concurrently(spark, lambda estimator: estimator.fit(training), estimators.values())
     scored = spread(samples, "sample_id").select("sample_id", "activity", "is_test", features)
     for name, model in zip(estimators, models):
         scored = with_prediction(model, scored, name).withColumn(name, level_name(name, activities))
@@ -73,9 +75,11 @@ def train_activity_model(spark: SparkSession, samples: str, models: str, version
     """
     rows = with_holdout(read_table(spark, samples, "motion_samples"), "sample_id", SVM_TEST_SHARE)
     activities = distinct_levels(rows, "activity")
-    tasks = F.expr(f"explode(IF(is_test, array({_FULL_TASK}), array({_HOLDOUT_TASK}, {_FULL_TASK}))) AS task")
-    points = merge_equal_rows(rows, "activity", "is_test", *AXES).select("*", tasks)
-    with ExampleShards(pin(as_examples(points, doubles(AXES), level_index("activity", activities), "task"))) as shards:
+    examples = union_all(
+        as_examples(part, doubles(AXES), level_index("activity", activities), F.lit(task))
+        for task, part in ((_HOLDOUT_TASK, training_rows(rows)), (_FULL_TASK, rows))
+    )
+    with ExampleShards(pin(examples)) as shards:
         fitted = fit_pairwise_svm(shards, activities, c=1.0, calibrate=True)
 
     tested = _with_svm_prediction(fitted[_HOLDOUT_TASK], spread(rows, "sample_id"))

@@ -25,6 +25,7 @@ from gristline.jobs.pictures.datasets import (
 from gristline.jobs.pictures.networks import train_by_epoch
 from gristline.ml.estimators import class_label, with_probability
 from gristline.ml.moments import PrincipalComponents, moments
+from gristline.operators.cleaning import training_rows
 from gristline.operators.images import Network, apply_network, is_readable, onnx_network, to_tensor
 from gristline.operators.metrics import accuracy, first_misclassified, log_loss
 from gristline.operators.relational import union_all
@@ -57,7 +58,7 @@ def _split_surfaces(pictures: DataFrame) -> DataFrame:
 def _fit_head(surfaces: DataFrame, inputs: Column) -> tuple[LogisticRegressionModel, DataFrame]:
     """A softmax layer for two classes, learnt from the training files, and every file's `probability`."""
     rows = pin(surfaces.select("path", class_label("label"), "position", "is_test", array_to_vector(inputs).alias("features")))
-    head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(rows.where("NOT is_test"))
+    head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(training_rows(rows))
     scored = with_probability(head, rows).selectExpr(
         "path", "int(label) AS label", "position", "is_test", "probability", "int(probability > 0.5) AS prediction"
     )
@@ -140,7 +141,7 @@ def filter_backbone(garments: DataFrame) -> Backbone:
 
 def pretrained_head_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """How well two networks that were pretrained on garments and then frozen serve to find cracks."""
-    garments = pin(load_garments(spark, tables))
+    garments = training_rows(pin(load_garments(spark, tables)))
     dense, convolutional = concurrently(spark, lambda: dense_backbone(garments), lambda: filter_backbone(garments))
     backbones = {"dense": dense, "convolutional": convolutional}
     return compare_heads(load_table(spark, tables, "image_files"), backbones, work_folder(spark, "crack-heads"))

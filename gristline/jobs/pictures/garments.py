@@ -12,6 +12,7 @@ from gristline.ml.examples import ExampleShards, as_examples
 from gristline.ml.linear import GaussianKernel
 from gristline.ml.moments import PrincipalComponents, moments
 from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
+from gristline.operators.cleaning import training_rows
 from gristline.operators.sampling import with_class_weight, with_holdout
 from gristline.plans.bounds import distinct_levels, literal_table
 from gristline.plans.lineage import pin, work_folder
@@ -38,7 +39,7 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
     scores = F.transform(components.project("pixels", COMPONENTS), lambda score: score / 255)
     reduced = pin(pictures.select("path", F.col("label").alias("garment"), "is_test", scores.alias("scores")))
 
-    training = with_class_weight(reduced.where("NOT is_test"), "garment")
+    training = with_class_weight(training_rows(reduced), "garment")
     classes, features = distinct_levels(training, "garment"), feature_vector("scores", COMPONENTS)
     index = level_index("garment", classes)
 
@@ -60,6 +61,7 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
 def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFrame:
     """Train a forest on 70% of some labelled sparse text lines, and count per label how it does on the rest."""
     rows = pin(with_holdout(read_sparse_text(spark, lines, width).toDF("number", "raw"), ["number", "raw"], 0.3))
+    training = training_rows(rows)
     labels, slots = concurrently(
         spark,
         lambda: StringIndexer(inputCol="number", outputCol="label").fit(rows),
@@ -67,7 +69,7 @@ def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFr
     )
     restore = IndexToString(inputCol="prediction", outputCol="predicted_number", labels=labels.labels)
     pipeline = Pipeline(stages=[labels, slots, forest_classifier(trees=10, depth=7), restore])
-    return pipeline.fit(rows.where("NOT is_test")).transform(rows).groupBy("number").agg(
+    return pipeline.fit(training).transform(rows).groupBy("number").agg(
         F.expr("count(*) AS n_rows"),
         F.sum(F.size(F.unwrap_udt("raw")["indices"])).alias("n_entries"),
         F.expr("count_if(is_test) AS n_test"),

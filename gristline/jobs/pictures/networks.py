@@ -8,6 +8,7 @@ from gristline.functions.arrays import argmax, level_index, level_name, map_matr
 from gristline.jobs.pictures.datasets import GARMENT_PIXELS, garment_pictures, load_garments, read_pictures
 from gristline.ml.examples import ExampleShards, as_examples
 from gristline.ml.networks import DenseNetwork, NetworkSpec, training_stages
+from gristline.operators.cleaning import training_rows
 from gristline.operators.images import apply_network
 from gristline.operators.metrics import log_loss
 from gristline.operators.sampling import with_holdout
@@ -58,7 +59,7 @@ def train_garment_network(spark: SparkSession, images: str, models: str, version
     if not store.has(version):
         pictures = pin(with_holdout(spread(garment_pictures(read_pictures(spark, images, ".png")), "path"), "path", 1 / 7))
         classes = distinct_levels(pictures, "label")
-        networks = train_by_epoch(pictures.where("NOT is_test"), classes, EPOCHS)
+        networks = train_by_epoch(training_rows(pictures), classes, EPOCHS)
         history = pin(_history(pictures, classes, networks))
         best = history.where("is_best").first()
 

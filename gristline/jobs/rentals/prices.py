@@ -15,6 +15,7 @@ from gristline.ml.examples import ExampleShards, score_by_setting
 from gristline.ml.moments import Moments, f_scores, least_squares, moments
 from gristline.ml.networks import NetworkSpec, fit_networks
 from gristline.ml.studies import Study, holdout_roles
+from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import by_model, median_abs_error, regression_errors
 from gristline.operators.relational import union_all
 from gristline.operators.sampling import with_holdout
@@ -95,7 +96,7 @@ def price_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
     selected = sorted(rooms.terms, key=lambda term: np.nan_to_num(-in_training[term], nan=1))[:SELECTED_FEATURES]
 
     examples = split.select("is_test", F.col("price").alias("label"), feature_vector(doubles(selected), len(selected)))
-    forest = forest_regressor(trees=20, depth=5, minInstancesPerNode=20).fit(examples.where("NOT is_test"))
+    forest = forest_regressor(trees=20, depth=5, minInstancesPerNode=20).fit(training_rows(examples))
     test_r2 = regression_errors(forest.transform(examples.where("is_test")), "label", "prediction").first().r2
     lines = [(term, score if np.isfinite(score) else None, term in selected, test_r2) for term, score in overall.items()]
     return literal_table(spark, lines, "feature string, f_score double, selected boolean, test_r2 double")

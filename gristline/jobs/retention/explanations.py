@@ -7,6 +7,7 @@ from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
 from gristline.ml.encoding import Encoding, Inputs, fit_encoding
 from gristline.ml.estimators import class_label, decision_tree, feature_vector, forest_classifier
 from gristline.ml.explain import TreeRules, feature_importance
+from gristline.operators.cleaning import training_rows
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
 
@@ -16,15 +17,15 @@ MIN_LEAF_ROWS = 100
 RULE_DEPTH = 6
 
 
-def _training_rows(spark: SparkSession, tables: str) -> tuple[DataFrame, Encoding]:
-    rows = pin(labelled_requests(spark, tables, *UNSCALED_INPUTS.columns).drop("unique_id"))
+def _encoded_requests(spark: SparkSession, tables: str) -> tuple[DataFrame, Encoding]:
+    rows = training_rows(pin(labelled_requests(spark, tables, *UNSCALED_INPUTS.columns).drop("unique_id")))
     encoding = fit_encoding(rows, UNSCALED_INPUTS)
     return rows.select(feature_vector(encoding.features(), len(encoding.names)), class_label("y_true")), encoding
 
 
 def churn_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """One decision tree's leaves as SQL conditions, each with its requests and how many of them churned."""
-    training, encoding = _training_rows(spark, tables)
+    training, encoding = _encoded_requests(spark, tables)
     tree = decision_tree(MIN_LEAF_ROWS, RULE_DEPTH, leafCol="leaf").fit(training)
     rules = literal_table(spark, enumerate(TreeRules.of(spark, tree, encoding).leaf_rules()), "leaf int, rule string")
     counts = F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_churned")
@@ -34,5 +35,5 @@ def churn_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 def churn_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The features of a churn forest ranked by importance, under readable names."""
-    training, encoding = _training_rows(spark, tables)
+    training, encoding = _encoded_requests(spark, tables)
     return feature_importance(spark, forest_classifier(trees=100, depth=2).fit(training), encoding.names)

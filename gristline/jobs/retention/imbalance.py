@@ -22,6 +22,7 @@ from gristline.ml.grid_trees import TreeSpec, fit_trees
 from gristline.ml.linear import GaussianKernel, LinearSpec, fit_linear
 from gristline.ml.silhouette import mahalanobis_silhouettes
 from gristline.ml.studies import Study, cross_validation_roles, search_results, two_class_scores
+from gristline.operators.cleaning import training_rows
 from gristline.operators.relational import union_all
 from gristline.operators.sampling import oversample, synthetic_rows, with_stratified_folds
 from gristline.plans.bounds import fetch_rows, literal_table
@@ -39,7 +40,7 @@ BASELINE_GRIDS = {
 
 
 def _split_requests(spark: SparkSession, tables: str) -> DataFrame:
-    requests = pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns))
+    requests = training_rows(pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns)))
     return pin(with_stratified_folds(requests, "y_true", "unique_id", TEST_SHARE, FOLDS))
 
 

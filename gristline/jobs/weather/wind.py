@@ -11,6 +11,7 @@ from gristline.ml.estimators import class_label, feature_vector, forest_classifi
 from gristline.ml.examples import as_examples
 from gristline.ml.grid_trees import TreeSpec, fit_trees
 from gristline.ml.moments import least_squares, moments
+from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import accuracy, by_model, regression_errors
 from gristline.operators.sampling import with_holdout
 from gristline.plans.lineage import pin
@@ -28,8 +29,8 @@ def _observations(spark: SparkSession, tables: str) -> DataFrame:
     return with_holdout(weather_clean(spark, tables).dropna(subset=["elevation"]), "obs_id", TEST_SHARE)
 
 
-def _boosted_score(rows: DataFrame, features: tuple[str, ...], label: str, kind: str) -> Column:
-    examples = pin(as_examples(rows.where("NOT is_test"), doubles(features), label))
+def _boosted_score(training: DataFrame, features: tuple[str, ...], label: str, kind: str) -> Column:
+    examples = pin(as_examples(training, doubles(features), label))
     (model,) = fit_trees(examples, Layout(len(features)), [TreeSpec(kind, depth=4, trees=100)])[0]
     return map_matrix(doubles(features), lambda x: model.score(x)[:, None])[0]
 
@@ -38,14 +39,15 @@ def wind_speed_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each observation's wind speed as predicted by a linear baseline and by boosted trees."""
     shares = dict(zip((f"{name}_share" for name in SPEED_FEATURES), unit_length(SPEED_FEATURES)))
     rows = pin(_observations(spark, tables).select("obs_id", "wind_speed", "is_test", *SPEED_FEATURES)).withColumns(shares)
+    training = training_rows(rows)
 
     def linear_score() -> Column:
-        stats = moments(rows.where("NOT is_test"), doubles([*shares, "wind_speed"]), len(shares) + 1)
+        stats = moments(training, doubles([*shares, "wind_speed"]), len(shares) + 1)
         coefficients, intercept = least_squares(stats, range(len(shares)), target=len(shares))
         return weighted_score(dict(zip(shares, coefficients)), intercept)
 
     linear, boosted = concurrently(
-        spark, linear_score, lambda: _boosted_score(rows, SPEED_FEATURES, "wind_speed", "boosted_regression")
+        spark, linear_score, lambda: _boosted_score(training, SPEED_FEATURES, "wind_speed", "boosted_regression")
     )
     predictions = {"linear_prediction": linear, "boosted_prediction": boosted}
     predicted = pin(rows.withColumns(predictions).select("obs_id", "wind_speed", "is_test", *predictions))
@@ -60,13 +62,13 @@ def wind_direction_classification(spark: SparkSession, tables: str) -> DataFrame
     half = band("wind_direction", [SOUTH], closed="left").alias("half")
     rows = pin(observations.select("obs_id", half, "is_test", *DIRECTION_FEATURES))
     basic, full = (feature_vector(doubles(names), len(names)) for names in (BASIC_DIRECTION_FEATURES, DIRECTION_FEATURES))
-    training = rows.where("NOT is_test").select("*", class_label("half"))
+    training = training_rows(rows).select("*", class_label("half"))
 
     logistic, forest, boosted = concurrently(
         spark,
         lambda: logistic_regression(c=1.0, n_rows=training.count()).fit(training.select("label", basic)),
         lambda: forest_classifier(trees=10, depth=5).fit(training.select("label", full)),
-        lambda: _boosted_score(rows, DIRECTION_FEATURES, "half", "boosted"),
+        lambda: _boosted_score(training, DIRECTION_FEATURES, "half", "boosted"),
     )
     scored = with_prediction(logistic, rows.select("*", basic), "logistic").drop("features")
     scored = with_prediction(forest, scored.select("*", full), "forest").withColumn("boosted", boosted > 0.5)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gristline.operators.matching import top_dot_products
 from gristline.operators.ordering import number_rows
-from gristline.plans.bounds import literal_table
+from gristline.plans.bounds import MAX_BROADCAST_ROWS, literal_table
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import concurrently, cores, map_concurrently, spread
 
@@ -81,7 +81,8 @@ class RatingMatrix:
             rows, n_ids = number_rows(ratings.select(f"{side}_id").distinct(), [f"{side}_id"])
             if n_ids > MAX_IDS:
                 raise ValueError(f"One model holds at most {MAX_IDS:,} {side}s.")
-            return rows.selectExpr(f"{side}_id", f"int(position) AS {side}_no")
+            numbers = rows.selectExpr(f"{side}_id", f"int(position) AS {side}_no")
+            return F.broadcast(numbers) if n_ids <= MAX_BROADCAST_ROWS else numbers
 
         users, movies = map_concurrently(ratings.sparkSession, numbered, ["user", "movie"])
         indexed = pin(ratings.join(movies, "movie_id").join(users, "user_id"))

@@ -94,6 +94,14 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def training_rows(rows: DataFrame) -> DataFrame:
+    """The rows that are not marked `is_test`. Raises if there are none, since no model could be fitted."""
+    training = rows.where("NOT is_test") if "is_test" in rows.columns else rows
+    if training.isEmpty():
+        raise InvalidInput("There are no usable rows to train on.")
+    return training
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise if any key occurs twice."""
     if repeated := key_counts(rows, keys).first().n_repeated:

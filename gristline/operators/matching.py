@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import from_matrix, to_matrix
@@ -30,9 +30,10 @@ def _map_tiles(left: DataFrame, right: DataFrame, work: Callable, schema: str, b
     larger = int(sizes[1] > sizes[0])
     blocks[larger] = max(blocks[larger], math.ceil(cores(spark) / blocks[1 - larger]))
 
-    def placed(side: DataFrame, own: int):
+    def placed(side: DataFrame, own: int) -> GroupedData:
+        # If both sides stem from one table, Spark prunes their shared columns away unless they are renamed.
         tiled = side.selectExpr(
-            "*",
+            *(f"{name} AS {name}" for name in side.columns),
             f"pmod(xxhash64(id), {blocks[own]}) AS _block{own}",
             f"explode(sequence(0L, {blocks[1 - own] - 1})) AS _block{1 - own}",
         )
@@ -59,6 +60,14 @@ def _best_products(left: pa.Table, right: pa.Table, k: int, as_share: bool) -> p
     return pa.table(columns, ["id", "match", "score", "rank"])
 
 
+def _map_batches(side: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from work(pa.table(batch)).to_batches()
+
+    return side.mapInArrow(over_batches, _PRODUCTS)
+
+
 def top_dot_products(
     left: DataFrame, right: DataFrame, k: int, as_share: bool = False, block_rows: int = VECTORS_PER_BLOCK
 ) -> DataFrame:
@@ -66,21 +75,18 @@ def top_dot_products(
 
     Both tables have a unique bigint `id` and an equally long `vector` of doubles. The result has `id`,
     `match`, `score` and `rank`. `as_share` divides each score by the left vector's sum, after ranking, so that
-    ties stay exact. A right side of one block is sent to every task and nothing is shuffled.
+    ties stay exact. A side that fits one block is sent to every task, and the other is not shuffled.
     """
-    few = fetch_if_small(right, block_rows)
-    if few is not None:
-
-        def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_products(pa.table(batch), few, k, as_share).to_batches()
-
-        return left.mapInArrow(against_all, _PRODUCTS)
 
     def in_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         return _best_products(ours, theirs, k, as_share)
 
-    per_tile = _map_tiles(left, right, in_tile, _PRODUCTS, block_rows)
+    if (whole_right := fetch_if_small(right, block_rows)) is not None:
+        return _map_batches(left, lambda batch: in_tile(batch, whole_right))
+    if (whole_left := fetch_if_small(left, block_rows)) is not None:
+        per_tile = _map_batches(right, lambda batch: in_tile(whole_left, batch))
+    else:
+        per_tile = _map_tiles(left, right, in_tile, _PRODUCTS, block_rows)
     return top_per_group(per_tile.drop("rank"), ["id"], [F.desc("score"), "match"], k)
 
 

@@ -40,19 +40,14 @@ def confusion_counts(
 
 def confusion_matrix(rows: DataFrame, label: str, prediction: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """The full square of each group's labels, with `n` and its `share` of the true class."""
-    cells = "map_from_entries(collect_list(struct(array(true_label, predicted_label), n))) AS cells"
-    labels = "array_union(collect_set(true_label), collect_set(predicted_label)) AS labels"
-    square = (
-        confusion_counts(rows, label, prediction, by)
-        .groupBy(*by)
-        .agg(F.expr(cells), F.expr(labels))
+    counts = confusion_counts(rows, label, prediction, by)
+    cells = (
+        counts.groupBy(*by)
+        .agg(F.expr("array_union(collect_set(true_label), collect_set(predicted_label)) AS labels"))
         .selectExpr("*", "explode(labels) AS true_label")
-        .selectExpr("*", "explode(labels) AS predicted_label")
-        .selectExpr(
-            "* EXCEPT (cells, labels)",
-            "coalesce(try_element_at(cells, array(true_label, predicted_label)), 0) AS n",
-        )
+        .selectExpr("* EXCEPT (labels)", "explode(labels) AS predicted_label")
     )
+    square = join_null_safe(cells, counts, cells.columns, "left").fillna(0, ["n"])
     return square.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy(*by, "true_label"))))
 
 

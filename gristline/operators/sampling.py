@@ -1,7 +1,7 @@
 """Samples, splits and class balancing. The same seed picks the same rows however the input is divided."""
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from gristline.functions.literals import quoted
 from gristline.operators.neighbors import nearest_rows
 from gristline.operators.ordering import with_position
 from gristline.operators.relational import join_null_safe
-from gristline.plans.bounds import broadcast_if_small, literal_table
+from gristline.plans.bounds import broadcast_if_small
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import shuffle_width
 
@@ -150,27 +150,25 @@ def _shortfalls(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return sizes.withColumn("n_draws", F.max("group_size").over(Window.partitionBy(*by)) - F.col("group_size"))
 
 
-def _drawn_copies(rows: DataFrame, label: str, key: str, quotas: DataFrame, seed: Seed) -> DataFrame:
-    times = draw_positions(quotas, seed).groupBy(label, "position").agg(F.expr("count(*) AS _times"))
-    shuffled = with_random_position(rows, [label], key, seed)
-    drawn = join_null_safe(shuffled, times.hint("merge"), ["position", label]).select(*rows.columns, "_times")
-    return count_off(drawn, "_times", "copy_no").drop("_times")
+def resample(rows: DataFrame, label: str, key: str, quotas: DataFrame, seed: Seed = 0) -> DataFrame:
+    """For each row of `quotas`, draw `n_draws` rows of its class with replacement.
+
+    A row's copies are numbered by `copy_no` from 1. Further columns of `quotas` name separate samples.
+    """
+    samples = [name for name in quotas.columns if name not in (label, "n_draws", "group_size")]
+    if "group_size" not in quotas.columns:
+        quotas = join_null_safe(rows.groupBy(label).agg(F.expr("count(*) AS group_size")), quotas, [label])
+    times = draw_positions(quotas, seed).groupBy("position", label, *samples).agg(F.expr("count(*) AS _times"))
+    drawn = join_null_safe(with_random_position(rows, [label], key, seed), times.hint("merge"), ["position", label])
+    return count_off(drawn.select(*samples, *rows.columns, "_times"), "_times", "copy_no").drop("_times")
 
 
 def oversample(rows: DataFrame, label: str, key: str, seed: Seed = 0) -> DataFrame:
     """Fill every class up to the largest with random copies of its own rows. Originals have `copy_no` 0."""
-    copies = _drawn_copies(rows, label, key, _shortfalls(rows, label), seed)
+    copies = resample(rows, label, key, _shortfalls(rows, label), seed)
     return rows.withColumn("copy_no", F.lit(0).cast("bigint")).unionByName(copies)
 
 
-def resample_to_sizes(rows: DataFrame, label: str, key: str, sizes: Mapping, seed: Seed = 0) -> DataFrame:
-    """Draw the given number of rows of each named class with replacement, numbered by `copy_no` from 1."""
-    schema = f"{quoted(label)} {dict(rows.dtypes)[label]}, n_draws bigint"
-    wanted = literal_table(rows.sparkSession, sizes.items(), schema)
-    quotas = join_null_safe(rows.groupBy(label).agg(F.expr("count(*) AS group_size")), wanted, [label])
-    return _drawn_copies(rows, label, key, quotas, seed)
-
-
 def synthetic_rows(
     rows: DataFrame, label: str, key: str, features: str, by: Sequence[str] = (), k: int = 5, seed: Seed = 0
 ) -> DataFrame:

@@ -24,8 +24,8 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session uses for a shuffle of a whole table."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle of a whole table: one per core, or more if the session asks for it."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

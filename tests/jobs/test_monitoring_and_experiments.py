@@ -6,7 +6,7 @@ import pytest
 
 from gristline.jobs.experiments import markets, sites
 from gristline.jobs.experiments.sql import MARKET_T_STATISTICS, SITE_BINOMIAL_TESTS
-from gristline.jobs.monitoring import outliers, quality
+from gristline.jobs.monitoring import drift, outliers, quality
 from tests.support import assert_same_rows
 
 
@@ -57,6 +57,14 @@ def test_resampled_f1_is_close_to_the_reweighted_one(tables, requests):
         assert mix.weighted_f1 == pytest.approx(expected, abs=3 / math.sqrt(n))
 
 
+def test_inputs_drift_further_as_the_churn_share_rises(tables):
+    moved = tables.run(drift.class_mix_drift).set_index(["feature", "churn_percent"]).sort_index()
+    outcome, usage = moved.loc["y_true"], moved.loc["num_streams"]
+    np.testing.assert_allclose(outcome["mean"], outcome.index / 100, atol=0.005)
+    np.testing.assert_allclose(outcome.distance, abs(outcome["mean"] - outcome.baseline_mean))
+    assert usage.distance[93] > usage.distance[33]
+
+
 def test_site_tests_match_summed_binomial_probabilities(tables):
     tests = tables.result(sites.site_rate_tests)
     assert_same_rows(tests.drop_columns("p_normal"), tables.expected(SITE_BINOMIAL_TESTS))

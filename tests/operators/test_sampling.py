@@ -42,7 +42,8 @@ def test_undersampling_and_oversampling_level_the_classes(rows):
 
 
 def test_one_row_can_be_drawn_thousands_of_times(rows):
-    drawn = sampling.resample_to_sizes(rows, "label", "key", {"one": 3000, "hot": 0, "absent": 5})
+    quotas = table("label string, n_draws bigint", [("one", 3000), ("hot", 0), ("absent", 5)])
+    drawn = sampling.resample(rows, "label", "key", quotas)
     assert tuples(drawn, "copy_no") == list(zip(range(1, 3001)))
 
 
