@@ -43,15 +43,17 @@ def cap_ages(training: DataFrame) -> Step:
 
 def profit_per_customer(predictions: DataFrame) -> float:
     """Tuning score: what sending an offer to every predicted leaver earns."""
-    return predictions.agg(F.avg(F.expr(f"prediction * (y_true * {KEPT_CUSTOMER_VALUE} - {OFFER_COST})"))).first()[0] or 0.0
+    profit = F.col("prediction") * (F.col("y_true") * KEPT_CUSTOMER_VALUE - OFFER_COST)
+    return predictions.agg(F.avg(profit)).first()[0] or 0.0
 
 
 def campaign_result(market: pd.DataFrame) -> pd.DataFrame:
     """Group function: the offers and the profit in one market."""
     offered = market[market["prediction"] == 1]
     reached = int(offered["y_true"].sum())
-    result = market["market"].iloc[0], len(market), len(offered), reached, reached * KEPT_CUSTOMER_VALUE - len(offered) * OFFER_COST
-    return pd.DataFrame([result], columns=["market", "n_customers", "n_offers", "n_leavers_reached", "profit"])
+    profit = reached * KEPT_CUSTOMER_VALUE - len(offered) * OFFER_COST
+    name = market[["market"]].head(1)
+    return name.assign(n_customers=len(market), n_offers=len(offered), n_leavers_reached=reached, profit=profit)
 
 
 def add_up_parts(parts: pd.DataFrame) -> pd.DataFrame:
@@ -65,7 +67,9 @@ def user_defined_steps(spark: SparkSession, tables: str) -> DataFrame:
     rows = pin(with_folds(prepared, "unique_id", 0.25, FOLDS).select("*", class_label("y_true")))
     classifier = LogisticRegression(regParam=0.001, maxIter=15)
     pipeline = Pipeline(stages=[FittedStep(cap_ages), TabularEncoder(OFFER_INPUTS), classifier])
-    found = search(training_rows(rows), pipeline, grid({classifier.threshold: THRESHOLDS}), Score(profit_per_customer), FOLDS)
+    found = search(
+        training_rows(rows), pipeline, grid({classifier.threshold: THRESHOLDS}), Score(profit_per_customer), FOLDS
+    )
     report("Profit per customer by threshold", found.results)
 
     decided = pin(found.best_model.transform(rows.where("is_test")).select("market", "y_true", "prediction"))

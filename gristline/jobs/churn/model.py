@@ -58,13 +58,11 @@ def train_churn_model(spark: SparkSession, customers: str, events: str, models:
 
     Returns every customer with the holdout model's and the reloaded published model's probability.
     """
-    table = churn_table(Accounts.read(spark, customers).profiles(), play_status(read_table(spark, events, "stream_events")))
-    labelled = pin(
-        table.selectExpr(
-            "customer_id", "1 - is_subscriber AS churned", "country_name AS country", "subscriber_type", "age", "num_streams"
-        )
-    )
-    rows = pin(with_stratified_folds(labelled, "churned", "customer_id", TEST_SHARE).select("*", class_label("churned")))
+    status = play_status(read_table(spark, events, "stream_events"))
+    table = churn_table(Accounts.read(spark, customers).profiles(), status).withColumnRenamed("country_name", "country")
+    labelled = pin(table.selectExpr("customer_id", "1 - is_subscriber AS churned", *CHURN_INPUTS.columns))
+    split = pin(with_stratified_folds(labelled, "churned", "customer_id", TEST_SHARE))
+    rows = split.select("*", class_label("churned"))
     training = training_rows(rows)
 
     def test_on_holdout() -> DataFrame:

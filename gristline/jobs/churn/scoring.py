@@ -39,7 +39,12 @@ def read_answers(spark: SparkSession, log: str) -> DataFrame:
     """The answers in a log."""
     entries = spark.read.schema(_LOGGED_ANSWERS).parquet(log)
     return entries.selectExpr(
-        "unique_id", "log_month", "status", "probabilities[1] AS probability", "prediction", "model_version AS scored_by"
+        "unique_id",
+        "log_month",
+        "status",
+        "probabilities[1] AS probability",
+        "prediction",
+        "model_version AS scored_by",
     )
 
 

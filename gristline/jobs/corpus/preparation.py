@@ -35,7 +35,9 @@ def load_terms(spark: SparkSession, tables: str) -> DataFrame:
     return load_texts(spark, tables).select("doc_id", text.terms("text").alias("terms"))
 
 
-def clean_documents(documents: DataFrame, lexicon: DataFrame, stop_words: Collection[str], mode: str = "ascii") -> DataFrame:
+def clean_documents(
+    documents: DataFrame, lexicon: DataFrame, stop_words: Collection[str], mode: str = "ascii"
+) -> DataFrame:
     """Each document as its lemmatised words, less stop words and single characters."""
     tokenised = documents.select("doc_id", "source", text.clean_tokens("text", mode).alias("tokens"))
     kept = text.without_stop_words("tokens", stop_words, min_length=2)
@@ -60,7 +62,8 @@ def clean_corpus(
     def build() -> DataFrame:
         is_table = format_of(spark, documents) is not None
         corpus = read_table(spark, documents, "documents") if is_table else read_text_folders(spark, documents)
-        lemmas = read_table(spark, lexicon, "lexicon") if lexicon else literal_table(spark, LEMMAS.items(), SCHEMAS["lexicon"])
+        default_lemmas = literal_table(spark, LEMMAS.items(), SCHEMAS["lexicon"])
+        lemmas = read_table(spark, lexicon, "lexicon") if lexicon else default_lemmas
         return clean_documents(spread(corpus, "doc_id"), lemmas, stop_words, mode)
 
     return StoredTable(spark, target, CLEAN_SCHEMA).read_or_build(build)

@@ -41,10 +41,14 @@ def sentence_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each labelled sentence's label as predicted from its TF-IDF vector by a linear support vector classifier."""
     key = ["doc_id", "sentence_no"]
     labelled = with_holdout(sentence_rule_labels(spark, tables).where("label > 0"), key, TEST_SHARE)
-    sentences = pin(labelled.select(*key, "is_test", class_label(F.expr("label - 1")), terms("sentence").alias("terms")))
+    sentences = pin(
+        labelled.select(*key, "is_test", class_label(F.expr("label - 1")), terms("sentence").alias("terms"))
+    )
     vectors = fit_full_weighting(training_rows(sentences)).transform(sentences)
     model = linear_svm(PENALTY, maxIter=30, tol=1e-4).fit(vectors.where("NOT is_test"))
     scored = with_prediction(model, vectors)
     predicted = pin(scored.selectExpr(*key, "int(label + 1) AS label", "is_test", "int(prediction + 1) AS prediction"))
-    report("Sentence classifier on the test rows", classification_report(predicted.where("is_test"), "label", "prediction"))
+    report(
+        "Sentence classifier on the test rows", classification_report(predicted.where("is_test"), "label", "prediction")
+    )
     return predicted

@@ -45,7 +45,9 @@ def weekly_business_impact(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly model quality beside the churn rate, with site changes marked and the two related per site version."""
     answers = labelled_requests(spark, tables, "logged_at", "y_pred", "site_version")
     week = ["week_start"]
-    counts = pin(answers.groupBy(week_start("logged_at").alias("week_start"), "site_version", "y_true", "y_pred").count())
+    counts = pin(
+        answers.groupBy(week_start("logged_at").alias("week_start"), "site_version", "y_true", "y_pred").count()
+    )
 
     quality = metrics.class_counts(counts, "y_true", "y_pred", week, "count").groupBy(*week).agg(
         F.expr("sum(tp + fn) AS n"),

@@ -23,7 +23,9 @@ def motion_kmeans_sweep(spark: SparkSession, tables: str) -> DataFrame:
     spaces = {"raw": doubles(AXES), "unit": F.array(*unit_length(AXES)), "stretched": F.expr("array(10D * x, y, z)")}
     variants = list(SWEEP)
     scaled = F.posexplode(F.array(*(spaces[variant] for variant in variants))).alias("task", "features")
-    points = pin(merge_equal_rows(load_samples(spark, tables), *AXES).select(scaled, F.lit(0.0).alias("label"), "weight"))
+    points = pin(
+        merge_equal_rows(load_samples(spark, tables), *AXES).select(scaled, F.lit(0.0).alias("label"), "weight")
+    )
     with ExampleShards(points) as shards:
         fitted = fit_clusters(shards, "kmeans", [(task, k) for task, name in enumerate(variants) for k in SWEEP[name]])
 
@@ -31,7 +33,15 @@ def motion_kmeans_sweep(spark: SparkSession, tables: str) -> DataFrame:
     runs = literal_table(
         spark,
         [
-            (run, task, variants[task], k, round(shards.sizes[task].weight), models[run].inertia, models[run].points.tolist())
+            (
+                run,
+                task,
+                variants[task],
+                k,
+                round(shards.sizes[task].weight),
+                models[run].inertia,
+                models[run].points.tolist(),
+            )
             for run, (task, k) in enumerate(fitted)
         ],
         "task int, space int, variant string, k int, n_samples bigint, inertia double, centres array<array<double>>",
@@ -62,7 +72,7 @@ def motion_gaussian_mixture(spark: SparkSession, tables: str) -> DataFrame:
         return rows.withColumn("memberships", memberships).withColumn("cluster", argmax("memberships"))
 
     report("Direction clusters", cluster_profiles(clustered(points), len(AXES)).drop("task"))
-    return clustered(directions).select("sample_id", "cluster", "memberships")
+    return once_per_value(directions, ["features", "task"], clustered).select("sample_id", "cluster", "memberships")
 
 
 def activity_silhouette(spark: SparkSession, tables: str) -> DataFrame:

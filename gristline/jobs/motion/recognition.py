@@ -13,7 +13,7 @@ from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
 from gristline.ml.voting import neighbor_votes
 from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import accuracy, by_model, classification_report
-from gristline.operators.relational import union_all
+from gristline.operators.relational import once_per_value, union_all
 from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin, work_folder
@@ -64,7 +64,8 @@ def activity_nearest_neighbors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _with_svm_prediction(model: PairwiseSvm, samples: DataFrame) -> DataFrame:
-    scored = samples.withColumn("probabilities", map_matrix(doubles(AXES), model.probabilities))
+    probabilities = map_matrix(doubles(AXES), model.probabilities)
+    scored = once_per_value(samples, AXES, lambda points: points.withColumn("probabilities", probabilities))
     return scored.withColumn("prediction", level_name(argmax("probabilities"), model.classes))
 
 
@@ -82,20 +83,16 @@ def train_activity_model(spark: SparkSession, samples: str, models: str, version
     with ExampleShards(pin(examples)) as shards:
         fitted = fit_pairwise_svm(shards, activities, c=1.0, calibrate=True)
 
-    tested = _with_svm_prediction(fitted[_HOLDOUT_TASK], spread(rows, "sample_id"))
-    arrays = fitted[_FULL_TASK].to_arrays()
-    concurrently(
-        spark,
-        lambda: report("Activity model on the holdout", classification_report(tested.where("is_test"), "activity", "prediction")),
-        lambda: ModelStore(spark, models).publish(version, lambda path: save_arrays(spark, path, arrays)),
-    )
+    tested = _with_svm_prediction(fitted[_HOLDOUT_TASK], rows)
+    report("Activity model on the holdout", classification_report(tested.where("is_test"), "activity", "prediction"))
+    ModelStore(spark, models).publish(version, lambda path: save_arrays(spark, path, fitted[_FULL_TASK].to_arrays()))
     return tested.selectExpr("sample_id", "activity", "is_test", "IF(is_test, prediction, NULL) AS holdout_prediction")
 
 
 def predict_activities(spark: SparkSession, samples: str, models: str, version: str, log: str) -> DataFrame:
     """Predict with a published activity model and append the answers to the monthly log."""
     model = PairwiseSvm.from_arrays(load_arrays(spark, ModelStore(spark, models).path(version)))
-    points = spread(read_table(spark, samples, "motion_points").dropna(), "sample_id")
+    points = read_table(spark, samples, "motion_points").dropna()
     answers = _with_svm_prediction(model, points).select("sample_id", "prediction", "probabilities")
     entries = pin(log_entries(answers, version, len(AXES)))
     append_to_monthly_log(entries, log)

@@ -27,7 +27,9 @@ def recommend_by_genre(weights: DataFrame, movies: DataFrame, k: int) -> DataFra
     genres = all_genres(movies)
     by_user = weights.repartition(shuffle_width(weights.sparkSession), "user_id").groupBy("user_id")
     tastes = by_user.agg(dense_by_level("genre", "weight", genres)).toDF("id", "vector")
-    flagged = movies.select("movie_id", multi_hot(split_list("genres"), genres).cast("array<double>")).toDF("id", "vector")
+    flagged = movies.select(
+        "movie_id", multi_hot(split_list("genres"), genres).cast("array<double>")
+    ).toDF("id", "vector")
     # Movies with the same genres tie for every user, so only the `k` lowest ids among them can be listed.
     eligible = top_per_group(flagged, ["vector"], ["id"], k).drop("rank")
     best = top_dot_products(tastes, eligible, k, as_share=True)

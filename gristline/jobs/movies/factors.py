@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gristline.functions.draws import random_index
+from gristline.functions.draws import uniform
 from gristline.functions.strings import split_list
-from gristline.ml.factorization import FactorModel, RatingMatrix, cross_validate_biased
+from gristline.ml.factorization import FactorModel, FactorSettings, RatingMatrix, cross_validate_biased
 from gristline.operators.metrics import regression_errors
 from gristline.operators.ordering import top_per_group
 from gristline.operators.relational import join_aggregate
-from gristline.operators.sampling import with_holdout
+from gristline.operators.sampling import with_copy_number
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import work_folder
 from gristline.plans.parallel import map_concurrently
@@ -21,19 +21,24 @@ from gristline.sources.tables import load_table, read_table, table_path
 VERSION = "current"
 LIST_LENGTH, USERS_PER_FAVOURITE = 10, 100
 PENALTY_TRIALS = (*(("explicit", penalty) for penalty in (0.01, 0.05, 0.1, 0.15, 0.25)), ("implicit", 0.1))
-# Copies of a row share this key, so they never end up on both sides of a split.
-RATING_KEY = ("user_id", "movie_id", "rated_at")
+TEST_SHARE, FOLDS = 0.2, 5
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 
+def _ratings_with_draw(spark: SparkSession, tables: str) -> DataFrame:
+    """The ratings, each with a repeatable random `draw` of its own, even if it is a copy of another."""
+    keyed = with_copy_number(load_table(spark, tables, "ratings"))
+    return pin(keyed.select("user_id", "movie_id", "rating", uniform(*keyed.columns, seed=0).alias("draw")))
+
+
 def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out error of the recommender under five penalties, beside that of implicit feedback."""
-    matrix = RatingMatrix.of(with_holdout(load_table(spark, tables, "ratings"), RATING_KEY, 0.2).drop("rated_at"))
-    held_out = matrix.ratings.where("is_test").select("user_id", "movie_id", "rating")
+    matrix = RatingMatrix.of(_ratings_with_draw(spark, tables))
+    held_out, training = (matrix.ratings.where(f"draw {side} {TEST_SHARE}") for side in ("<", ">="))
 
     def trial(setting: tuple[str, float]) -> tuple:
         feedback, penalty = setting
-        model = matrix.where("NOT is_test").factorise(penalty, implicit=feedback == "implicit")
+        model = FactorSettings(penalty, implicit=feedback == "implicit").fit_numbered(training, matrix.n_ratings)
         errors = regression_errors(model.predict(held_out), "rating", "score").select("n", "rmse").first()
         return feedback, penalty, matrix.n_ratings, *errors
 
@@ -45,12 +50,11 @@ def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def biased_factorization_folds(spark: SparkSession, tables: str) -> DataFrame:
     """The five-fold errors of a rating model made of the overall mean, biases and latent factors."""
-    folds = 5
-    ratings = load_table(spark, tables, "ratings").withColumn("fold", random_index(folds, *RATING_KEY, seed=0).cast("int"))
+    ratings = _ratings_with_draw(spark, tables).selectExpr("*", f"int(draw * {FOLDS}) AS fold")
     clipped = F.expr(f"least(greatest(prediction, {LOWEST_RATING}), {HIGHEST_RATING})")
-    errors = regression_errors(cross_validate_biased(ratings, folds), "rating", clipped, ["fold"])
+    errors = regression_errors(cross_validate_biased(ratings, FOLDS), "rating", clipped, ["fold"])
     return (
-        literal_table(spark, zip(range(folds)), "fold int")
+        literal_table(spark, zip(range(FOLDS)), "fold int")
         .join(errors, "fold", "left")
         .selectExpr("fold + 1 AS fold", f"{ratings.count()}L AS n_ratings", "coalesce(n, 0) AS n_test", "rmse", "mae")
     )
@@ -59,7 +63,7 @@ def biased_factorization_folds(spark: SparkSession, tables: str) -> DataFrame:
 def train_recommender(spark: SparkSession, ratings: str, models: str, penalty: float = 0.1) -> None:
     """Fit the recommender to all ratings and publish it in place of the previous one."""
     matrix = RatingMatrix.of(read_table(spark, ratings, "ratings").drop("rated_at"))
-    ModelStore(spark, models).publish(VERSION, matrix.factorise(penalty).save)
+    ModelStore(spark, models).publish(VERSION, matrix.factorise(FactorSettings(penalty)).save)
 
 
 def load_recommender(spark: SparkSession, models: str) -> FactorModel:
@@ -78,13 +82,17 @@ def _titles(spark: SparkSession, movies: str) -> DataFrame:
 def recommend_movies(spark: SparkSession, models: str, movies: str, users: Sequence[int] | None = None) -> DataFrame:
     """Ten movies for every user, or for the given ones, from the published recommender."""
     lists = load_recommender(spark, models).movies_for_users(LIST_LENGTH, _ids(spark, users, "user_id"))
-    return lists.join(_titles(spark, movies), "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")
+    return lists.join(_titles(spark, movies), "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "score"
+    )
 
 
 def recommend_users(spark: SparkSession, models: str, movies: str, only: Sequence[int] | None = None) -> DataFrame:
     """The ten most promising users for every movie, or for the given ones, from the published recommender."""
     lists = load_recommender(spark, models).users_for_movies(LIST_LENGTH, _ids(spark, only, "movie_id"))
-    return lists.join(_titles(spark, movies), "movie_id", "left").select("movie_id", "rank", "title", "user_id", "score")
+    return lists.join(_titles(spark, movies), "movie_id", "left").select(
+        "movie_id", "rank", "title", "user_id", "score"
+    )
 
 
 def score_pairs(spark: SparkSession, models: str, pairs: str) -> DataFrame:

@@ -57,7 +57,9 @@ def _split_surfaces(pictures: DataFrame) -> DataFrame:
 
 def _fit_head(surfaces: DataFrame, inputs: Column) -> tuple[LogisticRegressionModel, DataFrame]:
     """A softmax layer for two classes, learnt from the training files, and every file's `probability`."""
-    rows = pin(surfaces.select("path", class_label("label"), "position", "is_test", array_to_vector(inputs).alias("features")))
+    rows = pin(
+        surfaces.select("path", class_label("label"), "position", "is_test", array_to_vector(inputs).alias("features"))
+    )
     head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(training_rows(rows))
     scored = with_probability(head, rows).selectExpr(
         "path", "int(label) AS label", "position", "is_test", "probability", "int(probability > 0.5) AS prediction"

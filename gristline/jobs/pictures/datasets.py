@@ -54,7 +54,9 @@ def alternating_split(files: DataFrame) -> DataFrame:
 
 def list_surface_pictures(spark: SparkSession, images: str) -> DataFrame:
     """List the surface pictures of a table or a folder tree with alternating classes, and split the list 3 to 1."""
-    files = surface_pictures(read_pictures(spark, images, SURFACE_SUFFIX)).select("path", "label", is_readable().alias("is_readable"))
+    files = surface_pictures(read_pictures(spark, images, SURFACE_SUFFIX)).select(
+        "path", "label", is_readable().alias("is_readable")
+    )
     split = "IF(is_test, 'validation', 'train') AS split"
     return alternating_split(files).selectExpr("path", "label", "position", split, "is_readable")
 
@@ -72,7 +74,9 @@ def image_tensor_prepare(spark: SparkSession, tables: str) -> DataFrame:
 
 def image_training_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The garment pictures dealt into shuffled batches of 100, with one-hot labels."""
-    files = garment_pictures(load_table(spark, tables, "image_files")).select("path", "label", uniform("path", seed=0).alias("draw"))
+    files = garment_pictures(load_table(spark, tables, "image_files")).select(
+        "path", "label", uniform("path", seed=0).alias("draw")
+    )
     shuffled = number_rows(files, ["draw", "path"]).rows
     classes = distinct_levels(shuffled, "label")
     return shuffled.select(

@@ -13,7 +13,7 @@ from gristline.ml.linear import GaussianKernel
 from gristline.ml.moments import PrincipalComponents, moments
 from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
 from gristline.operators.cleaning import training_rows
-from gristline.operators.sampling import with_class_weight, with_holdout
+from gristline.operators.sampling import with_class_weight, with_copy_number, with_holdout
 from gristline.plans.bounds import distinct_levels, literal_table
 from gristline.plans.lineage import pin, work_folder
 from gristline.plans.parallel import concurrently
@@ -48,7 +48,9 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
             return fit_pairwise_svm(shards, classes, design=KERNEL)[0]
 
     labelled = training.select(features, class_label(index, len(classes)), "weight")
-    kernel, forest = concurrently(spark, fit_kernel, lambda: forest_classifier(50, depth=8, weightCol="weight").fit(labelled))
+    kernel, forest = concurrently(
+        spark, fit_kernel, lambda: forest_classifier(50, depth=8, weightCol="weight").fit(labelled)
+    )
     return with_prediction(forest, reduced.select("*", features)).select(
         "path",
         F.col("garment").alias("label"),
@@ -60,7 +62,8 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
 
 def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFrame:
     """Train a forest on 70% of some labelled sparse text lines, and count per label how it does on the rest."""
-    rows = pin(with_holdout(read_sparse_text(spark, lines, width).toDF("number", "raw"), ["number", "raw"], 0.3))
+    keyed = with_copy_number(read_sparse_text(spark, lines, width).toDF("number", "raw"))
+    rows = pin(with_holdout(keyed, keyed.columns, 0.3))
     training = training_rows(rows)
     labels, slots = concurrently(
         spark,

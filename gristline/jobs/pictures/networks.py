@@ -57,7 +57,9 @@ def train_garment_network(spark: SparkSession, images: str, models: str, version
     """
     store = ModelStore(spark, models)
     if not store.has(version):
-        pictures = pin(with_holdout(spread(garment_pictures(read_pictures(spark, images, ".png")), "path"), "path", 1 / 7))
+        pictures = pin(
+            with_holdout(spread(garment_pictures(read_pictures(spark, images, ".png")), "path"), "path", 1 / 7)
+        )
         classes = distinct_levels(pictures, "label")
         networks = train_by_epoch(training_rows(pictures), classes, EPOCHS)
         history = pin(_history(pictures, classes, networks))

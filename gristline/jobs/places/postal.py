@@ -35,7 +35,9 @@ def postal_coordinates(responses: DataFrame, precedence: Order) -> DataFrame:
         "try_cast(get(cells, 2) AS double) AS longitude",
     )
     usable = lines.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    return first_per_key(usable, ["postal_code"], [*precedence, "row_no"]).select("postal_code", "latitude", "longitude")
+    return first_per_key(usable, ["postal_code"], [*precedence, "row_no"]).select(
+        "postal_code", "latitude", "longitude"
+    )
 
 
 def postal_neighborhoods(responses: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def _profiles(mix: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per position: `n_venues`, `top_category` and the `shares` of all categories, which are returned too."""
     categories = distinct_levels(mix, "category")
     described = F.expr("sum(n_venues) AS n_venues"), F.expr("min_by(category, rank) AS top_category")
-    return mix.groupBy(*POSITION).agg(*described, dense_by_level("category", "share", categories).alias("shares")), categories
+    shares = dense_by_level("category", "share", categories).alias("shares")
+    return mix.groupBy(*POSITION).agg(*described, shares), categories
 
 
 def _fit_kmeans(rows: DataFrame, features: str, counts: range | list[int]) -> dict[int, Centres]:
@@ -101,7 +102,9 @@ def segment_rooms(spark: SparkSession, tables: str) -> RoomSegments:
 
     stats = moments(profiled, "raw", len(categories) + 2)
     centre, deviation = stats.mean, np.sqrt(np.diag(stats.scatter) / max(stats.count, 1))
-    scaled = profiled.withColumn("scaled", map_matrix("raw", lambda x: (x - centre) / np.where(deviation > 0, deviation, 1)))
+    scaled = profiled.withColumn(
+        "scaled", map_matrix("raw", lambda x: (x - centre) / np.where(deviation > 0, deviation, 1))
+    )
     models = _fit_kmeans(scaled, "scaled", ELBOW_COUNTS)
     clustered = pin(scaled.select(*rooms.columns, "n_venues", _segment("scaled", models)))
     segments = pin(_describe_segments(clustered, mix))

@@ -42,9 +42,8 @@ def listing_nearby_venues(spark: SparkSession, tables: str) -> DataFrame:
     rooms = _located_rooms(spark, tables)
     nearby = venues_around(rooms, known_venues(load_table(spark, tables, "web_responses")))
     listed = rooms.join(nearby, POSITION).selectExpr("room_id", "posexplode_outer(places) AS (place, venue)")
-    return listed.where("place IS NOT NULL").selectExpr(
-        "room_id", "place + 1 AS rank", "venue.venue_id", "venue.name AS venue_name", "venue.category", "venue.distance_m"
-    )
+    venues = listed.where("place IS NOT NULL").select("room_id", "place", "venue.*")
+    return venues.selectExpr("room_id", "place + 1 AS rank", "venue_id", "name AS venue_name", "category", "distance_m")
 
 
 def listing_venue_profiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,7 +22,9 @@ def flatten_venue_answers(responses: DataFrame) -> DataFrame:
     answers = responses.where("content_type = 'application/json'")
     parsed = answers.select("response_id", parse_whole_json("body", ANSWER_SCHEMA).alias("answer"))
     # With an inner explode, Spark would parse every body twice more just to filter out empty lists.
-    items = parsed.selectExpr("response_id", "posexplode_outer(get(answer.response.groups, 0).items) AS (item_no, item)")
+    items = parsed.selectExpr(
+        "response_id", "posexplode_outer(get(answer.response.groups, 0).items) AS (item_no, item)"
+    )
     return items.where("item_no IS NOT NULL").selectExpr(
         "response_id",
         "item_no",

@@ -43,7 +43,8 @@ class PricedRooms:
 
     def __init__(self, spark: SparkSession, tables: str):
         rooms = pin(load_rooms(spark, tables, "price").select("room_id", "price", *ROOM_FEATURES))
-        filling, products = fit_encoding(rooms, Inputs(ROOM_FEATURES, standardise=False)), polynomial_terms(ROOM_FEATURES)
+        filling = fit_encoding(rooms, Inputs(ROOM_FEATURES, standardise=False))
+        products = polynomial_terms(ROOM_FEATURES)
         self.terms = list(products)
         self.rows = rooms.select("room_id", "price", *filling.columns()).withColumns(products)
 
@@ -98,22 +99,29 @@ def price_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
     examples = split.select("is_test", F.col("price").alias("label"), feature_vector(doubles(selected), len(selected)))
     forest = forest_regressor(trees=20, depth=5, minInstancesPerNode=20).fit(training_rows(examples))
     test_r2 = regression_errors(forest.transform(examples.where("is_test")), "label", "prediction").first().r2
-    lines = [(term, score if np.isfinite(score) else None, term in selected, test_r2) for term, score in overall.items()]
+    lines = [
+        (term, score if np.isfinite(score) else None, term in selected, test_r2) for term, score in overall.items()
+    ]
     return literal_table(spark, lines, "feature string, f_score double, selected boolean, test_r2 double")
 
 
 def price_network_holdouts(spark: SparkSession, tables: str) -> DataFrame:
     """How scaling, training time and depth change a small network's error on log price, over 50 holdouts each."""
-    rooms = pin(load_rooms(spark, tables, "price").select("room_id", signed_log("price").alias("target"), *ROOM_FEATURES))
+    rooms = pin(
+        load_rooms(spark, tables, "price").select("room_id", signed_log("price").alias("target"), *ROOM_FEATURES)
+    )
     roles, n_rooms = holdout_roles("room_id", HOLDOUTS, test_share=0.3), rooms.count()
 
     def errors(standardise: bool) -> DataFrame:
-        setups, study = NETWORK_SETUPS[standardise], Study(rooms, Inputs(ROOM_FEATURES, (), standardise), "target", roles)
+        setups = NETWORK_SETUPS[standardise]
+        study = Study(rooms, Inputs(ROOM_FEATURES, standardise=standardise), "target", roles)
         with ExampleShards(study.training, np.float32) as shards:
             networks = fit_networks(shards, list(setups.values()), epochs_per_pass=10)
         scored = score_by_setting(study.held_out, networks)
         per_holdout = regression_errors(scored, "label", "score", ["task", "setting"], "weight")
-        summary = per_holdout.groupBy("setting").agg(F.expr("avg(mse) AS mean_mse"), F.expr("stddev_pop(mse) AS sd_mse"))
+        summary = per_holdout.groupBy("setting").agg(
+            F.expr("avg(mse) AS mean_mse"), F.expr("stddev_pop(mse) AS sd_mse")
+        )
         named = [(setting, setup, n_rooms, HOLDOUTS) for setting, setup in enumerate(setups)]
         table = literal_table(spark, named, "setting int, setup string, n_rooms bigint, n_repeats int")
         return table.join(summary, "setting", "left").drop("setting")

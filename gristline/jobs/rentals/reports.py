@@ -46,7 +46,9 @@ def price_bands(spark: SparkSession, tables: str) -> DataFrame:
     """Rooms and their guests' satisfaction per room type in five quantile bands and three equal bands of price."""
     rooms = pin(load_rooms(spark, tables, "room_type", "price").select("room_type", "price", "overall_satisfaction"))
     by_quantile, by_width = concurrently(
-        spark, lambda: quantile_edges(rooms, "price", QUANTILE_BANDS), lambda: equal_width_edges(rooms, "price", WIDTH_BANDS)
+        spark, lambda: quantile_edges(rooms, "price", QUANTILE_BANDS), lambda: equal_width_edges(
+            rooms, "price", WIDTH_BANDS
+        )
     )
     bands = {"quantile": band("price", by_quantile) + 1, "width": band("price", by_width) + 1}
     banded = rooms.withColumns(bands).unpivot(rooms.columns, list(bands), "method", "band")
@@ -67,7 +69,9 @@ def city_price_ranking(spark: SparkSession, tables: str) -> DataFrame:
 
 def city_prices_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """The city ranking as one row per city, with a column of mean prices for each year."""
-    return pivot_table(city_price_ranking(spark, tables), ["city_rank", "city", "city_mean"], "year", F.max("mean_price"))
+    return pivot_table(
+        city_price_ranking(spark, tables), ["city_rank", "city", "city_mean"], "year", F.max("mean_price")
+    )
 
 
 def city_room_type_mix(spark: SparkSession, tables: str) -> DataFrame:

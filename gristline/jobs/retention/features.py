@@ -68,5 +68,8 @@ def multiple_imputation(spark: SparkSession, tables: str) -> DataFrame:
     )
     filled = "IF(is_hidden OR country IS NULL, guess, country) AS completed_country"
     completed = copies.selectExpr("unique_id", "strength", "country", "is_hidden", filled)
-    report("Hidden countries restored", accuracy(completed.where("is_hidden"), "country", "completed_country", ["strength"]))
+    report(
+        "Hidden countries restored",
+        accuracy(completed.where("is_hidden"), "country", "completed_country", ["strength"]),
+    )
     return completed

@@ -114,7 +114,9 @@ def cluster_feature_study(spark: SparkSession, tables: str) -> DataFrame:
     study = Study(rows, CHURN_INPUTS, "y_true", cross_validation_roles(FOLDS))
     encoding = study.encodings[FOLDS]
     encoded = rows.repartition(shuffle_width(spark), "unique_id").select(
-        "unique_id", F.expr("double(y_true) AS label"), F.expr("NOT is_test AS is_train"), encoding.features().alias("features")
+        "unique_id", F.expr(
+            "double(y_true) AS label"
+        ), F.expr("NOT is_test AS is_train"), encoding.features().alias("features")
     )
 
     def cluster() -> tuple[dict, DataFrame]:

@@ -48,12 +48,16 @@ def tune_churn_boosting(spark: SparkSession, requests: str, folds: int = 3) -> D
     """Tune boosted trees by cross-validated ROC area on labelled requests in CSV or Parquet, and test the best."""
     labelled = read_table(spark, requests, "labelled_requests").where("y_true IN (0, 1)")
     rows = pin(labelled.select("unique_id", "y_true", *CHURN_INPUTS.columns).distinct())
-    study = Study(with_folds(rows, "unique_id", TEST_SHARE, folds), CHURN_INPUTS, "y_true", cross_validation_roles(folds))
+    study = Study(
+        with_folds(rows, "unique_id", TEST_SHARE, folds), CHURN_INPUTS, "y_true", cross_validation_roles(folds)
+    )
     grid = list(itertools.product(BOOSTING_ROUNDS, BOOSTING_STEPS))
     specs = [TreeSpec("boosted", depth=5, trees=trees, rate=step) for trees, step in grid]
     scored = pin(score_by_setting(study.held_out, fit_trees(study.training, study.layout, specs)))
     areas = roc_auc(scored, "label", "score", ["task", "setting"], "weight").withColumnRenamed("roc_auc", "auc")
-    return search_results(_settings_table(rows, grid, "rounds int, step_size double"), areas, "auc", folds).drop("setting")
+    return search_results(
+        _settings_table(rows, grid, "rounds int, step_size double"), areas, "auc", folds
+    ).drop("setting")
 
 
 def churn_boosting_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,7 +116,11 @@ def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
         training = encode_tasks(in_tasks(rows, "y_true", roles).where("is_train"), DATED_INPUTS, study.encodings)
         queries, known = (side.withColumnRenamed("features", "point") for side in (study.held_out, training))
         votes = neighbor_votes(queries, known, "unique_id", NEIGHBOR_COUNTS, ["task"]).join(queries, ["task", "point"])
-        return pin(two_class_scores(votes.selectExpr("*", f"{len(linear) + len(trees) - 1} + k AS setting", "prediction AS score")))
+        return pin(
+            two_class_scores(
+                votes.selectExpr("*", f"{len(linear) + len(trees) - 1} + k AS setting", "prediction AS score")
+            )
+        )
 
     linear_models, tree_models, neighbor_scores = concurrently(
         spark, fit_linear_models, lambda: fit_trees(study.training, study.layout, trees), score_neighbors

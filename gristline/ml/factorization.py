@@ -1,18 +1,21 @@
 """Matrix factorisation of `user_id`, `movie_id` and `rating` with MLlib's alternating least squares."""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.operators.cleaning import conform
 from gristline.operators.matching import top_dot_products
 from gristline.operators.ordering import number_rows
 from gristline.plans.bounds import MAX_BROADCAST_ROWS, literal_table
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import concurrently, cores, map_concurrently, spread
 
+SIDES = ("user_id", "movie_id")
 MAX_IDS = 2**31 - 1
 MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK = 100_000, 5_000_000
 _FACTORS = "id bigint, vector array<double>"
@@ -64,88 +67,102 @@ def _only(factors: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
     return factors.join(wanted.select(F.col(key).alias("id")), "id", "left_semi")
 
 
+@dataclass(frozen=True)
+class FactorSettings:
+    """How to factorise. Each of the `sweeps` solves for the movies and then for the users."""
+
+    penalty: float = 0.1
+    factors: int = 10
+    sweeps: int = 5
+    implicit: bool = False
+    seed: int = 0
+
+    def fit_numbered(self, ratings: DataFrame, n_ratings: int) -> FactorModel:
+        """A model of ratings whose ids fit in 32 bits."""
+        spark = ratings.sparkSession
+        if ratings.isEmpty():
+            return FactorModel(*(literal_table(spark, [], _FACTORS) for _ in SIDES))
+        for_cores = min(cores(spark), math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK))
+        blocks = max(for_cores, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))
+        model = ALS(
+            userCol="user_id",
+            itemCol="movie_id",
+            rank=self.factors,
+            maxIter=self.sweeps,
+            regParam=self.penalty,
+            implicitPrefs=self.implicit,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            seed=self.seed,
+        ).fit(ratings)
+        fitted = (model.userFactors, model.itemFactors)
+        return FactorModel(*(conform(side.withColumnRenamed("features", "vector"), _FACTORS) for side in fitted))
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Ratings with users and movies also numbered densely, since MLlib takes only 32-bit ids."""
+    """Ratings whose user and movie ids are replaced by dense numbers, since MLlib takes only 32-bit ids."""
 
     ratings: DataFrame
-    user_numbers: DataFrame
-    movie_numbers: DataFrame
+    numberings: Sequence[DataFrame]
     n_ratings: int
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Number the ids, which may be of any orderable type. Other columns are kept."""
-
-        def numbered(side: str) -> DataFrame:
-            rows, n_ids = number_rows(ratings.select(f"{side}_id").distinct(), [f"{side}_id"])
-            if n_ids > MAX_IDS:
-                raise ValueError(f"One model holds at most {MAX_IDS:,} {side}s.")
-            numbers = rows.selectExpr(f"{side}_id", f"int(position) AS {side}_no")
+    def of(cls, ratings: DataFrame, max_ids: int = MAX_IDS) -> "RatingMatrix":
+        """Number the ids. Other columns are kept."""
+
+        def numbering(key: str) -> DataFrame:
+            rows, n_ids = number_rows(ratings.select(key).distinct(), [key])
+            if n_ids > max_ids:
+                raise ValueError(f"One model holds at most {max_ids:,} values of {key}.")
+            numbers = rows.selectExpr(key, "int(position) AS number")
             return F.broadcast(numbers) if n_ids <= MAX_BROADCAST_ROWS else numbers
 
-        users, movies = map_concurrently(ratings.sparkSession, numbered, ["user", "movie"])
-        indexed = pin(ratings.join(movies, "movie_id").join(users, "user_id"))
-        return cls(indexed, users, movies, indexed.count())
-
-    def where(self, condition: str) -> "RatingMatrix":
-        """Some of the ratings under the same numbering."""
-        return replace(self, ratings=self.ratings.where(condition))
-
-    def factorise(
-        self, penalty: float = 0.1, factors: int = 10, sweeps: int = 5, implicit: bool = False, seed: int = 0
-    ) -> FactorModel:
-        """Fit a model. Each of the `sweeps` solves for the movies and then for the users."""
-        spark = self.ratings.sparkSession
-        sides = ((self.user_numbers, "user"), (self.movie_numbers, "movie"))
-        if self.ratings.isEmpty():
-            fitted = [literal_table(spark, [], "id int, features array<float>")] * 2
-        else:
-            blocks = max(
-                math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK),
-                min(cores(spark), math.ceil(self.n_ratings / MIN_RATINGS_PER_BLOCK)),
-            )
-            als = ALS(rank=factors, maxIter=sweeps, regParam=penalty, implicitPrefs=implicit, seed=seed)
-            model = als.setUserCol("user_no").setItemCol("movie_no").setNumBlocks(blocks).fit(self.ratings)
-            fitted = [model.userFactors, model.itemFactors]
+        numberings = map_concurrently(ratings.sparkSession, numbering, SIDES)
+        for key, numbers in zip(SIDES, numberings):
+            ratings = ratings.join(numbers, key).drop(key).withColumnRenamed("number", key)
+        numbered = pin(ratings)
+        return cls(numbered, numberings, numbered.count())
+
+    def factorise(self, settings: FactorSettings) -> FactorModel:
+        """A model of all ratings, under their original ids."""
+        model = settings.fit_numbered(self.ratings, self.n_ratings)
+        sides = zip((model.users, model.movies), self.numberings, SIDES)
         return FactorModel(
             *(
-                vectors.toDF(f"{side}_no", "features")
-                .join(numbers, f"{side}_no")
-                .selectExpr(f"{side}_id AS id", "CAST(features AS array<double>) AS vector")
-                for vectors, (numbers, side) in zip(fitted, sides)
+                factors.toDF("number", "vector").join(numbers, "number").selectExpr(f"{key} AS id", "vector")
+                for factors, numbers, key in sides
             )
         )
 
 
-def _biases(residuals: DataFrame, key: str, damping: float) -> DataFrame:
-    return pin(residuals.groupBy(key).agg(F.expr(f"sum(rating) / (count(*) + {damping}) AS {key}_bias")))
-
-
-def cross_validate_biased(ratings: DataFrame, folds: int, penalty: float = 0.15, damping: float = 5) -> DataFrame:
-    """Add to each rating a `prediction` from the folds other than its `fold`, which counts from 0.
+def cross_validate_biased(
+    ratings: DataFrame, folds: int, settings: FactorSettings = FactorSettings(penalty=0.15), damping: float = 5
+) -> DataFrame:
+    """Each `rating` with its `fold`, which counts from 0, and its `prediction` from the other folds.
 
     The model is the overall mean, a damped bias per movie and per user, and factors for what is left. Unknown
-    ids add nothing. Pairing each id with the fold it is to predict makes the folds disconnected blocks of one
-    matrix, so a single factorisation fits them all.
+    ids add nothing. Giving each fold's model ids of its own makes the folds disconnected blocks of one matrix,
+    so a single factorisation fits them all.
     """
 
-    def for_model(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({key: F.struct("model", F.col(key).alias("id")) for key in ("user_id", "movie_id")})
+    def per_model(expression: str) -> Column:
+        return F.expr(f"array({', '.join(expression.format(model=model) for model in range(folds))})")
 
-    others = f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model"
-    training = spread(ratings, "user_id", "movie_id").selectExpr("*", others)
-    means = dict(training.groupBy("model").agg(F.avg("rating")).collect())
-    mean = F.lit([means.get(model, 0.0) for model in range(folds)])[F.col("model")]
+    def under_model(model: str) -> list[str]:
+        return [f"{key} * {folds} + {model} AS {key}" for key in SIDES]
 
-    residuals = for_model(training).select("user_id", "movie_id", (F.col("rating") - mean).alias("rating"))
-    tested = for_model(ratings.withColumn("model", F.col("fold"))).withColumn("prediction", mean)
+    matrix = RatingMatrix.of(ratings.select(*SIDES, "rating", "fold"), MAX_IDS // folds)
+    (means,) = matrix.ratings.agg(per_model("coalesce(avg(IF(fold = {model}, NULL, rating)), 0)")).first()
+    rows = matrix.ratings.withColumn("baselines", F.lit(means))
+    bias = f"sum(IF(fold = {{model}}, 0, rating - baselines[{{model}}])) / (count_if(fold != {{model}}) + {damping})"
     for key in ("movie_id", "user_id"):
-        biases, bias = _biases(residuals, key, damping), f"{key}_bias"
-        residuals = residuals.join(biases, key).selectExpr("user_id", "movie_id", f"rating - {bias} AS rating")
-        tested = tested.join(biases, key, "left").withColumn("prediction", F.expr(f"prediction + nvl({bias}, 0)"))
-
-    scored = RatingMatrix.of(pin(residuals)).factorise(penalty).predict(tested, "left")
-    return scored.selectExpr(
-        "user_id.id AS user_id", "movie_id.id AS movie_id", "rating", "fold", "prediction + nvl(score, 0) AS prediction"
-    )
+        biases = broadcast_if_small(rows.groupBy(key).agg(per_model(bias).alias("biases")))
+        rows = rows.join(biases, key).withColumn("baselines", per_model("baselines[{model}] + biases[{model}]"))
+        rows = rows.drop("biases")
+
+    training = rows.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
+    residuals = training.selectExpr(*under_model("model"), "rating - baselines[model] AS rating")
+    model = settings.fit_numbered(residuals, matrix.n_ratings * (folds - 1))
+    tested = rows.selectExpr(*under_model("fold"), "rating", "fold", "baselines[fold] AS baseline")
+    return model.predict(tested, "left").selectExpr("rating", "fold", "baseline + coalesce(score, 0) AS prediction")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from gristline.functions.arrays import to_matrix
 from gristline.ml.encoding import Layout
 from gristline.ml.examples import Block, map_tasks, sample_by_task, task_sizes
 from gristline.ml.linear import sigmoid
-from gristline.plans.parallel import shuffle_width
+from gristline.plans.parallel import deal_groups
 
 MAX_CELLS = 2**19
 MAX_BINS, MIN_BINS = 32, 4
@@ -77,9 +78,10 @@ class _Grid:
         # Each number gets a histogram of its own. The indicators share one, over their combinations.
         self.histograms = []
         for group in filter(len, np.split(np.arange(self.width), range(1, numbers + 1))):
-            bins, bin_of_cell = np.unique(corners[:, group], axis=0, return_inverse=True)
+            bin_of_cell = pd.DataFrame(corners).groupby(list(group)).ngroup().to_numpy()
+            samples = corners[np.unique(bin_of_cell, return_index=True)[1]]
             own = np.isin(self.features, group)
-            goes_left = bins[:, self.features[own] - group[0]] <= self.cuts[own]
+            goes_left = samples[:, self.features[own]] <= self.cuts[own]
             self.histograms.append((bin_of_cell, goes_left.astype(float)))
 
     def _left_sums(self, node: np.ndarray, nodes: int, amounts: np.ndarray) -> np.ndarray:
@@ -198,22 +200,22 @@ def fit_trees(examples: DataFrame, layout: Layout, specs: Sequence[TreeSpec]) ->
     def upper_corner(task: int, x: np.ndarray) -> np.ndarray:
         return np.column_stack([ends[np.searchsorted(ends, column)] for ends, column in zip(edges[task], x.T)])
 
-    def grow(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        spec, corners = specs[key[1].as_py()], to_matrix(cells["corner"])
+    def grow(cells: pa.Table) -> pa.Table:
+        spec, corners = specs[cells["model"][0].as_py() % len(specs)], to_matrix(cells["corner"])
         order = np.lexsort(corners.T)
         sums = (cells[name].to_numpy()[order] for name in ("weight", "total"))
-        arrays = [np.array(part) for part in zip(*_GROWERS[spec.kind](_Grid(corners[order], layout.numbers), *sums, spec))]
-        return pa.table({"task": pa.array(key[:1]), "setting": pa.array(key[1:]), "trees": [pickle.dumps(arrays)]})
+        arrays = [
+            np.array(part) for part in zip(*_GROWERS[spec.kind](_Grid(corners[order], layout.numbers), *sums, spec))
+        ]
+        return pa.table({"model": cells["model"][:1], "trees": [pickle.dumps(arrays)]})
 
-    grown = (
+    cells = (
         examples.groupBy("task", map_tasks(upper_corner).alias("corner"))
         .agg(F.expr("sum(weight) AS weight"), F.expr("sum(weight * label) AS total"))
-        .selectExpr("*", f"explode(sequence(0, {len(specs) - 1})) AS setting")
-        .repartition(shuffle_width(examples.sparkSession), "task", "setting")
-        .groupBy("task", "setting")
-        .applyInArrow(grow, "task int, setting int, trees binary")
+        .selectExpr("*", f"explode(sequence(task * {len(specs)}, (task + 1) * {len(specs)} - 1)) AS model")
     )
     models = {task: [] for task in edges}
-    for task, setting, trees in sorted(grown.collect()):
+    for model, trees in sorted(deal_groups(cells, "model").applyInArrow(grow, "model int, trees binary").collect()):
+        task, setting = divmod(model, len(specs))
         models[task].append(TreeEnsemble(*pickle.loads(trees), specs[setting].kind in ("boosted", "adaptive")))
     return models

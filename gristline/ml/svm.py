@@ -31,7 +31,11 @@ class PairwiseSvm:
         """The model as named arrays, for saving."""
         kernel = self.design if isinstance(self.design, GaussianKernel) else None
         settings = [kernel.gamma, kernel.waves, kernel.seed] if kernel else []
-        return {"classes": np.array(self.classes, object), "coefficients": self.coefficients, "kernel": np.array(settings)}
+        return {
+            "classes": np.array(self.classes, object),
+            "coefficients": self.coefficients,
+            "kernel": np.array(settings),
+        }
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "PairwiseSvm":

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gristline.functions.arrays import from_matrix, to_matrix
 from gristline.operators.ordering import top_per_group
 from gristline.plans.bounds import fetch_if_small
-from gristline.plans.parallel import cores, shuffle_width
+from gristline.plans.parallel import cores, deal_groups
 
 VECTORS_PER_BLOCK = 10_000
 RATINGS_PER_BLOCK = 500_000
@@ -31,13 +31,12 @@ def _map_tiles(left: DataFrame, right: DataFrame, work: Callable, schema: str, b
     blocks[larger] = max(blocks[larger], math.ceil(cores(spark) / blocks[1 - larger]))
 
     def placed(side: DataFrame, own: int) -> GroupedData:
+        own_stride, other_stride = (blocks[1], 1) if own == 0 else (1, blocks[1])
+        first = f"int(pmod(xxhash64(id), {blocks[own]})) * {own_stride}"
+        tiles = f"sequence({first}, {first} + {(blocks[1 - own] - 1) * other_stride}, {other_stride})"
         # If both sides stem from one table, Spark prunes their shared columns away unless they are renamed.
-        tiled = side.selectExpr(
-            *(f"{name} AS {name}" for name in side.columns),
-            f"pmod(xxhash64(id), {blocks[own]}) AS _block{own}",
-            f"explode(sequence(0L, {blocks[1 - own] - 1})) AS _block{1 - own}",
-        )
-        return tiled.repartition(shuffle_width(spark), "_block0", "_block1").groupBy("_block0", "_block1")
+        renamed = (f"{name} AS {name}" for name in side.columns)
+        return deal_groups(side.selectExpr(*renamed, f"explode({tiles}) AS tile"), "tile")
 
     return placed(left, 0).cogroup(placed(right, 1)).applyInArrow(work, schema)
 

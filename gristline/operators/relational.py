@@ -1,12 +1,13 @@
 """Joins and set operations that the DataFrame API does not offer in one call."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristline.functions.literals import quoted
+from gristline.plans.bounds import broadcast_if_small
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +30,14 @@ def join_aggregate(rows: DataFrame, facts: DataFrame, on: Sequence[str], *aggreg
     return rows.join(facts.groupBy(*on).agg(*aggregates), list(on))
 
 
+def once_per_value(rows: DataFrame, columns: Sequence[str], extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `extend` add its columns to each different combination of `columns`, and join them to the rows.
+
+    That saves costly work where values repeat, and gives equal values equal results down to the last bit.
+    """
+    return join_null_safe(rows, broadcast_if_small(extend(rows.select(*columns).distinct())), columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, lined up by column name. A column that a table lacks is null."""
     return functools.reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

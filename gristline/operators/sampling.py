@@ -133,6 +133,13 @@ def count_off(rows: DataFrame, times: str, number: str) -> DataFrame:
     return dealt.selectExpr("* EXCEPT (_first)", numbers)
 
 
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Number equal rows with a `copy_no` from 1, which gives a table without a key something to draw on."""
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    repeated = count_off(counted.where("_copies > 1"), "_copies", "copy_no").drop("_copies")
+    return counted.where("_copies = 1").withColumnRenamed("_copies", "copy_no").union(repeated)
+
+
 def draw_positions(quotas: DataFrame, seed: Seed = 0) -> DataFrame:
     """Draw with replacement: for each row of `quotas`, `n_draws` rows of `draw_no` and a `position`.
 

@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +37,14 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(available, *key) if pieces < available else rows
 
 
+def deal_groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a column of consecutive `int`s and deal the groups to partitions in turn.
+
+    Hashing a few costly groups would leave some tasks with several and others with none.
+    """
+    return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -47,7 +47,10 @@ def test_birth_dates_are_real_and_lie_before_the_pivot():
 def test_times_ignore_the_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
-        moments = {-1: dt.datetime(1969, 12, 31, 23, 59, 59, 999000), 1541291400123: dt.datetime(2018, 11, 4, 0, 30, 0, 123000)}
+        moments = {
+            -1: dt.datetime(1969, 12, 31, 23, 59, 59, 999000),
+            1541291400123: dt.datetime(2018, 11, 4, 0, 30, 0, 123000),
+        }
         check("bigint", moments, dates.from_epoch_millis("v"))
         skipped_hour = {"11/4/2018 00:30": dt.datetime(2018, 11, 4, 0, 30), "soon": None}
         check("string", skipped_hour, dates.parse_timestamp("v", "M/d/yyyy HH:mm"))
@@ -64,7 +67,9 @@ def test_the_weekend_starts_on_friday():
 def test_edges_belong_to_the_documented_side():
     check("double", {1.0: 0, 1.5: 2, 2.0: 2, 3.0: 3, None: None}, numbers.band("v", [1, 1, 2]))
     check("double", {179.9: 0, 180.0: 1}, numbers.band("v", [180], closed="left"))
-    check("double", {4.4: "low", 4.5: "mid", 5.0: "high", None: None}, numbers.tier("v", {"high": 5, "mid": 4.5}, "low"))
+    check(
+        "double", {4.4: "low", 4.5: "mid", 5.0: "high", None: None}, numbers.tier("v", {"high": 5, "mid": 4.5}, "low")
+    )
     check("int", {0: 0, 20: 2, 21: 3, 70: 9, None: None}, numbers.equal_width_bin("v", F.lit(0), F.lit(70), 10))
     check("int", {3: 5}, numbers.equal_width_bin("v", F.lit(3), F.lit(3), 10))
 

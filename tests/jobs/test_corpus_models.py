@@ -7,7 +7,9 @@ from gristline.jobs.corpus.sql import SENTENCE_RULE_LABELS, TFIDF_WEIGHTS
 
 @pytest.fixture(scope="module")
 def labels(tables):
-    return tables.sql("SELECT quality FROM documents JOIN labels USING (doc_id) WHERE text IS NOT NULL").quality.dropna()
+    return tables.sql(
+        "SELECT quality FROM documents JOIN labels USING (doc_id) WHERE text IS NOT NULL"
+    ).quality.dropna()
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_topics_follow_the_languages(tables, documents):
     placed = mixed.dropna().join(documents)
     np.testing.assert_allclose(np.stack(placed.topic_mix).sum(axis=1), 1)
     np.testing.assert_array_equal(np.stack(placed.topic_mix).argmax(axis=1), placed.topic)
-    assert len(documents) < 1000 or placed.value_counts(["topic", "lang"]).groupby("topic").max().sum() >= 0.75 * len(placed)
+    assert len(documents) < 1000 or placed.value_counts(
+        ["topic", "lang"]
+    ).groupby("topic").max().sum() >= 0.75 * len(placed)
 
 
 def test_topics_have_their_own_words(tables, documents):

@@ -87,12 +87,15 @@ def test_room_types_from_csv_with_a_ragged_header(spark, tables, tmp_path):
     listings.columns = listings.columns.str.title().str.replace("_", " \n")
     listings.to_csv(tmp_path / "rooms.csv", index=False, na_rep="N/A")
     expected = tables.expected(ROOM_TYPE_F_STATISTICS)
-    assert_same_rows(compare_room_types(spark, f"{tmp_path}/rooms.csv").select(expected.column_names).toArrow(), expected)
+    assert_same_rows(
+        compare_room_types(spark, f"{tmp_path}/rooms.csv").select(expected.column_names).toArrow(), expected
+    )
 
 
 def test_scoring_checks_model_and_input_and_appends_by_month(spark, tmp_path):
     # These requests are made up for the test.
-    lines = "unique_id,logged_at,country,subscriber_type,age,num_streams\na,2019-07-31 23:59:59,,,20,1\nb,2019-08-01,,,,\n"
+    header = "unique_id,logged_at,country,subscriber_type,age,num_streams"
+    lines = f"{header}\na,2019-07-31 23:59:59,,,20,1\nb,2019-08-01,,,,\n"
     requests, models, log = write_files(tmp_path / "in", {"1.csv": lines}), f"{tmp_path}/models", tmp_path / "log"
     with pytest.raises(ModelNotFound):
         scoring.score_requests(spark, models, "2.0", requests, str(log))
@@ -108,7 +111,9 @@ def test_scoring_checks_model_and_input_and_appends_by_month(spark, tmp_path):
 
 def test_activity_model_predicts_unlabelled_points_and_logs_them(spark, tmp_path):
     axes = {axis: [0, 1, 60, 61] * 10 for axis in "xyz"}
-    samples = raw_table(tmp_path, "motion_samples", sample_id=range(40), activity=["rest", "rest", "run", "run"] * 10, **axes)
+    samples = raw_table(
+        tmp_path, "motion_samples", sample_id=range(40), activity=["rest", "rest", "run", "run"] * 10, **axes
+    )
     points = raw_table(tmp_path, "motion_points", sample_id=[1, 2], x=[3, 55], y=[0, 63], z=[2, 58])
     with pytest.raises(ModelNotFound):
         predict_activities(spark, points, f"{tmp_path}/models", "7", f"{tmp_path}/log")
@@ -125,7 +130,9 @@ def test_saved_recommender_serves_subsets_and_pairs(spark, tables, tmp_path):
     factors.train_recommender(spark, ratings, models)
     known = tables.sql("FROM ratings")
     fitted = factors.score_pairs(spark, models, ratings).toPandas().drop_duplicates().merge(known)
-    assert len(fitted) == len(known) and np.sqrt(((fitted.score - fitted.rating) ** 2).mean()) < 0.8 * known.rating.std()
+    assert len(fitted) == len(known) and np.sqrt(
+        ((fitted.score - fitted.rating) ** 2).mean()
+    ) < 0.8 * known.rating.std()
 
     user, movie = int(known.user_id[0]), int(known.movie_id[0])
     pairs = raw_table(tmp_path, "rating_pairs", user_id=[user, user + 2**32, user], movie_id=[movie, movie, -1])
@@ -149,7 +156,10 @@ def test_significant_terms_are_published_with_their_matrix(spark, tmp_path):
     documents = raw_table(tmp_path, "documents", doc_id=range(40), text=texts)
     labels = raw_table(tmp_path, "labels", doc_id=range(40), quality=[1, 0] * 20)
     found = find_significant_terms(spark, documents, labels, f"{tmp_path}/models", "1")
-    assert tuples(found.where("rank = 1"), "direction", "term", "reduced_auc") == [("negative", "junk", 1), ("positive", "fine", 1)]
+    assert tuples(found.where("rank = 1"), "direction", "term", "reduced_auc") == [
+        ("negative", "junk", 1),
+        ("positive", "fine", 1),
+    ]
     matrix = spark.read.csv(f"{ModelStore(spark, f'{tmp_path}/models').path('1')}/training_matrix", header=True)
     assert set(matrix.columns) == {*" ".join(texts).split(), "quality-label"}
 
@@ -167,7 +177,9 @@ def test_surface_list_from_a_folder_tree(spark, tmp_path):
 
 def test_garment_network_is_trained_once_and_then_applied(spark, tmp_path):
     shapes = {"cap": np.tri(28) * 255, "cape": np.tri(28).T * 255}
-    files = {f"garments/{label}/{n}.png": png(shape * (1 - n / 99)) for label, shape in shapes.items() for n in range(14)}
+    files = {
+        f"garments/{label}/{n}.png": png(shape * (1 - n / 99)) for label, shape in shapes.items() for n in range(14)
+    }
     images, models, log = write_files(tmp_path / "tree", files), f"{tmp_path}/models", f"{tmp_path}/runs"
     first, again = (tuples(networks.train_garment_network(spark, images, models, "1", log)) for _ in range(2))
     (run,) = spark.read.parquet(log).collect()

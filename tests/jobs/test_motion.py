@@ -30,7 +30,9 @@ def test_stratified_split_takes_a_quarter_of_each_class(tables, samples):
 def test_undersampling_keeps_rows_from_all_over_each_class(tables, samples):
     kept = tables.run(balance.undersample_classes).set_index("sample_id")
     assert kept.index.is_unique and kept.equals(samples.loc[kept.index])
-    assert kept.activity.value_counts().to_dict() == dict.fromkeys(samples.activity, samples.activity.value_counts().min())
+    assert kept.activity.value_counts().to_dict() == dict.fromkeys(
+        samples.activity, samples.activity.value_counts().min()
+    )
     places = samples.index.to_series().groupby(samples.activity).rank(pct=True)
     assert places[kept.index].mean() == pytest.approx(0.5, abs=0.06)
 
@@ -99,7 +101,9 @@ def test_forest_beats_the_linear_baseline(tables, samples):
     test = predicted[predicted.is_test]
     if len(test) >= 1000:
         assert (test.forest_prediction == test.activity).mean() >= 0.6
-        assert (test.logistic_prediction == test.activity).mean() >= test.activity.value_counts(normalize=True).max() - 0.05
+        assert (
+            test.logistic_prediction == test.activity
+        ).mean() >= test.activity.value_counts(normalize=True).max() - 0.05
 
 
 def test_neighbor_accuracy_matches_brute_force(tables, samples):

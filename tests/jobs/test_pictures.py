@@ -14,12 +14,16 @@ def files(tables):
 
 @pytest.fixture(scope="module")
 def clothes(files):
-    intact = files[files.index.str.fullmatch(r"garments/[^/]+/[^/]*\.png")].query("is_readable and height == width == 28")
+    intact = files[files.index.str.fullmatch(r"garments/[^/]+/[^/]*\.png")].query(
+        "is_readable and height == width == 28"
+    )
     return intact.assign(label=intact.index.str.split("/").str[1])
 
 
 def alternating(files):
-    positive, negative = (files.index[files.index.str.fullmatch(rf"surfaces/{c}/.*\.jpg")] for c in ("positive", "negative"))
+    positive, negative = (
+        files.index[files.index.str.fullmatch(rf"surfaces/{c}/.*\.jpg")] for c in ("positive", "negative")
+    )
     return [path for pair in itertools.zip_longest(positive, negative) for path in pair if path]
 
 

@@ -111,7 +111,9 @@ def test_room_segments_and_their_profiles(tables, rooms):
     assert found.index.equals(points.index)
     assert_settled_clusters(((points - points.mean()) / points.std(ddof=0)).fillna(0), found.cluster)
     mean_price = found.groupby("cluster").log_price.transform("mean")
-    np.testing.assert_array_equal(found.price_tier, np.select([mean_price >= 5, mean_price >= 4.5], ["high", "mid"], "low"))
+    np.testing.assert_array_equal(
+        found.price_tier, np.select([mean_price >= 5, mean_price >= 4.5], ["high", "mid"], "low")
+    )
 
     profiles = tables.run(segments.listing_segment_profiles).set_index("cluster").sort_index()
     assert list(profiles.n_rooms) == list(found.groupby("cluster").size())

@@ -27,7 +27,10 @@ def ring():
 
 def test_linear_models_reach_their_optima(noisy, ring):
     x, y = noisy
-    specs = {0: [linear.LinearSpec("logistic", 0.1), linear.LinearSpec("hinge")], 1: [linear.LinearSpec("hinge", 10, linear.GaussianKernel(0.3))]}
+    specs = {
+        0: [linear.LinearSpec("logistic", 0.1), linear.LinearSpec("hinge")],
+        1: [linear.LinearSpec("hinge", 10, linear.GaussianKernel(0.3))],
+    }
     with ExampleShards(examples_of(noisy, ring)) as shards:
         models = linear.fit_linear(shards, specs)
     (logistic, hinge), (kernel,) = models.values()
@@ -60,7 +63,8 @@ def test_pairwise_svm_finds_the_middle_class_and_survives_saving():
 @pytest.mark.parametrize("activation", networks.ACTIVATIONS)
 @pytest.mark.parametrize("outputs", [1, 3])
 def test_backpropagation_matches_finite_differences(activation, outputs):
-    random, sizes, spec = np.random.default_rng(4), (2, 4, 3, outputs), networks.NetworkSpec((4, 3), outputs, 1, activation)
+    random = np.random.default_rng(4)
+    sizes, spec = (2, 4, 3, outputs), networks.NetworkSpec((4, 3), outputs, 1, activation)
     flat = random.normal(size=(1, 27 + 4 * outputs))
     x, label, weight = random.normal(size=(1, 5, 2)), random.integers(0, 3, (1, 5)), random.random((1, 5))
 
@@ -70,14 +74,18 @@ def test_backpropagation_matches_finite_differences(activation, outputs):
         return np.average(each, weights=weight[0])
 
     gradient = np.zeros_like(flat)
-    networks._backpropagate(spec, networks._as_layers(flat, sizes), networks._as_layers(gradient, sizes), (x, label, weight))
+    networks._backpropagate(
+        spec, networks._as_layers(flat, sizes), networks._as_layers(gradient, sizes), (x, label, weight)
+    )
     numeric = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in 1e-6 * np.eye(flat.size)]
     np.testing.assert_allclose(gradient[0], numeric, atol=1e-6)
 
 
 def test_networks_learn_tasks_of_different_widths_together(noisy, ring):
     with ExampleShards(examples_of(noisy, ring), np.float32) as shards:
-        fitted = networks.fit_networks(shards, [networks.NetworkSpec((16,), 2, epochs=40, rate=0.03)], epochs_per_pass=10)
+        fitted = networks.fit_networks(
+            shards, [networks.NetworkSpec((16,), 2, epochs=40, rate=0.03)], epochs_per_pass=10
+        )
     for task, ((x, y), mark) in enumerate([(noisy, 0.78), (ring, 0.93)]):
         assert ((fitted[task][0].score(x) > 0.5) == y).mean() > mark
 
@@ -127,7 +135,9 @@ def brute_force_silhouettes(distances, clusters):
 def test_squared_silhouettes_are_exact():
     x, clusters = np.random.default_rng(6).integers(0, 4, (41, 2)).astype(float), np.append(np.arange(40) % 2, 2)
     rows = [(0, int(cluster), list(point), 1.0) for cluster, point in zip(clusters, x)] + [(1, 0, [1.0, 1.0], 5.0)]
-    profiles = silhouette.cluster_profiles(table("task int, cluster int, features array<double>, weight double", rows), 2)
+    profiles = silhouette.cluster_profiles(
+        table("task int, cluster int, features array<double>, weight double", rows), 2
+    )
     exact = brute_force_silhouettes(squared_distances(x, x), clusters)
     expected = [pytest.approx((0, cluster, exact[clusters == cluster].mean(), exact.mean())) for cluster in range(3)]
     assert tuples(profiles, "task", "cluster", "silhouette", "overall_silhouette") == [*expected, (1, 0, None, None)]

@@ -18,7 +18,9 @@ INPUTS = Inputs(("n", "flat", "never"), ("c",))
 
 
 def test_encoding_is_fixed_by_the_training_rows_and_can_be_saved(tmp_path):
-    training = table(SCHEMA, [(0, 0.1, None, "it's"), (4, 0.1, None, None), (None, 0.1, None, "Z"), (None, 0.1, None, "Z")])
+    training = table(
+        SCHEMA, [(0, 0.1, None, "it's"), (4, 0.1, None, None), (None, 0.1, None, "Z"), (None, 0.1, None, "Z")]
+    )
     later = table(SCHEMA, [(6, 1.1, 5, "new"), (None, None, None, None)])
     encoding = fit_encoding(training, INPUTS)
     expected = [[4 / 2**0.5, 1, 0, 0, 0, 0], [0, 0, 0, 0, 0, 1]]
@@ -32,7 +34,10 @@ def test_encoding_is_fixed_by_the_training_rows_and_can_be_saved(tmp_path):
 
 
 def test_each_fold_is_encoded_without_its_test_rows():
-    rows = table("n int, c string, y int, is_test boolean, fold int", [(2, "a", 0, False, 0), (6, "b", 1, False, 1), (None, "z", 1, True, 0)] * 2)
+    rows = table(
+        "n int, c string, y int, is_test boolean, fold int",
+        [(2, "a", 0, False, 0), (6, "b", 1, False, 1), (None, "z", 1, True, 0)] * 2,
+    )
     study = studies.Study(rows, Inputs(("n",), ("c",), standardise=False), "y", studies.cross_validation_roles(2))
     assert tuples(study.held_out, "task", "features", "weight") == [(0, [2, 0], 2), (1, [6, 0], 2), (2, [4, 0, 0], 2)]
     assert tuples(study.training, "task", "features") == [(0, [6, 1]), (1, [2, 1]), (2, [2, 1, 0]), (2, [6, 0, 1])]
@@ -46,14 +51,22 @@ def test_learning_curve_subsets_are_nested_and_share_their_test_rows(spark):
 
 def test_polynomial_terms_and_range_scaling():
     rows = table("a int, b int", [(2, 3), (4, 3)])
-    assert rows.withColumns(polynomial_terms(["a", "b"])).first().asDict() == {"a": 2, "b": 3, "a*a": 4, "a*b": 6, "b*b": 9}
+    assert rows.withColumns(polynomial_terms(["a", "b"])).first().asDict() == {
+        "a": 2,
+        "b": 3,
+        "a*a": 4,
+        "a*b": 6,
+        "b*b": 9,
+    }
     assert tuples(rows, *range_scaled(rows, ["a", "b"])) == [(0, 0.5), (1, 0.5)]
 
 
 def test_bags_draw_half_the_rows_and_hide_half_the_features(spark):
     bags = Bags.draw(3, 4, np.random.default_rng(0))
     drawn = bags.training_rows(spark.range(40).selectExpr("id", "array_repeat(1D, 4) AS features"), "id")
-    assert tuples(drawn.groupBy("task", "features").count()) == [(task, list(mask), 20) for task, mask in enumerate(bags.masks)]
+    assert tuples(drawn.groupBy("task", "features").count()) == [
+        (task, list(mask), 20) for task, mask in enumerate(bags.masks)
+    ]
 
 
 def test_tied_votes_go_to_the_lowest_label():
@@ -79,7 +92,9 @@ def test_random_search_tunes_through_a_resampling_step(spark):
 
 
 def test_mllib_boosting_for_wide_inputs(spark):
-    rows = spark.range(0, 20, 1, 1).select(estimators.feature_vector(doubles(["id"]), 1), F.expr("double(id > 9) AS label"))
+    rows = spark.range(0, 20, 1, 1).select(
+        estimators.feature_vector(doubles(["id"]), 1), F.expr("double(id > 9) AS label")
+    )
     for estimator in (estimators.boosted_classifier(2, 1), estimators.boosted_regressor(2, 1)):
         assert estimators.with_prediction(estimator.fit(rows), rows).where("abs(prediction - label) > 0.01").isEmpty()
 

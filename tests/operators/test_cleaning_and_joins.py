@@ -15,14 +15,21 @@ def dirty():
 
 def test_names_are_tidied_unless_they_would_collide(spark):
     rows = spark.range(1).select("id", "id")
-    assert cleaning.tidy_names(rows.toDF(" Current\n FIFA rank", "venue.Name"), True).columns == ["current_fifa_rank", "name"]
+    assert cleaning.tidy_names(rows.toDF(" Current\n FIFA rank", "venue.Name"), True).columns == [
+        "current_fifa_rank",
+        "name",
+    ]
     with pytest.raises(cleaning.InvalidInput):
         cleaning.tidy_names(rows.toDF("a b", "A\tB"))
 
 
 def test_missing_values(dirty):
     kept = cleaning.drop_empty_columns(cleaning.nan_to_null(dirty))
-    assert tuples(cleaning.rows_with_missing(kept), "n", cleaning.missing_columns(kept.columns)) == [(2, "v"), (3, "k,v"), (4, "k")]
+    assert tuples(cleaning.rows_with_missing(kept), "n", cleaning.missing_columns(kept.columns)) == [
+        (2, "v"),
+        (3, "k,v"),
+        (4, "k"),
+    ]
 
 
 def test_repeated_keys(dirty):
@@ -55,7 +62,10 @@ def test_unions_and_differences():
 
 
 def test_sql_sees_its_tables_and_leaves_no_views(spark, dirty):
-    query = "WITH late AS (SELECT n FROM things WHERE n > (SELECT avg(n) FROM things)) SELECT n, '{x}' FROM late ORDER BY n DESC;"
+    query = """
+        WITH late AS (SELECT n FROM things WHERE n > (SELECT avg(n) FROM things))
+        SELECT n, '{x}' FROM late ORDER BY n DESC;
+    """
     assert list(map(tuple, custom.run_sql(spark, query, things=dirty).collect())) == [(4, "{x}"), (3, "{x}")]
     assert not spark.catalog.tableExists("things")
 

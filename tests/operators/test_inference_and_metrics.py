@@ -9,7 +9,14 @@ from tests.support import table, tuples
 
 @pytest.fixture(scope="module")
 def groups():
-    values = {"a": [1.0, 2.0, 3.0], "b": [3.0, 5.0, 7.0], "flat": [0.1] * 7, "level": [0.3] * 3, "lone": [9.0], None: [1.0, 2.0]}
+    values = {
+        "a": [1.0, 2.0, 3.0],
+        "b": [3.0, 5.0, 7.0],
+        "flat": [0.1] * 7,
+        "level": [0.3] * 3,
+        "lone": [9.0],
+        None: [1.0, 2.0],
+    }
     return table("g string, v double", [(group, v) for group, held in values.items() for v in held])
 
 
@@ -25,13 +32,17 @@ def test_anova_of_two_groups_is_the_pooled_t_test(groups):
     two = groups.where("g IN ('a', 'b')")
     t_test = inference.pairwise_t_tests(two, ["v"], "g").where("method = 'pooled'").first()
     assert inference.anova(two, ["v"], "g").first()[1:] == pytest.approx((6, 2, t_test.t**2, t_test.p_value))
-    assert tuples(inference.anova(groups.where("g IN ('flat', 'level', 'lone')"), ["v"], "g")) == [("v", 11, 3, None, None)]
+    assert tuples(
+        inference.anova(groups.where("g IN ('flat', 'level', 'lone')"), ["v"], "g")
+    ) == [("v", 11, 3, None, None)]
     assert tuples(inference.anova(groups.where("g = 'a'"), ["v"], "g")) == [("v", 3, 1, None, None)]
 
 
 def test_adjustment_handles_ties_and_missing_p_values():
     adjusted = tuples(inference.adjust_p_values(table("p_value double", zip([0.01, 0.018, 0.018, 0.9, None]))))
-    assert [row[1:3] for row in adjusted[:4]] == [pytest.approx(p) for p in [(0.04, 0.024), (0.072, 0.024), (0.072, 0.024), (1, 0.9)]]
+    assert [row[1:3] for row in adjusted[:4]] == [
+        pytest.approx(p) for p in [(0.04, 0.024), (0.072, 0.024), (0.072, 0.024), (1, 0.9)]
+    ]
     assert [row[3:] for row in adjusted[:2]] == [(True, True), (False, True)] and adjusted[4] == (None,) * 5
 
 

@@ -12,7 +12,10 @@ from tests.support import squared_distances, table, tuples
 
 BOTH_ROUTES = pytest.mark.parametrize(
     "limits",
-    [SearchLimits(leaf_candidates=8), SearchLimits(broadcast_rows=10, cell_candidates=40, cell_queries=15, leaf_candidates=8)],
+    [
+        SearchLimits(leaf_candidates=8),
+        SearchLimits(broadcast_rows=10, cell_candidates=40, cell_queries=15, leaf_candidates=8),
+    ],
     ids=["broadcast", "shuffled"],
 )
 grid_points = st.lists(st.tuples(st.integers(0, 6), st.integers(-3, 3)), min_size=1, max_size=60).map(np.array)
@@ -33,13 +36,20 @@ def test_nearest_rows_match_brute_force(limits):
     spots = random.integers(0, 9, (400, 3)).astype(float).tolist() + [[4.0, 4.0, 4.0]] * 200
     known = [(group, spot) for group, held in (("a", spots), (None, spots[:2])) for spot in held]
     known = [(int(key), *row) for key, row in zip(random.permutation(len(known)), known)]
-    asked = [("a", spot) for spot in spots[300:450]] + [("a", [99.0, -99.0, 0.0]), (None, [0.0, 0.0, 0.0]), ("none", spots[0])]
-
-    queries, candidates = table("g string, point array<double>", asked), table("key int, g string, point array<double>", known)
+    asked = [("a", spot) for spot in spots[300:450]] + [
+        ("a", [99.0, -99.0, 0.0]),
+        (None, [0.0, 0.0, 0.0]),
+        ("none", spots[0]),
+    ]
+
+    queries = table("g string, point array<double>", asked)
+    candidates = table("key int, g string, point array<double>", known)
     found = nearest_rows(queries, candidates, "key", 5, ["g"], limits).select("g", "point", "neighbors.key").collect()
     assert len(found) == len({(group, *point) for group, point in asked}) - 1
     for group, point, keys in found:
-        by_distance = sorted((sum((a - b) ** 2 for a, b in zip(point, spot)), key) for key, g, spot in known if g == group)
+        by_distance = sorted(
+            (sum((a - b) ** 2 for a, b in zip(point, spot)), key) for key, g, spot in known if g == group
+        )
         assert keys == [key for _, key in by_distance[:5]]
 
 
@@ -62,12 +72,14 @@ def test_radius_join_across_longitude_180_at_the_pole_and_in_a_crowd(limits):
     assert found.keys() == {*spots[::4], (90.0, 0.0)}
     for origin, near in found.items():
         measured = sorted((round(haversine(*origin, *spot), 3), -key) for key, spot in enumerate(spots))
-        assert [(round(place.distance_m, 3), place.id) for place in near] == [hit for hit in measured[:7] if hit[0] <= 500]
+        assert [(round(place.distance_m, 3), place.id) for place in near] == [
+            hit for hit in measured[:7] if hit[0] <= 500
+        ]
 
 
-@pytest.mark.parametrize("block_rows", [1000, 12])
+@pytest.mark.parametrize("block_rows", [1000, 40, 12], ids=["right fits", "left fits", "tiled"])
 def test_top_dot_products_break_ties_by_id(block_rows):
-    left, right = np.random.default_rng(2).integers(0, 3, (2, 40, 4)).astype(float)
+    left, right = np.split(np.random.default_rng(2).integers(0, 3, (90, 4)).astype(float), [30])
     sides = (table("id bigint, vector array<double>", enumerate(side.tolist(), 2**40)) for side in (left, right))
     found = tuples(matching.top_dot_products(*sides, 5, block_rows=block_rows), "id", "rank", "match")
     assert [match - 2**40 for _, _, match in found] == list(np.argsort(-left @ right.T, kind="stable")[:, :5].ravel())
@@ -77,12 +89,16 @@ def test_top_overlaps_match_brute_force_when_everyone_shares_an_item():
     random = np.random.default_rng(3)
     rated = {user: {0: 3.0} | {int(i): random.integers(1, 11) / 2 for i in random.choice(12, 6)} for user in range(60)}
     rated |= {60: {99: 1.0}, 61: dict.fromkeys(range(12), 2.5)}
-    rows = table("id bigint, item bigint, value double", [(user, *entry) for user in rated for entry in rated[user].items()])
+    rows = table(
+        "id bigint, item bigint, value double", [(user, *entry) for user in rated for entry in rated[user].items()]
+    )
 
     expected = []
     for user in range(50, 62):
         shared = {other: sorted(rated[user].keys() & rated[other].keys()) for other in rated if other != user}
         for other in sorted(sorted(filter(shared.get, shared), key=lambda other: -len(shared[other]))[:8]):
             a, b = ([rated[side][item] for item in shared[other]] for side in (user, other))
-            expected.append((user, other, len(a), pytest.approx(np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else 0)))
+            expected.append(
+                (user, other, len(a), pytest.approx(np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else 0))
+            )
     assert tuples(matching.top_overlaps(rows.where("id >= 50"), rows, 8, block_rows=50)) == expected

@@ -13,7 +13,10 @@ def skewed():
     """One group with most of the rows, a null group, tiny groups, tied times and gaps in the values."""
     draw = random.Random(0)
     groups = ["hot"] * 300 + [None] * 20 + ["a", "b", "b", "c"]
-    rows = [(key, group, draw.randrange(40), draw.choice([None, None, draw.randrange(99)])) for key, group in enumerate(groups)]
+    rows = [
+        (key, group, draw.randrange(40), draw.choice([None, None, draw.randrange(99)]))
+        for key, group in enumerate(groups)
+    ]
     return table("key int, g string, t int, v int", draw.sample(rows, len(rows)))
 
 
@@ -29,7 +32,9 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
 
 def test_long_and_global_top_lists(spark):
     rows = spark.range(9000).selectExpr("id % 2 AS g", "id")
-    assert tuples(ordering.top_per_group(rows, ["g"], ["id"], 1001), "id", "rank") == [(i, i // 2 + 1) for i in range(2002)]
+    assert tuples(ordering.top_per_group(rows, ["g"], ["id"], 1001), "id", "rank") == [
+        (i, i // 2 + 1) for i in range(2002)
+    ]
     assert tuples(ordering.top_per_group(rows, [], [F.desc("id")], 2), "rank", "id") == [(1, 8999), (2, 8998)]
 
 

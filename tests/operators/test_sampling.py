@@ -24,7 +24,11 @@ def test_stratified_holdout_is_exact_repeatable_and_unshuffled(rows):
     assert class_sizes(split.where("is_test")) == {"hot": 150, "six": 2, "two": 1, None: 3}
     folded = sampling.with_stratified_folds(rows.repartition(7), "label", "key", 0.25, folds=3)
     assert tuples(folded, "key", "is_test") == tuples(split, "key", "is_test")
-    assert tuples(folded.where("label = 'hot' AND NOT is_test").groupBy("fold").count()) == [(0, 150), (1, 150), (2, 150)]
+    assert tuples(folded.where("label = 'hot' AND NOT is_test").groupBy("fold").count()) == [
+        (0, 150),
+        (1, 150),
+        (2, 150),
+    ]
 
 
 def test_plain_samples_and_splits(rows):
@@ -35,7 +39,9 @@ def test_plain_samples_and_splits(rows):
 
 
 def test_undersampling_and_oversampling_level_the_classes(rows):
-    assert class_sizes(sampling.undersample(rows.where("label IN ('hot', 'six')"), "label", "key")) == {"hot": 6, "six": 6}
+    assert class_sizes(
+        sampling.undersample(rows.where("label IN ('hot', 'six')"), "label", "key")
+    ) == {"hot": 6, "six": 6}
     filled = tuples(sampling.oversample(rows, "label", "key"))
     assert Counter(label for _, label, _ in filled) == dict.fromkeys(SIZES, 600) and len(set(filled)) == len(filled)
     assert filled == tuples(sampling.oversample(rows.repartition(3), "label", "key"))
@@ -47,6 +53,11 @@ def test_one_row_can_be_drawn_thousands_of_times(rows):
     assert tuples(drawn, "copy_no") == list(zip(range(1, 3001)))
 
 
+def test_copies_get_numbers_of_their_own(rows):
+    numbered = tuples(sampling.with_copy_number(rows.select("label")))
+    assert Counter(numbered) == {(label, number + 1): 1 for label, size in SIZES.items() for number in range(size)}
+
+
 def test_class_weights_give_every_class_the_same_total(rows):
     totals = sampling.with_class_weight(rows, "label").groupBy("label").sum("weight").collect()
     assert [total for _, total in totals] == pytest.approx([619 / 5] * 5)

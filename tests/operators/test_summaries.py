@@ -9,9 +9,13 @@ from tests.support import table, tuples
 
 def test_describe_matches_numpy_across_partitions(uncoalesced):
     values = np.random.default_rng(0).normal(size=1001).round(2)
-    rows = table("g string, v double", [*(("hot", v) for v in values), ("one", 5.0), ("none", None), (None, 1.0), (None, 4.0)])
+    rows = table(
+        "g string, v double", [*(("hot", v) for v in values), ("one", 5.0), ("none", None), (None, 1.0), (None, 4.0)]
+    )
     hot, one, unnamed = tuples(profiling.describe(rows, ["v"], ["g"]).drop("measure"))
-    assert hot[1:] == pytest.approx((1001, values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])))
+    assert hot[1:] == pytest.approx(
+        (1001, values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
+    )
     assert one == ("one", 1, 5, None, 5, 5, 5, 5, 5)
     assert unnamed[4:] == (1, 1.75, 2.5, 3.25, 4)
 
@@ -20,7 +24,9 @@ def test_band_edges_are_exact():
     prices = table("v double", zip([0.1, 0.2, 0.2, 0.3, 0.7, 1.0, None]))
     assert quantiles.quantile_edges(prices, "v", 5) == [0.2, 0.2, 0.3, 0.7]
     assert quantiles.equal_width_edges(prices, "v", 3) == [0.4, 0.7]
-    assert quantiles.quantile_edges(prices.limit(0), "v", 5) == quantiles.equal_width_edges(prices.limit(0), "v", 3) == []
+    assert quantiles.quantile_edges(
+        prices.limit(0), "v", 5
+    ) == quantiles.equal_width_edges(prices.limit(0), "v", 3) == []
 
 
 def test_column_profile_keeps_blank_text_apart_from_null():
@@ -37,7 +43,9 @@ def test_shares_and_crosstabs():
 
 
 def test_constant_columns_have_no_correlation_or_slope():
-    rows = table("x double, y double, flat double", [(1.0, 3.0, 0.1), (2.0, 5.0, 0.1), (4.0, 9.0, 0.1), (None, 0.0, 0.1)] * 7)
+    rows = table(
+        "x double, y double, flat double", [(1.0, 3.0, 0.1), (2.0, 5.0, 0.1), (4.0, 9.0, 0.1), (None, 0.0, 0.1)] * 7
+    )
     matrix = {(a, b): (n, r) for a, b, n, r in profiling.correlation_matrix(rows, ["x", "y", "flat"]).collect()}
     assert matrix["x", "y"] == matrix["y", "x"] == (21, pytest.approx(1))
     assert matrix["flat", "flat"] == matrix["y", "flat"] == (28, None) and matrix["y", "y"] == (28, 1)
@@ -75,4 +83,8 @@ def test_earth_movers_distance_matches_sorted_differences(uncoalesced):
     counts = drift.feature_counts(table("p int, v double, other double", periods), ["v", "other"], ["p"])
     baseline = drift.feature_counts(table("v double", zip(base)), ["v"])
     distances = tuples(drift.earth_movers_distance(counts, baseline, "p"), "p", "feature", "distance")
-    assert distances == [(1, "other", None), (1, "v", pytest.approx(abs(np.sort(base) - np.sort(moved)).mean())), (2, "v", 0)]
+    assert distances == [
+        (1, "other", None),
+        (1, "v", pytest.approx(abs(np.sort(base) - np.sort(moved)).mean())),
+        (2, "v", 0),
+    ]

@@ -30,7 +30,9 @@ def test_lemmas_keep_order_and_repeats(padding):
 def test_tfidf_within_the_vocabulary_limits():
     texts = ["all Été été b_1 the once", "all été b_1 zz the", "all zz", "all ... a"]
     corpus = table("id int, text string", enumerate(texts)).select("id", text.terms("text").alias("terms"))
-    vocabulary = text.fit_vocabulary(corpus, text.VocabularyLimits(max_terms=2, min_df=2, max_df=0.95, stop_words=["the"]))
+    vocabulary = text.fit_vocabulary(
+        corpus, text.VocabularyLimits(max_terms=2, min_df=2, max_df=0.95, stop_words=["the"])
+    )
     assert tuples(vocabulary, "rank", "term") == [(1, "été"), (2, "b_1")]
     expected = [(0, "b_1", 1, 0.2**0.5), (0, "été", 2, 0.8**0.5), (1, "b_1", 1, 0.5**0.5), (1, "été", 1, 0.5**0.5)]
     assert tuples(text.tfidf(corpus, "id", vocabulary)) == [pytest.approx(row) for row in expected]
@@ -55,7 +57,16 @@ def test_csv_bodies_lose_only_their_first_line():
 
 def test_json_must_be_valid_as_a_whole():
     # All bodies after the first two are corrupted on purpose for the test.
-    bodies = ['{"a": [1], "b": 2}', ' {"a": [1]}\n', '{"a": [1], "b": 2', '{"a": [1]}}', '{"a": [1]} x', "{'a': [1]}", "", None]
+    bodies = [
+        '{"a": [1], "b": 2}',
+        ' {"a": [1]}\n',
+        '{"a": [1], "b": 2',
+        '{"a": [1]}}',
+        '{"a": [1]} x',
+        "{'a': [1]}",
+        "",
+        None,
+    ]
     parsed = table("body string", zip(bodies)).select(documents.parse_whole_json("body", "struct<a: array<int>>")["a"])
     assert [a for (a,) in parsed.collect()] == [[1], [1]] + [None] * 6
 
@@ -65,7 +76,9 @@ def test_tensors_of_mixed_sizes():
         "id int, height int, width int, channels int, pixels array<smallint>",
         [(1, 1, 2, 1, [0, 255]), (2, 1, 1, 3, [255, 0, 51]), (3, 2, 2, 1, [1]), (4, None, None, None, None)],
     )
-    grey, colour = tuples(pictures.where(images.is_readable()), "id", images.to_tensor(1, 4), images.to_tensor(1, 4, "bilinear"))
+    grey, colour = tuples(
+        pictures.where(images.is_readable()), "id", images.to_tensor(1, 4), images.to_tensor(1, 4, "bilinear")
+    )
     assert grey == (1, [0, 0, 1, 1], pytest.approx([0, 0.25, 0.75, 1]))
     assert colour[1] == pytest.approx(np.repeat([0.515 / 0.229, -0.456 / 0.224, -0.206 / 0.225], 4))
 

@@ -2,8 +2,8 @@ import datetime as dt
 import zipfile
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from gristline.sources import archives, database, delimited, folders, sparse_text, tables
 from tests.support import png, table, tuples, write_files
@@ -49,8 +49,11 @@ def test_archive_members_are_lined_up_by_name(spark, tmp_path):
 def test_database_tables_are_read_in_key_ranges(spark, tmp_path):
     # Derby runs inside the test's own Java process and listens on no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url, rows = "jdbc:derby:memory:billing;create=true", [(2**40 + n, n % 3, 1, "lite" if n else None) for n in range(40)]
-    table("INVOICE_ID bigint, CUSTOMER_ID int, INVOICE_ITEM_ID int, INVOICE_ITEM string", rows).write.jdbc(url, "invoices")
+    url = "jdbc:derby:memory:billing;create=true"
+    rows = [(2**40 + n, n % 3, 1, "lite" if n else None) for n in range(40)]
+    table(
+        "INVOICE_ID bigint, CUSTOMER_ID int, INVOICE_ITEM_ID int, INVOICE_ITEM string", rows
+    ).write.jdbc(url, "invoices")
     read = tables.read_table(spark, tables.locate_table(spark, url, "invoices"), "invoices")
     assert tuples(read) == rows and read.rdd.getNumPartitions() == 16 and read.dtypes[1] == ("customer_id", "bigint")
     assert database.read_database(spark, url, "(SELECT * FROM invoices WHERE 1 = 0) nothing", "invoice_id").isEmpty()
@@ -64,7 +67,12 @@ def test_text_folders_are_labelled_by_parent(spark, tmp_path):
 
 
 def test_image_folders_decode_to_red_green_blue(spark, tmp_path):
-    files = {"a/colour.png": png([[(1, 2, 3), (250, 251, 252)]]), "a/grey.png": png([[0], [100]]), "b/bad.png": "no", "b/x.txt": "no"}
+    files = {
+        "a/colour.png": png([[(1, 2, 3), (250, 251, 252)]]),
+        "a/grey.png": png([[0], [100]]),
+        "b/bad.png": "no",
+        "b/x.txt": "no",
+    }
     assert tuples(folders.read_image_folders(spark, write_files(tmp_path, files), ".png")) == [
         ("a/colour.png", 1, 2, 3, [1, 2, 3, 250, 251, 252]),
         ("a/grey.png", 2, 1, 1, [0, 100]),

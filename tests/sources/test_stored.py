@@ -47,7 +47,11 @@ def test_publishing_replaces_one_version_only(spark, tmp_path):
         arrays = {"weights": np.full((2, 1), weight), "classes": np.array(["é"]), "unused": np.array([])}
         store.publish(version, lambda path, arrays=arrays: save_arrays(spark, path, arrays))
     first, second = (load_arrays(spark, store.path(version)) for version in ("1.0", "2.0"))
-    assert (first["weights"].tolist(), second["weights"].tolist(), list(first["classes"])) == ([[3], [3]], [[2], [2]], ["é"])
+    assert (first["weights"].tolist(), second["weights"].tolist(), list(first["classes"])) == (
+        [[3], [3]],
+        [[2], [2]],
+        ["é"],
+    )
     with pytest.raises(ModelNotFound, match="version 3.0"):
         store.path("3.0")
     with pytest.raises(ValueError):

@@ -17,9 +17,10 @@ EVENTS = [
 ]
 # These requests are made up for the test.
 REQUEST_HEADER = "unique_id,logged_at,country,subscriber_type,age,num_streams\n"
+REPEATED_REQUEST = "a,2019-12-31 23:00:00,isle_of_quell,max,30,\n"
 REQUESTS = [
-    REQUEST_HEADER + "a,2019-12-31 23:00:00,isle_of_quell,max,30,\nb,2019-07-01 00:00:00,,,,\n",
-    REQUEST_HEADER + "a,2019-12-31 23:00:00,isle_of_quell,max,30,\nc,2019-12-31 01:00:00,x,x,50,\nd,2019-07-01 09:00:00,,,40,2\n",
+    REQUEST_HEADER + REPEATED_REQUEST + "b,2019-07-01 00:00:00,,,,\n",
+    REQUEST_HEADER + REPEATED_REQUEST + "c,2019-12-31 01:00:00,x,x,50,\nd,2019-07-01 09:00:00,,,40,2\n",
 ]
 
 
