@@ -9,6 +9,7 @@ from gristline.jobs.motion.samples import AXES, load_samples
 from gristline.ml.clustering import fit_clusters
 from gristline.ml.examples import ExampleShards, as_examples, map_tasks, merge_equal_rows
 from gristline.ml.silhouette import cluster_profiles
+from gristline.operators.relational import once_per_value
 from gristline.plans.bounds import distinct_levels, literal_table
 from gristline.plans.lineage import pin
 from gristline.reporting import report

@@ -17,7 +17,7 @@ from gristline.operators.relational import once_per_value, union_all
 from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin, work_folder
-from gristline.plans.parallel import concurrently, map_concurrently, shuffle_width, spread
+from gristline.plans.parallel import map_concurrently, shuffle_width, spread
 from gristline.reporting import report
 from gristline.sources.logs import append_to_monthly_log, log_entries
 from gristline.sources.models import ModelStore, load_arrays, save_arrays

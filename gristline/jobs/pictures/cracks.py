@@ -23,7 +23,7 @@ from gristline.jobs.pictures.datasets import (
     surface_pictures,
 )
 from gristline.jobs.pictures.networks import train_by_epoch
-from gristline.ml.estimators import class_label, with_probability
+from gristline.ml.estimators import class_label, compacted, with_probability
 from gristline.ml.moments import PrincipalComponents, moments
 from gristline.operators.cleaning import training_rows
 from gristline.operators.images import Network, apply_network, is_readable, onnx_network, to_tensor
@@ -60,7 +60,7 @@ def _fit_head(surfaces: DataFrame, inputs: Column) -> tuple[LogisticRegressionMo
     rows = pin(
         surfaces.select("path", class_label("label"), "position", "is_test", array_to_vector(inputs).alias("features"))
     )
-    head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(training_rows(rows))
+    head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(compacted(training_rows(rows)))
     scored = with_probability(head, rows).selectExpr(
         "path", "int(label) AS label", "position", "is_test", "probability", "int(probability > 0.5) AS prediction"
     )

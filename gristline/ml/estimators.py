@@ -21,6 +21,7 @@ from gristline.functions.literals import ColumnOrName, as_column
 
 SEED = 0
 MAX_TREE_DEPTH = 30
+MIN_ROWS_PER_PARTITION = 20_000
 
 
 def feature_vector(values: ColumnOrName, width: int) -> Column:
@@ -34,6 +35,14 @@ def class_label(index: ColumnOrName, classes: int = 2) -> Column:
     return as_column(index).cast("double").alias("label", metadata=declared)
 
 
+def compacted(training: DataFrame) -> DataFrame:
+    """Pinned training rows in no more partitions than their number warrants.
+
+    In every iteration of a linear model, each partition sends a whole gradient, however few rows it holds.
+    """
+    return training.coalesce(1 + training.count() // MIN_ROWS_PER_PARTITION)
+
+
 def logistic_regression(c: float, n_rows: float, **settings) -> LogisticRegression:
     """Two-class or multinomial logistic regression with an inverse penalty `c`."""
     return LogisticRegression(regParam=1 / (c * max(n_rows, 1)), standardization=False, **settings)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gristline.operators.cleaning import conform
 from gristline.operators.matching import top_dot_products
 from gristline.operators.ordering import number_rows
-from gristline.plans.bounds import MAX_BROADCAST_ROWS, literal_table
+from gristline.plans.bounds import MAX_BROADCAST_ROWS, broadcast_if_small, literal_table
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import concurrently, cores, map_concurrently, spread
 
