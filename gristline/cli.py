@@ -15,7 +15,8 @@ PREVIEW_ROWS = 20
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, required = parameter.annotation, parameter.default is parameter.empty
+    kind = parameter.annotation
+    required = parameter.default is parameter.empty
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if kind is bool:

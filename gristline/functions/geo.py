@@ -16,7 +16,8 @@ EARTH_RADIUS_M = 6_371_000
 
 def position_in_space(lat: str, lng: str) -> Column:
     """A position in degrees as metres from the Earth's centre along three axes."""
-    lat, lng = f"radians({quoted(lat)})", f"radians({quoted(lng)})"
+    lat = f"radians({quoted(lat)})"
+    lng = f"radians({quoted(lng)})"
     axes = (f"cos({lat}) * cos({lng})", f"cos({lat}) * sin({lng})", f"sin({lat})")
     return F.expr(f"array({', '.join(f'{EARTH_RADIUS_M} * {axis}' for axis in axes)})")
 

@@ -83,7 +83,8 @@ def varies(value: ColumnOrName) -> Column:
 def pearson(a: str, b: str) -> Column:
     """Aggregate: the correlation over the rows that have both values; null if either side is constant."""
     a, b = quoted(a), quoted(b)
-    paired_a, paired_b = f"IF({b} IS NULL, NULL, {a})", f"IF({a} IS NULL, NULL, {b})"
+    paired_a = f"IF({b} IS NULL, NULL, {a})"
+    paired_b = f"IF({a} IS NULL, NULL, {b})"
     return F.expr(f"""
         CASE WHEN min({paired_a}) < max({paired_a}) AND min({paired_b}) < max({paired_b})
         THEN greatest(-1D, least(1D, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))) END

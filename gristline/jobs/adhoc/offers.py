@@ -11,15 +11,17 @@ from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
 from gristline.ml.encoding import Inputs
 from gristline.ml.estimators import class_label
 from gristline.ml.stages import FittedStep, Score, Step, TabularEncoder
-from gristline.ml.studies import with_folds
 from gristline.ml.tuning import grid, search
 from gristline.operators.cleaning import training_rows
 from gristline.operators.custom import map_groups, map_rows
+from gristline.operators.sampling import with_folds
 from gristline.plans.lineage import pin
 from gristline.reporting import report
 
-OFFER_COST, KEPT_CUSTOMER_VALUE = 1.0, 4.0
-THRESHOLDS, FOLDS = (0.25, 0.5), 2
+OFFER_COST = 1.0
+KEPT_CUSTOMER_VALUE = 4.0
+THRESHOLDS = (0.25, 0.5)
+FOLDS = 2
 OFFER_INPUTS = Inputs(numeric=("age", "log_streams"), categorical=("market", "subscriber_type"))
 _PREPARED = "unique_id string, y_true int, market string, subscriber_type string, age double, log_streams double"
 _CAMPAIGN = "market string, n_customers bigint, n_offers bigint, n_leavers_reached bigint, profit double"

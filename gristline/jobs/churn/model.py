@@ -88,5 +88,6 @@ def train_churn_model(spark: SparkSession, customers: str, events: str, models:
 
 def churn_model_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer's churn probability from a freshly trained, published and reloaded model."""
-    events, models = table_path(tables, "stream_events"), work_folder(spark, "churn-models")
+    events = table_path(tables, "stream_events")
+    models = work_folder(spark, "churn-models")
     return train_churn_model(spark, tables, events, models, version="1.0")

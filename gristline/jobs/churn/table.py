@@ -131,7 +131,8 @@ def load_event_batch(
 def split_log_in_half(events: DataFrame, folder: str) -> list[str]:
     """Write the earlier and the later half of the log as separate files, and return their paths."""
     numbered, n_rows = number_rows(events, ["event_no"])
-    is_early, paths = F.col("position") < round(n_rows / 2), [f"{folder}/{half}.parquet" for half in ("early", "late")]
+    is_early = F.col("position") < round(n_rows / 2)
+    paths = [f"{folder}/{half}.parquet" for half in ("early", "late")]
     concurrently(
         events.sparkSession,
         lambda: numbered.where(is_early).drop("position").write.parquet(paths[0]),
@@ -145,7 +146,8 @@ def churn_target_append(spark: SparkSession, tables: str) -> DataFrame:
 
     Rows that disagree show what an append-only target costs: a customer's later events never reach it.
     """
-    folder, events = work_folder(spark, "churn-batches"), load_table(spark, tables, "stream_events")
+    folder = work_folder(spark, "churn-batches")
+    events = load_table(spark, tables, "stream_events")
     early, late = split_log_in_half(events, folder)
     load_event_batch(spark, tables, early, f"{folder}/target", batch=1)
     target = load_event_batch(spark, tables, late, f"{folder}/target", batch=2)

@@ -17,7 +17,8 @@ from gristline.reporting import report
 
 # Labels and the patterns that give them. Where both match, the later one wins.
 RULES = {1: "with|from", 2: "that|this"}
-TEST_SHARE, PENALTY = 0.33, 0.001
+TEST_SHARE = 0.33
+PENALTY = 0.001
 
 
 def sentence_rule_labels(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,7 +48,8 @@ def class_mix_drift(spark: SparkSession, tables: str) -> DataFrame:
         for outcome, share in ((0, 100 - percent), (1, percent))
     ]
     quotas = literal_table(spark, sizes, "churn_percent int, y_true int, n_draws bigint")
-    drawn, features = resample(requests, "y_true", "unique_id", quotas), [*WATCHED_INPUTS, "y_true"]
+    drawn = resample(requests, "y_true", "unique_id", quotas)
+    features = [*WATCHED_INPUTS, "y_true"]
     counts = pin(feature_counts(drawn, features, ["churn_percent"]))
     return earth_movers_distance(counts, feature_counts(requests, features), "churn_percent")
 
@@ -87,7 +88,8 @@ def watch_input_drift(
 
 def drift_stream_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Daily input drift after the prediction log has been replayed as a stream."""
-    folder, history = work_folder(spark, "drift-stream"), table_path(tables, "prediction_log")
+    folder = work_folder(spark, "drift-stream")
+    history = table_path(tables, "prediction_log")
     requests = conform(load_table(spark, tables, "prediction_log"), SCHEMAS["requests"])
     inbox, files = replay(requests, f"{folder}/inbox")
     return watch_input_drift(spark, history, inbox, f"{folder}/target", f"{folder}/checkpoint", files_per_batch=files)

@@ -29,7 +29,8 @@ def classification_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     """The model versions compared by accuracy, log loss and ROC area."""
-    version, answer = ["model_version"], ["model_version", "y_pred", "y_proba"]
+    version = ["model_version"]
+    answer = ["model_version", "y_pred", "y_proba"]
     counts = pin(labelled_requests(spark, tables, *answer).groupBy("y_true", *answer).count())
     loss = metrics.log_loss(F.expr("get(y_proba, y_true)"))
     with_proba = F.expr("sum(IF(y_proba IS NULL, 0, count))")

@@ -16,8 +16,17 @@ def class_balance_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each activity's size and share, the weight that would balance it, and how uneven the sizes are."""
     counts = F.expr("count(*) AS n_samples"), F.expr("count(DISTINCT source) AS n_sources")
     return class_balance(load_samples(spark, tables).groupBy("activity").agg(*counts), "n_samples").select(
-        *("activity", "n_samples", "n_sources", "share", percent_of("n_samples", "n_total").alias("percent")),
-        *("class_weight", "min_size", "max_size", "mean_size", "sd_size", "imbalance_ratio"),
+        "activity",
+        "n_samples",
+        "n_sources",
+        "share",
+        percent_of("n_samples", "n_total").alias("percent"),
+        "class_weight",
+        "min_size",
+        "max_size",
+        "mean_size",
+        "sd_size",
+        "imbalance_ratio",
     )
 
 

@@ -12,48 +12,45 @@ from gristline.ml.silhouette import cluster_profiles
 from gristline.operators.relational import once_per_value
 from gristline.plans.bounds import distinct_levels, literal_table
 from gristline.plans.lineage import pin
+from gristline.plans.parallel import spread
 from gristline.reporting import report
 
-# The cluster counts to try under each scaling of the axes.
-SWEEP = {"raw": (6, 8, 10, 14), "unit": (14,), "stretched": (14,)}
+# The scaling of the axes and the number of clusters of each k-means run.
+SWEEP = (("raw", 6), ("raw", 8), ("raw", 10), ("raw", 14), ("unit", 14), ("stretched", 14))
 MIXTURE_COMPONENTS = 6
+_RUN_SCHEMA = "task int, variant string, k int, n_samples bigint, inertia double, centres array<array<double>>"
+
+
+def _points_by_run(samples: DataFrame) -> DataFrame:
+    """Examples with one task per run of the sweep."""
+    spaces = {"raw": doubles(AXES), "unit": F.array(*unit_length(AXES)), "stretched": F.expr("array(10D * x, y, z)")}
+    per_run = F.posexplode(F.array(*(spaces[variant] for variant, _ in SWEEP))).alias("task", "features")
+    points = spread(pin(merge_equal_rows(samples, *AXES)), *AXES)
+    return points.select(per_run, F.lit(0.0).alias("label"), "weight")
 
 
 def motion_kmeans_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Centres, sizes, inertia and silhouette of k-means for several cluster counts and scalings."""
-    spaces = {"raw": doubles(AXES), "unit": F.array(*unit_length(AXES)), "stretched": F.expr("array(10D * x, y, z)")}
-    variants = list(SWEEP)
-    scaled = F.posexplode(F.array(*(spaces[variant] for variant in variants))).alias("task", "features")
-    points = pin(
-        merge_equal_rows(load_samples(spark, tables), *AXES).select(scaled, F.lit(0.0).alias("label"), "weight")
-    )
+    points = _points_by_run(load_samples(spark, tables))
     with ExampleShards(points) as shards:
-        fitted = fit_clusters(shards, "kmeans", [(task, k) for task, name in enumerate(variants) for k in SWEEP[name]])
+        fitted = fit_clusters(shards, "kmeans", [(task, k) for task, (_, k) in enumerate(SWEEP)])
+    models = {task: model for (task, _), model in fitted.items()}
 
-    models = list(fitted.values())
-    runs = literal_table(
-        spark,
-        [
-            (
-                run,
-                task,
-                variants[task],
-                k,
-                round(shards.sizes[task].weight),
-                models[run].inertia,
-                models[run].points.tolist(),
-            )
-            for run, (task, k) in enumerate(fitted)
-        ],
-        "task int, space int, variant string, k int, n_samples bigint, inertia double, centres array<array<double>>",
-    )
-    per_run = points.withColumnRenamed("task", "space").join(runs.select("task", "space"), "space")
-    nearest = map_tasks(lambda run, x: models[run].squared_distances(x).argmin(axis=1)[:, None])[0].cast("int")
-    profiles = cluster_profiles(pin(per_run.select("task", nearest.alias("cluster"), "features", "weight")), len(AXES))
-    return profiles.join(runs, "task").selectExpr(
-        *("variant", "k", "cluster", "n_samples", "bigint(size) AS size"),
+    nearest = map_tasks(lambda task, x: models[task].nearest(x)[:, None])[0].cast("int")
+    profiles = cluster_profiles(pin(points.withColumn("cluster", nearest)), len(AXES))
+    runs = [
+        (task, *SWEEP[task], round(shards.sizes[task].weight), model.inertia, model.points.tolist())
+        for task, model in models.items()
+    ]
+    return profiles.join(literal_table(spark, runs, _RUN_SCHEMA), "task").selectExpr(
+        "variant",
+        "k",
+        "cluster",
+        "n_samples",
+        "bigint(size) AS size",
         *(f"centres[cluster][{slot}] AS center_{axis}" for slot, axis in enumerate(AXES)),
-        *("inertia", "overall_silhouette AS silhouette"),
+        "inertia",
+        "overall_silhouette AS silhouette",
     )
 
 
@@ -87,5 +84,6 @@ def activity_silhouette(spark: SparkSession, tables: str) -> DataFrame:
         level_name("cluster", activities).alias("activity"),
         F.expr("bigint(size) AS n_samples"),
         *(F.expr(f"centre[{slot}] AS mean_{axis}") for slot, axis in enumerate(AXES)),
-        *("silhouette", "overall_silhouette"),
+        "silhouette",
+        "overall_silhouette",
     )

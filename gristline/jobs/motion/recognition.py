@@ -23,10 +23,12 @@ from gristline.sources.logs import append_to_monthly_log, log_entries
 from gristline.sources.models import ModelStore, load_arrays, save_arrays
 from gristline.sources.tables import read_table, table_path
 
-TEST_SHARE, SVM_TEST_SHARE = 0.2, 0.33
+TEST_SHARE = 0.2
+SVM_TEST_SHARE = 0.33
 NEIGHBOR_COUNTS = range(1, 10)
 VALIDATION_SEED = 42
-_HOLDOUT_TASK, _FULL_TASK = 0, 1
+_HOLDOUT_TASK = 0
+_FULL_TASK = 1
 
 
 def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,12 +56,12 @@ def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
 
 def activity_nearest_neighbors(spark: SparkSession, tables: str) -> DataFrame:
     """The validation accuracy of a nearest-neighbour classifier for each k from 1 to 9."""
-    samples = load_samples(spark, tables).withColumn("point", doubles(AXES))
+    samples = load_samples(spark, tables).withColumn("features", doubles(AXES))
     validates = portable_uniform("sample_id", VALIDATION_SEED) < TEST_SHARE
-    validation = pin(samples.where(validates).groupBy("point", "activity").count())
+    validation = pin(samples.where(validates).groupBy("features", "activity").count())
     training = samples.where(~validates).withColumnRenamed("activity", "label")
     votes = neighbor_votes(validation, training, "sample_id", NEIGHBOR_COUNTS)
-    scores = accuracy(votes.join(validation, "point"), "activity", "prediction", ["k"], "count")
+    scores = accuracy(votes.join(validation, "features"), "activity", "prediction", ["k"], "count")
     return scores.withColumnRenamed("n", "n_validation")
 
 
@@ -101,6 +103,7 @@ def predict_activities(spark: SparkSession, samples: str, models: str, version:
 
 def activity_svm_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Each sample's holdout prediction, and its class probabilities from the published and reloaded model."""
-    samples, folder = table_path(tables, "motion_samples"), work_folder(spark, "activity-model")
+    samples = table_path(tables, "motion_samples")
+    folder = work_folder(spark, "activity-model")
     tested = train_activity_model(spark, samples, f"{folder}/models", "0.1")
     return tested.join(predict_activities(spark, samples, f"{folder}/models", "0.1", f"{folder}/log"), "sample_id")

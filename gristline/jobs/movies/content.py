@@ -48,7 +48,9 @@ def content_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 
 def cold_start_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten movies for every visitor of the last 30 days: personal if they rated before that, else the best-rated."""
-    ratings, movies, k = load_table(spark, tables, "ratings"), load_table(spark, tables, "movies"), 10
+    ratings = load_table(spark, tables, "ratings")
+    movies = load_table(spark, tables, "movies")
+    k = 10
     cutoff = recent_cutoff(ratings, RECENT_DAYS * DAY_SECONDS)
     audience = ratings.where(f"rated_at >= {cutoff}").select("user_id").distinct()
     history = ratings.where(f"rated_at < {cutoff}")

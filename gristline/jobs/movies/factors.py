@@ -19,10 +19,13 @@ from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table, read_table, table_path
 
 VERSION = "current"
-LIST_LENGTH, USERS_PER_FAVOURITE = 10, 100
+LIST_LENGTH = 10
+USERS_PER_FAVOURITE = 100
 PENALTY_TRIALS = (*(("explicit", penalty) for penalty in (0.01, 0.05, 0.1, 0.15, 0.25)), ("implicit", 0.1))
-TEST_SHARE, FOLDS = 0.2, 5
-LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+TEST_SHARE = 0.2
+FOLDS = 5
+LOWEST_RATING = 0.5
+HIGHEST_RATING = 5.0
 
 
 def _ratings_with_draw(spark: SparkSession, tables: str) -> DataFrame:

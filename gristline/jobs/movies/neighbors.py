@@ -9,7 +9,9 @@ from gristline.plans.lineage import pin
 from gristline.sources.tables import load_table
 
 DAY_SECONDS = 86_400
-CANDIDATES, NEIGHBORS, LIST_LENGTH = 100, 50, 10
+CANDIDATES = 100
+NEIGHBORS = 50
+LIST_LENGTH = 10
 MIN_TOTAL_SIMILARITY = 1e-6
 
 

@@ -37,7 +37,8 @@ from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table
 
 HEAD_PENALTY = 0.01
-FILTER_SIDE, FILTERS = 4, 12
+FILTER_SIDE = 4
+FILTERS = 12
 PRETRAINING_EPOCHS = 3
 
 
@@ -79,7 +80,8 @@ def crack_softmax_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_heads(pictures: DataFrame, backbones: Mapping[str, Backbone], models: str) -> DataFrame:
     """Train an output layer on each backbone, publish it under the backbone's name, and test it."""
-    spark, surfaces = pictures.sparkSession, _split_surfaces(pictures)
+    spark = pictures.sparkSession
+    surfaces = _split_surfaces(pictures)
 
     def trial(name: str) -> DataFrame:
         side, load = backbones[name]
@@ -123,7 +125,8 @@ def dense_backbone(garments: DataFrame) -> Backbone:
 
 def filter_backbone(garments: DataFrame) -> Backbone:
     """A pooled convolution layer whose filters are principal components of garment patches (Chan et al., 2015)."""
-    across, size = GARMENT_SIDE // FILTER_SIDE, FILTER_SIDE**2
+    across = GARMENT_SIDE // FILTER_SIDE
+    size = FILTER_SIDE**2
 
     def patch_by_patch(pixels: np.ndarray) -> np.ndarray:
         patches = pixels.reshape(-1, across, FILTER_SIDE, across, FILTER_SIDE).swapaxes(2, 3) / 255

@@ -40,7 +40,8 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
     reduced = pin(pictures.select("path", F.col("label").alias("garment"), "is_test", scores.alias("scores")))
 
     training = with_class_weight(training_rows(reduced), "garment")
-    classes, features = distinct_levels(training, "garment"), feature_vector("scores", COMPONENTS)
+    classes = distinct_levels(training, "garment")
+    features = feature_vector("scores", COMPONENTS)
     index = level_index("garment", classes)
 
     def fit_kernel() -> PairwiseSvm:
@@ -82,7 +83,8 @@ def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFr
 
 def sparse_vector_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Per class, how a forest does on the garment pictures after they were exported as sparse text lines."""
-    pictures, lines = load_garments(spark, tables), work_folder(spark, "sparse-garments")
+    pictures = load_garments(spark, tables)
+    lines = work_folder(spark, "sparse-garments")
     classes = distinct_levels(pictures, "label")
     write_sparse_text(pictures.withColumn("number", level_index("label", classes)), "number", "pixels", lines)
     counts = classify_sparse_lines(spark, lines, GARMENT_PIXELS)

@@ -19,7 +19,8 @@ from gristline.sources.logs import log_training_run
 from gristline.sources.models import ModelStore, load_arrays, save_arrays
 from gristline.sources.tables import table_path
 
-HIDDEN_UNITS, EPOCHS = 128, 10
+HIDDEN_UNITS = 128
+EPOCHS = 10
 
 
 def train_by_epoch(pictures: DataFrame, classes: list[str], epochs: int) -> list[DenseNetwork]:
@@ -110,7 +111,8 @@ def classify_garments(spark: SparkSession, images: str, models: str, version: st
 
 def calibration_network(classes: int = 10) -> DenseNetwork:
     """A network whose weights follow a formula, so that any deployment's answers can be checked against it."""
-    pixel, unit = np.arange(1, GARMENT_PIXELS + 1)[:, None], np.arange(1, HIDDEN_UNITS + 1)[:, None]
+    pixel = np.arange(1, GARMENT_PIXELS + 1)[:, None]
+    unit = np.arange(1, HIDDEN_UNITS + 1)[:, None]
     layers = np.sin(pixel * (pixel + unit.T)) / 10, np.cos(unit * (unit + np.arange(classes))) / 10
     return DenseNetwork([(weights, np.zeros(weights.shape[1])) for weights in layers])
 

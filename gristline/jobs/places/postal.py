@@ -10,7 +10,8 @@ from gristline.plans.lineage import pin
 from gristline.reporting import report
 from gristline.sources.tables import load_table
 
-PAGE, COORDINATE_FILE = "text/html", "text/csv"
+PAGE = "text/html"
+COORDINATE_FILE = "text/csv"
 TABLE_CLASS = "wikitable sortable"
 NOT_ASSIGNED = "Not assigned"
 

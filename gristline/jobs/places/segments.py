@@ -48,7 +48,7 @@ def _fit_kmeans(rows: DataFrame, features: str, counts: range | list[int]) -> di
 
 
 def _segment(features: str, models: dict[int, Centres]) -> Column:
-    nearest = map_matrix(features, lambda x: models[SEGMENTS].squared_distances(x).argmin(axis=1)[:, None])
+    nearest = map_matrix(features, lambda x: models[SEGMENTS].nearest(x)[:, None])
     return nearest[0].cast("int").alias("cluster")
 
 
@@ -101,7 +101,8 @@ def segment_rooms(spark: SparkSession, tables: str) -> RoomSegments:
     profiled = pin(rooms.join(profiles, POSITION).selectExpr("* EXCEPT (shares)", raw))
 
     stats = moments(profiled, "raw", len(categories) + 2)
-    centre, deviation = stats.mean, np.sqrt(np.diag(stats.scatter) / max(stats.count, 1))
+    centre = stats.mean
+    deviation = np.sqrt(np.diag(stats.scatter) / max(stats.count, 1))
     scaled = profiled.withColumn(
         "scaled", map_matrix("raw", lambda x: (x - centre) / np.where(deviation > 0, deviation, 1))
     )

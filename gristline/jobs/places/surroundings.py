@@ -10,7 +10,8 @@ from gristline.operators.ordering import ranks_as_columns
 from gristline.sources.tables import load_table
 
 POSITION = ["latitude", "longitude"]
-WALKING_DISTANCE_M, MAX_VENUES = 500, 100
+WALKING_DISTANCE_M = 500
+MAX_VENUES = 100
 TOP_CATEGORIES = 10
 
 

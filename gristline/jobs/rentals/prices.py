@@ -1,6 +1,6 @@
 """Predicting a room's price from its size, reviews and minimum stay."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,30 +11,25 @@ from gristline.functions.numbers import signed_log, weighted_score
 from gristline.jobs.rentals.rooms import ROOM_FEATURES, load_rooms
 from gristline.ml.encoding import Inputs, fit_encoding, polynomial_terms
 from gristline.ml.estimators import feature_vector, forest_regressor
-from gristline.ml.examples import ExampleShards, score_by_setting
 from gristline.ml.moments import Moments, f_scores, least_squares, moments
-from gristline.ml.networks import NetworkSpec, fit_networks
-from gristline.ml.studies import Study, holdout_roles
+from gristline.ml.networks import NetworkSpec
+from gristline.ml.studies import Study, holdout_roles, settings_table
 from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import by_model, median_abs_error, regression_errors
-from gristline.operators.relational import union_all
 from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
-from gristline.plans.parallel import map_concurrently
+from gristline.plans.parallel import concurrently, map_concurrently
 from gristline.reporting import report
 
 RIDGE_PENALTY = 0.1
 SELECTED_FEATURES = 10
 HOLDOUTS = 50
-# The network setups, first those on raw and then those on standardised features.
-NETWORK_SETUPS = {
-    False: {"raw": NetworkSpec((10,), outputs=1, epochs=50)},
-    True: {
-        "scaled": NetworkSpec((10,), outputs=1, epochs=50),
-        "longer": NetworkSpec((10,), outputs=1, epochs=100),
-        "deeper": NetworkSpec((10, 10, 10), outputs=1, epochs=50),
-    },
+RAW_SETUPS = {"raw": NetworkSpec((10,), outputs=1, epochs=50)}
+SCALED_SETUPS = {
+    "scaled": NetworkSpec((10,), outputs=1, epochs=50),
+    "longer": NetworkSpec((10,), outputs=1, epochs=100),
+    "deeper": NetworkSpec((10, 10, 10), outputs=1, epochs=50),
 }
 
 
@@ -105,25 +100,23 @@ def price_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
     return literal_table(spark, lines, "feature string, f_score double, selected boolean, test_r2 double")
 
 
+def _holdout_errors(rooms: DataFrame, setups: Mapping[str, NetworkSpec], standardise: bool) -> DataFrame:
+    """The mean and the deviation of each setup's squared error over all holdouts."""
+    roles = holdout_roles("room_id", HOLDOUTS, test_share=0.3)
+    study = Study(rooms, Inputs(ROOM_FEATURES, standardise=standardise), "log_price", roles)
+    per_holdout = regression_errors(study.test(list(setups.values())), "label", "score", ["task", "setting"], "weight")
+    summary = per_holdout.groupBy("setting").agg(F.expr("avg(mse) AS mean_mse"), F.expr("stddev_pop(mse) AS sd_mse"))
+    settings = settings_table(rooms.sparkSession, zip(setups), "setup string", n_rooms=rooms.count())
+    return settings.withColumn("n_repeats", F.lit(HOLDOUTS)).join(summary, "setting", "left").drop("setting")
+
+
 def price_network_holdouts(spark: SparkSession, tables: str) -> DataFrame:
     """How scaling, training time and depth change a small network's error on log price, over 50 holdouts each."""
-    rooms = pin(
-        load_rooms(spark, tables, "price").select("room_id", signed_log("price").alias("target"), *ROOM_FEATURES)
+    priced = load_rooms(spark, tables, "price")
+    rooms = pin(priced.select("room_id", signed_log("price").alias("log_price"), *ROOM_FEATURES))
+    raw, scaled = concurrently(
+        spark,
+        lambda: _holdout_errors(rooms, RAW_SETUPS, standardise=False),
+        lambda: _holdout_errors(rooms, SCALED_SETUPS, standardise=True),
     )
-    roles, n_rooms = holdout_roles("room_id", HOLDOUTS, test_share=0.3), rooms.count()
-
-    def errors(standardise: bool) -> DataFrame:
-        setups = NETWORK_SETUPS[standardise]
-        study = Study(rooms, Inputs(ROOM_FEATURES, standardise=standardise), "target", roles)
-        with ExampleShards(study.training, np.float32) as shards:
-            networks = fit_networks(shards, list(setups.values()), epochs_per_pass=10)
-        scored = score_by_setting(study.held_out, networks)
-        per_holdout = regression_errors(scored, "label", "score", ["task", "setting"], "weight")
-        summary = per_holdout.groupBy("setting").agg(
-            F.expr("avg(mse) AS mean_mse"), F.expr("stddev_pop(mse) AS sd_mse")
-        )
-        named = [(setting, setup, n_rooms, HOLDOUTS) for setting, setup in enumerate(setups)]
-        table = literal_table(spark, named, "setting int, setup string, n_rooms bigint, n_repeats int")
-        return table.join(summary, "setting", "left").drop("setting")
-
-    return union_all(map_concurrently(spark, errors, NETWORK_SETUPS))
+    return raw.union(scaled)

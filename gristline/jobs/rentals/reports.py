@@ -16,7 +16,8 @@ from gristline.sources.tables import load_table, read_table, table_path
 
 SIZE_WEIGHTS = {"bedrooms": 16, "bathrooms": 8, "accommodates": 4, "minstay": 1}
 COMPARED_FEATURES = ("reviews", "overall_satisfaction", "minstay", "bedrooms", "price", "size_score")
-QUANTILE_BANDS, WIDTH_BANDS = 5, 3
+QUANTILE_BANDS = 5
+WIDTH_BANDS = 3
 
 
 def compare_room_types(spark: SparkSession, listings: str, null_value: str = "N/A") -> DataFrame:

@@ -37,8 +37,17 @@ def merge_room_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     complete = current_rooms(listings).dropna(subset=required)
     rooms = pin(
         join_aggregate(complete, listings, ["room_id"], F.expr("count(*) AS n_snapshots")).select(
-            *("room_id", "room_type", "city", "neighborhood", "overall_satisfaction", "price"),
-            *(signed_log("price").alias("log_price"), "latitude", "longitude", "last_modified", "n_snapshots"),
+            "room_id",
+            "room_type",
+            "city",
+            "neighborhood",
+            "overall_satisfaction",
+            "price",
+            signed_log("price").alias("log_price"),
+            "latitude",
+            "longitude",
+            "last_modified",
+            "n_snapshots",
         )
     )
     require_unique(rooms, ["room_id"])

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gristline.ml.encoding import Inputs
+from gristline.operators.sampling import with_stratified_folds
+from gristline.plans.lineage import pin
 from gristline.sources.tables import load_table
 
 CHURN_INPUTS = Inputs(numeric=("age", "num_streams"), categorical=("country", "subscriber_type"))
@@ -17,3 +19,9 @@ def logged_requests(spark: SparkSession, tables: str, *columns: str) -> DataFram
 def labelled_requests(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     """The same with `y_true`, for the requests whose outcome is known."""
     return logged_requests(spark, tables, "y_true", *columns).where("y_true IN (0, 1)")
+
+
+def split_requests(spark: SparkSession, tables: str, test_share: float, folds: int = 1) -> DataFrame:
+    """The labelled requests with their model inputs, `is_test` for a share of each class, and a stratified `fold`."""
+    requests = pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns))
+    return pin(with_stratified_folds(requests, "y_true", "unique_id", test_share, folds))

@@ -6,32 +6,30 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
+from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests, split_requests
 from gristline.ml.bagging import Bags
 from gristline.ml.encoding import fit_encoding
-from gristline.ml.examples import ExampleShards, all_scores, as_examples, score_by_setting, side_by_side
-from gristline.ml.grid_trees import TreeSpec, fit_trees
-from gristline.ml.linear import GaussianKernel, LinearSpec, fit_linear
+from gristline.ml.examples import all_scores, as_examples, score_by_setting
+from gristline.ml.fitting import fit_models
+from gristline.ml.grid_trees import TreeSpec
+from gristline.ml.linear import GaussianKernel, LinearSpec
 from gristline.ml.studies import Study, learning_curve_roles, two_class_scores
 from gristline.ml.voting import neighbor_votes
-from gristline.operators.sampling import with_stratified_folds
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import concurrently
 
 TEST_SHARE = 0.2
-SPLITS, TRAIN_PERCENTS = 5, (10, 28, 46, 64, 82, 100)
-TREE_ENSEMBLES = {
+SPLITS = 5
+TRAIN_PERCENTS = (10, 28, 46, 64, 82, 100)
+CURVE_MODELS = {
+    "logistic": LinearSpec("logistic"),
     "forest": TreeSpec("forest", depth=2, trees=100),
     "boosted": TreeSpec("boosted", depth=2, trees=100, rate=0.01),
     "adaptive": TreeSpec("adaptive", depth=1, trees=200, rate=0.01),
 }
-MEMBERS, NEIGHBORS = 10, 5
-
-
-def _fit_one_linear(examples: DataFrame, spec: LinearSpec) -> dict:
-    with ExampleShards(examples) as shards:
-        return fit_linear(shards, [spec])
+MEMBERS = 10
+NEIGHBORS = 5
 
 
 def ensemble_learning_curves(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,50 +37,49 @@ def ensemble_learning_curves(spark: SparkSession, tables: str) -> DataFrame:
     rows = pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns))
     roles = learning_curve_roles("unique_id", SPLITS, TEST_SHARE, [percent / 100 for percent in TRAIN_PERCENTS])
     study = Study(rows, CHURN_INPUTS, "y_true", roles)
-    logistic, trees, n_rows = concurrently(
-        spark,
-        lambda: _fit_one_linear(study.training, LinearSpec("logistic")),
-        lambda: fit_trees(study.training, study.layout, list(TREE_ENSEMBLES.values())),
-        rows.count,
-    )
-    scores = two_class_scores(score_by_setting(study.examples, side_by_side(logistic, trees)))
-    curves = scores.groupBy("setting", F.expr(f"task % {len(TRAIN_PERCENTS)} AS step")).agg(
-        *(
-            F.expr(f"{statistic}(IF({side}, accuracy, NULL)) AS {part}_{name}")
-            for part, side in (("train", "is_train"), ("test", "NOT is_train"))
-            for name, statistic in (("mean", "avg"), ("sd", "stddev_pop"))
+    scored = score_by_setting(study.examples, study.fit(list(CURVE_MODELS.values())))
+    curves = (
+        two_class_scores(scored, by=["is_train"])
+        .groupBy("setting", F.expr(f"task % {len(TRAIN_PERCENTS)} AS step"))
+        .agg(
+            F.expr("avg(accuracy) FILTER (WHERE is_train) AS train_mean"),
+            F.expr("stddev_pop(accuracy) FILTER (WHERE is_train) AS train_sd"),
+            F.expr("avg(accuracy) FILTER (WHERE NOT is_train) AS test_mean"),
+            F.expr("stddev_pop(accuracy) FILTER (WHERE NOT is_train) AS test_sd"),
         )
     )
-    grid = itertools.product(enumerate(["logistic", *TREE_ENSEMBLES]), enumerate(TRAIN_PERCENTS))
+    n_rows = rows.count()
+    grid = itertools.product(enumerate(CURVE_MODELS), enumerate(TRAIN_PERCENTS))
     points = [(*model, *size, n_rows) for model, size in grid]
     named = literal_table(spark, points, "setting int, model string, step int, train_percent int, n_rows bigint")
     return named.join(curves, ["setting", "step"], "left").drop("setting", "step")
 
 
+def _neighbor_shares(asked: DataFrame, drawn: DataFrame) -> DataFrame:
+    votes = neighbor_votes(asked, drawn, "draw_no", [NEIGHBORS], ["task"])
+    return pin(votes.selectExpr("task", "features", "size(array_remove(votes, 0)) / size(votes) AS share"))
+
+
 def bagged_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     """Each test request's churn score from bagged neighbour, tree and Gaussian-kernel classifiers."""
-    requests = labelled_requests(spark, tables, *CHURN_INPUTS.columns)
-    rows = pin(with_stratified_folds(pin(requests), "y_true", "unique_id", TEST_SHARE))
+    rows = split_requests(spark, tables, TEST_SHARE)
     encoding = fit_encoding(rows.where("NOT is_test"), CHURN_INPUTS)
     encoded = rows.select("unique_id", "y_true", "is_test", encoding.features().alias("features"))
 
     bags = Bags.draw(MEMBERS, len(encoding.names), np.random.default_rng(0))
     drawn = pin(bags.training_rows(encoded.where("NOT is_test").withColumnRenamed("y_true", "label"), "unique_id"))
-    examples = pin(as_examples(drawn, "features", "label", "task"))
     asked = bags.views(encoded.where("is_test").select("unique_id", "features"))
-
-    def neighbor_shares() -> DataFrame:
-        queries, known = (side.withColumnRenamed("features", "point") for side in (asked, drawn))
-        votes = neighbor_votes(queries, known, "draw_no", [NEIGHBORS], ["task"])
-        return pin(votes.selectExpr("task", "point AS features", "size(array_remove(votes, 0)) / size(votes) AS share"))
-
-    kernel = GaussianKernel(gamma=1 / bags.features_per_member)
-    shares, trees, machines = concurrently(
+    specs = [TreeSpec("tree", depth=8), LinearSpec("hinge", design=GaussianKernel(1 / bags.features_per_member))]
+    shares, models = concurrently(
         spark,
-        neighbor_shares,
-        lambda: fit_trees(examples, encoding.layout, [TreeSpec("tree", depth=8)]),
-        lambda: _fit_one_linear(examples, LinearSpec("hinge", design=kernel)),
+        lambda: _neighbor_shares(asked, drawn),
+        lambda: fit_models(pin(as_examples(drawn, "features", "label", "task")), encoding.layout, specs),
+    )
+
+    members = asked.withColumn("scores", all_scores(models)).join(shares, ["features", "task"])
+    ensembles = members.groupBy("unique_id").agg(
+        F.expr("avg(share) AS neighbors_score"),
+        F.expr("avg(scores[0]) AS tree_score"),
+        F.expr("avg(scores[1]) AS kernel_score"),
     )
-    members = asked.withColumn("scores", all_scores(side_by_side(trees, machines))).join(shares, ["task", "features"])
-    means = ("avg(share) AS neighbors_score", "avg(scores[0]) AS tree_score", "avg(scores[1]) AS kernel_score")
-    return encoded.drop("features").join(members.groupBy("unique_id").agg(*map(F.expr, means)), "unique_id", "left")
+    return encoded.drop("features").join(ensembles, "unique_id", "left")

@@ -40,7 +40,8 @@ def _with_guessed_countries(requests: DataFrame) -> DataFrame:
     if not sizes:
         return requests.selectExpr("*", f"array_repeat(string(NULL), {len(IMPUTATION_STRENGTHS)}) AS guesses")
 
-    countries, encoding = sorted(sizes), fit_encoding(known, COUNTRY_CLUES)
+    countries = sorted(sizes)
+    encoding = fit_encoding(known, COUNTRY_CLUES)
     features = feature_vector(encoding.features(), len(encoding.names))
     label = class_label(level_index("country", countries), len(countries))
     training = pin(merge_equal_rows(known, "country", *COUNTRY_CLUES.columns).select(features, label, "weight"))

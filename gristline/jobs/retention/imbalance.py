@@ -1,54 +1,27 @@
-"""Few customers leave. Does balancing the classes, or knowing a customer's cluster, help to find them?"""
+"""Few customers leave. Does balancing the classes help to find them?"""
 
-import itertools
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
-from gristline.ml.clustering import Clusterer, fit_clusters
-from gristline.ml.encoding import Layout, fit_encoding
-from gristline.ml.examples import (
-    ExampleShards,
-    all_scores,
-    as_examples,
-    map_tasks,
-    merge_equal_rows,
-    score_by_setting,
-    side_by_side,
-)
-from gristline.ml.grid_trees import TreeSpec, fit_trees
-from gristline.ml.linear import GaussianKernel, LinearSpec, fit_linear
-from gristline.ml.silhouette import mahalanobis_silhouettes
-from gristline.ml.studies import Study, cross_validation_roles, search_results, two_class_scores
+from gristline.jobs.request_log import CHURN_INPUTS, split_requests
+from gristline.ml.encoding import fit_encoding
+from gristline.ml.examples import as_examples, model_score
+from gristline.ml.fitting import fit_models
+from gristline.ml.linear import LinearSpec
 from gristline.operators.cleaning import training_rows
 from gristline.operators.relational import union_all
-from gristline.operators.sampling import oversample, synthetic_rows, with_stratified_folds
-from gristline.plans.bounds import fetch_rows, literal_table
+from gristline.operators.sampling import oversample, synthetic_rows
 from gristline.plans.lineage import pin
-from gristline.plans.parallel import concurrently, map_concurrently, shuffle_width
-from gristline.reporting import report
-
-TEST_SHARE, FOLDS = 0.25, 3
-CLUSTERERS, CLUSTER_COUNTS = ("kmeans", "mixture"), range(3, 8)
-BASELINE_GRIDS = {
-    "logistic": [LinearSpec("logistic", c) for c in (0.01, 0.1, 1.0, 10.0)],
-    "svm": [LinearSpec("hinge", c, GaussianKernel(gamma)) for gamma in (0.01, 0.1) for c in (0.1, 1.0, 10.0)],
-    "forest": [TreeSpec("forest", depth, trees=20) for depth in (4, 6, 8)],
-}
-
 
-def _split_requests(spark: SparkSession, tables: str) -> DataFrame:
-    requests = training_rows(pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns)))
-    return pin(with_stratified_folds(requests, "y_true", "unique_id", TEST_SHARE, FOLDS))
+TEST_SHARE = 0.25
 
 
 def resampling_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Each request's prediction by a logistic model trained plainly, with copied and with synthetic minority rows."""
-    rows = _split_requests(spark, tables)
-    features = fit_encoding(rows.where("NOT is_test"), CHURN_INPUTS).features()
-    encoded = rows.select("unique_id", "y_true", "is_test", features.alias("features"))
+    rows = split_requests(spark, tables, TEST_SHARE)
+    encoding = fit_encoding(training_rows(rows), CHURN_INPUTS)
+    encoded = rows.select("unique_id", "y_true", "is_test", encoding.features().alias("features"))
+
     training = encoded.where("NOT is_test")
     variants = {
         "plain": training,
@@ -56,84 +29,11 @@ def resampling_comparison(spark: SparkSession, tables: str) -> DataFrame:
         "synthetic": union_all([training, synthetic_rows(training, "y_true", "unique_id", "features")]),
     }
     tasks = union_all(variant.withColumn("task", F.lit(task)) for task, variant in enumerate(variants.values()))
-    with ExampleShards(pin(as_examples(tasks, "features", "y_true", "task"))) as shards:
-        models = [model for (model,) in fit_linear(shards, [LinearSpec("logistic")]).values()]
-    scored = encoded.withColumn("task", F.lit(0)).withColumn("scores", all_scores({0: models}))
-    predictions = (f"int(scores[{task}] > 0.5) AS {name}_prediction" for task, name in enumerate(variants))
-    return scored.selectExpr("unique_id", "y_true", "is_test", *predictions)
-
-
-def _held_out_scores(examples: DataFrame, layout: Layout, linear: list[LinearSpec], trees: list[TreeSpec]) -> DataFrame:
-    training = examples.where("is_train")
-
-    def fit_linear_models() -> dict:
-        with ExampleShards(training) as shards:
-            return fit_linear(shards, linear)
-
-    models = concurrently(examples.sparkSession, fit_linear_models, lambda: fit_trees(training, layout, trees))
-    return two_class_scores(score_by_setting(examples.where("NOT is_train"), side_by_side(*models)))
-
+    examples = pin(as_examples(tasks, "features", "y_true", "task"))
+    models = fit_models(examples, encoding.layout, [LinearSpec("logistic")])
 
-def _tuned_baselines(study: Study) -> dict[str, LinearSpec | TreeSpec]:
-    """The best setting of each baseline without clusters, by cross-validated F1."""
-    grids = BASELINE_GRIDS
-    named = [(model, spec) for model, specs in grids.items() for spec in specs]
-    settings = [(number, model, repr(spec)) for number, (model, spec) in enumerate(named)]
-    table = literal_table(study.examples.sparkSession, settings, "setting int, model string, spec string")
-    scores = _held_out_scores(study.examples, study.layout, grids["logistic"] + grids["svm"], grids["forest"])
-    best = pin(search_results(table, scores, "f1", FOLDS, ["model"]).where("is_best"))
-    report("Baselines without clusters", best.select("model", "cv_f1", "test_f1", "spec"))
-    return dict(named[row.setting] for row in fetch_rows(best, "baselines"))
-
-
-def _clusterings(training: DataFrame) -> tuple[dict[tuple[str, int], Clusterer], dict]:
-    """The model and the silhouette for each clusterer and cluster count."""
-    with ExampleShards(pin(as_examples(training, "features"))) as shards:
-        runs = [(0, k) for k in CLUSTER_COUNTS]
-        fits = map_concurrently(training.sparkSession, lambda method: fit_clusters(shards, method, runs), CLUSTERERS)
-        models = {(method, k): fitted[0, k] for method, fitted in zip(CLUSTERERS, fits) for k in CLUSTER_COUNTS}
-        return models, mahalanobis_silhouettes(shards, 0, models)
-
-
-def _with_memberships(encoded: DataFrame, models: list[Clusterer]) -> DataFrame:
-    """Examples in which task 2i has the memberships of clustering i, and task 2i + 1 synthetic rows as well."""
-    extended = pin(
-        encoded.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS task").withColumn(
-            "features", map_tasks(lambda task, x: np.hstack([x, models[task].memberships(x).round(9)]))
-        )
-    )
-    made = synthetic_rows(extended.where("is_train"), "label", "unique_id", "features", ["task"])
-    real = extended.selectExpr("explode(array(2 * task, 2 * task + 1)) AS task", "is_train", "features", "label")
-    both = real.union(made.selectExpr("2 * task + 1", "true", "features", "label"))
-    return pin(merge_equal_rows(both, *both.columns))
-
-
-def cluster_feature_study(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out F1 of tuned classifiers given cluster memberships, with and without synthetic minority rows."""
-    rows = _split_requests(spark, tables)
-    study = Study(rows, CHURN_INPUTS, "y_true", cross_validation_roles(FOLDS))
-    encoding = study.encodings[FOLDS]
-    encoded = rows.repartition(shuffle_width(spark), "unique_id").select(
-        "unique_id", F.expr(
-            "double(y_true) AS label"
-        ), F.expr("NOT is_test AS is_train"), encoding.features().alias("features")
-    )
-
-    def cluster() -> tuple[dict, DataFrame]:
-        models, silhouettes = _clusterings(encoded.where("is_train"))
-        return silhouettes, _with_memberships(encoded, list(models.values()))
-
-    tuned, (silhouettes, examples), n_rows = concurrently(spark, lambda: _tuned_baselines(study), cluster, rows.count)
-    layout = Layout(encoding.layout.numbers, (*encoding.layout.levels, max(CLUSTER_COUNTS)))
-    scores = _held_out_scores(examples, layout, [tuned["svm"]], [tuned["forest"]])
-    trials = [
-        (task, setting, classifier, *clustering, resampled, n_rows, silhouettes[clustering])
-        for task, (clustering, resampled) in enumerate(itertools.product(silhouettes, (False, True)))
-        for setting, classifier in enumerate(("svm", "forest"))
-    ]
-    described = "classifier string, clusterer string, k int, resampled boolean, n_rows bigint, silhouette double"
-    return (
-        literal_table(spark, trials, f"task int, setting int, {described}")
-        .join(scores, ["task", "setting"], "left")
-        .select("classifier", "clusterer", "k", "resampled", "n_rows", "f1", "silhouette")
-    )
+    predictions = {
+        f"{name}_prediction": (model_score(model, "features") > 0.5).cast("int")
+        for name, (model,) in zip(variants, models.values())
+    }
+    return encoded.withColumns(predictions).drop("features")

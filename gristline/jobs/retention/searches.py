@@ -1,63 +1,41 @@
-"""Choosing churn models and their settings by cross-validation."""
+"""Choosing the settings of one kind of churn model by cross-validation."""
 
 import itertools
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gristline.functions.dates import weekend_flag
-from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
-from gristline.ml.encoding import Inputs, encode_tasks
-from gristline.ml.examples import ExampleShards, score_by_setting, side_by_side
-from gristline.ml.grid_trees import TreeSpec, fit_trees
-from gristline.ml.linear import GaussianKernel, LinearSpec, fit_linear
-from gristline.ml.networks import NetworkSpec, fit_networks
-from gristline.ml.studies import (
-    Study,
-    cross_validation_roles,
-    in_tasks,
-    log_uniform,
-    search_results,
-    two_class_scores,
-    with_folds,
-)
-from gristline.ml.voting import neighbor_votes
+from gristline.jobs.request_log import CHURN_INPUTS, split_requests
+from gristline.ml.grid_trees import TreeSpec
+from gristline.ml.networks import NetworkSpec
+from gristline.ml.studies import Study, cross_validation_roles, search_results, settings_table, two_class_scores
 from gristline.operators.metrics import roc_auc
-from gristline.operators.sampling import with_stratified_folds
-from gristline.plans.bounds import literal_table
+from gristline.operators.sampling import with_folds
 from gristline.plans.lineage import pin
-from gristline.plans.parallel import concurrently
 from gristline.sources.tables import read_table, table_path
 
 TEST_SHARE = 0.2
-BOOSTING_ROUNDS, BOOSTING_STEPS = (10, 20), (0.01, 0.1)
+BOOSTING_ROUNDS = (10, 20)
+BOOSTING_STEPS = (0.01, 0.1)
+NETWORK_FOLDS = 5
 ACTIVATIONS = ("logistic", "tanh", "relu")
 HIDDEN_LAYERS = ((10, 10), (50, 50), (100, 100), (50, 50, 50), (100, 100, 100))
-DATED_INPUTS = Inputs((*CHURN_INPUTS.numeric, "weekday", "is_weekend"), CHURN_INPUTS.categorical)
-NEIGHBOR_COUNTS, LEAF_SIZES, RANDOM_DRAWS = range(1, 10), range(2, 10), 15
-
-
-def _settings_table(rows: DataFrame, settings: list[tuple], schema: str) -> DataFrame:
-    n_rows = rows.count()
-    numbered = [(number, *setting, n_rows) for number, setting in enumerate(settings)]
-    return literal_table(rows.sparkSession, numbered, f"setting int, {schema}, n_rows bigint")
 
 
 def tune_churn_boosting(spark: SparkSession, requests: str, folds: int = 3) -> DataFrame:
-    """Tune boosted trees by cross-validated ROC area on labelled requests in CSV or Parquet, and test the best."""
+    """Tune boosted trees by cross-validated ROC area on labelled requests in CSV or Parquet.
+
+    The best setting is refitted on all training rows and tested on the held-out ones.
+    """
     labelled = read_table(spark, requests, "labelled_requests").where("y_true IN (0, 1)")
-    rows = pin(labelled.select("unique_id", "y_true", *CHURN_INPUTS.columns).distinct())
-    study = Study(
-        with_folds(rows, "unique_id", TEST_SHARE, folds), CHURN_INPUTS, "y_true", cross_validation_roles(folds)
-    )
+    unique = labelled.select("unique_id", "y_true", *CHURN_INPUTS.columns).distinct()
+    rows = pin(with_folds(unique, "unique_id", TEST_SHARE, folds))
+    study = Study(rows, CHURN_INPUTS, "y_true", cross_validation_roles(folds))
+
     grid = list(itertools.product(BOOSTING_ROUNDS, BOOSTING_STEPS))
-    specs = [TreeSpec("boosted", depth=5, trees=trees, rate=step) for trees, step in grid]
-    scored = pin(score_by_setting(study.held_out, fit_trees(study.training, study.layout, specs)))
+    scored = study.test([TreeSpec("boosted", depth=5, trees=trees, rate=step) for trees, step in grid])
     areas = roc_auc(scored, "label", "score", ["task", "setting"], "weight").withColumnRenamed("roc_auc", "auc")
-    return search_results(
-        _settings_table(rows, grid, "rounds int, step_size double"), areas, "auc", folds
-    ).drop("setting")
+    settings = settings_table(spark, grid, "rounds int, step_size double", n_rows=rows.count())
+    return search_results(settings, areas, "auc", folds).drop("setting")
 
 
 def churn_boosting_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,69 +45,13 @@ def churn_boosting_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def churn_network_search(spark: SparkSession, tables: str) -> DataFrame:
     """The five-fold accuracy of dense networks by activation and layer sizes, and the held-out accuracy of the best."""
-    folds, rows = 5, pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns))
-    dealt = with_stratified_folds(rows, "y_true", "unique_id", TEST_SHARE, folds)
-    study = Study(dealt, CHURN_INPUTS, "y_true", cross_validation_roles(folds))
-    grid = list(itertools.product(ACTIVATIONS, HIDDEN_LAYERS))
-    specs = [NetworkSpec(hidden, outputs=2, epochs=4, activation=name, l2=1e-5, batch=128) for name, hidden in grid]
-    with ExampleShards(study.training, np.float32) as shards:
-        scores = two_class_scores(score_by_setting(study.held_out, fit_networks(shards, specs)))
-    named = [(name, ",".join(map(str, hidden))) for name, hidden in grid]
-    settings = _settings_table(rows, named, "activation string, hidden_layers string")
-    return search_results(settings, scores, "accuracy", folds).drop("setting")
-
-
-def _drawn_linear_settings(seed: int = 0) -> list[tuple[str, str, LinearSpec]]:
-    """Model name, description and spec of the randomly drawn support vector and logistic settings."""
-    random, drawn = np.random.default_rng(seed), []
-    for _ in range(RANDOM_DRAWS):
-        c, gamma = log_uniform(random, 0.1, 10), random.exponential()
-        if random.random() < 0.5:
-            drawn.append(("svm", f"linear kernel, C={c:.3g}", LinearSpec("hinge", c)))
-        else:
-            spec = LinearSpec("hinge", c, GaussianKernel(gamma))
-            drawn.append(("svm", f"Gaussian kernel, C={c:.3g}, gamma={gamma:.3g}", spec))
-    strengths = [log_uniform(random, 0.01, 10) for _ in range(RANDOM_DRAWS)]
-    return drawn + [("logistic", f"C={c:.3g}", LinearSpec("logistic", c)) for c in strengths]
-
-
-def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Neighbour, tree, support vector and logistic classifiers, each tuned and then compared on one test set."""
-    folds, roles = 3, cross_validation_roles(3)
-    dated = labelled_requests(spark, tables, "logged_at", *CHURN_INPUTS.columns).withColumns(
-        {"weekday": F.weekday("logged_at"), "is_weekend": weekend_flag("logged_at")}
-    )
-    rows = pin(with_folds(dated, "unique_id", TEST_SHARE, folds))
-    study, linear = Study(rows, DATED_INPUTS, "y_true", roles), _drawn_linear_settings()
-    trees = [TreeSpec("tree", depth=8, min_leaf=size, impurity="entropy") for size in LEAF_SIZES]
-    settings = [
-        *((model, description) for model, description, _ in linear),
-        *(("tree", f"minimum leaf {size}") for size in LEAF_SIZES),
-        *(("neighbors", f"k={k}") for k in NEIGHBOR_COUNTS),
+    rows = split_requests(spark, tables, TEST_SHARE, NETWORK_FOLDS)
+    study = Study(rows, CHURN_INPUTS, "y_true", cross_validation_roles(NETWORK_FOLDS))
+    specs = [
+        NetworkSpec(hidden, outputs=2, epochs=4, activation=activation, l2=1e-5, batch=128)
+        for activation, hidden in itertools.product(ACTIVATIONS, HIDDEN_LAYERS)
     ]
-
-    def fit_linear_models() -> dict:
-        with ExampleShards(study.training) as shards:
-            return fit_linear(shards, [spec for _, _, spec in linear])
-
-    def score_neighbors() -> DataFrame:
-        training = encode_tasks(in_tasks(rows, "y_true", roles).where("is_train"), DATED_INPUTS, study.encodings)
-        queries, known = (side.withColumnRenamed("features", "point") for side in (study.held_out, training))
-        votes = neighbor_votes(queries, known, "unique_id", NEIGHBOR_COUNTS, ["task"]).join(queries, ["task", "point"])
-        return pin(
-            two_class_scores(
-                votes.selectExpr("*", f"{len(linear) + len(trees) - 1} + k AS setting", "prediction AS score")
-            )
-        )
-
-    linear_models, tree_models, neighbor_scores = concurrently(
-        spark, fit_linear_models, lambda: fit_trees(study.training, study.layout, trees), score_neighbors
-    )
-    fitted_scores = two_class_scores(score_by_setting(study.held_out, side_by_side(linear_models, tree_models)))
-    scores = pin(fitted_scores).union(neighbor_scores)
-    table = _settings_table(rows, settings, "model string, best_setting string")
-    best = search_results(table, scores, "accuracy", folds, ["model"]).where("is_best")
-    return best.join(scores.where(f"task = {folds}"), "setting", "left").selectExpr(
-        *("model", "n_rows", "best_setting", "cv_accuracy", "accuracy", "f1"),
-        "IF(model = 'logistic', log_loss, NULL) AS log_loss",
-    )
+    scores = two_class_scores(study.test(specs))
+    described = [(spec.activation, ",".join(map(str, spec.hidden))) for spec in specs]
+    settings = settings_table(spark, described, "activation string, hidden_layers string", n_rows=rows.count())
+    return search_results(settings, scores, "accuracy", NETWORK_FOLDS).drop("setting")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gristline.functions.arrays import doubles, map_matrix
+from gristline.functions.arrays import doubles
 from gristline.functions.numbers import band, unit_length, weighted_score
 from gristline.jobs.weather.observations import weather_clean
 from gristline.ml.encoding import Layout
 from gristline.ml.estimators import class_label, feature_vector, forest_classifier, logistic_regression, with_prediction
-from gristline.ml.examples import as_examples
+from gristline.ml.examples import as_examples, model_score
 from gristline.ml.grid_trees import TreeSpec, fit_trees
 from gristline.ml.moments import least_squares, moments
 from gristline.operators.cleaning import training_rows
@@ -31,7 +31,7 @@ def _observations(spark: SparkSession, tables: str) -> DataFrame:
 def _boosted_score(training: DataFrame, features: tuple[str, ...], label: str, kind: str) -> Column:
     examples = pin(as_examples(training, doubles(features), label))
     (model,) = fit_trees(examples, Layout(len(features)), [TreeSpec(kind, depth=4, trees=100)])[0]
-    return map_matrix(doubles(features), lambda x: model.score(x)[:, None])[0]
+    return model_score(model, doubles(features))
 
 
 def wind_speed_regression(spark: SparkSession, tables: str) -> DataFrame:

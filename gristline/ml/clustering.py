@@ -37,9 +37,13 @@ class Centres:
         rows, centres = x - origin, self.points - origin
         return np.maximum((rows**2).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(axis=1), 0)
 
+    def nearest(self, x: np.ndarray) -> np.ndarray:
+        """The number of each row's nearest centre."""
+        return self.squared_distances(x).argmin(axis=1)
+
     def memberships(self, x: np.ndarray) -> np.ndarray:
         """1 for the nearest centre and 0 for the others."""
-        return np.eye(len(self.points))[self.squared_distances(x).argmin(axis=1)]
+        return np.eye(len(self.points))[self.nearest(x)]
 
     def sums(self, block: Block) -> np.ndarray:
         """Per cluster: its members' summed features, their weight and their squared distances."""
@@ -50,7 +54,8 @@ class Centres:
 
     def improved(self, sums: np.ndarray, sample: Block) -> tuple["Centres", bool]:
         """The centres moved to their members' means, and whether they had settled, in which case they stay."""
-        sizes, inertia = sums[:, -2], float(sums[:, -1].sum())
+        sizes = sums[:, -2]
+        inertia = float(sums[:, -1].sum())
         means = sums[:, :-2] / np.where(sizes > 0, sizes, 1)[:, None]
         if sizes.all() and sizes @ ((means - self.points) ** 2).sum(axis=1) <= TOLERANCE / 4 * inertia:
             return Centres(self.points, inertia), True

@@ -16,7 +16,8 @@ from gristline.functions.numbers import weighted_score
 from gristline.ml.examples import Block, ExampleShards, Sums
 from gristline.ml.linear import with_intercept
 
-BANDS, BANDS_PER_E_FOLD = 4096, 128
+BANDS = 4096
+BANDS_PER_E_FOLD = 128
 MAX_STEPS = 30
 TOLERANCE = 1e-3
 
@@ -69,7 +70,8 @@ class Envelope:
 def _concentrate(envelope: Envelope, bands_under: Callable[[Envelope], np.ndarray], share: float) -> Envelope:
     """Take concentration steps until the volume settles, or until the next one would collapse it."""
     for _ in range(MAX_STEPS):
-        previous, envelope = envelope, envelope.refitted(bands_under(envelope), share)
+        previous = envelope
+        envelope = envelope.refitted(bands_under(envelope), share)
         if envelope.is_singular:
             return previous
         if abs(previous.log_volume - envelope.log_volume) < TOLERANCE:

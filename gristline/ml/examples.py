@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import from_matrix, to_matrix
+from gristline.functions.arrays import from_matrix, map_matrix, to_matrix
 from gristline.functions.draws import uniform
-from gristline.functions.literals import ColumnOrName, as_column
-from gristline.plans.bounds import fetch_rows, literal_table
+from gristline.functions.literals import ColumnOrName, as_column, literal
+from gristline.plans.bounds import fetch_rows
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import cores, tree_reduce
 
@@ -79,13 +79,16 @@ def _blocks(table: pa.Table, dtype: type = np.float64) -> dict[int, Block]:
 
 
 def sample_by_task(examples: DataFrame, sizes: Mapping[int, TaskSize], size: int = 1000) -> dict[int, Block]:
-    """A weighted sample of at most about 2 * `size` rows per task, to choose starting points and bin edges."""
-    rates = [(task, size / held.weight, size / held.rows) for task, held in sizes.items()]
-    rate_table = literal_table(examples.sparkSession, rates, "task int, per_weight double, per_row double")
+    """A weighted sample of at most about 2 * `size` rows per task, to choose starting points and bin edges.
+
+    A row's chance follows its weight, but is never below that in an even sample, so light rows are seen too.
+    """
+    per_task = (f"{task}, array({literal(size / s.weight)}, {literal(size / s.rows)})" for task, s in sizes.items())
+    rates = f"CAST(map({', '.join(per_task)}) AS map<int, array<double>>)[task] AS rates"
     sample = (
-        examples.join(rate_table, "task")
+        examples.selectExpr("*", rates)
         .withColumn("draw", uniform("features", "label", seed="sample"))
-        .selectExpr("*", "least(1, greatest(weight * per_weight, per_row)) AS chance")
+        .selectExpr("*", "least(1, greatest(weight * rates[0], rates[1])) AS chance")
         .where("draw < chance")
         .selectExpr("task", "features", "label", "weight / chance AS weight", "draw")
     )
@@ -165,6 +168,11 @@ def map_tasks(function: Callable[[int, np.ndarray], np.ndarray]) -> Column:
     return mapped("task", "features")
 
 
+def model_score(model: Scorer, features: ColumnOrName) -> Column:
+    """One model's score for each row."""
+    return map_matrix(features, lambda x: model.score(x)[:, None])[0]
+
+
 def all_scores(models: Mapping[int, Sequence[Scorer]]) -> Column:
     """The scores of all models of the row's task, as an array."""
     return map_tasks(lambda task, x: np.reshape([model.score(x) for model in models.get(task, ())], (-1, len(x))).T)
@@ -173,8 +181,3 @@ def all_scores(models: Mapping[int, Sequence[Scorer]]) -> Column:
 def score_by_setting(examples: DataFrame, models: Mapping[int, Sequence[Scorer]]) -> DataFrame:
     """One row per example and model of its task, with the model's position as `setting` and its `score`."""
     return examples.select("*", F.posexplode(all_scores(models)).alias("setting", "score")).drop("features")
-
-
-def side_by_side(*families: Mapping[int, Sequence[Scorer]]) -> dict[int, list[Scorer]]:
-    """Several learners' models for the same tasks as one list per task."""
-    return {task: [model for family in families for model in family[task]] for task in families[0]}

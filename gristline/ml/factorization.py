@@ -17,7 +17,8 @@ from gristline.plans.parallel import concurrently, cores, map_concurrently, spre
 
 SIDES = ("user_id", "movie_id")
 MAX_IDS = 2**31 - 1
-MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK = 100_000, 5_000_000
+MIN_RATINGS_PER_BLOCK = 100_000
+MAX_RATINGS_PER_BLOCK = 5_000_000
 _FACTORS = "id bigint, vector array<double>"
 
 

@@ -24,7 +24,8 @@ from gristline.ml.linear import sigmoid
 from gristline.plans.parallel import deal_groups
 
 MAX_CELLS = 2**19
-MAX_BINS, MIN_BINS = 32, 4
+MAX_BINS = 32
+MIN_BINS = 4
 _TINY = 1e-12
 
 
@@ -51,7 +52,9 @@ class TreeEnsemble:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The predicted value, or the probability of class 1."""
-        total, flat, starts = np.zeros(len(x)), x.ravel(), np.arange(len(x)) * x.shape[1]
+        total = np.zeros(len(x))
+        flat = x.ravel()
+        starts = np.arange(len(x)) * x.shape[1]
         for features, cuts, leaves in zip(self.features, self.cuts, self.leaves):
             node = 1 + (x[:, features[0]] > cuts[0])
             for _ in range(len(features).bit_length() - 1):
@@ -72,7 +75,8 @@ class _Grid:
     """The occupied cells of one task, and every split that a tree could make among them."""
 
     def __init__(self, corners: np.ndarray, numbers: int):
-        self.corners, self.width = corners, corners.shape[1]
+        self.corners = corners
+        self.width = corners.shape[1]
         splits = [(feature, cut) for feature, column in enumerate(corners.T) for cut in np.unique(column)]
         self.features, self.cuts = map(np.array, zip(*splits))
         # Each number gets a histogram of its own. The indicators share one, over their combinations.
@@ -97,7 +101,10 @@ class _Grid:
         self, weight: np.ndarray, total: np.ndarray, spec: TreeSpec, offered: Callable | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A tree's features and cuts, level by level, and the leaf of each cell."""
-        node, cells, features, cuts = np.zeros(len(weight), int), np.arange(len(weight)), [], []
+        node = np.zeros(len(weight), int)
+        cells = np.arange(len(weight))
+        features = []
+        cuts = []
         for nodes in (2**level for level in range(spec.depth)):
             whole = [np.bincount(node, amounts, nodes)[:, None] for amounts in (weight, total)]
             left = [self._left_sums(node, nodes, amounts) for amounts in (weight, total)]
@@ -106,7 +113,8 @@ class _Grid:
             gain *= np.minimum(left[0], right[0]) >= np.maximum(spec.min_leaf, 1e-9 * whole[0])
             if offered is not None:
                 gain *= offered(nodes)[:, self.features]
-            best, splits = gain.argmax(axis=1), gain.max(axis=1) > _TINY * whole[0][:, 0]
+            best = gain.argmax(axis=1)
+            splits = gain.max(axis=1) > _TINY * whole[0][:, 0]
             features.append(self.features[best])
             cuts.append(np.where(splits, self.cuts[best], np.inf))
             node = 2 * node + (self.corners[cells, features[-1][node]] > cuts[-1][node])
@@ -128,7 +136,8 @@ def _single(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec)
 
 def _forest(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
     """Each tree sees a Poisson bootstrap of the rows, and each node the square root of the features."""
-    random, width = np.random.default_rng(0), grid.width
+    random = np.random.default_rng(0)
+    width = grid.width
 
     def offered(nodes: int) -> np.ndarray:
         return random.random((nodes, width)).argsort(axis=1) < math.ceil(math.sqrt(width))
@@ -141,12 +150,14 @@ def _forest(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec)
 
 def _gradient_boosted(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec) -> Iterator[tuple]:
     """Each tree fits the residuals, and its leaves take a damped Newton step (Friedman, 2001)."""
-    classifies, mean = spec.kind == "boosted", total.sum() / weight.sum()
+    classifies = spec.kind == "boosted"
+    mean = total.sum() / weight.sum()
     start = _log_odds(mean) if classifies else mean
     fitted = np.full(len(weight), start)
     for number in range(spec.trees):
         expected = sigmoid(fitted) if classifies else fitted
-        residual, curvature = total - weight * expected, weight * (expected * (1 - expected) if classifies else 1)
+        residual = total - weight * expected
+        curvature = weight * (expected * (1 - expected) if classifies else 1)
         features, cuts, leaf = grid.grow(weight, residual, spec)
         steps = spec.rate * _leaf_ratios(leaf, residual, curvature, spec)
         fitted = fitted + steps[leaf]
@@ -157,7 +168,8 @@ def _adaptive(grid: _Grid, weight: np.ndarray, total: np.ndarray, spec: TreeSpec
     """Real AdaBoost: rows weigh more the worse they are fitted (Friedman, Hastie and Tibshirani, 2000)."""
     fitted = np.zeros(len(weight))
     for _ in range(spec.trees):
-        ones, zeros = total * np.exp(-fitted / 2), (weight - total) * np.exp(fitted / 2)
+        ones = total * np.exp(-fitted / 2)
+        zeros = (weight - total) * np.exp(fitted / 2)
         features, cuts, leaf = grid.grow(ones + zeros, ones, spec)
         steps = spec.rate * _log_odds(_leaf_ratios(leaf, ones, ones + zeros, spec))
         fitted = fitted + steps[leaf]
@@ -201,7 +213,8 @@ def fit_trees(examples: DataFrame, layout: Layout, specs: Sequence[TreeSpec]) ->
         return np.column_stack([ends[np.searchsorted(ends, column)] for ends, column in zip(edges[task], x.T)])
 
     def grow(cells: pa.Table) -> pa.Table:
-        spec, corners = specs[cells["model"][0].as_py() % len(specs)], to_matrix(cells["corner"])
+        spec = specs[cells["model"][0].as_py() % len(specs)]
+        corners = to_matrix(cells["corner"])
         order = np.lexsort(corners.T)
         sums = (cells[name].to_numpy()[order] for name in ("weight", "total"))
         arrays = [

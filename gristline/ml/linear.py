@@ -92,7 +92,9 @@ def _derivatives(problems: Mapping[Hashable, tuple], rounding: float, shard: Map
             _, label, weight = shard[task]
             sign = (label == spec.classes[1]) * 1.0 - (label == spec.classes[0])
             used = slice(None) if sign.all() else sign != 0
-            x, sign, weight = designed(task, spec.design)[used], sign[used], weight[used]
+            x = designed(task, spec.design)[used]
+            sign = sign[used]
+            weight = weight[used]
             value, slope, curvature = _loss_terms(spec.loss, sign * (x @ coefficients), rounding)
             rooted = x * np.sqrt(weight * curvature)[:, None]
             loss = np.full(x.shape[1], weight @ value)

@@ -33,8 +33,10 @@ def _of_batch(batch: pa.RecordBatch) -> tuple:
 
 
 def _merged(left: tuple, right: tuple) -> tuple:
-    (n_left, mean_left, scatter_left), (n_right, mean_right, scatter_right) = left, right
-    count, gap = n_left + n_right, mean_right - mean_left
+    n_left, mean_left, scatter_left = left
+    n_right, mean_right, scatter_right = right
+    count = n_left + n_right
+    gap = mean_right - mean_left
     between = np.outer(gap, gap) * (n_left / count * n_right)
     return count, mean_left + gap * (n_right / count), scatter_left + scatter_right + between
 
@@ -46,9 +48,7 @@ def moments(rows: DataFrame, vectors: ColumnOrName, width: int) -> Moments:
     return Moments(*(found or (0, np.zeros(width), np.zeros((width, width)))))
 
 
-def least_squares(
-    stats: Moments, features: Iterable[int], target: int, ridge: float = 0.0
-) -> tuple[np.ndarray, float]:
+def least_squares(stats: Moments, features: Iterable[int], target: int, ridge: float = 0.0) -> tuple[np.ndarray, float]:
     """Coefficients and intercept that minimise the squared errors plus `ridge` times the squared coefficients.
 
     Dependent and constant features are allowed: the fitted values are unique even if the coefficients are not.
@@ -92,5 +92,6 @@ class PrincipalComponents:
 
     def project(self, vectors: ColumnOrName, count: int, centre: bool = True) -> Column:
         """Each vector's coordinates on the first `count` components."""
-        origin, axes = self.mean * centre, self.axes[:, :count].copy()
+        origin = self.mean * centre
+        axes = self.axes[:, :count].copy()
         return map_matrix(vectors, lambda x: (x - origin) @ axes)

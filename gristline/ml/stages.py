@@ -65,7 +65,8 @@ class Score(Evaluator):
 
     def __init__(self, function: Callable[[DataFrame], float], larger_is_better: bool = True):
         super().__init__()
-        self.function, self.larger_is_better = function, larger_is_better
+        self.function = function
+        self.larger_is_better = larger_is_better
 
     def isLargerBetter(self) -> bool:
         return self.larger_is_better

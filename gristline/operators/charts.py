@@ -47,7 +47,8 @@ def box_summary(rows: DataFrame, column: str, by: Sequence[str], reach: float =
     """Exact quartiles, whiskers within `reach` times their range, and the counts beyond the whiskers."""
     values = distribution(rows, column, by)
     boxes = values.groupBy(*by).agg(*quartiles())
-    low, high = f"q1 - {literal(reach)} * (q3 - q1)", f"q3 + {literal(reach)} * (q3 - q1)"
+    low = f"q1 - {literal(reach)} * (q3 - q1)"
+    high = f"q3 + {literal(reach)} * (q3 - q1)"
     return (
         join_null_safe(values, boxes, by)
         .groupBy(*by, "total", "q1", "median", "q3")

@@ -39,7 +39,8 @@ def require_columns(rows: DataFrame, schema: str) -> None:
     found = {field.name: field.dataType for field in rows.schema}
     problems = []
     for field in StructType.fromDDL(schema):
-        actual, wanted = found.get(field.name), field.dataType
+        actual = found.get(field.name)
+        wanted = field.dataType
         both_numbers = isinstance(actual, NumericType) and isinstance(wanted, NumericType)
         if actual is None:
             problems.append(f"{field.name} is missing")

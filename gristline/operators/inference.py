@@ -40,7 +40,8 @@ def rate_tests(rows: DataFrame, success: str, rate: float, by: Sequence[str] = (
     """Test each group's success rate against `rate`: exactly, and by a z test with continuity correction."""
     if not 0 < rate < 1:
         raise ValueError("The rate to test against must lie strictly between 0 and 1.")
-    expected, sd = f"n * {literal(rate)} AS expected", f"sqrt(n * {literal(rate)} * {literal(1 - rate)}) AS sd"
+    expected = f"n * {literal(rate)} AS expected"
+    sd = f"sqrt(n * {literal(rate)} * {literal(1 - rate)}) AS sd"
     z = F.expr("(abs(k - expected) - 0.5) / sd")
     return (
         _trials(rows, success, by)
@@ -139,7 +140,12 @@ def pairwise_t_tests(rows: DataFrame, measures: Sequence[str], group: str, by: S
     """
     pairs = join_null_safe(a, b, keys).where(F.col(f"{group}_a") < F.col(f"{group}_b")).selectExpr("*", methods)
     tests = pairs.select(
-        *(*keys, f"{group}_a", f"{group}_b", "method", "n_a", "n_b"),
+        *keys,
+        f"{group}_a",
+        f"{group}_b",
+        "method",
+        "n_a",
+        "n_b",
         F.expr("mean_a - mean_b AS mean_difference"),
         F.expr("try_divide(mean_a - mean_b, sqrt(squared_error)) AS t"),
         F.expr("IF(squared_error > 0, freedom, NULL) AS df"),
@@ -162,7 +168,8 @@ def anova(rows: DataFrame, measures: Sequence[str], group: str, by: Sequence[str
 
 def adjust_p_values(tests: DataFrame, family: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
     """Add Bonferroni and Benjamini-Hochberg values and decisions to a table with one `p_value` per test."""
-    p, together = F.col("p_value"), Window.partitionBy(*family)
+    p = F.col("p_value")
+    together = Window.partitionBy(*family)
     ranked = tests.withColumns(
         {"_scaled": p * F.count(p).over(together), "_rank": F.count(p).over(together.orderBy(p))}
     )

@@ -25,7 +25,8 @@ _PRODUCTS = "id bigint, match bigint, score double, rank int"
 
 def _map_tiles(left: DataFrame, right: DataFrame, work: Callable, schema: str, block_rows: int) -> DataFrame:
     """Run `work` on every tile. All rows of one `id` lie in the same block."""
-    spark, sizes = left.sparkSession, (left.count(), right.count())
+    spark = left.sparkSession
+    sizes = (left.count(), right.count())
     blocks = [max(1, math.ceil(size / block_rows)) for size in sizes]
     larger = int(sizes[1] > sizes[0])
     blocks[larger] = max(blocks[larger], math.ceil(cores(spark) / blocks[1 - larger]))
@@ -43,7 +44,9 @@ def _map_tiles(left: DataFrame, right: DataFrame, work: Callable, schema: str, b
 
 def _best_products(left: pa.Table, right: pa.Table, k: int, as_share: bool) -> pa.Table:
     right = right.sort_by("id")
-    ours, theirs, k = to_matrix(left["vector"]), to_matrix(right["vector"]), min(k, right.num_rows)
+    ours = to_matrix(left["vector"])
+    theirs = to_matrix(right["vector"])
+    k = min(k, right.num_rows)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
     step = max(1, SCORES_AT_ONCE // max(len(theirs), 1))
     for start in range(0, len(ours) if k else 0, step):
@@ -108,16 +111,16 @@ def _best_overlaps(targets: pa.Table, everyone: pa.Table, k: int) -> pa.Table:
         slot = np.full(len(people), -1)
         slot[best] = np.arange(len(best))
         kept = slot[person[hits]] >= 0
-        a, b, whose = np.repeat(target_values[own], runs)[kept], values[hits[kept]], slot[person[hits[kept]]]
+        a = np.repeat(target_values[own], runs)[kept]
+        b = values[hits[kept]]
+        whose = slot[person[hits[kept]]]
         sums = [np.bincount(whose, term, len(best)) for term in (None, a, b, a * a, b * b, a * b)]
         found.append((np.full(len(best), target), people[best], np.column_stack(sums)))
     who, whom, sums = map(np.concatenate, zip(*found))
     return pa.table([who, whom, from_matrix(sums)], ["id", "match", "sums"])
 
 
-def top_overlaps(
-    targets: DataFrame, everyone: DataFrame, k: int, block_rows: int = RATINGS_PER_BLOCK
-) -> DataFrame:
+def top_overlaps(targets: DataFrame, everyone: DataFrame, k: int, block_rows: int = RATINGS_PER_BLOCK) -> DataFrame:
     """For each target, the `k` others who share most items with it, ties to the lowest id.
 
     Both tables have one row per bigint `id` and `item`, with a `value`. The result has `id`, `match`,

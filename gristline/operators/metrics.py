@@ -101,7 +101,8 @@ def classification_report(
     costs = {"precision": (1, 0), "recall": (0, 1), **{f"f{b}": _f_costs(b) for b in betas}, "jaccard": (1, 1)}
 
     def averaged(name: str) -> Column:
-        each, pooled = _score(*costs[name]), _score(*costs[name], ("sum(tp)", "sum(fp)", "sum(fn)"))
+        each = _score(*costs[name])
+        pooled = _score(*costs[name], ("sum(tp)", "sum(fp)", "sum(fn)"))
         return F.expr(f"""
             CASE average WHEN 'macro' THEN avg({each})
                          WHEN 'weighted' THEN sum((tp + fn) * {each}) / sum(tp + fn)

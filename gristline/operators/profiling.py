@@ -49,7 +49,9 @@ def value_shares(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 def class_balance(sizes: DataFrame, size: str) -> DataFrame:
     """Given one row per class, add its share and balancing weight, and how uneven the sizes are."""
     n, classes = F.col(size), Window.partitionBy()
-    total, smallest, largest = F.sum(n).over(classes), F.min(n).over(classes), F.max(n).over(classes)
+    total = F.sum(n).over(classes)
+    smallest = F.min(n).over(classes)
+    largest = F.max(n).over(classes)
     return sizes.withColumns(
         {
             "n_total": total,
@@ -132,5 +134,6 @@ def rank_by_period_mean(rows: DataFrame, key: str, period: str, value: str, deci
     ranked = number_rows(overall, [F.round("overall_mean", decimals).desc_nulls_last(), key]).rows
     all_periods = F.lit(periods).cast(f"array<{dict(cells.dtypes)[period]}>")
     grid = ranked.withColumn(period, F.explode(all_periods)).join(cells, [key, period], "left")
-    counted, rank = F.expr("coalesce(n_rows, 0) AS n_rows"), F.expr("int(position + 1) AS rank")
+    counted = F.expr("coalesce(n_rows, 0) AS n_rows")
+    rank = F.expr("int(position + 1) AS rank")
     return grid.select(key, period, counted, "mean", "overall_mean", rank)

@@ -50,8 +50,6 @@ def table_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     return tagged.groupBy(*left.columns).agg(*counts).where("n_left != n_right")
 
 
-def long_values(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "measure"
-) -> DataFrame:
+def long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "measure") -> DataFrame:
     """Several columns as one: a row of `by`, the column's name and its `value` for every non-null value."""
     return rows.unpivot(list(by), list(columns), name, "value").where("value IS NOT NULL")

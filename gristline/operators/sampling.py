@@ -34,6 +34,12 @@ def with_holdout(rows: DataFrame, key: str | Sequence[str], share: float, seed:
     return rows.withColumn("is_test", uniform(*([key] if isinstance(key, str) else key), seed=seed) < share)
 
 
+def with_folds(rows: DataFrame, key: str, test_share: float, folds: int, seed: Seed = 0) -> DataFrame:
+    """Add `is_test` and a `fold` from 0, both at random and regardless of class."""
+    fold = random_index(folds, key, seed=f"{seed}:fold").cast("int")
+    return with_holdout(rows, key, test_share, seed).withColumn("fold", fold)
+
+
 def random_split(rows: DataFrame, key: str, weights: Sequence[float], seed: Seed = 0) -> list[DataFrame]:
     """Disjoint parts that cover the table, of sizes about in proportion to `weights`."""
     draw = uniform(key, seed=seed)
@@ -191,7 +197,7 @@ def synthetic_rows(
     shuffled = pin(with_random_position(minority, classes, "base_id", seed).drop("group_size"))
 
     # One more than `k`, since a row is usually among the nearest to its own point.
-    circles = nearest_rows(shuffled, shuffled.drop("position"), "base_id", k + 1, classes)
+    circles = nearest_rows(shuffled, shuffled.drop("position"), "point", "base_id", k + 1, classes)
     others = f"slice(array_remove(neighbors.base_id, base_id), 1, {k}) AS others"
     bases = join_null_safe(shuffled, circles, ["point", *classes]).selectExpr("* EXCEPT (neighbors)", others)
 

@@ -33,7 +33,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     A table of many files or partitions is parallel already and is not shuffled. `key` should be close to unique.
     """
-    available, pieces = cores(rows.sparkSession), len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    available = cores(rows.sparkSession)
+    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
     return rows.repartition(available, *key) if pieces < available else rows
 
 
@@ -45,9 +46,7 @@ def deal_groups(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run the Spark jobs of independent items side by side, so that one's waits overlap another's work."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -70,7 +70,7 @@ def test_bags_draw_half_the_rows_and_hide_half_the_features(spark):
 
 
 def test_tied_votes_go_to_the_lowest_label():
-    known = table("id int, point array<double>, label string", [(1, [0.0], "b"), (2, [0.0], "a"), (3, [1.0], "b")])
+    known = table("id int, features array<double>, label string", [(1, [0.0], "b"), (2, [0.0], "a"), (3, [1.0], "b")])
     votes = neighbor_votes(known.where("id < 3"), known, "id", [1, 2, 5])
     assert tuples(votes, "k", "prediction") == [(1, "b"), (2, "a"), (5, "b")]
 

@@ -44,7 +44,11 @@ def test_nearest_rows_match_brute_force(limits):
 
     queries = table("g string, point array<double>", asked)
     candidates = table("key int, g string, point array<double>", known)
-    found = nearest_rows(queries, candidates, "key", 5, ["g"], limits).select("g", "point", "neighbors.key").collect()
+    found = (
+        nearest_rows(queries, candidates, "point", "key", 5, ["g"], limits)
+        .select("g", "point", "neighbors.key")
+        .collect()
+    )
     assert len(found) == len({(group, *point) for group, point in asked}) - 1
     for group, point, keys in found:
         by_distance = sorted(
