@@ -16,6 +16,11 @@ def doubles(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where Spark would otherwise work a costly value out anew wherever `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def argmax(scores: ColumnOrName) -> Column:
     """The position, from 0, of an array's first largest entry."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
@@ -52,8 +57,11 @@ def multi_hot(tags: ColumnOrName, levels: Sequence[str]) -> Column:
 
 def dense_by_level(level: str, value: str, levels: Sequence[str]) -> Column:
     """Aggregate over at most one row per level: the values in the order of `levels`, 0 where there is no row."""
-    found = F.map_from_entries(F.collect_list(F.struct(level, value)))
-    return F.transform(_levels(levels), lambda name: F.coalesce(F.try_element_at(found, name), F.lit(0.0)))
+
+    def in_order(found: Column) -> Column:
+        return F.transform(_levels(levels), lambda name: F.coalesce(F.try_element_at(found, name), F.lit(0.0)))
+
+    return computed_once(F.map_from_entries(F.collect_list(F.struct(level, value))), in_order)
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Dense networks on the garment pictures: training one, and applying one that is supplied."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,27 @@ from gristline.sources.tables import table_path
 
 HIDDEN_UNITS = 128
 EPOCHS = 10
+VALIDATION_SHARE = 1 / 7
+
+
+class GarmentModel(NamedTuple):
+    """A trained network, the classes behind its outputs, and the history of its training."""
+
+    network: DenseNetwork
+    classes: list[str]
+    history: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write all three below a new path."""
+        arrays = self.network.to_arrays() | {"classes": np.array(self.classes)}
+        save_arrays(self.history.sparkSession, f"{path}/network", arrays)
+        self.history.write.parquet(f"{path}/history")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GarmentModel":
+        """The model that `save` wrote."""
+        arrays = load_arrays(spark, f"{path}/network")
+        return cls(DenseNetwork.from_arrays(arrays), arrays["classes"].tolist(), spark.read.parquet(f"{path}/history"))
 
 
 def train_by_epoch(pictures: DataFrame, classes: list[str], epochs: int) -> list[DenseNetwork]:
@@ -51,37 +74,41 @@ def _history(pictures: DataFrame, classes: list[str], networks: list[DenseNetwor
     return history.withColumn("is_best", F.row_number().over(Window.orderBy("validation_loss", "epoch")) == 1)
 
 
+def _train(pictures: DataFrame) -> GarmentModel:
+    split = pin(with_holdout(pictures, "path", VALIDATION_SHARE))
+    classes = distinct_levels(split, "label")
+    networks = train_by_epoch(training_rows(split), classes, EPOCHS)
+    history = pin(_history(split, classes, networks))
+    return GarmentModel(networks[history.where("is_best").first().epoch - 1], classes, history)
+
+
+def _read_garments(spark: SparkSession, images: str) -> DataFrame:
+    return spread(garment_pictures(read_pictures(spark, images, ".png")), "path")
+
+
 def train_garment_network(spark: SparkSession, images: str, models: str, version: str, log: str) -> DataFrame:
     """Train a network for ten epochs, publish that of the best epoch, log the run, and return its history.
 
-    If `version` is published already, its history is loaded and nothing is trained.
+    If `version` is published already, it is loaded and nothing is trained.
     """
     store = ModelStore(spark, models)
-    if not store.has(version):
-        pictures = pin(
-            with_holdout(spread(garment_pictures(read_pictures(spark, images, ".png")), "path"), "path", 1 / 7)
-        )
-        classes = distinct_levels(pictures, "label")
-        networks = train_by_epoch(training_rows(pictures), classes, EPOCHS)
-        history = pin(_history(pictures, classes, networks))
-        best = history.where("is_best").first()
-
-        def save(path: str) -> None:
-            save_arrays(spark, f"{path}/network", networks[best.epoch - 1].to_arrays() | {"classes": np.array(classes)})
-            history.write.parquet(f"{path}/history")
-
-        store.publish(version, save)
-        log_training_run(
-            spark,
-            log,
-            model="garment network",
-            version=version,
-            loss_function="cross-entropy",
-            optimizer="adam",
-            validation_loss=best.validation_loss,
-            validation_accuracy=best.validation_accuracy,
-        )
-    return spark.read.parquet(f"{store.path(version)}/history")
+    if store.has(version):
+        return GarmentModel.load(spark, store.path(version)).history
+
+    model = _train(_read_garments(spark, images))
+    store.publish(version, model.save)
+    best = model.history.where("is_best").first()
+    log_training_run(
+        spark,
+        log,
+        model="garment network",
+        version=version,
+        loss_function="cross-entropy",
+        optimizer="adam",
+        validation_loss=best.validation_loss,
+        validation_accuracy=best.validation_accuracy,
+    )
+    return model.history
 
 
 def garment_network_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,10 +130,9 @@ def with_class_probabilities(pictures: DataFrame, network: DenseNetwork) -> Data
 
 def classify_garments(spark: SparkSession, images: str, models: str, version: str) -> DataFrame:
     """Apply a published network to every garment picture of a table or a folder tree."""
-    arrays = load_arrays(spark, f"{ModelStore(spark, models).path(version)}/network")
-    pictures = spread(garment_pictures(read_pictures(spark, images, ".png")), "path")
-    scored = with_class_probabilities(pictures, DenseNetwork.from_arrays(arrays))
-    return scored.withColumn("predicted_label", level_name("predicted_class", arrays["classes"].tolist()))
+    model = GarmentModel.load(spark, ModelStore(spark, models).path(version))
+    scored = with_class_probabilities(_read_garments(spark, images), model.network)
+    return scored.withColumn("predicted_label", level_name("predicted_class", model.classes))
 
 
 def calibration_network(classes: int = 10) -> DenseNetwork:

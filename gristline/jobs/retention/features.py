@@ -1,16 +1,17 @@
 """Turning requests into model inputs, and filling the gaps in them."""
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import level_index, level_name
 from gristline.functions.draws import uniform
 from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, logged_requests
-from gristline.ml.encoding import Inputs, fit_encoding
+from gristline.ml.encoding import Encoding, Inputs, fit_encoding
 from gristline.ml.estimators import class_label, feature_vector, logistic_regression, with_prediction
 from gristline.ml.examples import merge_equal_rows
 from gristline.operators.metrics import accuracy
-from gristline.plans.bounds import fetch_rows
+from gristline.plans.bounds import fetch_rows, literal_table
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import map_concurrently
 from gristline.reporting import log, report
@@ -20,10 +21,24 @@ IMPUTATION_STRENGTHS = (0.01, 0.1, 0.5)
 HIDDEN_SHARE = 0.05
 
 
+def _requests_and_encoding(spark: SparkSession, tables: str) -> tuple[DataFrame, Encoding]:
+    requests = logged_requests(spark, tables, "model_version", *CHURN_INPUTS.columns)
+    return requests, fit_encoding(requests.where(F.col("model_version") == BASELINE_VERSION), CHURN_INPUTS)
+
+
+def churn_feature_names(spark: SparkSession, tables: str) -> DataFrame:
+    """The features of the churn feature matrix in order, with the mean and the scale that each number was given."""
+    _, encoding = _requests_and_encoding(spark, tables)
+    lines = [
+        (position, name, encoding.means.get(name), encoding.scales.get(name))
+        for position, name in enumerate(encoding.names)
+    ]
+    return literal_table(spark, lines, "position int, feature string, mean double, scale double")
+
+
 def churn_feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Every request's scaled numbers and indicators, under an encoding fitted on the first model's requests."""
-    requests = logged_requests(spark, tables, "model_version", *CHURN_INPUTS.columns)
-    encoding = fit_encoding(requests.where(F.col("model_version") == BASELINE_VERSION), CHURN_INPUTS)
+    requests, encoding = _requests_and_encoding(spark, tables)
     log.info("Features in order: %s", encoding.names)
     return requests.select(
         "unique_id",
@@ -46,8 +61,9 @@ def _with_guessed_countries(requests: DataFrame) -> DataFrame:
     label = class_label(level_index("country", countries), len(countries))
     training = pin(merge_equal_rows(known, "country", *COUNTRY_CLUES.columns).select(features, label, "weight"))
 
-    def fit(strength: float):
+    def fit(strength: float) -> Model:
         estimator = logistic_regression(strength, sum(sizes.values()), weightCol="weight", maxIter=30, tol=1e-4)
+        # The encoding standardises only the numbers. This puts the indicators on the same footing.
         return estimator.setStandardization(True).fit(training)
 
     names = [f"guess{copy}" for copy in range(len(IMPUTATION_STRENGTHS))]

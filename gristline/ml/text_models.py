@@ -13,7 +13,7 @@ from gristline.operators.text import VocabularyLimits, fit_vocabulary
 from gristline.plans.bounds import fetch_rows
 
 MAX_MODEL_WIDTH = 2**21
-BATCHES_PER_PASS = 2
+BATCHES_PER_PASS = 4
 
 
 class Vocabulary(NamedTuple):
@@ -68,7 +68,7 @@ def fit_topics(counted: DataFrame, topics: int, passes: int = 5, seed: int = 0)
         k=topics,
         maxIter=passes * BATCHES_PER_PASS,
         subsamplingRate=1 / BATCHES_PER_PASS,
-        learningOffset=1.0,
+        learningOffset=4.0,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(counted)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristline.functions.arrays import computed_once
 from gristline.functions.literals import ColumnOrName
 from gristline.functions.strings import strip, strip_end
 
@@ -70,5 +71,4 @@ def parse_whole_json(body: ColumnOrName, schema: str) -> Column:
     """
     framed = F.concat(F.lit('{"body": '), body, F.lit(', "complete": true}'))
     parsed = F.from_json(framed, f"body {schema}, complete boolean", _STRICT_JSON)
-    # Binding the parsed value to a lambda variable keeps Spark from parsing once per field.
-    return F.transform(F.array(parsed), lambda frame: F.when(frame["complete"], frame["body"]))[0]
+    return computed_once(parsed, lambda frame: F.when(frame["complete"], frame["body"]))

@@ -52,6 +52,12 @@ def quartiles() -> list[Column]:
     return [quantile(share).alias(name) for name, share in QUARTILES.items()]
 
 
+def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column that has values, ready for `fillna`."""
+    values = distribution(long_values(rows, columns), "value", ["measure"])
+    return dict(values.groupBy("measure").agg(quantile(0.5)).collect())
+
+
 def quantile_edges(rows: DataFrame, column: str, bands: int) -> list[float]:
     """Inner edges for `band` that cut a column into equally full bands; equal values share a band.
 

@@ -5,13 +5,14 @@ models are held to their quality marks only where the tables are large enough fo
 """
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from gristline.catalog import QUERIES
 from gristline.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import Tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -22,10 +23,14 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables(spark):
-    from tests.support import Tables
-
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+def tables(spark, request):
+    """Small queries mostly wait for Spark to plan them, so a run of the whole suite starts them side by side."""
+    sample = Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+    pool = ThreadPoolExecutor(6)
+    if sum("tables" in test.fixturenames for test in request.session.items) >= len(QUERIES):
+        sample.start(QUERIES.values(), pool)
+    yield sample
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import pytest
 from gristline.jobs.adhoc.offers import KEPT_CUSTOMER_VALUE, OFFER_COST, user_defined_steps
 from gristline.jobs.churn.model import churn_model_publish
 from gristline.jobs.churn.sql import CHURN_TABLE_INGEST
-from gristline.jobs.retention import ensembles, explanations, features, imbalance, searches
+from gristline.jobs.retention import clusters, comparison, ensembles, explanations, features, imbalance, searches
 from tests.support import area_under_roc, f1_of
 
 ENOUGH_REQUESTS = 3000
@@ -57,6 +57,14 @@ def test_feature_matrix_is_fitted_on_the_first_version_only(tables, requests):
         np.testing.assert_array_equal(np.stack(matrix[flags]), expected)
 
 
+def test_feature_names_follow_the_matrix(tables, requests):
+    names = tables.run(features.churn_feature_names).sort_values("position")
+    training = requests[requests.model_version == "0.1"]
+    countries = [f"country={country}" for country in sorted(set(training.country.fillna("missing")))]
+    assert list(names.feature[: 2 + len(countries)]) == ["age", "num_streams", *countries]
+    np.testing.assert_allclose(names["mean"].dropna(), training[["age", "num_streams"]].mean())
+
+
 def test_imputation_fills_only_missing_and_hidden_countries(tables, requests):
     copies = tables.run(features.multiple_imputation)
     assert copies.groupby("strength").size().to_dict() == dict.fromkeys((0.01, 0.1, 0.5), len(requests))
@@ -88,7 +96,7 @@ def test_network_search(tables, labelled):
 
 
 def test_classifier_comparison(tables, labelled):
-    compared = tables.run(searches.classifier_comparison).set_index("model")
+    compared = tables.run(comparison.classifier_comparison).set_index("model")
     assert sorted(compared.index) == ["logistic", "neighbors", "svm", "tree"]
     assert list(compared.log_loss.dropna().index) == ["logistic"]
     if len(labelled) >= ENOUGH_REQUESTS:
@@ -155,7 +163,7 @@ def test_resampling_raises_recall(tables, labelled):
 
 
 def test_cluster_feature_study(tables, labelled):
-    study = tables.run(imbalance.cluster_feature_study)
+    study = tables.run(clusters.cluster_feature_study)
     assert len(study.groupby(["classifier", "clusterer", "k", "resampled"])) == len(study) == 40
     assert study.silhouette.between(-1, 1).all()
     assert (study.groupby(["clusterer", "k"]).silhouette.nunique() == 1).all()

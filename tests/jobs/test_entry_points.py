@@ -17,6 +17,7 @@ from gristline.jobs.motion.recognition import predict_activities, train_activity
 from gristline.jobs.movies import catalog, factors
 from gristline.jobs.movies.sql import MOVIE_CATALOG_PARSE, TOP_RATED_MOVIES
 from gristline.jobs.pictures import networks
+from gristline.jobs.pictures.cracks import compare_onnx_backbones
 from gristline.jobs.pictures.datasets import list_surface_pictures
 from gristline.jobs.rentals.reports import compare_room_types
 from gristline.jobs.rentals.rooms import merge_room_snapshots
@@ -186,3 +187,29 @@ def test_garment_network_is_trained_once_and_then_applied(spark, tmp_path):
     assert first == again and run.validation_loss == min(epoch[3] for epoch in first)
     applied = networks.classify_garments(spark, images, models, "1")
     assert applied.where("predicted_label = split(path, '/')[1]").count() == len(files)
+
+
+def protobuf(*fields):
+    """A message of (field number, small number or short bytes) pairs."""
+    return b"".join(
+        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+        for number, value in fields
+    )
+
+
+def onnx_model(operator):
+    """An ONNX model that applies one operator to a float tensor."""
+    floats = protobuf((1, protobuf((1, 1))))
+    source, result = (protobuf((1, name), (2, floats)) for name in (b"x", b"y"))
+    graph = protobuf((1, protobuf((1, b"x"), (2, b"y"), (4, operator))), (2, b"g"), (11, source), (12, result))
+    return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
+
+
+def test_onnx_backbones_get_a_published_head_each(spark, tables, tmp_path):
+    pytest.importorskip("onnxruntime")
+    files = {"pooled.onnx": onnx_model(b"GlobalAveragePool"), "flat.onnx": onnx_model(b"Flatten")}
+    folder, models = write_files(tmp_path, files), f"{tmp_path}/heads"
+    images = table_path(tables.folder, "image_files")
+    compared = compare_onnx_backbones(spark, images, [f"{folder}/{name}" for name in files], models, side=4)
+    assert tuples(compared, "backbone", "n_features") == [("flat", 48), ("pooled", 3)]
+    assert ModelStore(spark, models).has("pooled") and ModelStore(spark, models).has("flat")

@@ -29,6 +29,11 @@ def test_band_edges_are_exact():
     ) == quantiles.equal_width_edges(prices.limit(0), "v", 3) == []
 
 
+def test_medians_interpolate_and_skip_empty_columns():
+    rows = table("v int, unused int", [(v, None) for v in (1, 2, 3, 4, None)])
+    assert quantiles.medians(rows, ["v", "unused"]) == {"v": 2.5}
+
+
 def test_column_profile_keeps_blank_text_apart_from_null():
     rows = table("`a b` string", zip(["x", "X", "", " ", "x", None]))
     assert tuples(profiling.column_profile(rows)) == [("a b", "string", 6, 1, 1 / 6, 4, 1)]

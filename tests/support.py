@@ -2,9 +2,11 @@
 
 import decimal
 import math
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Executor, Future
 from pathlib import Path
 
 import duckdb
@@ -109,13 +111,23 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder, self._duckdb = spark, str(folder), duckdb.connect()
+        self._started: dict[Query, Future] = {}
         for path in folder.glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             self._duckdb.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
 
+    def start(self, queries: Iterable[Query], pool: Executor) -> None:
+        """Begin to work out results that tests are going to ask for."""
+        self._started = {query: pool.submit(self._compute, query) for query in queries}
+
     def result(self, query: Query) -> pa.Table:
         """What a query returns."""
-        return query(self.spark, self.folder).toArrow()
+        return self._started[query].result() if query in self._started else self._compute(query)
+
+    def _compute(self, query: Query) -> pa.Table:
+        rows = query(self.spark, self.folder)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
+        return rows.toArrow()
 
     def expected(self, sql: str) -> pa.Table:
         """What DuckDB returns."""
