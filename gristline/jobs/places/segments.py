@@ -1,8 +1,8 @@
 """Kinds of postal areas and of rooms, found by k-means on what surrounds them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ def _profiles(mix: DataFrame) -> tuple[DataFrame, list[str]]:
     return mix.groupBy(*POSITION).agg(*described, shares), categories
 
 
-def _fit_kmeans(rows: DataFrame, features: str, counts: range | list[int]) -> dict[int, Centres]:
+def _fit_kmeans(rows: DataFrame, features: str, counts: Sequence[int]) -> dict[int, Centres]:
     with ExampleShards(pin(as_examples(rows, features))) as shards:
         return {k: model for (_, k), model in fit_clusters(shards, "kmeans", [(0, k) for k in counts]).items()}
 
@@ -100,12 +100,7 @@ def segment_rooms(spark: SparkSession, tables: str) -> RoomSegments:
     raw = "concat(array(log_price, overall_satisfaction), shares) AS raw"
     profiled = pin(rooms.join(profiles, POSITION).selectExpr("* EXCEPT (shares)", raw))
 
-    stats = moments(profiled, "raw", len(categories) + 2)
-    centre = stats.mean
-    deviation = np.sqrt(np.diag(stats.scatter) / max(stats.count, 1))
-    scaled = profiled.withColumn(
-        "scaled", map_matrix("raw", lambda x: (x - centre) / np.where(deviation > 0, deviation, 1))
-    )
+    scaled = profiled.withColumn("scaled", moments(profiled, "raw", len(categories) + 2).standardised("raw"))
     models = _fit_kmeans(scaled, "scaled", ELBOW_COUNTS)
     clustered = pin(scaled.select(*rooms.columns, "n_venues", _segment("scaled", models)))
     segments = pin(_describe_segments(clustered, mix))

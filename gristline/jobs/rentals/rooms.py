@@ -1,4 +1,4 @@
-"""One current record per room, out of the snapshots of all surveys."""
+"""One current record per room, out of all the snapshots that saw it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

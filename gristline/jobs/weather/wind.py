@@ -37,9 +37,8 @@ def _boosted_score(training: DataFrame, features: tuple[str, ...], label: str, k
 def wind_speed_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each observation's wind speed as predicted by a linear baseline and by boosted trees."""
     shares = dict(zip((f"{name}_share" for name in SPEED_FEATURES), unit_length(SPEED_FEATURES)))
-    rows = pin(
-        _observations(spark, tables).select("obs_id", "wind_speed", "is_test", *SPEED_FEATURES)
-    ).withColumns(shares)
+    observations = pin(_observations(spark, tables).select("obs_id", "wind_speed", "is_test", *SPEED_FEATURES))
+    rows = observations.withColumns(shares)
     training = training_rows(rows)
 
     def linear_score() -> Column:
@@ -62,9 +61,8 @@ def wind_direction_classification(spark: SparkSession, tables: str) -> DataFrame
     observations = _observations(spark, tables).where("wind_direction >= 0")
     half = band("wind_direction", [SOUTH], closed="left").alias("half")
     rows = pin(observations.select("obs_id", half, "is_test", *DIRECTION_FEATURES))
-    basic, full = (
-        feature_vector(doubles(names), len(names)) for names in (BASIC_DIRECTION_FEATURES, DIRECTION_FEATURES)
-    )
+    basic = feature_vector(doubles(BASIC_DIRECTION_FEATURES), len(BASIC_DIRECTION_FEATURES))
+    full = feature_vector(doubles(DIRECTION_FEATURES), len(DIRECTION_FEATURES))
     training = training_rows(rows).select("*", class_label("half"))
 
     logistic, forest, boosted = concurrently(

@@ -23,6 +23,12 @@ class Moments:
     mean: np.ndarray
     scatter: np.ndarray
 
+    def standardised(self, vectors: ColumnOrName) -> Column:
+        """Each vector as deviations from the mean in population standard deviations. Constants become 0."""
+        centre = self.mean
+        deviation = np.sqrt(np.diag(self.scatter) / max(self.count, 1))
+        return map_matrix(vectors, lambda x: (x - centre) / np.where(deviation > 0, deviation, 1))
+
 
 def _of_batch(batch: pa.RecordBatch) -> tuple:
     x = to_matrix(batch.column(0)).astype(float)
@@ -43,8 +49,7 @@ def _merged(left: tuple, right: tuple) -> tuple:
 
 def moments(rows: DataFrame, vectors: ColumnOrName, width: int) -> Moments:
     """The moments of a column of arrays that all hold `width` numbers."""
-    partitions = max(shuffle_width(rows.sparkSession), len(rows.inputFiles()))
-    found = tree_reduce(rows.select(vectors), partitions, _of_batch, _merged)
+    found = tree_reduce(rows.select(vectors), shuffle_width(rows.sparkSession), _of_batch, _merged)
     return Moments(*(found or (0, np.zeros(width), np.zeros((width, width)))))
 
 

@@ -25,24 +25,27 @@ _PRODUCTS = "id bigint, match bigint, score double, rank int"
 
 def _map_tiles(left: DataFrame, right: DataFrame, work: Callable, schema: str, block_rows: int) -> DataFrame:
     """Run `work` on every tile. All rows of one `id` lie in the same block."""
-    spark = left.sparkSession
-    sizes = (left.count(), right.count())
-    blocks = [max(1, math.ceil(size / block_rows)) for size in sizes]
-    larger = int(sizes[1] > sizes[0])
-    blocks[larger] = max(blocks[larger], math.ceil(cores(spark) / blocks[1 - larger]))
-
-    def placed(side: DataFrame, own: int) -> GroupedData:
-        own_stride, other_stride = (blocks[1], 1) if own == 0 else (1, blocks[1])
-        first = f"int(pmod(xxhash64(id), {blocks[own]})) * {own_stride}"
-        tiles = f"sequence({first}, {first} + {(blocks[1 - own] - 1) * other_stride}, {other_stride})"
+    n_left, n_right = left.count(), right.count()
+    down, across = (max(1, math.ceil(n_rows / block_rows)) for n_rows in (n_left, n_right))
+    # Cut the larger side finer where cores would be idle.
+    if n_left > n_right:
+        down = max(down, math.ceil(cores(left.sparkSession) / across))
+    else:
+        across = max(across, math.ceil(cores(left.sparkSession) / down))
+
+    def placed(side: DataFrame, blocks: int, tiles: str) -> GroupedData:
         # If both sides stem from one table, Spark prunes their shared columns away unless they are renamed.
         renamed = (f"{name} AS {name}" for name in side.columns)
-        return deal_groups(side.selectExpr(*renamed, f"explode({tiles}) AS tile"), "tile")
+        blocked = side.selectExpr(*renamed, f"int(pmod(xxhash64(id), {blocks})) AS block")
+        return deal_groups(blocked.selectExpr("* EXCEPT (block)", f"explode({tiles}) AS tile"), "tile")
 
-    return placed(left, 0).cogroup(placed(right, 1)).applyInArrow(work, schema)
+    along_rows = placed(left, down, f"sequence(block * {across}, (block + 1) * {across} - 1)")
+    along_columns = placed(right, across, f"sequence(block, {down * across - 1}, {across})")
+    return along_rows.cogroup(along_columns).applyInArrow(work, schema)
 
 
 def _best_products(left: pa.Table, right: pa.Table, k: int, as_share: bool) -> pa.Table:
+    """The top lists within one tile. The right side is in id order, so a stable sort breaks ties as promised."""
     right = right.sort_by("id")
     ours = to_matrix(left["vector"])
     theirs = to_matrix(right["vector"])
@@ -92,30 +95,42 @@ def top_dot_products(
     return top_per_group(per_tile.drop("rank"), ["id"], [F.desc("score"), "match"], k)
 
 
+class _Raters:
+    """One block's ratings as an inverted index: sorted by item, and within an item by rater."""
+
+    def __init__(self, ratings: pa.Table):
+        ordered = ratings.sort_by([("item", "ascending"), ("id", "ascending")])
+        self.ids, self._rater = np.unique(ordered["id"].to_numpy(), return_inverse=True)
+        self._items = ordered["item"].to_numpy()
+        self._values = ordered["value"].to_numpy()
+        self._keys = np.searchsorted(self._items, self._items) * len(self.ids) + self._rater
+
+    def most_overlapping(self, target: int, items: np.ndarray, k: int) -> np.ndarray:
+        """The positions in `ids` of the `k` others who rated most of `items`, ties to the lowest id."""
+        spans = zip(np.searchsorted(self._items, items), np.searchsorted(self._items, items, side="right"))
+        shared = np.bincount(np.concatenate([self._rater[start:stop] for start, stop in spans]))
+        shared[self.ids[: len(shared)] == target] = 0
+        floor = max(np.partition(shared, -k)[-k], 1) if len(shared) > k else 1
+        return np.concatenate([np.flatnonzero(shared > floor), np.flatnonzero(shared == floor)])[:k]
+
+    def paired_sums(self, raters: np.ndarray, items: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Per rater, over the items shared: their number and the sums of a, b, a*a, b*b and a*b."""
+        wanted = np.searchsorted(self._items, items) * len(self.ids) + raters[:, None]
+        found = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        shared = (self._keys[found] == wanted) & (self._items[found] == items)
+        a, b = values * shared, self._values[found] * shared
+        return np.column_stack([term.sum(axis=1) for term in (shared, a, b, a * a, b * b, a * b)])
+
+
 def _best_overlaps(targets: pa.Table, everyone: pa.Table, k: int) -> pa.Table:
-    target_ids, target_items, target_values = (c.to_numpy() for c in targets.sort_by("id").columns[:3])
-    ids, items, values = (c.to_numpy() for c in everyone.sort_by("item").columns[:3])
-    people, person = np.unique(ids, return_inverse=True)
-    starts = np.searchsorted(items, target_items)
-    lengths = np.searchsorted(items, target_items, side="right") - starts
-
-    found = [(people[:0], people[:0], np.empty((0, 6)))]
-    for target, first, size in zip(*np.unique(target_ids, return_index=True, return_counts=True)):
+    raters = _Raters(everyone)
+    ordered = targets.sort_by("id")
+    ids, items, values = (ordered[name].to_numpy() for name in ("id", "item", "value"))
+    found = [(ids[:0], ids[:0], np.empty((0, 6)))]
+    for target, first, size in zip(*np.unique(ids, return_index=True, return_counts=True)):
         own = slice(first, first + size)
-        runs = lengths[own]
-        hits = np.repeat(starts[own] - runs.cumsum() + runs, runs) + np.arange(runs.sum())
-        shared = np.bincount(person[hits], minlength=len(people)) * (people != target)
-        floor = max(np.partition(shared, -k)[-k], 1) if len(people) > k else 1
-        best = np.concatenate([np.flatnonzero(shared > floor), np.flatnonzero(shared == floor)])[:k]
-
-        slot = np.full(len(people), -1)
-        slot[best] = np.arange(len(best))
-        kept = slot[person[hits]] >= 0
-        a = np.repeat(target_values[own], runs)[kept]
-        b = values[hits[kept]]
-        whose = slot[person[hits[kept]]]
-        sums = [np.bincount(whose, term, len(best)) for term in (None, a, b, a * a, b * b, a * b)]
-        found.append((np.full(len(best), target), people[best], np.column_stack(sums)))
+        best = raters.most_overlapping(target, items[own], k)
+        found.append((np.full(len(best), target), raters.ids[best], raters.paired_sums(best, items[own], values[own])))
     who, whom, sums = map(np.concatenate, zip(*found))
     return pa.table([who, whom, from_matrix(sums)], ["id", "match", "sums"])
 

@@ -34,7 +34,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     A table of many files or partitions is parallel already and is not shuffled. `key` should be close to unique.
     """
     available = cores(rows.sparkSession)
-    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    # `DataFrame.inputFiles` would fetch every file name from the JVM, one call at a time.
+    pieces = len(rows._jdf.inputFiles()) or rows.rdd.getNumPartitions()
     return rows.repartition(available, *key) if pieces < available else rows
 
 

@@ -83,9 +83,7 @@ def test_backpropagation_matches_finite_differences(activation, outputs):
 
 def test_networks_learn_tasks_of_different_widths_together(noisy, ring):
     with ExampleShards(examples_of(noisy, ring), np.float32) as shards:
-        fitted = networks.fit_networks(
-            shards, [networks.NetworkSpec((16,), 2, epochs=40, rate=0.03)]
-        )
+        fitted = networks.fit_networks(shards, [networks.NetworkSpec((16,), 2, epochs=40, rate=0.03)])
     for task, ((x, y), mark) in enumerate([(noisy, 0.78), (ring, 0.93)]):
         assert ((fitted[task][0].score(x) > 0.5) == y).mean() > mark
 
