@@ -38,12 +38,13 @@ def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out error of the recommender under five penalties, beside that of implicit feedback."""
     matrix = RatingMatrix.of(_ratings_with_draw(spark, tables))
     held_out, training = (matrix.ratings.where(f"draw {side} {TEST_SHARE}") for side in ("<", ">="))
+    n_ratings = matrix.ratings.count()
 
     def trial(setting: tuple[str, float]) -> tuple:
         feedback, penalty = setting
-        model = FactorSettings(penalty, implicit=feedback == "implicit").fit_numbered(training, matrix.n_ratings)
+        model = FactorSettings(penalty, implicit=feedback == "implicit").fit_numbered(training)
         errors = regression_errors(model.predict(held_out), "rating", "score").select("n", "rmse").first()
-        return feedback, penalty, matrix.n_ratings, *errors
+        return feedback, penalty, n_ratings, *errors
 
     schema = "feedback string, penalty double, n_ratings bigint, n_scored bigint, rmse double"
     place = F.row_number().over(Window.partitionBy("feedback").orderBy(F.asc_nulls_last("rmse"), "penalty"))

@@ -1,13 +1,21 @@
-"""Matrix factorisation of `user_id`, `movie_id` and `rating` with MLlib's alternating least squares."""
+"""Matrix factorisation of `user_id`, `movie_id` and `rating` by alternating least squares.
 
+MLlib does the work, but it keeps all ratings of one movie or user in one task. Where one of them has too many
+for that, the same equations are added up by a join and an aggregation instead.
+"""
+
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.functions.arrays import map_matrix
+from gristline.functions.draws import uniform
 from gristline.operators.cleaning import conform
 from gristline.operators.matching import top_dot_products
 from gristline.operators.ordering import number_rows
@@ -78,13 +86,19 @@ class FactorSettings:
     implicit: bool = False
     seed: int = 0
 
-    def fit_numbered(self, ratings: DataFrame, n_ratings: int) -> FactorModel:
+    def fit_numbered(self, ratings: DataFrame, block_rows: int = MAX_RATINGS_PER_BLOCK) -> FactorModel:
         """A model of ratings whose ids fit in 32 bits."""
         spark = ratings.sparkSession
-        if ratings.isEmpty():
+        per_id = ratings.groupingSets([[key] for key in SIDES], *SIDES).count()
+        busiest, n_ratings = per_id.selectExpr("max(count)", f"sum(count) div {len(SIDES)}").first()
+        if not n_ratings:
             return FactorModel(*(literal_table(spark, [], _FACTORS) for _ in SIDES))
+        if busiest > block_rows:
+            return self._fit_by_sums(ratings)
         for_cores = min(cores(spark), math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK))
-        blocks = max(for_cores, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))
+        return self._fit_in_blocks(ratings, max(for_cores, math.ceil(n_ratings / block_rows)))
+
+    def _fit_in_blocks(self, ratings: DataFrame, blocks: int) -> FactorModel:
         model = ALS(
             userCol="user_id",
             itemCol="movie_id",
@@ -99,6 +113,40 @@ class FactorSettings:
         fitted = (model.userFactors, model.itemFactors)
         return FactorModel(*(conform(side.withColumnRenamed("features", "vector"), _FACTORS) for side in fitted))
 
+    def _fit_by_sums(self, ratings: DataFrame) -> FactorModel:
+        start = F.array(*(uniform("id", seed=f"{self.seed}:{factor}") for factor in range(self.factors)))
+        users = ratings.selectExpr("bigint(user_id) AS id").distinct().withColumn("vector", start)
+        for _ in range(self.sweeps):
+            movies = self._solve(ratings.selectExpr("movie_id AS id", "user_id AS other", "rating"), users)
+            users = self._solve(ratings.selectExpr("user_id AS id", "movie_id AS other", "rating"), movies)
+        return FactorModel(users, movies)
+
+    def _solve(self, ratings: DataFrame, others: DataFrame) -> DataFrame:
+        """The best vector for each `id` while the other side's stay fixed, from its summed normal equations."""
+        width = self.factors
+        weight, target = ("rating", "1 + rating") if self.implicit else ("1", "rating")
+        pairs = list(itertools.combinations_with_replacement(range(width), 2))
+        sums = [
+            f"{self.penalty} * count(*)",
+            *(f"sum(({target}) * vector[{i}])" for i in range(width)),
+            *(f"sum({weight} * vector[{i}] * vector[{j}])" for i, j in pairs),
+        ]
+        # Under implicit feedback every pair that was not rated counts too, as a weak vote for 0.
+        unrated = np.zeros(len(pairs))
+        if self.implicit:
+            unrated += others.selectExpr(*(f"sum(vector[{i}] * vector[{j}])" for i, j in pairs)).first()
+
+        def solve(summed: np.ndarray) -> np.ndarray:
+            penalty, right, products = np.split(summed, [1, width + 1], axis=1)
+            left = np.zeros((len(summed), width, width))
+            rows, columns = np.triu_indices(width)
+            left[:, rows, columns] = left[:, columns, rows] = products + unrated
+            return np.linalg.solve(left + penalty[..., None] * np.eye(width), right[..., None])[..., 0]
+
+        joined = ratings.join(broadcast_if_small(others.toDF("other", "vector")), "other")
+        equations = joined.groupBy("id").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+        return pin(equations.select(F.expr("bigint(id) AS id"), map_matrix("sums", solve).alias("vector")))
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -106,7 +154,6 @@ class RatingMatrix:
 
     ratings: DataFrame
     numberings: Sequence[DataFrame]
-    n_ratings: int
 
     @classmethod
     def of(cls, ratings: DataFrame, max_ids: int = MAX_IDS) -> "RatingMatrix":
@@ -122,12 +169,11 @@ class RatingMatrix:
         numberings = map_concurrently(ratings.sparkSession, numbering, SIDES)
         for key, numbers in zip(SIDES, numberings):
             ratings = ratings.join(numbers, key).drop(key).withColumnRenamed("number", key)
-        numbered = pin(ratings)
-        return cls(numbered, numberings, numbered.count())
+        return cls(pin(ratings), numberings)
 
     def factorise(self, settings: FactorSettings) -> FactorModel:
         """A model of all ratings, under their original ids."""
-        model = settings.fit_numbered(self.ratings, self.n_ratings)
+        model = settings.fit_numbered(self.ratings)
         sides = zip((model.users, model.movies), self.numberings, SIDES)
         return FactorModel(
             *(
@@ -164,6 +210,6 @@ def cross_validate_biased(
 
     training = rows.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
     residuals = training.selectExpr(*under_model("model"), "rating - baselines[model] AS rating")
-    model = settings.fit_numbered(residuals, matrix.n_ratings * (folds - 1))
+    model = settings.fit_numbered(residuals)
     tested = rows.selectExpr(*under_model("fold"), "rating", "fold", "baselines[fold] AS baseline")
     return model.predict(tested, "left").selectExpr("rating", "fold", "baseline + coalesce(score, 0) AS prediction")

@@ -19,7 +19,7 @@ def rooms(tables):
 
 @pytest.fixture(scope="module")
 def terms(rooms):
-    base = rooms[list(ROOM_FEATURES)].fillna(rooms[list(ROOM_FEATURES)].mean())
+    base = rooms[list(ROOM_FEATURES)].fillna(rooms[list(ROOM_FEATURES)].mean()).fillna(0)
     pairs = itertools.combinations_with_replacement(ROOM_FEATURES, 2)
     return base.assign(**{f"{a}*{b}": base[a] * base[b] for a, b in pairs})
 
@@ -106,7 +106,8 @@ def test_postal_directory_describes_every_area(tables):
 def test_room_segments_and_their_profiles(tables, rooms):
     found = tables.run(segments.listing_segments).set_index("room_id").sort_index()
     nearby = tables.sql(LISTING_NEARBY_VENUES)
-    described = pd.DataFrame({"log_price": np.log1p(rooms.price), "satisfaction": rooms.overall_satisfaction})
+    log_price = np.sign(rooms.price) * np.log1p(rooms.price.abs())
+    described = pd.DataFrame({"log_price": log_price, "satisfaction": rooms.overall_satisfaction})
     points = described.dropna().join(pd.crosstab(nearby.room_id, nearby.category, normalize="index"), how="inner")
     assert found.index.equals(points.index)
     assert_settled_clusters(((points - points.mean()) / points.std(ddof=0)).fillna(0), found.cluster)
