@@ -29,10 +29,14 @@ def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def flagged_number(text: ColumnOrName, flags: str = "") -> Column:
-    """The plain decimal that is left after deleting the `flags` characters and outer spaces, else null."""
-    bare = F.trim(F.translate(text, flags, "") if flags else text)
-    return F.when(bare.rlike(PLAIN_DECIMAL), bare.try_cast("double"))
+def without_flags(text: ColumnOrName, flags: str = "") -> Column:
+    """What is left of a reading after deleting the `flags` characters and then the outer spaces."""
+    return F.trim(F.translate(text, flags, "") if flags else text)
+
+
+def is_plain_decimal(text: ColumnOrName) -> Column:
+    """Whether text is an optional sign and digits with at most one point. A cast would also take 'NaN' or '1e3'."""
+    return as_column(text).rlike(PLAIN_DECIMAL)
 
 
 def title_year(title: ColumnOrName) -> Column:

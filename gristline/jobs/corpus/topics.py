@@ -15,9 +15,8 @@ WORDS_PER_TOPIC = 10
 
 def _term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     n_terms = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, count: total + count)
-    return pin(vocabulary.counter().transform(documents).select("doc_id", "counts")).withColumn(
-        "n_terms", n_terms.cast("bigint")
-    )
+    counted = pin(vocabulary.counter().transform(documents).select("doc_id", "counts"))
+    return counted.withColumn("n_terms", n_terms.cast("bigint"))
 
 
 def document_topics(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,8 @@ from gristline.plans.parallel import shuffle_width
 from gristline.sources.tables import load_table
 
 RECENT_DAYS = 30
+PROFILE_LIST_LENGTH = 20
+VISITOR_LIST_LENGTH = 10
 
 
 def genre_weights(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -27,9 +29,8 @@ def recommend_by_genre(weights: DataFrame, movies: DataFrame, k: int) -> DataFra
     genres = all_genres(movies)
     by_user = weights.repartition(shuffle_width(weights.sparkSession), "user_id").groupBy("user_id")
     tastes = by_user.agg(dense_by_level("genre", "weight", genres)).toDF("id", "vector")
-    flagged = movies.select(
-        "movie_id", multi_hot(split_list("genres"), genres).cast("array<double>")
-    ).toDF("id", "vector")
+    flags = multi_hot(split_list("genres"), genres).cast("array<double>")
+    flagged = movies.select("movie_id", flags).toDF("id", "vector")
     # Movies with the same genres tie for every user, so only the `k` lowest ids among them can be listed.
     eligible = top_per_group(flagged, ["vector"], ["id"], k).drop("rank")
     best = top_dot_products(tastes, eligible, k, as_share=True)
@@ -43,21 +44,23 @@ def user_genre_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 def content_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty catalogue movies that fit each user's genre profile best."""
-    return recommend_by_genre(user_genre_weights(spark, tables), load_table(spark, tables, "movies"), k=20)
+    return recommend_by_genre(
+        user_genre_weights(spark, tables), load_table(spark, tables, "movies"), PROFILE_LIST_LENGTH
+    )
 
 
 def cold_start_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten movies for every visitor of the last 30 days: personal if they rated before that, else the best-rated."""
     ratings = load_table(spark, tables, "ratings")
     movies = load_table(spark, tables, "movies")
-    k = 10
     cutoff = recent_cutoff(ratings, RECENT_DAYS * DAY_SECONDS)
     audience = ratings.where(f"rated_at >= {cutoff}").select("user_id").distinct()
     history = ratings.where(f"rated_at < {cutoff}")
 
     weights = pin(genre_weights(history.join(audience, "user_id", "left_semi"), movies))
-    personal = recommend_by_genre(weights, movies, k).withColumn("source", F.lit("personal"))
-    top_list = best_rated(history, movies, k).selectExpr("collect_list(struct(rank, movie_id, mean_rating AS score))")
+    personal = recommend_by_genre(weights, movies, VISITOR_LIST_LENGTH).withColumn("source", F.lit("personal"))
+    best = best_rated(history, movies, VISITOR_LIST_LENGTH)
+    top_list = best.selectExpr("collect_list(struct(rank, movie_id, mean_rating AS score))")
     newcomers = audience.join(weights, "user_id", "left_anti").withColumn("top_list", top_list.scalar())
     popular = newcomers.selectExpr("user_id", "inline(top_list)", "'popular' AS source")
     return personal.unionByName(popular).select("user_id", "rank", "source", "movie_id", "score")

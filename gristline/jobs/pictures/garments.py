@@ -12,6 +12,7 @@ from gristline.ml.examples import ExampleShards, as_examples
 from gristline.ml.linear import GaussianKernel
 from gristline.ml.moments import PrincipalComponents, moments
 from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
+from gristline.operators.charts import pair_density
 from gristline.operators.cleaning import training_rows
 from gristline.operators.sampling import with_class_weight, with_copy_number, with_holdout
 from gristline.plans.bounds import distinct_levels, literal_table
@@ -20,6 +21,7 @@ from gristline.plans.parallel import concurrently
 from gristline.sources.sparse_text import read_sparse_text, write_sparse_text
 
 COMPONENTS = 25
+MAP_BINS = 20
 KERNEL = GaussianKernel(gamma=0.01, waves=64)
 MAX_CATEGORIES = 4
 
@@ -32,6 +34,15 @@ def garment_variance_curve(spark: SparkSession, tables: str) -> DataFrame:
     return literal_table(spark, lines, "n_components int, n_images bigint, cumulative_share double")
 
 
+def garment_component_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each class lies on the first two principal components, as picture counts on a 20 by 20 grid."""
+    pictures = load_garments(spark, tables)
+    plane = PrincipalComponents.of(moments(pictures, "pixels", GARMENT_PIXELS)).project("pixels", 2)
+    placed = pin(pictures.select("label", plane[0].alias("pc1"), plane[1].alias("pc2")))
+    cells = pair_density(placed, ["pc1", "pc2"], ["label"], bins=MAP_BINS)
+    return cells.selectExpr("label", "bin_a AS pc1_bin", "bin_b AS pc2_bin", "n")
+
+
 def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     """Each picture's class as predicted from 25 principal components by a forest and by a kernel classifier."""
     pictures = with_holdout(load_garments(spark, tables), "path", 1 / 7)

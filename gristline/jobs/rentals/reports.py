@@ -14,6 +14,7 @@ from gristline.plans.lineage import pin
 from gristline.plans.parallel import concurrently
 from gristline.sources.tables import load_table, read_table, table_path
 
+# What one of each counts towards a room's size score.
 SIZE_WEIGHTS = {"bedrooms": 16, "bathrooms": 8, "accommodates": 4, "minstay": 1}
 COMPARED_FEATURES = ("reviews", "overall_satisfaction", "minstay", "bedrooms", "price", "size_score")
 QUANTILE_BANDS = 5

@@ -81,3 +81,18 @@ CITY_ROOM_TYPE_MIX = f"""
     SELECT city, room_type, count(*) AS n, n / sum(n) OVER (PARTITION BY city) AS share
     FROM {CURRENT_ROOMS} WHERE city IS NOT NULL AND room_type IS NOT NULL GROUP BY city, room_type
 """
+
+ROOM_FILLING_ERRORS = f"""
+    WITH known AS (
+        SELECT feature, v, ('0x' || md5('hidden:' || room_id)[:8])::bigint < 0.1 * 2 ** 32 AS is_hidden
+        FROM {CURRENT_ROOMS} UNPIVOT (
+            v FOR feature IN (accommodates, bedrooms, bathrooms, reviews, overall_satisfaction, minstay)
+        )
+    ), fillings AS (
+        SELECT feature, unnest(['mean', 'median']) AS strategy, unnest([avg(v), median(v)]) AS fill_value
+        FROM known WHERE NOT is_hidden GROUP BY feature
+    )
+    SELECT feature, strategy, fill_value, count(*) AS n_hidden, avg(abs(v - fill_value)) AS mae,
+           sqrt(avg((v - fill_value) ** 2)) AS rmse
+    FROM known JOIN fillings USING (feature) WHERE is_hidden GROUP BY ALL
+"""

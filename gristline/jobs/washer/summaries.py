@@ -39,7 +39,7 @@ def voltage_run_sample(spark: SparkSession, tables: str) -> DataFrame:
     """The points of two voltage run charts: a 10% overview, and the first hour in full."""
     readings = load_table(spark, tables, "washer_readings")
     start = readings.agg(F.min("ts")).first()[0] or 0
-    measured = readings.dropna(subset=["voltage"])
+    measured = readings.where("voltage IS NOT NULL")
     charts = {
         "overview": sample_share(measured, "reading_id", OVERVIEW_SHARE),
         "hour": measured.where(f"ts > {start} AND ts <= {start + HOUR_MS}"),

@@ -20,8 +20,12 @@ MEASURES = (*READING_FLAGS, "pressure_tendency")
 
 def clean_observations(reports: DataFrame) -> DataFrame:
     """The reports in which every measure is a number and the wind blows. Bad text drops the row."""
-    typed = reports.withColumns({name: flagged_number(name, flags) for name, flags in READING_FLAGS.items()})
-    return typed.dropna(subset=MEASURES).where("wind_speed != 0")
+    readings = {name: without_flags(name, flags) for name, flags in READING_FLAGS.items()}
+    complete = reports.where("pressure_tendency IS NOT NULL")
+    for reading in readings.values():
+        complete = complete.where(is_plain_decimal(reading))
+    typed = complete.withColumns({name: reading.try_cast("double") for name, reading in readings.items()})
+    return typed.where("wind_speed != 0")
 
 
 def clean_weather_reports(spark: SparkSession, reports: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
@@ -51,12 +52,14 @@ def _weighting(counter: Transformer, idf: Sequence[float]) -> PipelineModel:
 def fit_full_weighting(training: DataFrame, max_width: int = MAX_MODEL_WIDTH) -> PipelineModel:
     """TF-IDF over every training term. Should there be `max_width` terms or more, they share slots by hash."""
 
-    def fitted(counter: Transformer) -> tuple[Transformer, list[float]]:
-        return counter, IDF(inputCol="counts", outputCol="weighted").fit(counter.transform(training)).idf.toArray() + 1
+    def smooth_idf(counter: Transformer) -> np.ndarray:
+        return IDF(inputCol="counts", outputCol="weighted").fit(counter.transform(training)).idf.toArray() + 1
 
-    counter, idf = fitted(CountVectorizer(vocabSize=max_width, inputCol="terms", outputCol="counts").fit(training))
+    counter = CountVectorizer(vocabSize=max_width, inputCol="terms", outputCol="counts").fit(training)
+    idf = smooth_idf(counter)
     if len(idf) == max_width:
-        counter, idf = fitted(HashingTF(numFeatures=max_width, inputCol="terms", outputCol="counts"))
+        counter = HashingTF(numFeatures=max_width, inputCol="terms", outputCol="counts")
+        idf = smooth_idf(counter)
     return _weighting(counter, idf)
 
 

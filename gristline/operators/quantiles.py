@@ -52,10 +52,10 @@ def quartiles() -> list[Column]:
     return [quantile(share).alias(name) for name, share in QUARTILES.items()]
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column that has values, ready for `fillna`."""
+def typical_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `mean` and the exact `median` of each `measure` that has values, to fill its gaps with."""
     values = distribution(long_values(rows, columns), "value", ["measure"])
-    return dict(values.groupBy("measure").agg(quantile(0.5)).collect())
+    return values.groupBy("measure").agg(F.expr("max(mean) AS mean"), quantile(0.5).alias("median"))
 
 
 def quantile_edges(rows: DataFrame, column: str, bands: int) -> list[float]:

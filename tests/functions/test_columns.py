@@ -20,7 +20,8 @@ def check(data_type, cases, column):
 def test_flagged_numbers_must_be_plain_decimals():
     cases = {" 007 ": 7, "29.9s": 29.9, "1,024": 1024, "+.5": 0.5, "-3.": -3, "1s2": 12}
     rejected = ["T", "NaN", "1e3", "", ".", "1.2.3", "5S", "٣", "4\n", "\t4", "Infinity", "1d", None]
-    check("string", cases | dict.fromkeys(rejected), strings.flagged_number("v", "s,"))
+    bare = strings.without_flags("v", "s,")
+    check("string", cases | dict.fromkeys(rejected), F.when(strings.is_plain_decimal(bare), bare.cast("double")))
 
 
 def test_titles_split_into_name_and_year():

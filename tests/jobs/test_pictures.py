@@ -63,6 +63,18 @@ def test_variance_curve_matches_numpy(tables, clothes):
     np.testing.assert_allclose(curve.cumulative_share, spreads.cumsum() / spreads.sum(), atol=1e-9)
 
 
+def test_component_map_matches_a_numpy_histogram(tables, clothes):
+    pixels = np.stack(clothes.pixels)
+    axes = np.linalg.eigh(np.cov(pixels.T))[1][:, [-1, -2]]
+    plane = pixels @ (axes * np.sign(axes[abs(axes).argmax(axis=0), [0, 1]]))
+    edges = [np.histogram_bin_edges(axis, 20) for axis in plane.T]
+    cells = tables.run(garments.garment_component_map)
+    assert cells.n.sum() == len(clothes)
+    for label, own in cells.groupby("label"):
+        expected = np.histogramdd(plane[clothes.label == label], edges)[0]
+        np.testing.assert_array_equal(own.n, expected[own.pc1_bin, own.pc2_bin])
+
+
 def test_component_classifiers(tables, clothes):
     predicted = tables.run(garments.garment_component_classifiers).set_index("path").sort_index()
     assert predicted.label.equals(clothes.label)

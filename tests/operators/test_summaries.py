@@ -30,8 +30,8 @@ def test_band_edges_are_exact():
 
 
 def test_medians_interpolate_and_skip_empty_columns():
-    rows = table("v int, unused int", [(v, None) for v in (1, 2, 3, 4, None)])
-    assert quantiles.medians(rows, ["v", "unused"]) == {"v": 2.5}
+    rows = table("v int, unused int", [(v, None) for v in (1, 2, 3, 10, None)])
+    assert tuples(quantiles.typical_values(rows, ["v", "unused"])) == [("v", 4, 2.5)]
 
 
 def test_column_profile_keeps_blank_text_apart_from_null():
