@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gristline.functions.strings import flagged_number
+from gristline.functions.strings import is_plain_decimal, without_flags
 from gristline.operators.profiling import correlation_matrix
 from gristline.sources.tables import read_table, table_path
 
