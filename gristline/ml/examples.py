@@ -78,6 +78,11 @@ def _blocks(table: pa.Table, dtype: type = np.float64) -> dict[int, Block]:
     return blocks
 
 
+def _content() -> list[Column]:
+    """What an example is hashed by. The features' last bits are left out, as they vary with the order of sums."""
+    return [F.col("features").cast("array<float>"), F.col("label")]
+
+
 def sample_by_task(examples: DataFrame, sizes: Mapping[int, TaskSize], size: int = 1000) -> dict[int, Block]:
     """A weighted sample of at most about 2 * `size` rows per task, to choose starting points and bin edges.
 
@@ -87,7 +92,7 @@ def sample_by_task(examples: DataFrame, sizes: Mapping[int, TaskSize], size: int
     rates = f"CAST(map({', '.join(per_task)}) AS map<int, array<double>>)[task] AS rates"
     sample = (
         examples.selectExpr("*", rates)
-        .withColumn("draw", uniform("features", "label", seed="sample"))
+        .withColumn("draw", uniform(*_content(), seed="sample"))
         .selectExpr("*", "least(1, greatest(weight * rates[0], rates[1])) AS chance")
         .where("draw < chance")
         .selectExpr("task", "features", "label", "weight / chance AS weight", "draw")
@@ -110,7 +115,7 @@ class Shards:
     The packed shards are checkpointed, and cached for the length of the `with` block.
     """
 
-    def __init__(self, rows: DataFrame, count: int, key: Sequence[str], pack: Callable[[pa.Table], Any]):
+    def __init__(self, rows: DataFrame, count: int, key: Sequence[ColumnOrName], pack: Callable[[pa.Table], Any]):
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
                 yield pa.record_batch({"shard": [pickle.dumps(pack(pa.Table.from_batches(parts)))]})
@@ -145,7 +150,7 @@ class ExampleShards(Shards):
         numbers = sum(size.rows * (size.width + 2) for size in self.sizes.values())
         largest = max((size.rows for size in self.sizes.values()), default=0)
         count = shard_count(examples, numbers, largest / min_rows)
-        super().__init__(self.examples, count, ["task", "features", "label"], lambda table: _blocks(table, dtype))
+        super().__init__(self.examples, count, ["task", *_content()], lambda table: _blocks(table, dtype))
 
     def sample(self, size: int = 1000) -> dict[int, Block]:
         """See `sample_by_task`."""

@@ -57,6 +57,13 @@ def test_nearest_rows_match_brute_force(limits):
         assert keys == [key for _, key in by_distance[:5]]
 
 
+@BOTH_ROUTES
+def test_columns_that_are_declared_never_null(spark, limits):
+    rows = spark.range(30).selectExpr("id", "array(double(id * id)) AS point")
+    found = nearest_rows(rows, rows, "point", "id", 2, limits=limits)
+    assert sorted(ids for (ids,) in found.select("neighbors.id").collect()) == [[n, abs(n - 1)] for n in range(30)]
+
+
 def haversine(lat_a, lng_a, lat_b, lng_b):
     lat_a, lng_a, lat_b, lng_b = map(math.radians, (lat_a, lng_a, lat_b, lng_b))
     h = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2
