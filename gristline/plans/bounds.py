@@ -3,15 +3,28 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
+
+from gristline.plans.lineage import pin
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LEVELS = 10_000
 
+_SLOT_BYTES = 8
+
 
 class TooManyRows(ValueError):
     """A table that has to be small, such as the classes of a model, is not."""
@@ -25,16 +38,44 @@ def fetch_rows(rows: DataFrame, what: str, max_rows: int = MAX_LEVELS) -> list[R
     return fetched
 
 
-def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The whole table if it is small enough to copy to every executor, else None."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            extra = F.octet_length(value).cast("bigint")
+        case ArrayType(elementType=NumericType()):
+            extra = _SLOT_BYTES * F.array_size(value).cast("bigint")
+        case ArrayType(elementType=element):
+            extra = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _bytes_of(item, element))
+        case StructType():
+            extra = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case MapType() | UserDefinedType():
+            extra = F.octet_length(value.cast("string")).cast("bigint")
+        case _:
+            return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES + F.coalesce(extra, F.lit(0))
+
+
+def is_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table may be copied to every executor. The executors measure it; no row is fetched."""
+    sizes = rows.select(F.struct("*").alias("row")).select(_bytes_of(F.col("row"), rows.schema).alias("size"))
+    count, size = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).collect()[0]
+    return count <= max_rows and size <= MAX_BROADCAST_BYTES
+
+
+def fetch_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The whole of a stored or pinned table if it `is_small`, else None."""
+    return stored.toArrow() if is_small(stored, max_rows) else None
+
+
+def hint_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored or pinned table, marked for a broadcast join if it `is_small` and else left for a shuffled one."""
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A broadcast copy of `rows` if they prove small, else `rows` themselves, for a shuffled join."""
-    table = fetch_if_small(rows, max_rows)
-    return rows if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    """`rows`, computed once, for a broadcast join if they prove small and else for a shuffled one."""
+    return hint_if_small(pin(rows), max_rows)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

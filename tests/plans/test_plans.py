@@ -28,8 +28,8 @@ def test_only_small_tables_are_fetched_or_broadcast(spark):
     assert len(bounds.fetch_rows(rows, "ids", 10)) == 10
     with pytest.raises(bounds.TooManyRows, match="at most 9 ids"):
         bounds.fetch_rows(rows, "ids", 9)
-    assert bounds.broadcast_if_small(rows, 9) is rows
-    assert "LocalTableScan" in plan_of(bounds.broadcast_if_small(rows, 10))
+    assert bounds.hint_if_small(rows, 9) is rows
+    assert "BroadcastHashJoin" in plan_of(rows.hint("merge").join(bounds.broadcast_if_small(rows, 10), "id"))
 
 
 def test_tree_reduce_merges_in_stages(spark, monkeypatch):
