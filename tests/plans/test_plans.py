@@ -4,7 +4,8 @@ from unittest import mock
 import pytest
 
 from gristline.plans import bounds, lineage, parallel
-from tests.support import plan_of
+from gristline.plans.joins import join_lookup
+from tests.support import plan_of, tuples
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -32,6 +33,18 @@ def test_only_small_tables_are_fetched_or_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(rows.hint("merge").join(bounds.broadcast_if_small(rows, 10), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_gives_the_same_rows_broadcast_or_salted(spark, monkeypatch, how):
+    rows = spark.range(200).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 5 THEN id END AS key")
+    lookup = spark.range(100).selectExpr("id AS key", "-id AS answer")
+    expected = tuples(rows.join(lookup, "key", how))
+    assert tuples(join_lookup(rows, lookup, "key", "id", how)) == expected
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 0)
+    salted = join_lookup(rows, lookup, "key", "id", how)
+    assert "_salt" in plan_of(salted)
+    assert tuples(salted) == expected
+
+
 def test_tree_reduce_merges_in_stages(spark, monkeypatch):
     monkeypatch.setattr(parallel, "FAN_IN", 2)
 
