@@ -13,13 +13,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gristline.llm.batches import as_binary, map_column, per_worker, python_values, raw_bytes
 
-CACHED_CHUNKS = 650_000
-CACHED_CHUNK_BYTES = 64
+CACHE_BYTES = 32 << 20
 
 _BLANK, _BREAK, _OPENER, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8, 16
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -68,26 +68,37 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], special_tokens: Iterable[str]):
         self._encode_chunks = encode_chunks
         self._roles = _byte_roles(special_tokens)
-        self._cache: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         data, text_offsets = raw_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         coded = as_binary(data, cuts).dictionary_encode()
-        chunks = python_values(coded.dictionary)
-        packed = list(map(self._cache.get, chunks))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_chunks([chunks[place] for place in new]), strict=True):
-            packed[place] = ids
-            if len(chunks[place]) <= CACHED_CHUNK_BYTES:
-                self._cache[chunks[place]] = ids
-        if len(self._cache) > CACHED_CHUNKS:
-            # The chunks that came first are the frequent ones.
-            self._cache = dict(itertools.islice(self._cache.items(), CACHED_CHUNKS * 3 // 4))
-        id_bytes, chunk_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        rows = self._cache_rows(coded.dictionary)
+        id_bytes, chunk_offsets = raw_bytes(self._ids.take(rows).take(coded.indices))
+        self._forget_rare_chunks()
         return id_bytes.view(np.int32), chunk_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
+    def _cache_rows(self, chunks: pa.Array) -> np.ndarray:
+        """Where each of these distinct chunks is in the cache, after the new ones have been encoded and added."""
+        places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode_chunks(python_values(new)), pa.large_binary())])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._uses = np.append(self._uses + (places >= 0), np.ones(len(new), np.int32))
+        return rows
+
+    def _forget_rare_chunks(self) -> None:
+        while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
+            self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept] - self._uses[kept] // 4
+
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Cut before the last blank ahead of a word, after it unless it is a space, and after a word's end."""
         roles = np.frombuffer(data.tobytes().translate(self._roles), np.uint8)

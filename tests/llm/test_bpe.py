@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from gristline.llm import queries
+from gristline.llm import chunks, queries
 from gristline.llm.batches import as_lists
 from gristline.llm.bpe import BacktrackingEncoder, OffsetDecoder, decoded_text, encode_documents, text_encoder
 from gristline.llm.chunks import library_encoder, read_tokenizer, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, documents, in_order
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.support import table
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́.,'!<|>0aAsé", "  ", "'ll", "<|endoftext|>", "</w>", "\n0"]
@@ -53,6 +53,14 @@ def test_backtracking_equals_merging_for_random_vocabularies(seed):
         assert encoder.encode(word) == [token.id for token in BPE(vocabulary, merges).tokenize(word)]
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(chunks, "CACHE_BYTES", 2000)
+    library, backtracking = tools(queries.WORD_TOKENIZER)[:2]
+    for seed in range(10):
+        text = " ".join([*prose(0, 20), *prose(seed, 100), "long" * 1000])
+        assert backtracking.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows(spark):
     library, path = tools(queries.WORD_TOKENIZER)[0], tokenizer_file(queries.WORD_TOKENIZER)
     rows = [*ODD_ROWS, (1, "ha" * 50_000 + "a" * 50_001)]
