@@ -1,10 +1,11 @@
 """Finding credentials in text, with Spark's own functions only.
 
 Three patterns are strong enough to report on sight. A credential often has further parts that mean nothing alone: a
-user name, a short password, a long opaque string, the address of a service. These weak candidates are joined by
-interval with the parts around them, and reported only where the part that completes them lies in the same scope.
+user name or mail address, a short password, a long opaque string, the address of a service. These weak candidates are
+joined by interval with the parts around them, and reported only where what completes them lies in the same scope.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,8 @@ _SECRET_SETTING = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Z
 _PASSWORD_SETTING = rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret){_ASSIGNED}[^\s"',;]+"""
 _NAME_SETTING = rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:user|client|account|app|key)_?id){_ASSIGNED}[\w.@+-]+"
 _PLACE = rf"""(?i)(?<![a-z0-9+])(?:[a-z][a-z0-9+]*+://[^\s"'<>]+|(?:host(?:name)?|server){_ASSIGNED}[\w.-]++(?!://))"""
+_MAIL_ADDRESS = r"(?<![\w.+:/-])[\w.+-]++@[\w-]++\.[\w.-]*\w"
+_IP_ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?+(?!\.?\w)"
 _LONG_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 # The order is that of spans which start at the same place.
@@ -41,8 +44,8 @@ KINDS = (
     Kind("password", SECRET, False, _PASSWORD_SETTING),
     Kind("opaque", SECRET, False, _LONG_RUN, check=r"^(?=.*\d)(?=.*[a-z]).*[A-Z]"),
     Kind("userinfo", SECRET, False, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)"),
-    Kind("identifier", IDENTIFIER, False, _NAME_SETTING),
-    Kind("endpoint", ENDPOINT, False, _PLACE),
+    Kind("identifier", IDENTIFIER, False, f"{_NAME_SETTING}|{_MAIL_ADDRESS}"),
+    Kind("endpoint", ENDPOINT, False, f"{_PLACE}|{_IP_ADDRESS}"),
 )
 STRONG_KINDS = tuple(kind.name for kind in KINDS if kind.strong)
 
@@ -63,11 +66,14 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
 
     Null and empty texts have no spans, long ones are read whole, repeated rows stay repeated, and no rows give none.
     """
-    matches = F.flatten(F.array(*(_matches(number, kind) for number, kind in enumerate([*KINDS, _SCOPE_END]))))
     texts = documents.select(document_key().alias("document"), F.coalesce("text", F.lit("")).alias("text"))
-    scanned = stage(texts.select("document", matches.alias("matches")), "secret-matches")
+    # Every link needs a secret, so only texts with a secret or a strong match are searched for the other parts.
+    leads = texts.withColumn("leads", _all_matches(lambda kind: kind.strong or kind.role == SECRET))
+    companions = _all_matches(lambda kind: not kind.strong and kind.role != SECRET)
+    matches = F.when(F.exists("leads", lambda match: match["passes"]), F.concat("leads", companions))
+    scanned = stage(leads.select("document", matches.alias("matches")), "secret-matches")
 
-    parts = _located(scanned.where(F.exists("matches", lambda match: match["kind"] < len(KINDS))).distinct())
+    parts = _located(scanned.where("matches IS NOT NULL").distinct())
     reported = parts.where("strong").select("document", "start", "kind", "end").unionByName(_linked(parts, reach))
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
     ordered = F.array_sort(F.collect_list(F.struct("start", "kind", "end")))
@@ -77,6 +83,11 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     return every.select("document.doc_id", F.coalesce("spans", F.array().cast(f"array<{_SPAN}>")).alias("spans"))
 
 
+def _all_matches(wanted: Callable[[Kind], bool]) -> Column:
+    numbered = enumerate([*KINDS, _SCOPE_END])
+    return F.concat(*(_matches(number, kind) for number, kind in numbered if wanted(kind)))
+
+
 def _matches(number: int, kind: Kind) -> Column:
     """The kind's matches in `text`: the length of each and of the gap before it, and whether it passes the check."""
     found = F.regexp_extract_all("text", F.lit(kind.pattern), 0)

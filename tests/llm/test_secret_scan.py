@@ -25,6 +25,9 @@ LINKED = {
     "host=db\nlogin=ann\npin=1": [("endpoint", "host=db"), ("identifier", "login=ann"), ("password", "pin=1")],
     "user=ann password=madeup1": [("identifier", "user=ann"), ("assign", "password=madeup1")],
     "https://api.example token=madeup1": [("endpoint", "https://api.example"), ("assign", "token=madeup1")],
+    "ann@example.org on 192.0.2.1": [],
+    "ann@example.org pwd=abc": [("identifier", "ann@example.org"), ("password", "pwd=abc")],
+    "192.0.2.1:22 token=madeup1 1.2.3.4.5": [("endpoint", "192.0.2.1:22"), ("assign", "token=madeup1")],
     "db://ann:madeup@example/x": [("endpoint", "db://ann:madeup@example/x"), ("userinfo", "ann:madeup")],
 }
 
