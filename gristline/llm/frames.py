@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristline.functions.draws import uniform
 from gristline.plans.bounds import hint_if_small
 from gristline.plans.lineage import work_folder
 
@@ -28,3 +29,12 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `documents`, with all their columns, whose `doc_id` is not in `unwanted`."""
     ids = hint_if_small(stage(unwanted.select("doc_id").distinct(), "unwanted"))
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
+def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
+    """At most `limit` rows to fit a model on, chosen by the hash of `key`.
+
+    Only a few times that many rows pass the scan, however many partitions the table has.
+    """
+    draw = uniform(*key, seed="sample")
+    return rows.where(draw < 4 * limit / max(rows.count(), 1)).orderBy(draw).limit(limit)

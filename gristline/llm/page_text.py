@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristline.llm.batches import map_column, python_values
+from gristline.llm.frames import bounded_sample, stage
 from gristline.llm.page_tree import Cue, Forest
 from gristline.reporting import log
 
@@ -75,8 +76,9 @@ def sum_product(forest: Forest, potentials: np.ndarray, couplings: np.ndarray) -
 
 
 def sample_pages(pages: DataFrame, max_pages: int) -> DataFrame:
-    """At most `max_pages` pages, chosen by the hash of their `html`, of at most `MAX_TRAINING_PAGE_CHARS` each."""
-    return pages.where(F.length("html") <= MAX_TRAINING_PAGE_CHARS).orderBy(F.xxhash64("html")).limit(max_pages)
+    """At most `max_pages` pages, chosen by hash, of at most `MAX_TRAINING_PAGE_CHARS` each."""
+    sample = bounded_sample(pages, max_pages, *(name for name in ("page_id", "html") if name in pages.columns))
+    return stage(sample.where(F.length("html") <= MAX_TRAINING_PAGE_CHARS), "sampled-pages")
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def fit_page_model(labelled: DataFrame, max_pages: int = 200) -> PageModel:
 
     Without labelled pages, that is the prior.
     """
-    sample = sample_pages(labelled.select("html", "text").dropna(), max_pages).toArrow()
+    sample = sample_pages(labelled.select("html", "text").dropna(), max_pages).toArrow().sort_by("html")
     prior = np.array([*PRIOR_WEIGHTS.values(), *PRIOR_COUPLINGS])
     if not sample.num_rows:
         return _as_model(prior)

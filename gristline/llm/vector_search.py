@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gristline.llm.batches import as_lists, places_in_runs
-from gristline.llm.frames import stage
+from gristline.llm.frames import bounded_sample, stage
 from gristline.plans.bounds import hint_if_small
 
 SLOT_WIDTH = 3.0
@@ -100,7 +100,7 @@ def nearest_neighbors(
         return math.ceil(math.log2(max(count / group_rows, 1)))
 
     finest = _random_hashing(tables, hashes_for(BUCKET_ROWS), hashes_for(cell_rows), dimensions)
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(calibration_queries).toArrow()
+    sample = bounded_sample(queries, calibration_queries, "query_id").toArrow()
     hashing = _calibrated(finest, *_true_neighbors(rows, sample, dimensions, k), recall)
 
     found = stage(_search(rows, queries, hashing, k, cell_rows), "neighbors")
