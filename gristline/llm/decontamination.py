@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gristline.functions.literals import array_literal
 from gristline.llm.frames import document_key, stage, without_documents
 from gristline.plans.bounds import hint_if_small
+from gristline.plans.joins import join_lookup
 
 BITS = 64
 BLOCKS = 6
@@ -63,9 +64,9 @@ def find_leaks(
     matches = _verified(_near_items(_windows(distinct), items, radius), items, shingle_words)
     best = F.struct((-F.col("similarity")).alias("lack"), "place", "size", "hamming")
     matches = matches.where(F.col("similarity") >= min_similarity)
-    matches = matches.groupBy("tile", "item_id").agg(F.min(best).alias("best"))
+    matches = stage(matches.groupBy("tile", "item_id").agg(F.min(best).alias("best")), "leak-matches")
 
-    placed = tiles.select("document.doc_id", "tile", "first_word").join(matches, "tile")
+    placed = join_lookup(tiles.select("document.doc_id", "tile", "first_word"), matches, "tile", "doc_id")
     best = F.col("best").withField("place", F.col("first_word") + F.col("best.place"))
     return placed.groupBy("doc_id", "item_id").agg(F.min(best).alias("best")).select(
         "doc_id",

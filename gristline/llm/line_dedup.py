@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gristline.llm.batches import as_lists, map_column, python_values
 from gristline.llm.frames import document_key, stage
 from gristline.plans.bounds import hint_if_small
+from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import work_folder
 from gristline.plans.parallel import shuffle_width
 from gristline.sources.storage import matching_paths
@@ -106,11 +107,7 @@ class LineIndex:
 
     def strip(self, documents: DataFrame, lines: DataFrame) -> DataFrame:
         """`documents`, whose `line_keys` are `lines`, without the repeated lines; see `drop_repeated_lines`."""
-        # Only one probe per key and salt meets the index, so a line that every document holds crowds no task.
-        salted = lines.withColumn("salt", F.pmod(F.xxhash64("document"), F.lit(self._buckets)))
-        probes = salted.select("key", "salt").distinct()
-        hits = probes.join(self.repeated_keys().hint("merge"), "key", "left_semi")
-        found = salted.join(hits, ["key", "salt"], "left_semi")
+        found = join_lookup(lines, stage(self.repeated_keys(), "repeated-keys"), "key", "document", "left_semi")
         drops = found.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
         drops = hint_if_small(stage(drops, "dropped-lines"))
 
