@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gristline.functions.arrays import argmax, doubles, level_index, level_name, map_matrix
 from gristline.functions.draws import portable_uniform
 from gristline.jobs.motion.samples import AXES, load_samples
-from gristline.ml.estimators import class_label, feature_vector, forest_classifier, with_prediction
+from gristline.ml.estimators import class_label, feature_vector, fit_until_settled, forest_classifier, with_prediction
 from gristline.ml.examples import ExampleShards, as_examples, merge_equal_rows
 from gristline.ml.svm import PairwiseSvm, fit_pairwise_svm
 from gristline.ml.voting import neighbor_votes
@@ -17,7 +17,7 @@ from gristline.operators.relational import once_per_value, union_all
 from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin, work_folder
-from gristline.plans.parallel import map_concurrently, shuffle_width, spread
+from gristline.plans.parallel import concurrently, shuffle_width, spread
 from gristline.reporting import report
 from gristline.sources.logs import append_to_monthly_log, log_entries
 from gristline.sources.models import ModelStore, load_arrays, save_arrays
@@ -31,7 +31,7 @@ _HOLDOUT_TASK = 0
 _FULL_TASK = 1
 
 
-def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
+def activity_classification(spark: SparkSession, tables: str, forest_depth: int = 6) -> DataFrame:
     """Each sample's activity as predicted by an elastic-net logistic baseline and by a random forest."""
     samples = with_holdout(load_samples(spark, tables), "sample_id", TEST_SHARE)
     features = feature_vector(doubles(AXES), len(AXES))
@@ -40,16 +40,15 @@ def activity_classification(spark: SparkSession, tables: str) -> DataFrame:
     activities = distinct_levels(points, "activity")
     training = points.select(features, class_label(level_index("activity", activities), len(activities)), "weight")
 
-    estimators = {
-        "logistic_prediction": LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, weightCol="weight"),
-        "forest_prediction": forest_classifier(trees=100, depth=6, weightCol="weight"),
-    }
-    models = map_concurrently(spark, lambda estimator: estimator.fit(training), estimators.values())
+    baseline = LogisticRegression(regParam=0.3, elasticNetParam=0.8, weightCol="weight", tol=1e-4)
+    forest = forest_classifier(100, forest_depth, weightCol="weight")
+    models = concurrently(spark, lambda: fit_until_settled(baseline, training), lambda: forest.fit(training))
+    names = ["logistic_prediction", "forest_prediction"]
     scored = spread(samples, "sample_id").select("sample_id", "activity", "is_test", features)
-    for name, model in zip(estimators, models):
+    for name, model in zip(names, models):
         scored = with_prediction(model, scored, name).withColumn(name, level_name(name, activities))
     predicted = pin(scored.drop("features"))
-    tested = by_model(predicted.where("is_test"), "activity", estimators)
+    tested = by_model(predicted.where("is_test"), "activity", names)
     report("Activity accuracy on the test rows", accuracy(tested, "activity", "prediction", ["model"]))
     return predicted
 
@@ -96,7 +95,7 @@ def predict_activities(spark: SparkSession, samples: str, models: str, version:
     model = PairwiseSvm.from_arrays(load_arrays(spark, ModelStore(spark, models).path(version)))
     points = read_table(spark, samples, "motion_points").dropna()
     answers = _with_svm_prediction(model, points).select("sample_id", "prediction", "probabilities")
-    entries = pin(log_entries(answers, version, len(AXES)))
+    entries = log_entries(answers, version, len(AXES))
     append_to_monthly_log(entries, log)
     return entries.select(*answers.columns)
 

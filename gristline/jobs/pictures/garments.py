@@ -43,7 +43,7 @@ def garment_component_map(spark: SparkSession, tables: str) -> DataFrame:
     return cells.selectExpr("label", "bin_a AS pc1_bin", "bin_b AS pc2_bin", "n")
 
 
-def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+def garment_component_classifiers(spark: SparkSession, tables: str, forest_depth: int = 8) -> DataFrame:
     """Each picture's class as predicted from 25 principal components by a forest and by a kernel classifier."""
     pictures = with_holdout(load_garments(spark, tables), "path", 1 / 7)
     components = PrincipalComponents.of(moments(pictures.where("NOT is_test"), "pixels", GARMENT_PIXELS))
@@ -61,7 +61,7 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
 
     labelled = training.select(features, class_label(index, len(classes)), "weight")
     kernel, forest = concurrently(
-        spark, fit_kernel, lambda: forest_classifier(50, depth=8, weightCol="weight").fit(labelled)
+        spark, fit_kernel, lambda: forest_classifier(50, forest_depth, weightCol="weight").fit(labelled)
     )
     return with_prediction(forest, reduced.select("*", features)).select(
         "path",
@@ -72,7 +72,7 @@ def garment_component_classifiers(spark: SparkSession, tables: str) -> DataFrame
     )
 
 
-def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFrame:
+def classify_sparse_lines(spark: SparkSession, lines: str, width: int, forest_depth: int = 7) -> DataFrame:
     """Train a forest on 70% of some labelled sparse text lines, and count per label how it does on the rest."""
     keyed = with_copy_number(read_sparse_text(spark, lines, width).toDF("number", "raw"))
     rows = pin(with_holdout(keyed, keyed.columns, 0.3))
@@ -83,7 +83,7 @@ def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFr
         lambda: VectorIndexer(inputCol="raw", outputCol="features", maxCategories=MAX_CATEGORIES).fit(rows),
     )
     restore = IndexToString(inputCol="prediction", outputCol="predicted_number", labels=labels.labels)
-    pipeline = Pipeline(stages=[labels, slots, forest_classifier(trees=10, depth=7), restore])
+    pipeline = Pipeline(stages=[labels, slots, forest_classifier(10, forest_depth), restore])
     return pipeline.fit(training).transform(rows).groupBy("number").agg(
         F.expr("count(*) AS n_rows"),
         F.sum(F.size(F.unwrap_udt("raw")["indices"])).alias("n_entries"),
@@ -92,11 +92,11 @@ def classify_sparse_lines(spark: SparkSession, lines: str, width: int) -> DataFr
     )
 
 
-def sparse_vector_forest(spark: SparkSession, tables: str) -> DataFrame:
+def sparse_vector_forest(spark: SparkSession, tables: str, forest_depth: int = 7) -> DataFrame:
     """Per class, how a forest does on the garment pictures after they were exported as sparse text lines."""
     pictures = load_garments(spark, tables)
     lines = work_folder(spark, "sparse-garments")
     classes = distinct_levels(pictures, "label")
     write_sparse_text(pictures.withColumn("number", level_index("label", classes)), "number", "pixels", lines)
-    counts = classify_sparse_lines(spark, lines, GARMENT_PIXELS)
+    counts = classify_sparse_lines(spark, lines, GARMENT_PIXELS, forest_depth)
     return counts.select(level_name("number", classes).alias("label"), *counts.columns[1:])

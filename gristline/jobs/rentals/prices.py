@@ -81,7 +81,7 @@ def price_ridge_holdout(spark: SparkSession, tables: str) -> DataFrame:
     return predicted
 
 
-def price_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
+def price_feature_selection(spark: SparkSession, tables: str, forest_depth: int = 5) -> DataFrame:
     """Each polynomial feature's F score for price, the ten best, and how well a forest on those ten predicts."""
     rooms = PricedRooms(spark, tables)
     split = with_holdout(rooms.rows, "room_id", 0.25)
@@ -92,7 +92,7 @@ def price_feature_selection(spark: SparkSession, tables: str) -> DataFrame:
     selected = sorted(rooms.terms, key=lambda term: np.nan_to_num(-in_training[term], nan=1))[:SELECTED_FEATURES]
 
     examples = split.select("is_test", F.col("price").alias("label"), feature_vector(doubles(selected), len(selected)))
-    forest = forest_regressor(trees=20, depth=5, minInstancesPerNode=20).fit(training_rows(examples))
+    forest = forest_regressor(20, forest_depth, minInstancesPerNode=20).fit(training_rows(examples))
     test_r2 = regression_errors(forest.transform(examples.where("is_test")), "label", "prediction").first().r2
     lines = [
         (term, score if np.isfinite(score) else None, term in selected, test_r2) for term, score in overall.items()

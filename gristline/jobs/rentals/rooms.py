@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.numbers import signed_log
-from gristline.operators.cleaning import empty_columns, require_unique
+from gristline.operators.cleaning import drop_empty_columns, require_unique
 from gristline.operators.ordering import latest_per_key
 from gristline.operators.relational import join_aggregate
 from gristline.plans.lineage import pin
@@ -31,9 +31,9 @@ def merge_room_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     A room counts as complete if it has a value in every column that any snapshot fills, its name aside.
     """
     listings = read_table(spark, snapshots, "listings")
-    unused = empty_columns(listings)
-    log.info("Columns that are null throughout and dropped: %s", unused)
-    required = [name for name in listings.columns if name not in (*unused, *OPTIONAL_COLUMNS)]
+    filled = drop_empty_columns(listings).columns
+    log.info("Columns that are null throughout and dropped: %s", sorted(set(listings.columns) - set(filled)))
+    required = [name for name in filled if name not in OPTIONAL_COLUMNS]
     complete = current_rooms(listings).dropna(subset=required)
     rooms = pin(
         join_aggregate(complete, listings, ["room_id"], F.expr("count(*) AS n_snapshots")).select(

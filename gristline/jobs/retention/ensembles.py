@@ -11,9 +11,9 @@ from gristline.ml.bagging import Bags
 from gristline.ml.encoding import fit_encoding
 from gristline.ml.examples import all_scores, as_examples, score_by_setting
 from gristline.ml.fitting import fit_models
-from gristline.ml.grid_trees import TreeSpec
 from gristline.ml.linear import GaussianKernel, LinearSpec
 from gristline.ml.studies import Study, learning_curve_roles, two_class_scores
+from gristline.ml.trees import TreeSpec
 from gristline.ml.voting import neighbor_votes
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
@@ -37,7 +37,8 @@ def ensemble_learning_curves(spark: SparkSession, tables: str) -> DataFrame:
     rows = pin(labelled_requests(spark, tables, *CHURN_INPUTS.columns))
     roles = learning_curve_roles("unique_id", SPLITS, TEST_SHARE, [percent / 100 for percent in TRAIN_PERCENTS])
     study = Study(rows, CHURN_INPUTS, "y_true", roles)
-    scored = score_by_setting(study.examples, study.fit(list(CURVE_MODELS.values())))
+    examples = study.training.selectExpr("*", "true AS is_train").union(study.held_out.selectExpr("*", "false"))
+    scored = score_by_setting(examples, study.fit(list(CURVE_MODELS.values())))
     curves = (
         two_class_scores(scored, by=["is_train"])
         .groupBy("setting", F.expr(f"task % {len(TRAIN_PERCENTS)} AS step"))
@@ -69,11 +70,11 @@ def bagged_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     bags = Bags.draw(MEMBERS, len(encoding.names), np.random.default_rng(0))
     drawn = pin(bags.training_rows(encoded.where("NOT is_test").withColumnRenamed("y_true", "label"), "unique_id"))
     asked = bags.views(encoded.where("is_test").select("unique_id", "features"))
-    specs = [TreeSpec("tree", depth=8), LinearSpec("hinge", design=GaussianKernel(1 / bags.features_per_member))]
+    specs = [TreeSpec("tree"), LinearSpec("hinge", design=GaussianKernel(1 / bags.features_per_member))]
     shares, models = concurrently(
         spark,
         lambda: _neighbor_shares(asked, drawn),
-        lambda: fit_models(pin(as_examples(drawn, "features", "label", "task")), encoding.layout, specs),
+        lambda: fit_models(pin(as_examples(drawn, "features", "label", "task")), specs),
     )
 
     members = asked.withColumn("scores", all_scores(models)).join(shares, ["features", "task"])

@@ -12,9 +12,6 @@ from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
 
 UNSCALED_INPUTS = Inputs(CHURN_INPUTS.numeric, CHURN_INPUTS.categorical, standardise=False)
-MIN_LEAF_ROWS = 100
-# Deep enough to capture the churn, shallow enough for a person to read.
-RULE_DEPTH = 6
 
 
 def _encoded_requests(spark: SparkSession, tables: str) -> tuple[DataFrame, Encoding]:
@@ -23,10 +20,10 @@ def _encoded_requests(spark: SparkSession, tables: str) -> tuple[DataFrame, Enco
     return rows.select(feature_vector(encoding.features(), len(encoding.names)), class_label("y_true")), encoding
 
 
-def churn_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
+def churn_tree_rules(spark: SparkSession, tables: str, min_leaf: int = 100) -> DataFrame:
     """One decision tree's leaves as SQL conditions, each with its requests and how many of them churned."""
     training, encoding = _encoded_requests(spark, tables)
-    tree = decision_tree(MIN_LEAF_ROWS, RULE_DEPTH, leafCol="leaf").fit(training)
+    tree = decision_tree(min_leaf, leafCol="leaf").fit(training)
     rules = literal_table(spark, enumerate(TreeRules.of(spark, tree, encoding).leaf_rules()), "leaf int, rule string")
     counts = F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_churned")
     leaves = tree.transform(training).groupBy(F.expr("int(leaf) AS leaf")).agg(*counts)

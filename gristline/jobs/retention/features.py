@@ -8,7 +8,7 @@ from gristline.functions.arrays import level_index, level_name
 from gristline.functions.draws import uniform
 from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, logged_requests
 from gristline.ml.encoding import Encoding, Inputs, fit_encoding
-from gristline.ml.estimators import class_label, feature_vector, logistic_regression, with_prediction
+from gristline.ml.estimators import class_label, feature_vector, fit_until_settled, logistic_regression, with_prediction
 from gristline.ml.examples import merge_equal_rows
 from gristline.operators.metrics import accuracy
 from gristline.plans.bounds import fetch_rows, literal_table
@@ -62,9 +62,9 @@ def _with_guessed_countries(requests: DataFrame) -> DataFrame:
     training = pin(merge_equal_rows(known, "country", *COUNTRY_CLUES.columns).select(features, label, "weight"))
 
     def fit(strength: float) -> Model:
-        estimator = logistic_regression(strength, sum(sizes.values()), weightCol="weight", maxIter=30, tol=1e-4)
+        estimator = logistic_regression(strength, sum(sizes.values()), weightCol="weight", tol=1e-4)
         # The encoding standardises only the numbers. This puts the indicators on the same footing.
-        return estimator.setStandardization(True).fit(training)
+        return fit_until_settled(estimator.setStandardization(True), training)
 
     names = [f"guess{copy}" for copy in range(len(IMPUTATION_STRENGTHS))]
     guessed = requests.select("*", features)

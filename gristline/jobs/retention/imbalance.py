@@ -30,7 +30,7 @@ def resampling_comparison(spark: SparkSession, tables: str) -> DataFrame:
     }
     tasks = union_all(variant.withColumn("task", F.lit(task)) for task, variant in enumerate(variants.values()))
     examples = pin(as_examples(tasks, "features", "y_true", "task"))
-    models = fit_models(examples, encoding.layout, [LinearSpec("logistic")])
+    models = fit_models(examples, [LinearSpec("logistic")])
 
     predictions = {
         f"{name}_prediction": (model_score(model, "features") > 0.5).cast("int")

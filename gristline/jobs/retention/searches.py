@@ -5,9 +5,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 
 from gristline.jobs.request_log import CHURN_INPUTS, split_requests
-from gristline.ml.grid_trees import TreeSpec
 from gristline.ml.networks import NetworkSpec
 from gristline.ml.studies import Study, cross_validation_roles, search_results, settings_table, two_class_scores
+from gristline.ml.trees import TreeSpec
 from gristline.operators.metrics import roc_auc
 from gristline.operators.sampling import with_folds
 from gristline.plans.lineage import pin
@@ -48,7 +48,7 @@ def churn_network_search(spark: SparkSession, tables: str) -> DataFrame:
     rows = split_requests(spark, tables, TEST_SHARE, NETWORK_FOLDS)
     study = Study(rows, CHURN_INPUTS, "y_true", cross_validation_roles(NETWORK_FOLDS))
     specs = [
-        NetworkSpec(hidden, outputs=2, epochs=4, activation=activation, l2=1e-5, batch=128)
+        NetworkSpec(hidden, outputs=2, activation=activation, l2=1e-5, batch=128)
         for activation, hidden in itertools.product(ACTIVATIONS, HIDDEN_LAYERS)
     ]
     scores = two_class_scores(study.test(specs))

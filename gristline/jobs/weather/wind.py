@@ -5,10 +5,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from gristline.functions.arrays import doubles
 from gristline.functions.numbers import band, unit_length, weighted_score
 from gristline.jobs.weather.observations import weather_clean
-from gristline.ml.encoding import Layout
-from gristline.ml.estimators import class_label, feature_vector, forest_classifier, logistic_regression, with_prediction
-from gristline.ml.examples import as_examples, model_score
-from gristline.ml.grid_trees import TreeSpec, fit_trees
+from gristline.ml.estimators import (
+    boosted_classifier,
+    boosted_regressor,
+    class_label,
+    compacted,
+    feature_vector,
+    fit_until_settled,
+    forest_classifier,
+    logistic_regression,
+    with_prediction,
+)
 from gristline.ml.moments import least_squares, moments
 from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import accuracy, by_model, regression_errors
@@ -22,23 +29,18 @@ SPEED_FEATURES = ("wind_direction", "elevation", "station_pressure")
 BASIC_DIRECTION_FEATURES = ("wind_speed", "temp_c")
 DIRECTION_FEATURES = (*BASIC_DIRECTION_FEATURES, "elevation", "station_pressure", "pressure_tendency", "precip")
 SOUTH = 180
+BOOSTING_ROUNDS = 100
 
 
 def _observations(spark: SparkSession, tables: str) -> DataFrame:
     return with_holdout(weather_clean(spark, tables).dropna(subset=["elevation"]), "obs_id", TEST_SHARE)
 
 
-def _boosted_score(training: DataFrame, features: tuple[str, ...], label: str, kind: str) -> Column:
-    examples = pin(as_examples(training, doubles(features), label))
-    (model,) = fit_trees(examples, Layout(len(features)), [TreeSpec(kind, depth=4, trees=100)])[0]
-    return model_score(model, doubles(features))
-
-
-def wind_speed_regression(spark: SparkSession, tables: str) -> DataFrame:
+def wind_speed_regression(spark: SparkSession, tables: str, boosted_depth: int = 3) -> DataFrame:
     """Each observation's wind speed as predicted by a linear baseline and by boosted trees."""
     shares = dict(zip((f"{name}_share" for name in SPEED_FEATURES), unit_length(SPEED_FEATURES)))
     observations = pin(_observations(spark, tables).select("obs_id", "wind_speed", "is_test", *SPEED_FEATURES))
-    rows = observations.withColumns(shares)
+    rows = observations.withColumns(shares).select("*", feature_vector(doubles(SPEED_FEATURES), len(SPEED_FEATURES)))
     training = training_rows(rows)
 
     def linear_score() -> Column:
@@ -46,17 +48,19 @@ def wind_speed_regression(spark: SparkSession, tables: str) -> DataFrame:
         coefficients, intercept = least_squares(stats, range(len(shares)), target=len(shares))
         return weighted_score(dict(zip(shares, coefficients)), intercept)
 
-    linear, boosted = concurrently(
-        spark, linear_score, lambda: _boosted_score(training, SPEED_FEATURES, "wind_speed", "boosted_regression")
-    )
-    predictions = {"linear_prediction": linear, "boosted_prediction": boosted}
-    predicted = pin(rows.withColumns(predictions).select("obs_id", "wind_speed", "is_test", *predictions))
+    boosting = boosted_regressor(BOOSTING_ROUNDS, boosted_depth, labelCol="wind_speed")
+    linear, boosted = concurrently(spark, linear_score, lambda: boosting.fit(compacted(training)))
+    scored = with_prediction(boosted, rows.withColumn("linear_prediction", linear), "boosted_prediction")
+    predictions = ["linear_prediction", "boosted_prediction"]
+    predicted = pin(scored.select("obs_id", "wind_speed", "is_test", *predictions))
     tested = by_model(predicted.where("is_test"), "wind_speed", predictions)
     report("Wind speed errors on the test rows", regression_errors(tested, "wind_speed", "prediction", ["model"]))
     return predicted
 
 
-def wind_direction_classification(spark: SparkSession, tables: str) -> DataFrame:
+def wind_direction_classification(
+    spark: SparkSession, tables: str, forest_depth: int = 5, boosted_depth: int = 3
+) -> DataFrame:
     """Whether the wind comes from the eastern (0) or western (1) half, as predicted by three classifiers."""
     observations = _observations(spark, tables).where("wind_direction >= 0")
     half = band("wind_direction", [SOUTH], closed="left").alias("half")
@@ -67,12 +71,12 @@ def wind_direction_classification(spark: SparkSession, tables: str) -> DataFrame
 
     logistic, forest, boosted = concurrently(
         spark,
-        lambda: logistic_regression(c=1.0, n_rows=training.count()).fit(training.select("label", basic)),
-        lambda: forest_classifier(trees=10, depth=5).fit(training.select("label", full)),
-        lambda: _boosted_score(training, DIRECTION_FEATURES, "half", "boosted"),
+        lambda: fit_until_settled(logistic_regression(1.0, training.count()), training.select("label", basic)),
+        lambda: forest_classifier(10, forest_depth).fit(training.select("label", full)),
+        lambda: boosted_classifier(BOOSTING_ROUNDS, boosted_depth).fit(compacted(training).select("label", full)),
     )
     scored = with_prediction(logistic, rows.select("*", basic), "logistic").drop("features")
-    scored = with_prediction(forest, scored.select("*", full), "forest").withColumn("boosted", boosted > 0.5)
+    scored = with_prediction(boosted, with_prediction(forest, scored.select("*", full), "forest"), "boosted")
     verdicts = (f"int({model}) AS {model}_prediction" for model in ("logistic", "forest", "boosted"))
     predicted = pin(scored.selectExpr("obs_id", "half AS label", "is_test", *verdicts))
     tested = by_model(predicted.where("is_test"), "label", predicted.columns[3:])

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from gristline.ml.convergence import MAX_PASSES, warn_unsettled
 from gristline.ml.examples import Block, ExampleShards, Sums
 from gristline.ml.linear import with_intercept
 
 # A task and a number of clusters.
 Run = tuple[int, int]
 
-MAX_PASSES = 100
 SAMPLE_STEPS = 20
 RESTARTS = 4
 TOLERANCE = 1e-3
@@ -163,4 +163,6 @@ def fit_clusters(shards: ExampleShards, method: str, runs: Sequence[Run], seed:
             models[run], settled = models[run].improved(sums, samples[run[0]])
             if settled:
                 moving.remove(run)
+    if moving:
+        warn_unsettled(f"{len(moving)} of {len(models)} clusterings")
     return models

@@ -1,19 +1,23 @@
 """Filling, scaling and dummy coding: fitted on training rows, then applied unchanged to any rows."""
 
 import itertools
+import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import one_hot
+from gristline.functions.dates import THURSDAY
 from gristline.functions.literals import literal, quoted
-from gristline.plans.bounds import MAX_LEVELS, fetch_rows, literal_table
+from gristline.operators.cleaning import unique_names
+from gristline.operators.quantiles import distribution, quantile
+from gristline.plans.bounds import MAX_LEVELS, fetch_rows
 from gristline.plans.parallel import concurrently
 
 MISSING = "missing"
@@ -21,55 +25,76 @@ MISSING = "missing"
 
 @dataclass(frozen=True)
 class Inputs:
-    """A model's input columns. Null numbers take the training mean, and null text is the level 'missing'."""
+    """A model's input columns, and how to encode them.
+
+    Null numbers take the training 'mean' or exact 'median', as `fill` says, and null text is the level 'missing'.
+    Each of `dates` gives two numbers: its weekday, with Monday 0, and a flag for Friday to Sunday. `drop_first` leaves
+    out the indicator of each text's first level. `standardise` divides the numbers by their deviation with `ddof`
+    degrees of freedom less, after subtracting their mean if `centre`; `scale_indicators` extends that to indicators.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    dates: tuple[str, ...] = ()
+    fill: str = "mean"
+    drop_first: bool = False
     standardise: bool = True
+    centre: bool = True
+    ddof: int = 0
+    scale_indicators: bool = False
+
+    def __post_init__(self):
+        if self.fill not in ("mean", "median"):
+            raise ValueError(f"Gaps are filled with the 'mean' or the 'median', not {self.fill!r}.")
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.numeric + self.categorical
-
-
-class Layout(NamedTuple):
-    """What a feature vector holds: so many numbers, then a family of indicators for each count in `levels`."""
+        return self.numeric + self.categorical + self.dates
 
-    numbers: int
-    levels: tuple[int, ...] = ()
+    @property
+    def numbers(self) -> dict[str, str]:
+        """The SQL of each numeric feature by name, before filling and scaling."""
+        numbers = {column: f"double({quoted(column)})" for column in self.numeric}
+        for column in self.dates:
+            numbers[f"{column}_weekday"] = f"double(weekday({quoted(column)}))"
+            numbers[f"{column}_is_weekend"] = f"double(weekday({quoted(column)}) > {THURSDAY})"
+        return numbers
 
 
 def _level(column: str) -> str:
     return f"coalesce(string({quoted(column)}), '{MISSING}')"
 
 
-def _number(column: str, mean: str, scale: str, standardise: bool) -> str:
-    value = f"double({quoted(column)})"
-    return f"coalesce(({value} - {mean}) / {scale}, 0D)" if standardise else f"coalesce({value}, {mean}, 0D)"
-
-
 @dataclass(frozen=True)
 class Encoding:
     """Fitted inputs. Levels are in code point order, and a value unseen in training gives all zeros."""
 
     inputs: Inputs
+    fills: Mapping[str, float | None]
     means: Mapping[str, float | None]
     scales: Mapping[str, float]
     levels: Mapping[str, Sequence[str]]
 
+    @classmethod
+    def unfitted(cls, inputs: Inputs) -> "Encoding":
+        """What is left without training rows: standardised numbers become 0, and there are no levels."""
+        unknown = dict.fromkeys(inputs.numbers)
+        return cls(inputs, unknown, unknown, dict.fromkeys(unknown, 1.0), dict.fromkeys(inputs.categorical, ()))
+
     @property
-    def names(self) -> list[str]:
-        """The features in order: each number, then `column=level` for each level."""
-        indicators = (f"{column}={level}" for column, levels in self.levels.items() for level in levels)
-        return [*self.inputs.numeric, *indicators]
+    def raw(self) -> dict[str, str]:
+        """The SQL of each feature by name, before filling and scaling."""
+        pairs = ((column, level) for column, levels in self.levels.items() for level in levels)
+        return self.inputs.numbers | {f"{c}={level}": f"double({_level(c)} = {literal(level)})" for c, level in pairs}
 
     @property
-    def layout(self) -> Layout:
-        return Layout(len(self.inputs.numeric), tuple(map(len, self.levels.values())))
+    def names(self) -> list[str]:
+        """The features in order: each number, then `column=level` for each level."""
+        return list(self.raw)
 
-    def number(self, column: str) -> Column:
-        """A numeric input, filled and, if asked for, standardised."""
-        return F.expr(self._expressions()[self.inputs.numeric.index(column)])
+    def number(self, name: str) -> Column:
+        """A numeric feature, filled and, if asked for, standardised."""
+        return F.expr(self._expression(name, self.inputs.numbers[name]))
 
     def flags(self, column: str) -> Column:
         """The indicators of a categorical input."""
@@ -77,7 +102,7 @@ class Encoding:
 
     def columns(self) -> list[Column]:
         """One column per feature, under its name."""
-        return [F.expr(sql).alias(name) for sql, name in zip(self._expressions(), self.names)]
+        return [F.expr(sql).alias(name) for sql, name in zip(self._expressions(), unique_names(self.names))]
 
     def features(self) -> Column:
         """All features as one `array<double>`."""
@@ -90,71 +115,91 @@ class Encoding:
         encode = SQLTransformer(statement=f"SELECT *, {encoded} FROM __THIS__")
         return PipelineModel([encode, VectorAssembler(inputCols=slots, outputCol=output)])
 
+    def on_matrix(self, names: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
+        """The same for a matrix of the `raw` features `names`, with NaN for null, for use inside a pass."""
+        slots = [names.index(name) for name in self.names]
+        fills, centres, scales = np.array([self._constants(name) for name in self.names], float).reshape(-1, 3).T
+        return lambda x: np.nan_to_num((np.where(np.isnan(x[:, slots]), fills, x[:, slots]) - centres) / scales)
+
+    def _constants(self, name: str) -> tuple[float | None, float | None, float]:
+        """What fills a feature's gaps, what is subtracted from it, and what it is divided by."""
+        if not self.inputs.standardise or name not in self.scales:
+            return self.fills.get(name), 0.0, 1.0
+        return self.fills.get(name), self.means[name] if self.inputs.centre else 0.0, self.scales[name]
+
+    def _expression(self, name: str, raw: str) -> str:
+        fill, centre, scale = map(literal, self._constants(name))
+        return f"coalesce((coalesce({raw}, {fill}) - {centre}) / {scale}, 0D)" if name in self.scales else raw
+
     def _expressions(self) -> list[str]:
-        numbers = [
-            _number(column, literal(self.means[column]), literal(self.scales[column]), self.inputs.standardise)
-            for column in self.inputs.numeric
-        ]
-        pairs = ((column, level) for column, levels in self.levels.items() for level in levels)
-        return numbers + [f"double({_level(column)} = {literal(level)})" for column, level in pairs]
+        return [self._expression(name, raw) for name, raw in self.raw.items()]
 
 
-def _mean_and_scale(column: str, weight: str | None) -> Column:
-    """The mean, and the population deviation once nulls have been filled with it; 1 for a constant."""
-    x, w = f"double({quoted(column)})", weight or "1"
-    mean = f"sum({w} * {x}) / sum(IF({x} IS NULL, NULL, {w}))"
+def _summary(x: str, weight: str | None) -> Column:
+    """How much of a number is `known`, and the `mean` and summed `squares` of that; no squares for a constant."""
+    w = weight or "1"
+    known = f"sum(IF({x} IS NULL, 0, {w}))"
+    mean = f"try_divide(sum({w} * {x}), {known})"
     squares = f"sum({w} * {x} * {x}) - sum({w} * {x}) * {mean}" if weight else f"var_pop({x}) * count({x})"
-    return F.expr(f"array({mean}, IF(min({x}) < max({x}) AND {squares} > 0, sqrt(({squares}) / sum({w})), 1D))")
+    return F.expr(f"struct({known} AS known, {mean} AS mean, IF(min({x}) < max({x}), {squares}, 0D) AS squares)")
+
+
+def _fitted(inputs: Inputs, size: float, numbers: Sequence[Row], medians: Mapping, counts: Mapping) -> Encoding:
+    """One task's encoding from its sums. `medians` and the `counts` of levels go by the position of their input."""
+
+    def deviation(squares: float) -> float:
+        return math.sqrt(squares / (size - inputs.ddof)) if squares > 0 and size > inputs.ddof else 1.0
+
+    fills, means, scales, levels = {}, {}, {}, {}
+    for position, (name, (known, mean, squares)) in enumerate(zip(inputs.numbers, numbers)):
+        fills[name], means[name], scales[name] = medians.get(position, mean), mean, 1.0
+        if squares > 0:
+            gap, filled_share = fills[name] - mean, 1 - known / size
+            means[name], scales[name] = mean + filled_share * gap, deviation(squares + known * filled_share * gap**2)
+    for position, column in enumerate(inputs.categorical):
+        kept = dict(sorted(counts[position].items())[inputs.drop_first :])
+        levels[column] = list(kept)
+        if inputs.scale_indicators:
+            means |= {f"{column}={level}": count / size for level, count in kept.items()}
+            scales |= {f"{column}={level}": deviation(count * (1 - count / size)) for level, count in kept.items()}
+    return Encoding(inputs, fills, means, scales, levels)
 
 
 def fit_encodings(training: DataFrame, inputs: Inputs, weight: str | None = None) -> dict[int, Encoding]:
-    """One encoding for each `task` of the training rows."""
+    """One encoding for each `task` of the training rows. `weight` names a column that counts equal rows."""
+    size = F.expr(f"sum({weight or 1})")
+
+    def by_position(expressions: Sequence[str]) -> DataFrame:
+        return training.selectExpr("task", f"{weight or 1} AS weight", f"posexplode(array({', '.join(expressions)}))")
+
+    def fit_numbers() -> list[Row]:
+        summaries = (_summary(number, weight) for number in inputs.numbers.values())
+        return fetch_rows(training.groupBy("task").agg(size, *summaries), "tasks")
 
-    def fit_numbers() -> list:
-        summaries = (_mean_and_scale(column, weight) for column in inputs.numeric)
-        return fetch_rows(training.groupBy("task").agg(F.array(*summaries)), "tasks")
+    def fit_medians() -> list[Row]:
+        if inputs.fill != "median" or not inputs.numbers:
+            return []
+        values = distribution(by_position(list(inputs.numbers.values())), "col", ["task", "pos"], "weight")
+        return fetch_rows(values.groupBy("task", "pos").agg(quantile(0.5)), "medians", 10 * MAX_LEVELS)
 
-    def fit_levels() -> list:
+    def fit_levels() -> list[Row]:
         if not inputs.categorical:
             return []
-        levels = training.selectExpr("task", f"posexplode(array({', '.join(map(_level, inputs.categorical))}))")
-        return fetch_rows(levels.distinct(), "levels of categorical inputs", 10 * MAX_LEVELS)
+        levels = by_position(list(map(_level, inputs.categorical))).groupBy("task", "pos", "col").sum("weight")
+        return fetch_rows(levels, "levels of categorical inputs", 10 * MAX_LEVELS)
 
-    numbers, found = concurrently(training.sparkSession, fit_numbers, fit_levels)
-    levels = defaultdict(list)
-    for task, position, level in sorted(found):
-        levels[task, inputs.categorical[position]].append(level)
-    return {
-        task: Encoding(
-            inputs,
-            means={column: mean for column, (mean, _) in zip(inputs.numeric, summaries)},
-            scales={column: scale for column, (_, scale) in zip(inputs.numeric, summaries)},
-            levels={column: levels[task, column] for column in inputs.categorical},
-        )
-        for task, summaries in numbers
-    }
+    numbers, middles, levels = concurrently(training.sparkSession, fit_numbers, fit_medians, fit_levels)
+    medians, counts = defaultdict(dict), defaultdict(lambda: defaultdict(dict))
+    for task, position, median in middles:
+        medians[task][position] = median
+    for task, position, level, count in levels:
+        counts[task][position][level] = count
+    return {task: _fitted(inputs, total, own, medians[task], counts[task]) for task, total, *own in numbers}
 
 
 def fit_encoding(training: DataFrame, inputs: Inputs) -> Encoding:
-    """The encoding of one set of training rows. Without any, numbers become 0 and there are no levels."""
-    unfitted = Encoding(
-        inputs, dict.fromkeys(inputs.numeric), dict.fromkeys(inputs.numeric, 1.0), dict.fromkeys(inputs.categorical, ())
-    )
-    return fit_encodings(training.withColumn("task", F.lit(0)), inputs).get(0, unfitted)
-
-
-def encode_tasks(rows: DataFrame, inputs: Inputs, encodings: Mapping[int, Encoding]) -> DataFrame:
-    """Add `features`, each row under the encoding of its `task`. Rows of tasks without one are left out."""
-    fitted = literal_table(
-        rows.sparkSession,
-        [(task, *(list(part.values()) for part in (e.means, e.scales, e.levels))) for task, e in encodings.items()],
-        "task int, _means array<double>, _scales array<double>, _levels array<array<string>>",
-    )
-    numbers = (_number(c, f"_means[{i}]", f"_scales[{i}]", inputs.standardise) for i, c in enumerate(inputs.numeric))
-    flags = (f"transform(_levels[{i}], l -> double(l = {_level(c)}))" for i, c in enumerate(inputs.categorical))
-    parts = [f"CAST(array({', '.join(numbers)}) AS array<double>)", *flags]
-    features = f"concat({', '.join(parts)}) AS features"
-    return rows.join(fitted, "task").selectExpr("* EXCEPT (_means, _scales, _levels)", features)
+    """The encoding of one set of training rows."""
+    return fit_encodings(training.withColumn("task", F.lit(0)), inputs).get(0, Encoding.unfitted(inputs))
 
 
 def polynomial_terms(columns: Sequence[str], degree: int = 2) -> dict[str, Column]:

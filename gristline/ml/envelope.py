@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gristline.functions.numbers import weighted_score
+from gristline.ml.convergence import MAX_PASSES, warn_unsettled
 from gristline.ml.examples import Block, ExampleShards, Sums
 from gristline.ml.linear import with_intercept
 
 BANDS = 4096
 BANDS_PER_E_FOLD = 128
-MAX_STEPS = 30
 TOLERANCE = 1e-3
 
 
@@ -69,13 +69,14 @@ class Envelope:
 
 def _concentrate(envelope: Envelope, bands_under: Callable[[Envelope], np.ndarray], share: float) -> Envelope:
     """Take concentration steps until the volume settles, or until the next one would collapse it."""
-    for _ in range(MAX_STEPS):
+    for _ in range(MAX_PASSES):
         previous = envelope
         envelope = envelope.refitted(bands_under(envelope), share)
         if envelope.is_singular:
             return previous
         if abs(previous.log_volume - envelope.log_volume) < TOLERANCE:
-            break
+            return envelope
+    warn_unsettled("The robust envelope")
     return envelope
 
 

@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 
 from gristline.functions.arrays import vector_element
 from gristline.functions.literals import ColumnOrName, as_column
+from gristline.ml import convergence
 
 SEED = 0
+# The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
+BOOSTING_BINS = 256
 MIN_ROWS_PER_PARTITION = 20_000
 
 
@@ -38,11 +41,20 @@ def class_label(index: ColumnOrName, classes: int = 2) -> Column:
 def compacted(training: DataFrame) -> DataFrame:
     """Pinned training rows in no more partitions than their number warrants.
 
-    In every iteration of a linear model, each partition sends a whole gradient, however few rows it holds.
+    In every iteration, each partition sends a whole gradient or histogram, however few rows it holds.
     """
     return training.coalesce(1 + training.count() // MIN_ROWS_PER_PARTITION)
 
 
+def fit_until_settled(estimator: LogisticRegression | LinearSVC, training: DataFrame) -> Model:
+    """Fit a linear model until it meets its tolerance, with a warning if it never does."""
+    model = estimator.setMaxIter(convergence.MAX_PASSES).fit(training)
+    summary = model.summary() if isinstance(estimator, LinearSVC) else model.summary
+    if summary.totalIterations >= convergence.MAX_PASSES:
+        convergence.warn_unsettled(type(estimator).__name__)
+    return model
+
+
 def logistic_regression(c: float, n_rows: float, **settings) -> LogisticRegression:
     """Two-class or multinomial logistic regression with an inverse penalty `c`."""
     return LogisticRegression(regParam=1 / (c * max(n_rows, 1)), standardization=False, **settings)
@@ -70,12 +82,12 @@ def forest_regressor(trees: int, depth: int, **settings) -> RandomForestRegresso
 
 def boosted_classifier(trees: int, depth: int, rate: float = 0.1, **settings) -> GBTClassifier:
     """Gradient-boosted trees for two classes, on any number of features."""
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=SEED, **settings)
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=BOOSTING_BINS, seed=SEED, **settings)
 
 
 def boosted_regressor(trees: int, depth: int, rate: float = 0.1, **settings) -> GBTRegressor:
     """Gradient-boosted trees for a number, on any number of features."""
-    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, seed=SEED, **settings)
+    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=BOOSTING_BINS, seed=SEED, **settings)
 
 
 def _with_output(model: Model, rows: DataFrame, wanted: str, name: str) -> DataFrame:

@@ -5,14 +5,16 @@ within a task), `label` and `weight`. Equal rows are merged into one with their
 shrinks large inputs and keeps a heap of copies from landing in one partition.
 """
 
+import functools
 import math
-import pickle
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+import operator
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from gristline.functions.draws import uniform
 from gristline.functions.literals import ColumnOrName, as_column, literal
 from gristline.plans.bounds import fetch_rows
 from gristline.plans.lineage import pin
-from gristline.plans.parallel import cores, tree_reduce
+from gristline.plans.parallel import cores, pack_partitions, tree_reduce, unpacked
 
 Sums = dict[Hashable, np.ndarray]
 # The features, labels and weights of one task.
@@ -46,6 +48,21 @@ class TaskSize(NamedTuple):
     mean_label: float
 
 
+class SharedExamples(NamedTuple):
+    """Rows that are stored once and serve many tasks, with `features`, `label` and one of `weights` for each task.
+
+    `view(task, features)` gives the features as that task sees them. A row of weight 0 takes no part in a task.
+    """
+
+    rows: DataFrame
+    view: Callable[[int, np.ndarray], np.ndarray]
+
+    def by_task(self) -> DataFrame:
+        """The examples table that the rows stand for, made on the fly."""
+        repeated = self.rows.selectExpr("* EXCEPT (weights)", "posexplode_outer(weights) AS (task, weight)")
+        return repeated.where("weight > 0").withColumn("features", map_tasks(self.view))
+
+
 def merge_equal_rows(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The different combinations of `columns`, each with the `weight` of its rows, which is 1 if absent."""
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
@@ -84,7 +101,7 @@ def _content() -> list[Column]:
 
 
 def sample_by_task(examples: DataFrame, sizes: Mapping[int, TaskSize], size: int = 1000) -> dict[int, Block]:
-    """A weighted sample of at most about 2 * `size` rows per task, to choose starting points and bin edges.
+    """A weighted sample of at most about 2 * `size` rows per task, to choose starting points.
 
     A row's chance follows its weight, but is never below that in an even sample, so light rows are seen too.
     """
@@ -100,8 +117,14 @@ def sample_by_task(examples: DataFrame, sizes: Mapping[int, TaskSize], size: int
     return _blocks(sample.toArrow().sort_by("draw"))
 
 
-def _added(left: Sums, right: Sums) -> Sums:
-    return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
+def _shared_matrices(table: pa.Table) -> Block:
+    return to_matrix(table["features"]), table["label"].to_numpy(), to_matrix(table["weights"])
+
+
+def _viewed_blocks(view: Callable, shard: Block) -> dict[int, Block]:
+    x, label, weights = shard
+    members = {task: np.flatnonzero(column) for task, column in enumerate(weights.T) if column.any()}
+    return {task: (view(task, x[rows]), label[rows], weights[rows, task]) for task, rows in members.items()}
 
 
 def shard_count(rows: DataFrame, numbers: int, worthwhile: float) -> int:
@@ -109,48 +132,59 @@ def shard_count(rows: DataFrame, numbers: int, worthwhile: float) -> int:
     return max(1, math.ceil(numbers / MAX_NUMBERS_PER_SHARD), min(cores(rows.sparkSession), math.ceil(worthwhile)))
 
 
+def deal_shards(rows: DataFrame, count: int, key: Sequence[ColumnOrName], pack: Callable[[pa.Table], Any]) -> RDD:
+    """Deal rows at random into `count` partitions, and store what `pack` makes of each in a checkpoint."""
+    dealt = rows.withColumn("_deal", F.xxhash64(*key)).repartition(count, "_deal").sortWithinPartitions("_deal")
+    return unpacked(pin(pack_partitions(dealt, lambda batches: pack(pa.Table.from_batches(list(batches))))))
+
+
 class Shards:
-    """Rows dealt at random into partitions and packed as NumPy arrays once, for many cheap passes.
+    """Partitions that are packed as NumPy arrays, for many cheap passes. They are cached within a `with` block.
 
-    The packed shards are checkpointed, and cached for the length of the `with` block.
+    A pass sees each shard through `opened`, whose result is never stored.
     """
 
-    def __init__(self, rows: DataFrame, count: int, key: Sequence[ColumnOrName], pack: Callable[[pa.Table], Any]):
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := list(batches):
-                yield pa.record_batch({"shard": [pickle.dumps(pack(pa.Table.from_batches(parts)))]})
-
-        dealt = rows.withColumn("_deal", F.xxhash64(*key)).repartition(count, "_deal").sortWithinPartitions("_deal")
-        self._count = count
-        self._packed = pin(dealt.mapInArrow(packed, "shard binary"))
+    def __init__(self, packed: RDD, opened: Callable[[Any], Any] = lambda shard: shard):
+        self._packed, self._opened = packed, opened
 
     def __enter__(self) -> Self:
-        self._packed.persist()
+        self._packed.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
-    def total(self, statistic: Callable[[Any], Sums]) -> Sums:
-        """One pass: the arrays that `statistic` returns for each shard, added up key by key."""
+    def map(self, change: Callable[[Any], Any]) -> "Shards":
+        """Shards that are derived from these, and derived anew if an executor is lost."""
+        return Shards(self._packed.map(self._opened).map(change))
+
+    def total(self, statistic: Callable[[Any], dict], add: Callable = operator.add) -> dict:
+        """One pass: what `statistic` returns for each shard, added up key by key."""
 
-        def of_batch(batch: pa.RecordBatch) -> Sums:
-            (shard,) = batch["shard"]
-            return statistic(pickle.loads(shard.as_buffer()))
+        def merge(left: dict, right: dict) -> dict:
+            return left | right | {key: add(left[key], right[key]) for key in left.keys() & right.keys()}
 
-        return tree_reduce(self._packed, self._count, of_batch, _added) or {}
+        return tree_reduce(self._packed.map(self._opened).map(statistic), merge) or {}
 
 
 class ExampleShards(Shards):
-    """Shards of an examples table. A statistic sees a shard as a `Block` for each task."""
+    """Shards of examples. A statistic sees a shard as a `Block` for each task."""
 
-    def __init__(self, examples: DataFrame, dtype: type = np.float64, min_rows: int = MIN_ROWS_PER_SHARD):
-        self.examples = examples.select("task", "features", "label", "weight")
+    def __init__(
+        self, examples: DataFrame | SharedExamples, dtype: type = np.float64, min_rows: int = MIN_ROWS_PER_SHARD
+    ):
+        is_shared = isinstance(examples, SharedExamples)
+        self.examples = (examples.by_task() if is_shared else examples).select("task", "features", "label", "weight")
         self.sizes = task_sizes(self.examples)
         numbers = sum(size.rows * (size.width + 2) for size in self.sizes.values())
         largest = max((size.rows for size in self.sizes.values()), default=0)
-        count = shard_count(examples, numbers, largest / min_rows)
-        super().__init__(self.examples, count, ["task", *_content()], lambda table: _blocks(table, dtype))
+        count = shard_count(self.examples, numbers, largest / min_rows)
+        if is_shared:
+            packed = deal_shards(examples.rows, count, _content(), _shared_matrices)
+            super().__init__(packed, functools.partial(_viewed_blocks, examples.view))
+        else:
+            pack = functools.partial(_blocks, dtype=dtype)
+            super().__init__(deal_shards(self.examples, count, ["task", *_content()], pack))
 
     def sample(self, size: int = 1000) -> dict[int, Block]:
         """See `sample_by_task`."""

@@ -44,7 +44,7 @@ class TreeRules:
             yield conditions
             return
         name = self.encoding.names[node.featureIndex]
-        if node.featureIndex < len(self.encoding.inputs.numeric):
+        if node.featureIndex < len(self.encoding.inputs.numbers):
             sides = f"{name} <= {node.cut!r}", f"{name} > {node.cut!r}"
         else:
             column, _, level = name.partition("=")

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from gristline.ml.convergence import MAX_PASSES, warn_unsettled
 from gristline.ml.examples import Block, ExampleShards, Sums
 
-MAX_PASSES = 25
 # A model is finished when a pass would lower its objective by less than this share.
 TOLERANCES = {"logistic": 1e-6, "hinge": 1e-3}
 # The hinge's quadratic bound is cautious, and any step below twice its minimum still descends.
@@ -127,6 +127,8 @@ def fit_linear(
             coefficients -= STEP_LENGTHS[spec.loss] * step
             if gradient @ step / 2 < TOLERANCES[spec.loss] * max(objective, 1):
                 del unfinished[key]
+    if unfinished:
+        warn_unsettled(f"{len(unfinished)} of {len(problems)} linear models")
     return {
         task: [LinearModel(spec.design, problems[task, number][2]) for number, spec in enumerate(wanted[task])]
         for task in wanted

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from gristline.functions.arrays import map_matrix, to_matrix
 from gristline.functions.literals import ColumnOrName
-from gristline.plans.parallel import shuffle_width, tree_reduce
+from gristline.plans.parallel import reduce_batches
 
 # Directions with less than this share of the largest variance are rounding noise of dependent features.
 NOISE_SHARE = 1e-13
@@ -49,7 +49,7 @@ def _merged(left: tuple, right: tuple) -> tuple:
 
 def moments(rows: DataFrame, vectors: ColumnOrName, width: int) -> Moments:
     """The moments of a column of arrays that all hold `width` numbers."""
-    found = tree_reduce(rows.select(vectors), shuffle_width(rows.sparkSession), _of_batch, _merged)
+    found = reduce_batches(rows.select(vectors), _of_batch, _merged)
     return Moments(*(found or (0, np.zeros(width), np.zeros((width, width)))))
 
 

@@ -1,7 +1,8 @@
 """Column names, types, missing values and repeated keys."""
 
+import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ def plain_name(name: str) -> str:
     return re.sub(r"\s+", "_", name.strip()).lower()
 
 
+def unique_names(names: Iterable[str]) -> list[str]:
+    """Column names that Spark can tell apart: one that differs from an earlier one only in case gets a number."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        numbered = (f"{name}_{number}" for number in itertools.count(2))
+        free = next(option for option in itertools.chain([name], numbered) if option.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
 def tidy_names(rows: DataFrame, strip_prefix: bool = False) -> DataFrame:
     """Give all columns plain names, optionally keeping only what follows the last dot."""
     names = [plain_name(name.rpartition(".")[2] if strip_prefix else name) for name in rows.columns]
@@ -62,20 +73,10 @@ def missing_columns(columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws(',', {names})")
 
 
-def rows_with_missing(rows: DataFrame) -> DataFrame:
-    """The rows that have a null in any column."""
-    return rows.where(missing_columns(rows.columns) != "")
-
-
-def empty_columns(rows: DataFrame) -> list[str]:
-    """The names of the columns that are null in every row."""
-    counts = rows.selectExpr(*(f"count({quoted(name)})" for name in rows.columns)).first()
-    return [name for name, count in zip(rows.columns, counts) if count == 0]
-
-
 def drop_empty_columns(rows: DataFrame) -> DataFrame:
     """The table without the columns that are null in every row."""
-    return rows.drop(*empty_columns(rows))
+    counts = rows.selectExpr(*(f"count({quoted(name)})" for name in rows.columns)).first()
+    return rows.drop(*(name for name, count in zip(rows.columns, counts) if count == 0))
 
 
 def with_duplicate_flag(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -17,10 +17,13 @@ from gristline.operators.relational import long_values
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def distribution(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and non-null `value`: its count `n`, the count `upto` it, the `total` and the `mean`."""
-    values = rows.select(*by, as_column(value).alias("value")).where("value IS NOT NULL")
-    counts = values.groupBy(*by, "value").agg(F.expr("count(*) AS n"))
+def distribution(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
+    """One row per group and non-null `value`: its count `n`, the count `upto` it, the `total` and the `mean`.
+
+    `times` names a column that says for how many rows each row stands.
+    """
+    values = rows.select(*by, as_column(value).alias("value"), F.expr(f"bigint({times or 1}) AS n"))
+    counts = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr("sum(n) AS n"))
     running = with_running_totals(counts, by, ["value"], {"upto": "n", "mass": F.expr("double(value) * n")})
     return running.select(
         *by, "value", "n", "upto", F.expr("upto_total AS total"), F.expr("mass_total / upto_total AS mean")

@@ -1,21 +1,23 @@
 """Keeping the cluster busy: wider scans, independent jobs side by side, and reductions in stages."""
 
 import functools
+import itertools
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-FAN_IN = 32
+FAN_IN = 16
 
 
 def cores(spark: SparkSession) -> int:
@@ -59,32 +61,35 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return map_concurrently(spark, lambda step: step(), steps)
 
 
-def tree_reduce(
-    rows: DataFrame,
-    partitions: int,
-    summarise: Callable[[pa.RecordBatch], Result],
-    merge: Callable[[Result, Result], Result],
-) -> Result | None:
-    """Reduce a table of about `partitions` partitions to one summary of NumPy arrays; None if it is empty.
+def pack_partitions(rows: DataFrame, pack: Callable[[Iterator[pa.RecordBatch]], Any]) -> DataFrame:
+    """One row for each partition that has any: the arrays that `pack` makes of its batches. See `unpacked`."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = filter(len, batches)
+        if (first := next(filled, None)) is not None:
+            yield pa.record_batch({"packed": [cloudpickle.dumps(pack(itertools.chain([first], filled)))]})
+
+    return rows.mapInArrow(packed, "packed binary")
 
-    Summaries are merged on the executors in stages, so only about `FAN_IN` of them are ever fetched.
-    """
 
-    def merged(summaries: Iterator[Result]) -> Iterator[pa.RecordBatch]:
-        first = next(summaries, None)
-        if first is not None:
-            packed = pickle.dumps(functools.reduce(merge, summaries, first))
-            yield pa.record_batch({"summary": pa.array([packed], pa.binary())})
+def unpacked(packed: DataFrame) -> RDD:
+    """What `pack_partitions` packed."""
+    return packed.rdd.map(lambda row: pickle.loads(row.packed))
 
-    def first_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(summarise(batch) for batch in batches if batch.num_rows)
 
-    def later_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
+def tree_reduce(summaries: RDD, merge: Callable[[Result, Result], Result]) -> Result | None:
+    """Spark's tree aggregate, deep enough that only about `FAN_IN` summaries are fetched; None if there are none."""
 
-    stage = rows.mapInArrow(first_stage, "summary binary")
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        stage = stage.repartition(partitions).mapInArrow(later_stage, "summary binary")
-    remaining = [pickle.loads(cell.as_buffer()) for cell in stage.toArrow()["summary"]]
-    return functools.reduce(merge, remaining) if remaining else None
+    def either(left: Result | None, right: Result | None) -> Result | None:
+        return right if left is None else left if right is None else merge(left, right)
+
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), FAN_IN))
+    return summaries.treeAggregate(None, either, either, depth)
+
+
+def reduce_batches(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], Result], merge: Callable = operator.add
+) -> Result | None:
+    """Reduce a table to one summary of NumPy arrays in one pass; None if it is empty."""
+    partial = pack_partitions(rows, lambda batches: functools.reduce(merge, map(summarise, batches)))
+    return tree_reduce(unpacked(partial), merge)

@@ -4,13 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from gristline.plans.lineage import work_folder
+
 log = logging.getLogger("gristline")
 
-MAX_REPORT_ROWS = 200
+MAX_LOGGED_ROWS = 200
 
 
 def report(title: str, table: DataFrame) -> None:
-    """Log a small summary table, such as holdout scores or row counts."""
-    lines = table.limit(MAX_REPORT_ROWS + 1).toArrow().to_pandas()
-    more = "\n..." if len(lines) > MAX_REPORT_ROWS else ""
-    log.info("%s\n%s%s", title, lines.head(MAX_REPORT_ROWS).to_string(index=False), more)
+    """Log a summary table, such as holdout scores. A long one is stored whole, and the log says where."""
+    lines = table.limit(MAX_LOGGED_ROWS + 1).toArrow().to_pandas()
+    if len(lines) <= MAX_LOGGED_ROWS:
+        log.info("%s\n%s", title, lines.to_string(index=False))
+    else:
+        path = work_folder(table.sparkSession, "report")
+        table.write.parquet(path)
+        log.info("%s: stored as Parquet in %s", title, path)

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from gristline.ml import clustering, envelope, grid_trees, linear, moments, networks, silhouette, svm
-from gristline.ml.encoding import Layout
+from gristline.ml import clustering, envelope, linear, moments, networks, silhouette, svm, trees
 from gristline.ml.examples import ExampleShards, score_by_setting
+from gristline.ml.fitting import fit_models
 from tests.support import squared_distances, table, tuples
 
 
@@ -88,27 +88,49 @@ def test_networks_learn_tasks_of_different_widths_together(noisy, ring):
         assert ((fitted[task][0].score(x) > 0.5) == y).mean() > mark
 
 
-def test_grid_trees_learn_a_ring_and_respect_leaf_sizes(ring):
-    x, y = ring
+def test_a_few_merged_rows_get_the_training_that_their_weight_calls_for():
+    shares = np.linspace(0, 1, 8)
+    rows = [(0, [share * 4 - 2], label, 1e6 * abs(1 - label - share) + 1) for share in shares for label in (0.0, 1.0)]
+    examples = table("task int, features array<double>, label double, weight double", rows)
+    specs = [networks.NetworkSpec((10, 10), 2, activation=activation) for activation in networks.ACTIVATIONS]
+    for model in fit_models(examples, specs)[0]:
+        np.testing.assert_allclose(model.score(shares[:, None] * 4 - 2), shares, atol=0.05)
+
+
+def test_a_fit_that_is_cut_short_says_so(noisy, monkeypatch, caplog):
+    monkeypatch.setattr(linear, "MAX_PASSES", 1)
+    fit_models(examples_of(noisy), [linear.LinearSpec("logistic")])
+    assert "1 of 1 linear models did not settle" in caplog.text
+
+
+def test_trees_learn_a_ring_and_stop_only_for_their_leaf_size(noisy, ring, monkeypatch):
+    monkeypatch.setattr(trees, "CELLS_PER_PASS", 200_000)
     specs = [
-        grid_trees.TreeSpec("tree", depth=6, min_leaf=50, impurity="entropy"),
-        grid_trees.TreeSpec("forest", depth=6, trees=20),
-        grid_trees.TreeSpec("boosted", depth=2, trees=50, rate=0.3),
-        grid_trees.TreeSpec("adaptive", depth=1, trees=100, rate=0.5),
+        trees.TreeSpec("tree", min_leaf=50, impurity="entropy"),
+        trees.TreeSpec("tree"),
+        trees.TreeSpec("forest", depth=6, trees=20),
+        trees.TreeSpec("boosted", depth=2, trees=15, rate=0.3),
+        trees.TreeSpec("adaptive", depth=1, trees=30, rate=0.5),
     ]
-    models = grid_trees.fit_trees(examples_of(ring), Layout(3), specs)[0]
-    assert min(((model.score(x) > 0.5) == y).mean() for model in models) > 0.9
-    assert np.unique(models[0].score(x), return_counts=True)[1].min() >= 50
+    alternating = np.arange(24.0)[:, None], np.arange(24) % 2
+    fitted, (x, y) = fit_models(examples_of(ring, noisy, alternating), specs), ring
+    assert min(((model.score(x) > 0.5) == y).mean() for model in fitted[0]) > 0.9
+    assert min(((model.score(noisy[0]) > 0.5) == noisy[1]).mean() for model in fitted[1]) > 0.77
+    assert np.unique(fitted[0][0].score(x), return_counts=True)[1].min() >= 50
+    np.testing.assert_array_equal(fitted[2][1].score(alternating[0]), alternating[1])
+
+
+def test_trees_find_a_rare_threshold_among_twelve_numbers():
+    x = np.random.default_rng(10).integers(0, 100, (4000, 12)).astype(float)
+    (model,) = fit_models(examples_of((x[:3000], x[:3000, 7] > 96)), [trees.TreeSpec("boosted", 2, 5, 0.5)])[0]
+    np.testing.assert_array_equal(model.score(x[3000:]) > 0.5, x[3000:, 7] > 96)
 
 
 def test_boosted_regression_recovers_steps_in_numbers_and_indicators():
     x = np.array([(number, flag, 1 - flag) for number in range(10) for flag in (0, 1)], float)
     y = 3 * (x[:, 0] > 6) - 2 * x[:, 1]
-    spec = grid_trees.TreeSpec("boosted_regression", depth=2, trees=40, rate=0.5)
-    (model,) = grid_trees.fit_trees(examples_of((x, y)), Layout(1, (2,)), [spec])[0]
+    (model,) = fit_models(examples_of((x, y)), [trees.TreeSpec("boosted_regression", depth=2, trees=20, rate=0.5)])[0]
     np.testing.assert_allclose(model.score(x), y, atol=1e-4)
-    with pytest.raises(ValueError, match="MLlib"):
-        grid_trees.fit_trees(examples_of((x, y)), Layout(1, (10**6,)), [spec])
 
 
 @pytest.mark.parametrize("method", ["kmeans", "mixture"])
@@ -146,12 +168,20 @@ def test_mahalanobis_silhouette_copes_with_dependent_indicators():
     x = np.column_stack([np.random.default_rng(7).normal(size=len(side)) * 50, side, 1 - side])
     models = {"two": clustering.Centres(np.array([[0, 0, 1.0], [0, 1, 0]])), "one": clustering.Centres(x[:1])}
     with ExampleShards(examples_of((x, side))) as shards:
-        scores = silhouette.mahalanobis_silhouettes(shards, 0, models, anchors=500)
+        scores = silhouette.mahalanobis_silhouettes(shards, 0, models)
     whitened = x[:, :2] @ np.linalg.cholesky(np.linalg.inv(np.cov(x[:, :2].T)))
     exact = brute_force_silhouettes(np.sqrt(squared_distances(whitened, whitened)), side).mean()
     assert scores == {"two": pytest.approx(exact, abs=0.02), "one": None}
 
 
+def test_a_cluster_of_two_rows_among_thousands_counts():
+    x = np.append(np.random.default_rng(11).normal(size=3000), [90, 91])[:, None]
+    with ExampleShards(examples_of((x, 0 * x[:, 0]))) as shards:
+        scores = silhouette.mahalanobis_silhouettes(shards, 0, {"k": clustering.Centres(np.array([[0.0], [90]]))})
+    exact = brute_force_silhouettes(abs(x - x.T), (x[:, 0] > 50).astype(int)).mean()
+    assert scores["k"] == pytest.approx(exact, abs=0.02)
+
+
 def test_envelope_ignores_a_fifth_of_outliers_and_refuses_flat_data():
     x = np.random.default_rng(8).normal(size=(2000, 2))
     x[:400] += 30

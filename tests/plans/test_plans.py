@@ -1,10 +1,10 @@
-import operator
 from unittest import mock
 
 import pytest
 
 from gristline.plans import bounds, lineage, parallel
 from gristline.plans.joins import join_lookup
+from gristline.reporting import report
 from tests.support import plan_of, tuples
 
 
@@ -51,8 +51,8 @@ def test_tree_reduce_merges_in_stages(spark, monkeypatch):
     def batch_total(batch):
         return batch["id"].to_numpy().sum()
 
-    assert parallel.tree_reduce(spark.range(0, 100, 1, 9), 9, batch_total, operator.add) == 4950
-    assert parallel.tree_reduce(spark.range(0), 1, batch_total, operator.add) is None
+    assert parallel.reduce_batches(spark.range(0, 100, 1, 9), batch_total) == 4950
+    assert parallel.reduce_batches(spark.range(0), batch_total) is None
 
 
 def test_spread_shuffles_only_tables_that_are_too_narrow(spark):
@@ -65,3 +65,9 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert parallel.map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         parallel.concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_long_report_is_stored_whole(spark, caplog):
+    with caplog.at_level("INFO", "gristline"):
+        report("Weeks", spark.range(500))
+    assert spark.read.parquet(caplog.text.split()[-1]).count() == 500
