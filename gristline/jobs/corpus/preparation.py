@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.strings import word_count
+from gristline.ml.text_models import Vocabulary
 from gristline.operators import text
 from gristline.operators.quantiles import distribution, quantile
 from gristline.plans.bounds import literal_table
@@ -97,4 +98,4 @@ def corpus_summary(spark: SparkSession, tables: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, tables: str) -> DataFrame:
     """The counts and TF-IDF weights of the 1,000 commonest informative terms, one row per document and term."""
     documents = load_terms(spark, tables)
-    return text.tfidf(documents, "doc_id", text.fit_vocabulary(documents, COMMON_TERMS))
+    return Vocabulary.fit(documents, COMMON_TERMS).long_form(documents, "doc_id")

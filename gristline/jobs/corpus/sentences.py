@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gristline.functions.strings import word_count
 from gristline.jobs.corpus.preparation import load_texts
-from gristline.ml.estimators import class_label, compacted, linear_svm, with_prediction
-from gristline.ml.text_models import fit_full_weighting
+from gristline.ml.estimators import class_label, compacted, fit_until_settled, linear_svm, with_prediction
+from gristline.ml.text_models import TermTable
 from gristline.operators.charts import box_summary
 from gristline.operators.cleaning import training_rows
 from gristline.operators.metrics import classification_report
@@ -45,9 +45,8 @@ def sentence_classifier(spark: SparkSession, tables: str) -> DataFrame:
     sentences = pin(
         labelled.select(*key, "is_test", class_label(F.expr("label - 1")), terms("sentence").alias("terms"))
     )
-    weighting = fit_full_weighting(training_rows(sentences))
-    vectors = pin(weighting.transform(sentences).select(*key, "is_test", "label", "features"))
-    model = linear_svm(PENALTY, maxIter=30, tol=1e-4).fit(compacted(vectors.where("NOT is_test")))
+    vectors = TermTable.fit(training_rows(sentences)).vectors(sentences)
+    model = fit_until_settled(linear_svm(PENALTY, tol=1e-4), compacted(vectors.where("NOT is_test")))
     scored = with_prediction(model, vectors)
     predicted = pin(scored.selectExpr(*key, "int(label + 1) AS label", "is_test", "int(prediction + 1) AS prediction"))
     report(

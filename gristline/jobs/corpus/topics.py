@@ -1,16 +1,18 @@
 """What a corpus is about, by latent Dirichlet allocation."""
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import argmax, level_name
+from gristline.functions.arrays import argmax
 from gristline.jobs.corpus.preparation import COMMON_TERMS, load_terms
-from gristline.ml.text_models import Vocabulary, fit_topics
+from gristline.ml.text_models import Vocabulary
+from gristline.ml.topics import fit_topics
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin
 
 WORDS_PER_TOPIC = 10
+_TOP_TERMS = "topic int, rank int, term string, weight double"
 
 
 def _term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -27,8 +29,8 @@ def document_topics(spark: SparkSession, tables: str) -> DataFrame:
         no_mix = "CAST(NULL AS array<double>) AS topic_mix"
         return documents.selectExpr("doc_id", "0L AS n_terms", "int(NULL) AS topic", no_mix)
     counted = _term_counts(documents, vocabulary)
-    mix = F.when(F.col("n_terms") > 0, vector_to_array(F.col("topic_mix")))
-    mixed = fit_topics(counted, topics=10).transform(counted).withColumn("topic_mix", mix)
+    model = fit_topics(counted, len(vocabulary.terms), topics=10)
+    mixed = counted.withColumn("topic_mix", F.when(F.col("n_terms") > 0, model.topic_mix("counts")))
     return mixed.select("doc_id", "n_terms", argmax("topic_mix").alias("topic"), "topic_mix")
 
 
@@ -37,11 +39,11 @@ def topic_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     documents = load_terms(spark, tables)
     vocabulary = Vocabulary.fit(documents, COMMON_TERMS)
     if not vocabulary.terms:
-        return literal_table(spark, [], "topic int, rank int, term string, weight double")
-    topics = fit_topics(_term_counts(documents, vocabulary), topics=30).describeTopics(WORDS_PER_TOPIC)
-    return topics.selectExpr("*", "posexplode(termIndices) AS (place, slot)").select(
-        "topic",
-        F.expr("place + 1 AS rank"),
-        level_name("slot", vocabulary.terms).alias("term"),
-        F.expr("termWeights[place] AS weight"),
-    )
+        return literal_table(spark, [], _TOP_TERMS)
+    model = fit_topics(_term_counts(documents, vocabulary), len(vocabulary.terms), topics=30)
+    heaviest = [
+        (topic, rank, vocabulary.terms[slot], shares[slot])
+        for topic, shares in enumerate(model.term_shares)
+        for rank, slot in enumerate(np.argsort(-shares, kind="stable")[:WORDS_PER_TOPIC], 1)
+    ]
+    return literal_table(spark, heaviest, _TOP_TERMS)

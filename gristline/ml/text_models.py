@@ -1,20 +1,24 @@
-"""MLlib models on a column of `terms`: TF-IDF vectors and topics."""
+"""TF-IDF vectors of a column of `terms`, over the commonest terms or over all of them."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gristline.operators.text import VocabularyLimits, fit_vocabulary
-from gristline.plans.bounds import fetch_rows
+from gristline.functions.arrays import level_name
+from gristline.operators.ordering import number_rows
+from gristline.operators.text import VocabularyLimits, fit_vocabulary, smooth_idf, term_statistics
+from gristline.plans.bounds import TooManyRows, fetch_rows
+from gristline.plans.joins import join_lookup
+from gristline.plans.lineage import work_folder
 
-MAX_MODEL_WIDTH = 2**21
-BATCHES_PER_PASS = 4
+# MLlib's optimisers hold a few dozen vectors of a model's width on one machine.
+MAX_MODEL_WIDTH = 50_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -41,37 +45,52 @@ class Vocabulary(NamedTuple):
 
     def weighting(self) -> PipelineModel:
         """The stages that add `features`, a TF-IDF vector of length 1. They can be saved."""
-        return _weighting(self.counter(), self.idf)
+        scale = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="counts", outputCol="weighted")
+        return PipelineModel([self.counter(), scale, Normalizer(inputCol="weighted", outputCol="features")])
 
+    def long_form(self, documents: DataFrame, key: str) -> DataFrame:
+        """One row per document and `term`: its `term_count` and `weight`. Both are worked out inside the row."""
+        if not self.terms:
+            return documents.limit(0).selectExpr(key, "'' AS term", "0L AS term_count", "0D AS weight")
+        counts, weights = F.unwrap_udt("counts"), F.unwrap_udt("features")
+        vectors = self.weighting().transform(documents).select(key, counts.alias("counts"), weights.alias("weights"))
+        entries = vectors.select("*", F.posexplode_outer("counts.indices").alias("place", "slot")).where("slot >= 0")
+        measures = "bigint(counts.values[place]) AS term_count", "weights.values[place] AS weight"
+        return entries.select(key, level_name("slot", self.terms).alias("term"), *map(F.expr, measures))
 
-def _weighting(counter: Transformer, idf: Sequence[float]) -> PipelineModel:
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weighted")
-    return PipelineModel([counter, scale, Normalizer(inputCol="weighted", outputCol="features")])
 
+class TermTable(NamedTuple):
+    """Every training `term` with its `slot` and `idf`. It grows with the corpus, so it stays on the executors."""
 
-def fit_full_weighting(training: DataFrame, max_width: int = MAX_MODEL_WIDTH) -> PipelineModel:
-    """TF-IDF over every training term. Should there be `max_width` terms or more, they share slots by hash."""
+    rows: DataFrame
+    width: int
 
-    def smooth_idf(counter: Transformer) -> np.ndarray:
-        return IDF(inputCol="counts", outputCol="weighted").fit(counter.transform(training)).idf.toArray() + 1
-
-    counter = CountVectorizer(vocabSize=max_width, inputCol="terms", outputCol="counts").fit(training)
-    idf = smooth_idf(counter)
-    if len(idf) == max_width:
-        counter = HashingTF(numFeatures=max_width, inputCol="terms", outputCol="counts")
-        idf = smooth_idf(counter)
-    return _weighting(counter, idf)
-
-
-def fit_topics(counted: DataFrame, topics: int, passes: int = 5, seed: int = 0) -> LDAModel:
-    """Online latent Dirichlet allocation on the vector `counts`, in mini-batches that add up to `passes`."""
-    return LDA(
-        featuresCol="counts",
-        topicDistributionCol="topic_mix",
-        k=topics,
-        maxIter=passes * BATCHES_PER_PASS,
-        subsamplingRate=1 / BATCHES_PER_PASS,
-        learningOffset=4.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counted)
+    @classmethod
+    def fit(cls, training: DataFrame) -> "TermTable":
+        """All terms of the training documents, numbered in code point order."""
+        weighted = term_statistics(training).select("term", smooth_idf("df", training.count()).alias("idf"))
+        rows, width = number_rows(weighted, ["term"], "slot")
+        if width > MAX_MODEL_WIDTH:
+            raise TooManyRows(f"A linear model takes at most {MAX_MODEL_WIDTH:,} terms, not {width:,}.")
+        return cls(rows, max(width, 1))
+
+    def vectors(self, documents: DataFrame) -> DataFrame:
+        """Store the documents with `features` of length 1 in place of `terms`. The other columns must hold a key.
+
+        Terms that the table lacks count for nothing.
+        """
+        others = documents.drop("terms")
+        occurrences = documents.select(*others.columns, F.explode_outer("terms").alias("term"))
+        known = join_lookup(occurrences, self.rows, "term", F.struct(*others.columns), "left").drop("term")
+        weights = known.repartition(*others.columns).groupBy(*others.columns, "slot").agg(F.expr("sum(idf) AS weight"))
+        gathered = weights.groupBy(*others.columns).agg(
+            F.expr("sort_array(collect_list(struct(int(slot) AS slot, weight)) FILTER (WHERE slot >= 0)) AS entries"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+        )
+        # A vector is stored as this struct, and reading it back is the one way to build a sparse one without Python.
+        values = "transform(entries.weight, weight -> weight / length)"
+        vector = f"struct(0Y AS type, {self.width} AS size, entries.slot AS indices, {values} AS values) AS features"
+        spark = documents.sparkSession
+        folder = work_folder(spark, "term-vectors")
+        gathered.select(*others.columns, F.expr(vector)).write.parquet(folder)
+        return spark.read.schema(StructType([*others.schema]).add("features", VectorUDT())).parquet(folder)

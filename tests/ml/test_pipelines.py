@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -33,6 +35,17 @@ def test_encoding_is_fixed_by_the_training_rows_and_can_be_saved(tmp_path):
     assert later.select(fit_encoding(training.limit(0), INPUTS).features()).first()[0] == [0, 0, 0]
 
 
+@pytest.mark.parametrize(("centre", "ddof"), [(True, 0), (False, 1)])
+def test_medians_dates_dropped_levels_and_kinds_of_scaling(centre, ddof):
+    values = [(1, "a", 1), (2, "B", 4), (4, "b", 5), (9, "b", 7), (None, None, 7)]
+    rows = table("n int, c string, day date", [(n, c, dt.date(2019, 7, day)) for n, c, day in values])
+    inputs = Inputs(("n",), ("c",), ("day",), "median", True, centre=centre, ddof=ddof, scale_indicators=True)
+    encoded = rows.select(*fit_encoding(rows, inputs).columns()).toPandas()
+    assert list(encoded) == ["n", "day_weekday", "day_is_weekend", "c=a", "c=b", "c=missing"]
+    raw = np.array([[1, 0, 0, 1, 0, 0], [2, 3, 0, 0, 0, 0], [4, 4, 1, 0, 1, 0], [9, 6, 1, 0, 1, 0], [3, 6, 1, 0, 0, 1]])
+    np.testing.assert_allclose(encoded, (raw - centre * raw.mean(axis=0)) / raw.std(axis=0, ddof=ddof))
+
+
 def test_each_fold_is_encoded_without_its_test_rows():
     rows = table(
         "n int, c string, y int, is_test boolean, fold int",
@@ -41,6 +54,7 @@ def test_each_fold_is_encoded_without_its_test_rows():
     study = studies.Study(rows, Inputs(("n",), ("c",), standardise=False), "y", studies.cross_validation_roles(2))
     assert tuples(study.held_out, "task", "features", "weight") == [(0, [2, 0], 2), (1, [6, 0], 2), (2, [4, 0, 0], 2)]
     assert tuples(study.training, "task", "features") == [(0, [6, 1]), (1, [2, 1]), (2, [2, 1, 0]), (2, [6, 0, 1])]
+    assert study.stored.count() == 3
 
 
 def test_learning_curve_subsets_are_nested_and_share_their_test_rows(spark):
@@ -99,11 +113,13 @@ def test_mllib_boosting_for_wide_inputs(spark):
         assert estimators.with_prediction(estimator.fit(rows), rows).where("abs(prediction - label) > 0.01").isEmpty()
 
 
-@pytest.mark.parametrize("max_width", [100, 2], ids=["exact", "hashed"])
-def test_full_weighting_keeps_every_training_term(max_width):
-    rows = table("terms array<string>", zip([["aa", "bb"], ["aa", "cc"], ["dd"]]))
-    vectors = text_models.fit_full_weighting(rows, max_width).transform(rows).select(vector_to_array(F.col("features")))
-    np.testing.assert_allclose(np.linalg.norm([row[0] for row in vectors.collect()], axis=1), 1)
+def test_term_table_keeps_every_training_term_and_no_other():
+    texts = ["aa bb aa", "aa cc", "new cc", "new", ""]
+    rows = table("id int, terms array<string>", enumerate(map(str.split, texts)))
+    vectors = text_models.TermTable.fit(rows.where("id < 2")).vectors(rows)
+    found = [vector for _, vector in tuples(vectors, "id", vector_to_array(F.col("features")))]
+    raw = np.array([[2, 1, 0], [1, 0, 1], [0, 0, 1], [0, 0, 0], [0, 0, 0]]) * (np.log([1, 1.5, 1.5]) + 1)
+    np.testing.assert_allclose(found, raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1))
 
 
 def test_text_search_applies_the_vocabulary_limits():
