@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gristline.functions.literals import ColumnOrName, as_column
 
 SHORT_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
+DURATION = r"\A[0-9]{3,}:[0-5][0-9]:[0-5][0-9]\z"
 THURSDAY = 3
 
 
@@ -26,6 +27,24 @@ def from_epoch_millis(millis: ColumnOrName) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.001' SECOND") * as_column(millis)
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """A UTC `timestamp_ntz` as microseconds since 1970."""
+    seconds = (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def duration_seconds(text: ColumnOrName) -> Column:
+    """The seconds of a duration that is written hhh:mm:ss, with three or more digits for the hours; else null."""
+    hours, minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(part)).try_cast("bigint") for part in (1, 2, 3))
+    total = F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
+    return F.when(as_column(text).rlike(DURATION), total)
+
+
+def year_and_month(time: ColumnOrName) -> Column:
+    """The month as text, such as '2019-08'."""
+    return F.substring_index(as_column(time).cast("date").cast("string"), "-", 2)
+
+
 def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Text as a `timestamp_ntz`, in ISO form or by a datetime pattern; null if it does not fit."""
     if pattern is None:

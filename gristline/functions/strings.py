@@ -19,11 +19,6 @@ def strip(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"(?U)\A\s+|{_TRAILING_SPACE}", "")
 
 
-def strip_end(text: ColumnOrName) -> Column:
-    """Text without trailing white space of any kind."""
-    return F.regexp_replace(text, f"(?U){_TRAILING_SPACE}", "")
-
-
 def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     """Both names with a space between them; null if either is null."""
     return F.concat(first, F.lit(" "), last)

@@ -75,7 +75,7 @@ def score_request_stream(
     """
     model = load_churn_model(spark, models, version)
     arriving = read_arrivals(spark, inbox, "requests", file_format, files_per_batch)
-    run_stream(monthly_log_sink(answer_requests(arriving, model, version), log), checkpoint, follow)
+    run_stream(spark, monthly_log_sink(answer_requests(arriving, model, version), log), checkpoint, follow)
     return read_answers(spark, log)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gristline.jobs.churn.table import Accounts, churn_table, play_status
 from gristline.plans.lineage import pin, work_folder
+from gristline.sources.commits import Batch
 from gristline.sources.schemas import SCHEMAS
 from gristline.sources.stored import UpdatedTable
 from gristline.sources.tables import load_table
@@ -36,11 +37,11 @@ def update_churn_table(
     profiles = pin(Accounts.read(spark, customers).profiles().select("customer_id", "country_name", "subscriber_type"))
     table = UpdatedTable(spark, target, CURRENT_SCHEMA, ["customer_id"])
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(churn_table(profiles, changed), batch_id)
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(churn_table(profiles, changed), batch)
 
     events = read_arrivals(spark, inbox, "stream_events", file_format, files_per_batch)
-    run_stream(batch_sink(play_status(events), upsert, "update"), checkpoint, follow)
+    run_stream(spark, batch_sink(play_status(events), upsert, "update"), checkpoint, follow)
     return table.read()
 
 
@@ -55,7 +56,7 @@ def store_unique_events(
 ) -> DataFrame:
     """Append the events of overlapping exports to a Parquet table, none of them twice, and return the table."""
     unseen = read_arrivals(spark, inbox, "stream_events", file_format, files_per_batch).dropDuplicates(["event_no"])
-    run_stream(unseen.writeStream.format("parquet").option("path", target), checkpoint, follow)
+    run_stream(spark, unseen.writeStream.format("parquet").option("path", target), checkpoint, follow)
     return spark.read.schema(SCHEMAS["stream_events"]).parquet(target)
 
 

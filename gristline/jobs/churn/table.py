@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.dates import age_in_year, birth_date
-from gristline.functions.strings import full_name
+from gristline.functions.strings import full_name, recode
 from gristline.operators.cleaning import key_counts, require_unique
 from gristline.operators.ordering import first_per_key, number_rows
 from gristline.plans.lineage import pin, work_folder
@@ -61,10 +61,10 @@ def play_status(events: DataFrame) -> DataFrame:
     totals = events.groupBy("customer_id").agg(
         F.expr(newest), F.expr("count(stream_id) AS num_streams"), F.expr("count(*) AS n_events")
     )
-    return totals.selectExpr(
+    return totals.select(
         "customer_id",
-        "newest.stream_date AS last_date",
-        "IF(newest.subscription_stopped = 1, 0, 1) AS is_subscriber",
+        F.col("newest.stream_date").alias("last_date"),
+        recode("newest.subscription_stopped", {1: 0}, default=1).alias("is_subscriber"),
         "num_streams",
         "n_events",
     )

@@ -41,11 +41,10 @@ def postal_coordinates(responses: DataFrame, precedence: Order) -> DataFrame:
     )
 
 
-def postal_neighborhoods(responses: DataFrame) -> DataFrame:
+def postal_neighborhoods(page_rows: DataFrame) -> DataFrame:
     """Each assigned `postal_code` and `borough` of the pages, with its `neighborhoods` in page order."""
     entries = (
-        html_table_rows(_of_type(responses, PAGE), "body", TABLE_CLASS)
-        .where("size(cells) = 3")
+        page_rows.where("size(cells) = 3")
         .selectExpr("url", "row_no", "cells[0] AS postal_code", "get(cells, 1) AS borough", "cells[2] AS neighborhood")
         .where(F.col("borough") != NOT_ASSIGNED)
         .withColumn("neighborhood", fill_from_column("neighborhood", NOT_ASSIGNED, "borough"))
@@ -54,18 +53,18 @@ def postal_neighborhoods(responses: DataFrame) -> DataFrame:
     return entries.groupBy("postal_code", "borough").agg(F.expr(joined))
 
 
-def _headers(downloads: DataFrame) -> DataFrame:
+def _headers(page_rows: DataFrame, downloads: DataFrame) -> DataFrame:
     """Cells are read by position, so a source that has changed its layout shows up as a new line here."""
-    pages = html_table_rows(_of_type(downloads, PAGE), "body", TABLE_CLASS)
     files = csv_body_rows(_of_type(downloads, COORDINATE_FILE), "body")
-    return pages.unionByName(files).groupBy("content_type", "header").count()
+    return page_rows.unionByName(files).groupBy("content_type", "header").count()
 
 
 def postal_areas(responses: DataFrame) -> DataFrame:
     """The postal areas of each url's newest download that have coordinates."""
     downloads = pin(_newest_downloads(responses))
-    report("Column names in the postal downloads", _headers(downloads))
-    return postal_neighborhoods(downloads).join(postal_coordinates(downloads, ["url"]), "postal_code")
+    page_rows = pin(html_table_rows(_of_type(downloads, PAGE), "body", TABLE_CLASS))
+    report("Column names in the postal downloads", _headers(page_rows, downloads))
+    return postal_neighborhoods(page_rows).join(postal_coordinates(downloads, ["url"]), "postal_code")
 
 
 def postal_areas_from_html(spark: SparkSession, tables: str) -> DataFrame:

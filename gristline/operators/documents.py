@@ -1,7 +1,6 @@
 """Rows out of stored web documents: HTML tables, JSON item lists and CSV bodies."""
 
-import html
-import re
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,25 +8,61 @@ from pyspark.sql import functions as F
 
 from gristline.functions.arrays import computed_once
 from gristline.functions.literals import ColumnOrName
-from gristline.functions.strings import strip, strip_end
+from gristline.functions.strings import strip
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _elements(markup: ColumnOrName, tag: str) -> Column:
-    return F.regexp_extract_all(markup, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>"), 1)
+class _TableReader(HTMLParser):
+    """Collects the first table of a class as `rows` of (tag, pieces of text). End tags of cells and rows are optional.
 
+    A table inside a cell adds its text to that cell.
+    """
 
-def _texts(markup: ColumnOrName, tag: str) -> Column:
-    """The text of each such element: without tags, with entities decoded and no trailing white space."""
-
-    @F.arrow_udf("array<string>")
-    def decode_entities(rows: pa.Array) -> pa.Array:
-        decoded = [cells and [html.unescape(cell) for cell in cells] for cells in rows.to_pylist()]
-        return pa.array(decoded, pa.list_(pa.string()))
-
-    bare = F.transform(_elements(markup, tag), lambda cell: F.regexp_replace(cell, "<[^>]*>", ""))
-    return F.transform(decode_entities(bare), lambda cell: strip_end(cell))
+    def __init__(self, css_class: str):
+        super().__init__()
+        self.rows: list[list[tuple[str, list[str]]]] = []
+        self._classes, self._is_found, self._depth = css_class.split(), False, 0
+        self._row = self._cell = None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "table":
+            if self._depth or not self._is_found and (dict(attrs).get("class") or "").split() == self._classes:
+                self._is_found, self._depth = True, self._depth + 1
+        elif self._depth == 1 and tag in ("tr", "td", "th"):
+            if tag == "tr" or self._row is None:
+                self._row, self._cell = [], None
+                self.rows.append(self._row)
+            if tag != "tr":
+                self._cell = []
+                self._row.append((tag, self._cell))
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._depth == 1 and tag in ("td", "th"):
+            self._cell = None
+        elif self._depth == 1 and tag in ("tr", "thead", "tbody", "tfoot", "table"):
+            self._row = self._cell = None
+        if self._depth and tag == "table":
+            self._depth -= 1
+
+    def handle_data(self, data: str) -> None:
+        if self._cell is not None and self.cdata_elem is None:
+            self._cell.append(data)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read `<![` as the start of a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i)
+
+    def read(self, page: str) -> dict:
+        """The `header` and the `rows` of data cells. A download that breaks off inside a row loses that row."""
+        self.feed(page)
+        whole = self.rows if self._row is None else self.rows[:-1]
+
+        def texts(row: list, wanted: str) -> list[str]:
+            return ["".join(pieces).rstrip() for tag, pieces in row if tag == wanted]
+
+        header = next(filter(None, (texts(row, "th") for row in whole)), [])
+        return {"header": header, "rows": [texts(row, "td") for row in whole]}
 
 
 def _plain_names(header: Column) -> Column:
@@ -37,17 +72,22 @@ def _plain_names(header: Column) -> Column:
 def html_table_rows(pages: DataFrame, body: str, css_class: str) -> DataFrame:
     """The data rows of each page's first table of a class: `row_no`, `cells`, and the `header` as plain names.
 
-    A page without such a table gives no rows. Tables inside tables are not supported.
+    Cells are text without tags and trailing white space, with entities decoded. Each page is parsed once, and one
+    without such a table gives no rows.
     """
-    opening = rf"""<table\b[^>]*\sclass\s*=\s*["'](?-i:{re.escape(css_class)})["'][^>]*>"""
-    tables = pages.withColumn("_table", F.regexp_extract(body, rf"(?is){opening}(.*?)(?:</table\s*>|\z)", 1))
+    texts = pa.list_(pa.string())
+
+    @F.arrow_udf("struct<header: array<string>, rows: array<array<string>>>")
+    def first_table(bodies: pa.Array) -> pa.Array:
+        tables = [_TableReader(css_class).read(page or "") for page in bodies.to_pylist()]
+        return pa.array(tables, pa.struct({"header": texts, "rows": pa.list_(texts)}))
+
     return (
-        tables.withColumn("header", _plain_names(_texts("_table", "th")))
-        .select("*", F.posexplode(_elements("_table", "tr")).alias("row_no", "_row"))
+        pages.withColumn("_table", first_table(body))
+        .withColumn("header", _plain_names(F.col("_table.header")))
+        .select("*", F.posexplode_outer("_table.rows").alias("row_no", "cells"))
         .drop(body, "_table")
-        .where(F.col("_row").rlike(r"(?i)<td\b"))
-        .withColumn("cells", _texts("_row", "td"))
-        .drop("_row")
+        .where("size(cells) > 0")
     )
 
 

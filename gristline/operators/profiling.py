@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gristline.functions.literals import literal, quoted
 from gristline.functions.numbers import pearson, varies
+from gristline.operators.cleaning import unique_names
 from gristline.operators.ordering import number_rows
 from gristline.operators.quantiles import distribution, quartiles
 from gristline.operators.relational import join_null_safe, long_values
@@ -85,8 +86,12 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 
 def pivot_table(rows: DataFrame, index: Sequence[str], columns: str, aggregate: Column) -> DataFrame:
-    """One row per `index` and one column per non-null value of `columns`. Cells without rows are null."""
-    return rows.groupBy(*index).pivot(columns, distinct_levels(rows, columns)).agg(aggregate)
+    """One row per `index` and one column per non-null value of `columns`. Cells without rows are null.
+
+    A value that differs from an earlier column's name only in case gets a number after it.
+    """
+    wide = rows.groupBy(*index).pivot(columns, distinct_levels(rows, columns)).agg(aggregate)
+    return wide.toDF(*unique_names(wide.columns))
 
 
 def crosstab(rows: DataFrame, index: Sequence[str], columns: str) -> DataFrame:

@@ -2,29 +2,44 @@
 
 import csv
 import io
-import itertools
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gristline.operators.cleaning import conform, plain_name
 from gristline.operators.ordering import number_rows
 
-RECORDS_PER_BATCH = 10_000
-MAX_FIELD_CHARACTERS = 2**31 - 1
+# A member is unpacked and parsed in blocks of this size. A longer record is an error.
+BLOCK_BYTES = 32 << 20
 _ORIGIN = ("_archive", "_member", "_record")
 
 
-def _member_records(archive: zipfile.ZipFile, member: str, names: list[str], null_value: str) -> Iterator:
+def _member_batches(
+    archive: zipfile.ZipFile, member: str, names: list[str], null_value: str
+) -> Iterator[pa.RecordBatch]:
+    """The columns `names` as text, and the number `_record`, which is 0 for the header."""
     with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        records = csv.reader(text)
-        header = [plain_name(name) for name in next(records, [])]
-        for record in filter(None, records):
-            present = {name: cell for name, cell in zip(header, record) if cell not in ("", null_value)}
-            yield {name: present.get(name) for name in names}
+        header = [plain_name(name) for name in next(filter(None, csv.reader(text)), [])]
+    if not header:
+        return
+    reading = pyarrow.csv.ReadOptions(column_names=header, block_size=BLOCK_BYTES, use_threads=False)
+    converting = pyarrow.csv.ConvertOptions(
+        column_types=dict.fromkeys(names, pa.string()),
+        include_columns=names,
+        include_missing_columns=True,
+        null_values=["", null_value],
+        strings_can_be_null=True,
+    )
+    parsing, done = pyarrow.csv.ParseOptions(newlines_in_values=True), 0
+    with archive.open(member) as content:
+        for batch in pyarrow.csv.open_csv(content, reading, parsing, converting):
+            yield batch.append_column("_record", pa.array(done + np.arange(batch.num_rows)))
+            done += batch.num_rows
 
 
 def read_zipped_csv(
@@ -36,26 +51,23 @@ def read_zipped_csv(
     Where the column `position` is null, it takes the record's place in the order of archive, member and line.
     """
     names = StructType.fromDDL(schema).names
-    layout = pa.schema([*((name, pa.string()) for name in (*names, *_ORIGIN[:2])), ("_record", pa.int64())])
 
-    def records_of(source: str, content: pa.Buffer) -> Iterator[dict]:
-        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+    def batches_of(source: pa.Scalar, content: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
             for member in archive.namelist():
                 if member.lower().endswith(".csv") and not member.startswith("__MACOSX/"):
-                    for number, record in enumerate(_member_records(archive, member, names, null_value)):
-                        yield record | dict(zip(_ORIGIN, (source, member, number)))
+                    for batch in _member_batches(archive, member, names, null_value):
+                        named = batch.append_column("_archive", pa.repeat(source, batch.num_rows))
+                        yield named.append_column("_member", pa.repeat(member, batch.num_rows))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(MAX_FIELD_CHARACTERS)
         for batch in batches:
             for source, content in zip(batch["path"], batch["content"]):
-                records = records_of(source.as_py(), content.as_buffer())
-                while chunk := list(itertools.islice(records, RECORDS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(chunk, layout)
+                yield from batches_of(source, content)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    as_text = ", ".join(f"`{name}` string" for name in layout.names[:-1])
-    unpacked = archives.select("path", "content").mapInArrow(unpack, f"{as_text}, _record bigint")
+    layout = ", ".join([*(f"`{name}` string" for name in names), "_record bigint, _archive string, _member string"])
+    unpacked = archives.select("path", "content").mapInArrow(unpack, layout).where("_record > 0")
     if position is not None:
         numbered = number_rows(unpacked, _ORIGIN, "_position").rows
         filled = numbered.selectExpr("*", f"coalesce(bigint(`{position}`), _position) AS _filled")

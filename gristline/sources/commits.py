@@ -17,17 +17,29 @@ from gristline.sources.storage import create_marker, matching_paths
 MARKER = "_COMMITTED"
 
 
+class ForeignStream(RuntimeError):
+    """A stream tried to write into a folder that was filled under another checkpoint."""
+
+
+class Batch(NamedTuple):
+    """A batch of a stream: the id that the stream's checkpoint gave it, and the batch's number."""
+
+    stream: str
+    number: int
+
+
 class Commit(NamedTuple):
     """One finished write: either the full content or a part that adds to it."""
 
     number: int
     is_full: bool
+    stream: str
     path: str
 
 
 @dataclass(frozen=True)
 class CommitFolder:
-    """A folder of numbered writes, such as `000000003-part-9f2c61d0`."""
+    """A folder of numbered writes, such as `000000003-part-9f2c61d0`. A stream adds its id to that name."""
 
     spark: SparkSession
     root: str
@@ -37,25 +49,24 @@ class CommitFolder:
         commits: list[Commit] = []
         for marker in matching_paths(self.spark, f"{self.root}/*-{{full,part}}-*/{MARKER}"):
             path = marker.removesuffix(f"/{MARKER}")
-            number, kind, _ = path.rpartition("/")[2].split("-")
+            number, kind, _, *stream = path.rpartition("/")[2].split("-")
             if kind == "full":
                 commits.clear()
-            commits.append(Commit(int(number), kind == "full", path))
+            commits.append(Commit(int(number), kind == "full", "-".join(stream), path))
         return commits
 
-    def next_number(self) -> int:
-        """The number after the last finished write."""
-        commits = self.current()
-        return commits[-1].number + 1 if commits else 0
-
-    def commit(self, write: Callable[[str], None], is_full: bool, number: int | None = None) -> None:
+    def commit(self, write: Callable[[str], None], is_full: bool, batch: Batch | None = None) -> None:
         """Let `write` fill a new subfolder, then make it visible.
 
-        A stream passes its batch id as `number`. A batch that was committed before is then skipped.
+        A stream passes its `batch`, which is skipped if it was committed before. Batch numbers start again under a new
+        checkpoint, so a batch of another stream than the last writer's raises instead.
         """
-        upcoming = self.next_number()
-        number = upcoming if number is None else number
+        commits = self.current()
+        upcoming = commits[-1].number + 1 if commits else 0
+        stream, number = batch or ("", upcoming)
+        if batch and commits and commits[-1].stream != stream:
+            raise ForeignStream(f"{self.root} was written under another checkpoint. Use that one, or a new target.")
         if number >= upcoming:
-            path = f"{self.root}/{number:09d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}"
-            write(path)
-            create_marker(self.spark, f"{path}/{MARKER}")
+            name = f"{number:09d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}-{stream}".rstrip("-")
+            write(f"{self.root}/{name}")
+            create_marker(self.spark, f"{self.root}/{name}/{MARKER}")

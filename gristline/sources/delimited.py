@@ -7,7 +7,8 @@ from gristline.operators.cleaning import plain_name, tidy_names
 
 # An empty field is null and a quoted empty field is empty text, so the null marker is not the empty string.
 DEFAULT_NULL = "\\N"
-READ_OPTIONS = {"header": True, "escape": '"', "nullValue": DEFAULT_NULL, "mode": "FAILFAST"}
+# Despite its name, turning `enforceSchema` off makes Spark check the header of every file.
+READ_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": DEFAULT_NULL, "mode": "FAILFAST"}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -24,15 +25,17 @@ def read_csv(
     sep: str = ",",
     multiline: bool = False,
     null_value: str = DEFAULT_NULL,
+    quote: str = '"',
 ) -> DataFrame:
     """Read delimited files, skipping the header line of each and no other.
 
     Header names are matched to the declared `schema` in any order, ignoring case and with white space read
-    as underscores. An absent column or a malformed value is an error. Without a schema the types are
-    inferred, which reads the files twice. `multiline` allows quoted line breaks, in the header too, but
-    makes each file a single task.
+    as underscores. An absent column, a malformed value or a file whose header differs from the others' is an
+    error. Without a schema the types are inferred, which reads the files twice. `multiline` allows quoted line
+    breaks, in the header too, but makes each file a single task.
     """
     options = READ_OPTIONS | {"sep": sep, "multiLine": multiline, "nullValue": null_value}
+    options |= {"quote": quote, "escape": quote}
     if schema is None:
         return tidy_names(spark.read.options(**options).csv(path, inferSchema=True))
 
@@ -41,9 +44,8 @@ def read_csv(
     names = [plain_name(name) for name in header]
     if absent := [name for name in declared if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
-    layout = StructType([StructField(name, declared.get(name, StringType())) for name in names])
-    # Where the names needed no tidying, Spark can also check that every file has this same header.
-    return spark.read.options(**options).csv(path, layout, enforceSchema=names != header).select(*declared)
+    layout = StructType([StructField(raw, declared.get(name, StringType())) for raw, name in zip(header, names)])
+    return spark.read.options(**options).csv(path, layout).toDF(*names).select(*declared)
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:

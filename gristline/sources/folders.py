@@ -1,54 +1,133 @@
-"""Folder trees in which each file is one example and its parent folder is the label."""
+"""Folder trees in which each file is one example and its parent folder is the label.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's file sources pass over empty files and over names that start with `_` or `.`, such as a camera's `_DSC1.jpg`.
+So the executors list the tree themselves, level by level, through Arrow's file systems.
+"""
+
+import itertools
+import posixpath
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.operators.ordering import number_rows
+from gristline.operators.relational import union_all
+from gristline.plans.bounds import literal_table
+from gristline.plans.lineage import pin, work_folder
+from gristline.plans.parallel import shuffle_width
 from gristline.sources.storage import matching_paths
 
-# Spark decodes colour pictures to blue, green, red and perhaps alpha. This turns them to red, green, blue.
-_RGB_PIXELS = """
-    transform(
-        sequence(0, height * width * channels - 1),
-        i -> smallint(conv(hex(substring(data, int(i div channels) * nChannels + channels - i % channels, 1)),
-                           16, 10)))
-"""
+FILES_PER_BATCH = 256
+# Hadoop's names of file systems where Arrow has another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_HIDDEN_FROM_SPARK = r"(^|/)[_.]"
 
 
-def _path_below(spark: SparkSession, root: str, uri: str) -> Column:
-    (qualified,) = matching_paths(spark, root)
-    decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-    # Spark writes an empty host as `file:///`, Hadoop leaves it out.
-    return F.substr(F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/"), F.lit(len(qualified) + 2))
+def _open_tree(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    scheme, _, rest = root.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    found = matching_paths(spark, root)
+    if len(found) != 1:
+        raise FileNotFoundError(f"{root} is not a single folder.")
+    return found[0]
 
-def _files(spark: SparkSession, file_format: str, root: str, suffix: str) -> DataFrame:
-    return spark.read.format(file_format).load(root, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+
+def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """The `path`, relative to `root`, and the `size` of every file whose name ends in `suffix`."""
+    root = _qualified(spark, root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open_tree(root)
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            if entries := system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(base, folder))):
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                sizes = pa.array([entry.size for entry in entries], pa.int64())
+                yield pa.record_batch({"path": paths, "size": sizes})
+
+    folders, levels = literal_table(spark, [("",)], "path string"), []
+    while not folders.isEmpty():
+        entries = folders.select("path").mapInArrow(list_folders, "path string, size bigint")
+        levels.append(pin(entries.repartition(shuffle_width(spark), "path")))
+        folders = levels[-1].where("size IS NULL")
+    return union_all(levels).where(F.col("size").isNotNull() & F.col("path").endswith(suffix))
 
 
 def read_text_folders(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """One document per non-empty UTF-8 file: `doc_id` in path order, `text`, `source` (its folder), `path`."""
-    files = _files(spark, "binaryFile", root, suffix).select(
-        F.expr("make_valid_utf8(string(content)) AS text"),
-        _path_below(spark, root, "_metadata.file_path").alias("path"),
-    )
-    numbered = number_rows(files, ["path"], "doc_id").rows
-    return numbered.selectExpr("doc_id", "text", "try_element_at(split(path, '/'), -2) AS source", "path")
+    """One document per UTF-8 file, empty ones too: `doc_id` in path order, `text`, `source` (its folder), `path`."""
+    root = _qualified(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open_tree(root)
+
+        def text_of(path: str) -> str:
+            with system.open_input_file(f"{base}/{path}") as file:
+                return file.read().decode(errors="replace")
+
+        for some in (part for batch in batches for part in pa.table(batch).to_batches(FILES_PER_BATCH)):
+            yield some.append_column("text", pa.array(map(text_of, some["path"].to_pylist()), pa.string()))
+
+    numbered = number_rows(list_files(spark, root, suffix).select("path"), ["path"], "doc_id").rows
+    documents = numbered.repartition(shuffle_width(spark)).mapInArrow(read, "path string, doc_id bigint, text string")
+    return documents.selectExpr("doc_id", "text", "try_element_at(split(path, '/'), -2) AS source", "path")
 
 
 def read_image_folders(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """Decode the files that end in `suffix` into rows of `image_files`, with paths relative to `root`.
 
-    A file that cannot be decoded keeps its path and is null otherwise.
+    A file that is empty or cannot be decoded keeps its path and is null otherwise.
     """
-    decoded = _files(spark, "image", root, suffix).selectExpr(
-        "image.origin",
-        "image.data",
-        "image.nChannels",
-        "nullif(image.height, -1) AS height",
-        "nullif(image.width, -1) AS width",
-        "nullif(least(image.nChannels, 3), -1) AS channels",
+    root, is_hidden = _qualified(spark, root), F.col("path").rlike(_HIDDEN_FROM_SPARK)
+    files = list_files(spark, root, suffix)
+    parts = [_decoded(spark, root, suffix).where(~is_hidden), files.where("size = 0").select("path")]
+    if not (hidden := files.where(is_hidden & (F.col("size") > 0))).isEmpty():
+        copies = _decoded(spark, _visible_copies(hidden, root), suffix)
+        parts.append(copies.withColumn("path", F.regexp_replace("path", "(^|/)x", "$1")))
+    return union_all(parts)
+
+
+def _visible_copies(files: DataFrame, root: str) -> str:
+    """Copy files to a new shared folder with an x before every name, so that Spark's decoder reads them."""
+    folder = work_folder(files.sparkSession, "hidden-pictures")
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, source_base), (target, target_base) = _open_tree(root), _open_tree(folder)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                visible = target_base + f"/{path}".replace("/", "/x")
+                target.create_dir(posixpath.dirname(visible))
+                pyarrow.fs.copy_files(f"{source_base}/{path}", visible, source, target)
+            yield batch
+
+    files.select("path").mapInArrow(copy, "path string").write.save(format="noop", mode="append")
+    return folder
+
+
+def _decoded(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    @F.arrow_udf("array<smallint>")
+    def rgb_pixels(data: pa.Array, stored_channels: pa.Array) -> pa.Array:
+        """Spark decodes colour pictures to blue, green, red and perhaps alpha."""
+        pictures = [
+            np.frombuffer(cell.as_buffer(), np.uint8).reshape(-1, abs(channels))[:, 2::-1].ravel()
+            for cell, channels in zip(data, stored_channels.to_pylist())
+        ]
+        ends = pa.array(itertools.accumulate(map(len, pictures), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(ends, np.concatenate(pictures).astype(np.int16))
+
+    uri = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    # Spark writes an empty host as `file:///`, Hadoop leaves it out.
+    path = F.substr(F.regexp_replace(uri, "^([a-z0-9]+):///", "$1:/"), F.lit(len(root) + 2))
+    return spark.read.format("image").load(root, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").select(
+        path.alias("path"),
+        F.expr("nullif(image.height, -1) AS height"),
+        F.expr("nullif(image.width, -1) AS width"),
+        F.expr("nullif(least(image.nChannels, 3), -1) AS channels"),
+        F.when(F.col("image.height") > 0, rgb_pixels("image.data", "image.nChannels")).alias("pixels"),
     )
-    pixels = F.expr(f"CASE WHEN height IS NOT NULL THEN {_RGB_PIXELS} END AS pixels")
-    path = _path_below(spark, root, "origin").alias("path")
-    return decoded.select(path, "height", "width", "channels", pixels)

@@ -1,32 +1,54 @@
 """Append-only logs of what models answered and how training runs went."""
 
+import time
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gristline.functions.dates import year_and_month
 from gristline.plans.bounds import literal_table
+from gristline.plans.lineage import pin
 
 _TRAINING_RUN = """
-    model string, version string, loss_function string, optimizer string, validation_loss double,
-    validation_accuracy double
+    model string, version string, loss_function string, optimizer string, runtime_seconds double, data_summary string,
+    validation_loss double, validation_accuracy double
 """
-# `now()` is fixed when a batch starts, while the system clock is read as each row is answered.
-_RUNTIME_MS = "bigint(reflect('java.lang.System', 'currentTimeMillis')) - unix_millis(now())"
+
+
+class TrainingRun(NamedTuple):
+    """What the log records about a finished training run."""
+
+    model: str
+    version: str
+    loss_function: str
+    optimizer: str
+    runtime_seconds: float
+    data_summary: str
+    validation_loss: float | None = None
+    validation_accuracy: float | None = None
 
 
 def log_entries(answers: DataFrame, version: str, n_inputs: int) -> DataFrame:
     """Add what a log records about each answer: input shape, model version, runtime and month.
 
-    The month is that of the column `logged_at`, which is set to the current time if it is absent.
+    A table of answers is worked out here and timed as a whole. A stream has no runtime, since Spark's progress
+    reports time its batches. The month is that of `logged_at`, which is set to the current time if it is absent.
     """
     if "logged_at" not in answers.columns:
         answers = answers.withColumn("logged_at", F.expr("convert_timezone('UTC', localtimestamp())"))
+    began, runtime_ms = time.monotonic(), None
+    if not answers.isStreaming:
+        answers = pin(answers)
+        runtime_ms = round(1000 * (time.monotonic() - began))
     return answers.withColumns(
         {
             "input_shape": F.lit(f"(1, {n_inputs})"),
             "model_version": F.lit(version),
-            "runtime_ms": F.expr(_RUNTIME_MS),
-            "log_month": F.expr("substring_index(string(date(logged_at)), '-', 2)"),
+            "runtime_ms": F.lit(runtime_ms).cast("bigint"),
+            "log_month": year_and_month("logged_at"),
         }
     )
 
@@ -41,17 +63,6 @@ def monthly_log_sink(entries: DataFrame, log: str) -> DataStreamWriter:
     return entries.writeStream.format("parquet").partitionBy("log_month").option("path", log)
 
 
-def log_training_run(
-    spark: SparkSession,
-    log: str,
-    *,
-    model: str,
-    version: str,
-    loss_function: str,
-    optimizer: str,
-    validation_loss: float | None,
-    validation_accuracy: float | None,
-) -> None:
-    """Append one line about a finished training run."""
-    run = (model, version, loss_function, optimizer, validation_loss, validation_accuracy)
-    literal_table(spark, [run], _TRAINING_RUN).withColumn("logged_at", F.now()).write.parquet(log, "append")
+def log_training_runs(spark: SparkSession, log: str, runs: Iterable[TrainingRun]) -> None:
+    """Append one line for each finished training run."""
+    literal_table(spark, runs, _TRAINING_RUN).withColumn("logged_at", F.now()).coalesce(1).write.parquet(log, "append")

@@ -37,6 +37,9 @@ SCHEMAS = {
     "web_responses": """
         response_id bigint, url string, content_type string, fetched_at timestamp_ntz, body string""",
     "image_files": "path string, height int, width int, channels int, pixels array<smallint>",
+    "network_layers": """
+        layer_id bigint, network string, input_size int, layer_no int, stride int, has_shortcut int, has_pooling int,
+        weights array<double>, bias array<double>""",
     "documents": "doc_id bigint, text string, source string",
     "labels": "doc_id bigint, quality int",
     "lexicon": "form string, lemma string",

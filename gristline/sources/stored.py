@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gristline.operators.ordering import first_per_key
 from gristline.plans.bounds import literal_table
-from gristline.sources.commits import CommitFolder
+from gristline.sources.commits import Batch, CommitFolder
 from gristline.sources.delimited import READ_OPTIONS, write_csv
 
 # An updated table is rewritten in full after this many parts, which bounds the work of reading it.
@@ -37,13 +37,13 @@ class StoredTable(CommitFolder):
             return reader.options(**READ_OPTIONS).csv(paths, multiLine=True)
         return reader.parquet(*paths)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content."""
-        self.commit(self._writer(rows), is_full=True, number=batch_id)
+        self.commit(self._writer(rows), is_full=True, batch=batch)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add `rows`, once per `batch_id` if one is given."""
-        self.commit(self._writer(rows), is_full=False, number=batch_id)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add `rows`, once per `batch` if one is given."""
+        self.commit(self._writer(rows), is_full=False, batch=batch)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], overwrite: bool = False) -> None:
         """Create the table, or add the rows whose key it does not hold yet. Stored rows never change."""
@@ -74,13 +74,13 @@ class UpdatedTable:
         """The newest version of every row."""
         return self._newest(self._versions.read()).drop("batch_id")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace `rows`. Repeating a batch changes nothing."""
-        changed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        changed = rows.withColumn("batch_id", F.lit(batch.number).cast("bigint"))
         if len(self._versions.current()) < MAX_PARTS:
-            self._versions.append(changed, batch_id)
+            self._versions.append(changed, batch)
         else:
-            self._versions.replace(self._newest(self._versions.read().unionByName(changed)), batch_id)
+            self._versions.replace(self._newest(self._versions.read().unionByName(changed)), batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self._keys, [F.desc("batch_id")])

@@ -24,8 +24,7 @@ def read_arrivals(
     """The Parquet or CSV files below `inbox` as a stream, under the declared schema of `table`."""
     options = {"recursiveFileLookup": True}
     if file_format == "csv":
-        # Despite its name, this makes a header that differs from the schema an error.
-        options |= READ_OPTIONS | {"enforceSchema": False}
+        options |= READ_OPTIONS
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.schema(SCHEMAS[table]).format(file_format).options(**options).load(inbox)

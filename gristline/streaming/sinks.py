@@ -2,23 +2,44 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gristline.plans.lineage import pin
+from gristline.sources.commits import Batch
 
+# Streams remember every customer and every id seen, which must not have to fit in the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def batch_sink(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> DataStreamWriter:
-    """Hand each batch to `handle`, with its id. After a stop, the last batch may come again.
+
+def batch_sink(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str) -> DataStreamWriter:
+    """Hand each batch's rows to `handle`, with what identifies the batch. After a stop, the last one may come again.
 
     The batch is stored first. That way stateful operators run exactly once, whether `handle` reads the batch
     several times or skips it as a repeat.
     """
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(pin(batch), number))
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(pin(rows), Batch(stream_id, number))
+
+    return stream.writeStream.outputMode(mode).foreachBatch(deliver)
 
 
-def run_stream(sink: DataStreamWriter, checkpoint: str, follow: bool = False) -> None:
-    """Process what has arrived since `checkpoint` and stop, or with `follow` keep waiting for more."""
+def run_stream(spark: SparkSession, sink: DataStreamWriter, checkpoint: str, follow: bool = False) -> None:
+    """Process what has arrived since `checkpoint` and stop, or with `follow` keep waiting for more.
+
+    State is kept in RocksDB, unless the session has chosen a store itself.
+    """
+    for setting, value in STATE_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     trigger = {"processingTime": "10 seconds"} if follow else {"availableNow": True}
     query = sink.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from gristline.ml.text_models import Vocabulary
 from gristline.operators import documents, images, text
-from tests.support import table, tuples
+from gristline.operators.cleaning import InvalidInput
+from tests.support import plan_of, table, tuples
 
 
 def test_sentences_keep_empty_pieces_and_the_last_rule_wins():
@@ -25,17 +27,19 @@ def test_lemmas_keep_order_and_repeats(padding):
     corpus = table("id int, tokens array<string>", [(1, ["z", "was", "the", "was", "aa"]), (2, [])])
     kept = text.without_stop_words("tokens", ["the"], min_length=2)
     assert tuples(text.lemmatize(corpus, "id", "tokens", lexicon), "id", kept) == [(1, ["be", "be", "aa"]), (2, [])]
+    with pytest.raises(InvalidInput, match="form must be unique"):
+        text.lemmatize(corpus, "id", "tokens", lexicon.union(table("form string, lemma string", [("was", "wash")])))
 
 
 def test_tfidf_within_the_vocabulary_limits():
     texts = ["all Été été b_1 the once", "all été b_1 zz the", "all zz", "all ... a"]
     corpus = table("id int, text string", enumerate(texts)).select("id", text.terms("text").alias("terms"))
-    vocabulary = text.fit_vocabulary(
-        corpus, text.VocabularyLimits(max_terms=2, min_df=2, max_df=0.95, stop_words=["the"])
-    )
-    assert tuples(vocabulary, "rank", "term") == [(1, "été"), (2, "b_1")]
+    vocabulary = Vocabulary.fit(corpus, text.VocabularyLimits(max_terms=2, min_df=2, max_df=0.95, stop_words=["the"]))
+    assert vocabulary.terms == ["été", "b_1"]
+    weights = vocabulary.long_form(corpus, "id")
+    assert "Exchange" not in plan_of(weights)
     expected = [(0, "b_1", 1, 0.2**0.5), (0, "été", 2, 0.8**0.5), (1, "b_1", 1, 0.5**0.5), (1, "été", 1, 0.5**0.5)]
-    assert tuples(text.tfidf(corpus, "id", vocabulary)) == [pytest.approx(row) for row in expected]
+    assert tuples(weights) == [pytest.approx(row) for row in expected]
 
 
 def test_html_rows_come_from_the_first_table_of_the_class():
@@ -50,6 +54,19 @@ def test_html_rows_come_from_the_first_table_of_the_class():
     assert tuples(rows) == [(["postal_code", "name"], 1, [" A<b>", "Café &amp;"])]
 
 
+def test_html_comments_quoted_brackets_omitted_end_tags_and_nested_tables():
+    # These tables are made up for the test, and the last one is cut off on purpose.
+    bodies = {
+        "<!-- <tr><td>old</td></tr> --><tr><td><a title='a>b'>B</a></td></tr></table>": [["B"]],
+        "<tr><td>a<td>b<tr><td>c</table>": [["a", "b"], ["c"]],
+        "<tr><td>a<table><tr><td>b</td></tr></table></td></tr><tr><td>c</td></tr></table>": [["ab"], ["c"]],
+        "<tr><td>whole</td></tr><tr><td>ha": [["whole"]],
+    }
+    pages = table("page int, body string", enumerate(f"<table class=t>{body}" for body in bodies))
+    expected = [(page, cells) for page, rows in enumerate(bodies.values()) for cells in rows]
+    assert tuples(documents.html_table_rows(pages, "body", "t"), "page", "cells") == expected
+
+
 def test_csv_bodies_lose_only_their_first_line():
     rows = documents.csv_body_rows(table("body string", zip(["A B,C\r\nA B,C\r\n\n1,\n", "only header"])), "body")
     assert tuples(rows, "row_no", "cells", "header") == [(1, ["A B", "C"], ["a_b", "c"]), (3, ["1", ""], ["a_b", "c"])]

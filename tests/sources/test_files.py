@@ -27,10 +27,11 @@ def test_csv_headers_are_matched_by_plain_name(spark, tmp_path):
         delimited.read_csv(spark, folder, "coach string", multiline=True)
 
 
-@pytest.mark.parametrize("files", [{"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n1,2\n"}, {"1.csv": "a,b\n1,oops\n"}])
-def test_swapped_columns_and_bad_values_are_errors(spark, tmp_path, files):
+@pytest.mark.parametrize("texts", [["a_id,b\n1,2", "b,a_id\n1,2"], ["A Id,B\n1,2", "B,A Id\n1,2"], ["a_id,b\n1,oops"]])
+def test_swapped_columns_and_bad_values_are_errors(spark, tmp_path, texts):
+    files = {f"{number}.csv": text for number, text in enumerate(texts)}
     with pytest.raises((Py4JJavaError, PySparkException)):
-        delimited.read_csv(spark, write_files(tmp_path, files), "a int, b int").collect()
+        delimited.read_csv(spark, write_files(tmp_path, files), "a_id int, b int").collect()
 
 
 def test_archive_members_are_lined_up_by_name(spark, tmp_path):
@@ -66,17 +67,27 @@ def test_text_folders_are_labelled_by_parent(spark, tmp_path):
     assert tuples(folders.read_text_folders(spark, root)) == expected
 
 
+def test_empty_and_hidden_files_are_documents_too(spark, tmp_path):
+    root = write_files(tmp_path, {"_drafts/a.txt": "a", "pos/_b.txt": "b", "pos/c.txt": ""})
+    found = tuples(folders.read_text_folders(spark, root), "doc_id", "text", "source")
+    assert found == [(0, "a", "_drafts"), (1, "b", "pos"), (2, "", "pos")]
+
+
 def test_image_folders_decode_to_red_green_blue(spark, tmp_path):
     files = {
         "a/colour.png": png([[(1, 2, 3), (250, 251, 252)]]),
         "a/grey.png": png([[0], [100]]),
+        "b/_DSC1.png": png([[7]]),
         "b/bad.png": "no",
+        "b/empty.png": "",
         "b/x.txt": "no",
     }
     assert tuples(folders.read_image_folders(spark, write_files(tmp_path, files), ".png")) == [
         ("a/colour.png", 1, 2, 3, [1, 2, 3, 250, 251, 252]),
         ("a/grey.png", 2, 1, 1, [0, 100]),
+        ("b/_DSC1.png", 1, 1, 1, [7]),
         ("b/bad.png", None, None, None, None),
+        ("b/empty.png", None, None, None, None),
     ]
 
 

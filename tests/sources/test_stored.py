@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from gristline.sources import stored
+from gristline.sources.commits import Batch
 from gristline.sources.models import ModelNotFound, ModelStore, load_arrays, save_arrays
 from tests.support import table, tuples
 
@@ -36,7 +37,7 @@ def test_upserts_count_once_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 2)
     target = stored.UpdatedTable(spark, str(tmp_path), SCHEMA, ["k"])
     for batch_id, row in [(0, (1, "a")), (1, (2, "b")), (1, (2, "repeat")), (2, (1, "c")), (3, (3, "d"))]:
-        target.upsert(table(SCHEMA, [row]), batch_id)
+        target.upsert(table(SCHEMA, [row]), Batch("some-stream", batch_id))
     assert tuples(target.read()) == [(1, "c"), (2, "b"), (3, "d")]
     assert [commit.number for commit in stored.CommitFolder(spark, str(tmp_path)).current()] == [2, 3]
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gristline.jobs.churn.model import publish_scorecard
 from gristline.jobs.churn.scoring import score_request_stream
@@ -44,11 +45,14 @@ def test_late_events_count_but_never_displace_a_newer_status(spark, tmp_path, fe
     result = feed(lambda *paths: update_churn_table(spark, str(tmp_path), *paths, file_format="csv"), EVENTS)
     may = dt.date(2019, 5, 1)
     assert tuples(result) == [(1, None, "lite", may, 0, 3), (2, None, "max", may, 1, 1)]
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        update_churn_table(spark, str(tmp_path), *(f"{tmp_path}/{name}" for name in ("inbox", "target", "new")), "csv")
 
 
-def test_no_event_is_stored_twice(spark, feed):
-    result = feed(lambda *paths: store_unique_events(spark, *paths, file_format="csv"), EVENTS)
+def test_no_event_is_stored_twice_and_any_session_keeps_its_state_on_disk(spark, tmp_path, feed):
+    result = feed(lambda *paths: store_unique_events(spark.newSession(), *paths, file_format="csv"), EVENTS)
     assert tuples(result, "event_no") == [(5,), (6,), (8,), (9,)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_every_request_is_logged_once_in_its_month(spark, tmp_path, feed):
