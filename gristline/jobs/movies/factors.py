@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gristline.functions.draws import uniform
+from gristline.functions.draws import random_index
 from gristline.functions.strings import split_list
-from gristline.ml.factorization import FactorModel, FactorSettings, RatingMatrix, cross_validate_biased
+from gristline.ml.factorization import FactorModel, FactorSettings, cross_validate_biased
 from gristline.operators.metrics import regression_errors
 from gristline.operators.ordering import top_per_group
 from gristline.operators.relational import join_aggregate
-from gristline.operators.sampling import with_copy_number
+from gristline.operators.sampling import random_split, with_copy_number
 from gristline.plans.bounds import literal_table
+from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import pin, work_folder
-from gristline.plans.parallel import map_concurrently
+from gristline.plans.parallel import map_concurrently, spread
 from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table, read_table, table_path
 
@@ -28,21 +29,21 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 
 
-def _ratings_with_draw(spark: SparkSession, tables: str) -> DataFrame:
-    """The ratings, each with a repeatable random `draw` of its own, even if it is a copy of another."""
-    keyed = with_copy_number(load_table(spark, tables, "ratings"))
-    return pin(keyed.select("user_id", "movie_id", "rating", uniform(*keyed.columns, seed=0).alias("draw")))
+def _keyed_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ratings, each with a `row_key` of its own to draw on, even if it is a copy of another."""
+    numbered = with_copy_number(load_table(spark, tables, "ratings"))
+    return pin(numbered.select("user_id", "movie_id", "rating", F.xxhash64(*numbered.columns).alias("row_key")))
 
 
 def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out error of the recommender under five penalties, beside that of implicit feedback."""
-    matrix = RatingMatrix.of(_ratings_with_draw(spark, tables))
-    held_out, training = (matrix.ratings.where(f"draw {side} {TEST_SHARE}") for side in ("<", ">="))
-    n_ratings = matrix.ratings.count()
+    ratings = _keyed_ratings(spark, tables)
+    held_out, training = random_split(ratings, "row_key", [TEST_SHARE, 1 - TEST_SHARE])
+    n_ratings = ratings.count()
 
     def trial(setting: tuple[str, float]) -> tuple:
         feedback, penalty = setting
-        model = FactorSettings(penalty, implicit=feedback == "implicit").fit_numbered(training)
+        model = FactorSettings(penalty, implicit=feedback == "implicit").fit(training)
         errors = regression_errors(model.predict(held_out), "rating", "score").select("n", "rmse").first()
         return feedback, penalty, n_ratings, *errors
 
@@ -54,7 +55,7 @@ def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def biased_factorization_folds(spark: SparkSession, tables: str) -> DataFrame:
     """The five-fold errors of a rating model made of the overall mean, biases and latent factors."""
-    ratings = _ratings_with_draw(spark, tables).selectExpr("*", f"int(draw * {FOLDS}) AS fold")
+    ratings = _keyed_ratings(spark, tables).withColumn("fold", random_index(FOLDS, "row_key", seed=0).cast("int"))
     clipped = F.expr(f"least(greatest(prediction, {LOWEST_RATING}), {HIGHEST_RATING})")
     errors = regression_errors(cross_validate_biased(ratings, FOLDS), "rating", clipped, ["fold"])
     return (
@@ -66,8 +67,8 @@ def biased_factorization_folds(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_recommender(spark: SparkSession, ratings: str, models: str, penalty: float = 0.1) -> None:
     """Fit the recommender to all ratings and publish it in place of the previous one."""
-    matrix = RatingMatrix.of(read_table(spark, ratings, "ratings").drop("rated_at"))
-    ModelStore(spark, models).publish(VERSION, matrix.factorise(FactorSettings(penalty)).save)
+    stored = pin(spread(read_table(spark, ratings, "ratings").drop("rated_at"), "user_id"))
+    ModelStore(spark, models).publish(VERSION, FactorSettings(penalty).fit(stored).save)
 
 
 def load_recommender(spark: SparkSession, models: str) -> FactorModel:
@@ -79,24 +80,21 @@ def _ids(spark: SparkSession, ids: Sequence[int] | None, key: str) -> DataFrame
     return None if ids is None else literal_table(spark, zip(ids), f"{key} bigint")
 
 
-def _titles(spark: SparkSession, movies: str) -> DataFrame:
-    return read_table(spark, movies, "movies").select("movie_id", "title")
+def _with_titles(lists: DataFrame, movies: str) -> DataFrame:
+    titles = read_table(lists.sparkSession, movies, "movies").select("movie_id", "title")
+    return join_lookup(lists, titles, "movie_id", "user_id", "left")
 
 
 def recommend_movies(spark: SparkSession, models: str, movies: str, users: Sequence[int] | None = None) -> DataFrame:
     """Ten movies for every user, or for the given ones, from the published recommender."""
     lists = load_recommender(spark, models).movies_for_users(LIST_LENGTH, _ids(spark, users, "user_id"))
-    return lists.join(_titles(spark, movies), "movie_id", "left").select(
-        "user_id", "rank", "movie_id", "title", "score"
-    )
+    return _with_titles(lists, movies).select("user_id", "rank", "movie_id", "title", "score")
 
 
 def recommend_users(spark: SparkSession, models: str, movies: str, only: Sequence[int] | None = None) -> DataFrame:
     """The ten most promising users for every movie, or for the given ones, from the published recommender."""
     lists = load_recommender(spark, models).users_for_movies(LIST_LENGTH, _ids(spark, only, "movie_id"))
-    return lists.join(_titles(spark, movies), "movie_id", "left").select(
-        "movie_id", "rank", "title", "user_id", "score"
-    )
+    return _with_titles(lists, movies).select("movie_id", "rank", "title", "user_id", "score")
 
 
 def score_pairs(spark: SparkSession, models: str, pairs: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Recommendations from users whose ratings go together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.operators.matching import top_overlaps
 from gristline.operators.ordering import latest_per_key, top_per_group
+from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import pin
 from gristline.sources.tables import load_table
 
@@ -37,16 +38,34 @@ def nearest_users(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     return ranked.select("user_id", "rank", "neighbor_id", "n_shared", "similarity")
 
 
-def recommend_from_neighbors(ratings: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's `k` movies with the highest similarity-weighted mean rating among their neighbours."""
+def best_score_first() -> list[Column]:
+    """The order of a list: by falling score, compared at six decimals, and then by movie."""
+    return [F.expr("floor(score * 1e6 + 0.5)").desc(), F.col("movie_id")]
+
+
+def recommend_from_neighbors(
+    ratings: DataFrame,
+    neighbors: DataFrame,
+    k: int = LIST_LENGTH,
+    unseen_only: bool = False,
+    by_magnitude: bool = False,
+) -> DataFrame:
+    """Each user's `k` movies with the highest similarity-weighted mean rating among their neighbours.
+
+    `unseen_only` leaves out the movies that the user has rated. `by_magnitude` divides by the summed magnitudes of
+    the similarities instead of their signed sum, which keeps scores within the range of the ratings.
+    """
     opinions = neighbors.join(ratings.selectExpr("user_id AS neighbor_id", "movie_id", "rating"), "neighbor_id")
+    divisor = F.abs("similarity") if by_magnitude else F.col("similarity")
     scores = (
         opinions.groupBy("user_id", "movie_id")
-        .agg(F.expr("sum(similarity * rating) AS weighted"), F.expr("sum(similarity) AS total"))
+        .agg(F.expr("sum(similarity * rating) AS weighted"), F.sum(divisor).alias("total"))
         .where(f"abs(total) >= {MIN_TOTAL_SIMILARITY}")
         .selectExpr("user_id", "movie_id", "weighted / total AS score")
     )
-    return top_per_group(scores, ["user_id"], [F.expr("floor(score * 1e6 + 0.5)").desc(), "movie_id"], k)
+    if unseen_only:
+        scores = scores.join(ratings, ["user_id", "movie_id"], "left_anti")
+    return top_per_group(scores, ["user_id"], best_score_first(), k)
 
 
 def _ratings_and_neighbors(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -63,5 +82,5 @@ def similar_users(spark: SparkSession, tables: str) -> DataFrame:
 def collaborative_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten movies for each user active in the last day, from the ratings of similar users."""
     lists = recommend_from_neighbors(*_ratings_and_neighbors(spark, tables))
-    titled = lists.join(load_table(spark, tables, "movies"), "movie_id", "left")
+    titled = join_lookup(lists, load_table(spark, tables, "movies"), "movie_id", "user_id", "left")
     return titled.select("user_id", "rank", "movie_id", "title", "score")

@@ -35,27 +35,57 @@ RATINGS_SUMMARY = """
     FROM ratings
 """
 
-_CURRENT = """(
-    SELECT * FROM ratings
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
-)"""
-
-SIMILAR_USERS = f"""
-    WITH targets AS MATERIALIZED (
-        SELECT * FROM {_CURRENT}
-        QUALIFY max(rated_at) OVER (PARTITION BY user_id) >= max(rated_at) OVER () - 86400
-    ), candidates AS (
-        SELECT a.user_id, b.user_id AS neighbor_id, count(*) AS n_shared,
-               coalesce(nullif(corr(a.rating, b.rating), 'NaN'), 0) AS similarity
-        FROM targets a JOIN {_CURRENT} b USING (movie_id)
-        WHERE a.user_id <> b.user_id
-        GROUP BY a.user_id, b.user_id
-        QUALIFY row_number() OVER (PARTITION BY a.user_id ORDER BY n_shared DESC, neighbor_id) <= 100
+
+def _current(ratings: str) -> str:
+    return f"""(
+        SELECT * FROM {ratings}
+        QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+    )"""
+
+
+_CURRENT = _current("ratings")
+_IN_LAST_DAY = "rated_at >= (SELECT max(rated_at) - 86400 FROM ratings)"
+_ACTIVE_USERS = f"(SELECT DISTINCT user_id FROM ratings WHERE {_IN_LAST_DAY})"
+
+
+def _similar_users(ratings: str) -> str:
+    return f"""
+        WITH targets AS MATERIALIZED (
+            FROM {ratings} SEMI JOIN {_ACTIVE_USERS} USING (user_id)
+        ), candidates AS (
+            SELECT a.user_id, b.user_id AS neighbor_id, count(*) AS n_shared,
+                   coalesce(nullif(corr(a.rating, b.rating), 'NaN'), 0) AS similarity
+            FROM targets a JOIN {ratings} b USING (movie_id)
+            WHERE a.user_id <> b.user_id
+            GROUP BY a.user_id, b.user_id
+            QUALIFY row_number() OVER (PARTITION BY a.user_id ORDER BY n_shared DESC, neighbor_id) <= 100
+        )
+        SELECT user_id,
+               row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id)::int AS rank,
+               neighbor_id, n_shared, similarity
+        FROM candidates QUALIFY rank <= 50
+    """
+
+
+SIMILAR_USERS = _similar_users(_CURRENT)
+
+RECOMMENDATION_BACKTEST = f"""
+    WITH history AS MATERIALIZED {_current(f"(FROM ratings WHERE NOT {_IN_LAST_DAY})")},
+    scores AS (
+        SELECT 'popular' AS method, user_id, movie_id, score
+        FROM {_ACTIVE_USERS}, (SELECT movie_id, avg(rating) AS score FROM history GROUP BY ALL HAVING count(*) > 100)
+        UNION ALL
+        SELECT 'neighbors', n.user_id, movie_id, sum(similarity * rating) / sum(abs(similarity))
+        FROM ({_similar_users("history")}) n JOIN history r ON r.user_id = n.neighbor_id
+        GROUP BY ALL HAVING sum(abs(similarity)) >= 1e-6
+    ), lists AS (
+        SELECT method, user_id,
+               row_number() OVER (PARTITION BY method, user_id ORDER BY round(score, 6) DESC, movie_id)::int AS rank,
+               movie_id, score,
+               (user_id, movie_id) IN (SELECT (user_id, movie_id) FROM ratings WHERE {_IN_LAST_DAY}) AS is_hit
+        FROM scores ANTI JOIN history USING (user_id, movie_id) QUALIFY rank <= 10
     )
-    SELECT user_id,
-           row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id)::int AS rank,
-           neighbor_id, n_shared, similarity
-    FROM candidates QUALIFY rank <= 50
+    SELECT *, avg(is_hit::int) OVER (PARTITION BY method) AS hit_rate FROM lists
 """
 
 COLLABORATIVE_RECOMMENDATIONS = f"""

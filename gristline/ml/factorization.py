@@ -1,32 +1,24 @@
 """Matrix factorisation of `user_id`, `movie_id` and `rating` by alternating least squares.
 
-MLlib does the work, but it keeps all ratings of one movie or user in one task. Where one of them has too many
-for that, the same equations are added up by a join and an aggregation instead.
+The normal equations of every user and movie are added up by a join and an aggregation. MLlib would keep all ratings of
+one movie in one task, where half the users may have rated it, and takes only 32-bit ids.
 """
 
 import itertools
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.arrays import map_matrix
 from gristline.functions.draws import uniform
-from gristline.operators.cleaning import conform
 from gristline.operators.matching import top_dot_products
-from gristline.operators.ordering import number_rows
-from gristline.plans.bounds import MAX_BROADCAST_ROWS, broadcast_if_small, literal_table
+from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import pin
-from gristline.plans.parallel import concurrently, cores, map_concurrently, spread
+from gristline.plans.parallel import concurrently, spread
 
 SIDES = ("user_id", "movie_id")
-MAX_IDS = 2**31 - 1
-MIN_RATINGS_PER_BLOCK = 100_000
-MAX_RATINGS_PER_BLOCK = 5_000_000
 _FACTORS = "id bigint, vector array<double>"
 
 
@@ -53,11 +45,9 @@ class FactorModel:
     def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add a `score` to user-movie pairs. Unknown ids are dropped, or score null if `how` is 'left'."""
         product = "aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-        return (
-            pairs.join(self.users.toDF("user_id", "_taste"), "user_id", how)
-            .join(self.movies.toDF("movie_id", "_traits"), "movie_id", how)
-            .selectExpr("* EXCEPT (_taste, _traits)", f"{product} AS score")
-        )
+        pairs = join_lookup(pairs, self.movies.toDF("movie_id", "_traits"), "movie_id", "user_id", how)
+        pairs = join_lookup(pairs, self.users.toDF("user_id", "_taste"), "user_id", "movie_id", how)
+        return pairs.selectExpr("* EXCEPT (_taste, _traits)", f"{product} AS score")
 
     def movies_for_users(self, k: int, users: DataFrame | None = None) -> DataFrame:
         """The `k` best movies with `score` and `rank`, for all users or those of a table with `user_id`."""
@@ -78,7 +68,7 @@ def _only(factors: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How to factorise. Each of the `sweeps` solves for the movies and then for the users."""
+    """How to factorise. Each of the `sweeps` solves for the users and then for the movies."""
 
     penalty: float = 0.1
     factors: int = 10
@@ -86,39 +76,14 @@ class FactorSettings:
     implicit: bool = False
     seed: int = 0
 
-    def fit_numbered(self, ratings: DataFrame, block_rows: int = MAX_RATINGS_PER_BLOCK) -> FactorModel:
-        """A model of ratings whose ids fit in 32 bits."""
-        spark = ratings.sparkSession
-        per_id = ratings.groupingSets([[key] for key in SIDES], *SIDES).count()
-        busiest, n_ratings = per_id.selectExpr("max(count)", f"sum(count) div {len(SIDES)}").first()
-        if not n_ratings:
-            return FactorModel(*(literal_table(spark, [], _FACTORS) for _ in SIDES))
-        if busiest > block_rows:
-            return self._fit_by_sums(ratings)
-        for_cores = min(cores(spark), math.ceil(n_ratings / MIN_RATINGS_PER_BLOCK))
-        return self._fit_in_blocks(ratings, max(for_cores, math.ceil(n_ratings / block_rows)))
-
-    def _fit_in_blocks(self, ratings: DataFrame, blocks: int) -> FactorModel:
-        model = ALS(
-            userCol="user_id",
-            itemCol="movie_id",
-            rank=self.factors,
-            maxIter=self.sweeps,
-            regParam=self.penalty,
-            implicitPrefs=self.implicit,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=self.seed,
-        ).fit(ratings)
-        fitted = (model.userFactors, model.itemFactors)
-        return FactorModel(*(conform(side.withColumnRenamed("features", "vector"), _FACTORS) for side in fitted))
-
-    def _fit_by_sums(self, ratings: DataFrame) -> FactorModel:
-        start = F.array(*(uniform("id", seed=f"{self.seed}:{factor}") for factor in range(self.factors)))
-        users = ratings.selectExpr("bigint(user_id) AS id").distinct().withColumn("vector", start)
+    def fit(self, ratings: DataFrame) -> FactorModel:
+        """A model of stored or pinned ratings. Movies start alike in their first factor and at random in the others."""
+        noise = (uniform("id", seed=f"{self.seed}:{factor}") - 0.5 for factor in range(1, self.factors))
+        start = F.array(F.lit(1.0), *(draw / self.factors**0.5 for draw in noise))
+        movies = pin(ratings.selectExpr("movie_id AS id").distinct().withColumn("vector", start))
         for _ in range(self.sweeps):
-            movies = self._solve(ratings.selectExpr("movie_id AS id", "user_id AS other", "rating"), users)
             users = self._solve(ratings.selectExpr("user_id AS id", "movie_id AS other", "rating"), movies)
+            movies = self._solve(ratings.selectExpr("movie_id AS id", "user_id AS other", "rating"), users)
         return FactorModel(users, movies)
 
     def _solve(self, ratings: DataFrame, others: DataFrame) -> DataFrame:
@@ -134,7 +99,7 @@ class FactorSettings:
         # Under implicit feedback every pair that was not rated counts too, as a weak vote for 0.
         unrated = np.zeros(len(pairs))
         if self.implicit:
-            unrated += others.selectExpr(*(f"sum(vector[{i}] * vector[{j}])" for i, j in pairs)).first()
+            unrated += others.selectExpr(*(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in pairs)).first()
 
         def solve(summed: np.ndarray) -> np.ndarray:
             penalty, right, products = np.split(summed, [1, width + 1], axis=1)
@@ -143,44 +108,9 @@ class FactorSettings:
             left[:, rows, columns] = left[:, columns, rows] = products + unrated
             return np.linalg.solve(left + penalty[..., None] * np.eye(width), right[..., None])[..., 0]
 
-        joined = ratings.join(broadcast_if_small(others.toDF("other", "vector")), "other")
+        joined = join_lookup(ratings, others.toDF("other", "vector"), "other", "id")
         equations = joined.groupBy("id").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-        return pin(equations.select(F.expr("bigint(id) AS id"), map_matrix("sums", solve).alias("vector")))
-
-
-@dataclass(frozen=True)
-class RatingMatrix:
-    """Ratings whose user and movie ids are replaced by dense numbers, since MLlib takes only 32-bit ids."""
-
-    ratings: DataFrame
-    numberings: Sequence[DataFrame]
-
-    @classmethod
-    def of(cls, ratings: DataFrame, max_ids: int = MAX_IDS) -> "RatingMatrix":
-        """Number the ids. Other columns are kept."""
-
-        def numbering(key: str) -> DataFrame:
-            rows, n_ids = number_rows(ratings.select(key).distinct(), [key])
-            if n_ids > max_ids:
-                raise ValueError(f"One model holds at most {max_ids:,} values of {key}.")
-            numbers = rows.selectExpr(key, "int(position) AS number")
-            return F.broadcast(numbers) if n_ids <= MAX_BROADCAST_ROWS else numbers
-
-        numberings = map_concurrently(ratings.sparkSession, numbering, SIDES)
-        for key, numbers in zip(SIDES, numberings):
-            ratings = ratings.join(numbers, key).drop(key).withColumnRenamed("number", key)
-        return cls(pin(ratings), numberings)
-
-    def factorise(self, settings: FactorSettings) -> FactorModel:
-        """A model of all ratings, under their original ids."""
-        model = settings.fit_numbered(self.ratings)
-        sides = zip((model.users, model.movies), self.numberings, SIDES)
-        return FactorModel(
-            *(
-                factors.toDF("number", "vector").join(numbers, "number").selectExpr(f"{key} AS id", "vector")
-                for factors, numbers, key in sides
-            )
-        )
+        return pin(equations.select("id", map_matrix("sums", solve).alias("vector")))
 
 
 def cross_validate_biased(
@@ -197,19 +127,18 @@ def cross_validate_biased(
         return F.expr(f"array({', '.join(expression.format(model=model) for model in range(folds))})")
 
     def under_model(model: str) -> list[str]:
-        return [f"{key} * {folds} + {model} AS {key}" for key in SIDES]
+        return [f"struct({key} AS id, {model} AS model) AS {key}" for key in SIDES]
 
-    matrix = RatingMatrix.of(ratings.select(*SIDES, "rating", "fold"), MAX_IDS // folds)
-    (means,) = matrix.ratings.agg(per_model("coalesce(avg(IF(fold = {model}, NULL, rating)), 0)")).first()
-    rows = matrix.ratings.withColumn("baselines", F.lit(means))
+    (means,) = ratings.agg(per_model("coalesce(avg(IF(fold = {model}, NULL, rating)), 0)")).first()
+    rows = ratings.select(*SIDES, "rating", "fold", F.lit(means).alias("baselines"))
     bias = f"sum(IF(fold = {{model}}, 0, rating - baselines[{{model}}])) / (count_if(fold != {{model}}) + {damping})"
-    for key in ("movie_id", "user_id"):
-        biases = broadcast_if_small(rows.groupBy(key).agg(per_model(bias).alias("biases")))
-        rows = rows.join(biases, key).withColumn("baselines", per_model("baselines[{model}] + biases[{model}]"))
-        rows = rows.drop("biases")
+    for key, other in (reversed(SIDES), SIDES):
+        rows = join_lookup(rows, pin(rows.groupBy(key).agg(per_model(bias).alias("biases"))), key, other)
+        rows = rows.withColumn("baselines", per_model("baselines[{model}] + biases[{model}]")).drop("biases")
 
+    rows = pin(rows)
     training = rows.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
     residuals = training.selectExpr(*under_model("model"), "rating - baselines[model] AS rating")
-    model = settings.fit_numbered(residuals)
+    model = settings.fit(residuals)
     tested = rows.selectExpr(*under_model("fold"), "rating", "fold", "baselines[fold] AS baseline")
     return model.predict(tested, "left").selectExpr("rating", "fold", "baseline + coalesce(score, 0) AS prediction")

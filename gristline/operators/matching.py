@@ -1,9 +1,10 @@
-"""Best matches between two tables, as matrix products that are worked out tile by tile.
+"""Best matches between two tables, worked out block by block.
 
-Both tables are hashed into blocks of bounded size. A task multiplies one block by another and emits only the
-best few matches per row, so pairs are never shuffled and a popular item is spread over all blocks.
+A task holds one block of bounded size and emits only the best few matches per row, so pairs are never shuffled and a
+popular item is spread over all blocks.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from gristline.functions.arrays import from_matrix, to_matrix
 from gristline.operators.ordering import top_per_group
 from gristline.plans.bounds import fetch_if_small
+from gristline.plans.lineage import pin
 from gristline.plans.parallel import cores, deal_groups
 
 VECTORS_PER_BLOCK = 10_000
@@ -140,15 +142,30 @@ def top_overlaps(targets: DataFrame, everyone: DataFrame, k: int, block_rows: in
 
     Both tables have one row per bigint `id` and `item`, with a `value`. The result has `id`, `match`,
     `n_shared`, and the Pearson `correlation` of the values on the shared items, 0 if a side is constant.
-    """
-
-    def in_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return _best_overlaps(ours, theirs, k)
 
-    sides = (side.selectExpr("id", "item", "double(value)") for side in (targets, everyone))
-    per_tile = _map_tiles(*sides, in_tile, "id bigint, match bigint, sums array<double>", block_rows)
-    sums = (f"sums[{index}] AS {name}" for index, name in enumerate(("n", "a", "b", "aa", "bb", "ab")))
-    best = top_per_group(per_tile.selectExpr("id", "match", *sums), ["id"], [F.desc("n"), "match"], k)
+    `everyone` is dealt by id into blocks once, and each task indexes its block by item. The targets are broadcast
+    to the blocks, about `block_rows` of their rows at a time, so `everyone` is never copied.
+    """
+    spark, columns = everyone.sparkSession, ("id", "item", "double(value) AS value")
+    scans = max(1, math.ceil(targets.count() / block_rows))
+    n_blocks = max(cores(spark), math.ceil(everyone.count() / block_rows))
+    blocks = pin(everyone.selectExpr(*columns).repartition(n_blocks, "id"))
+    sums = [f"sums[{index}] AS {name}" for index, name in enumerate(("n", "a", "b", "aa", "bb", "ab"))]
+
+    def best_in_scan(scan: int) -> DataFrame:
+        asking = targets.where(f"pmod(xxhash64(id), {scans}) = {scan}").selectExpr(*columns)
+        shared = spark.sparkContext.broadcast(asking.toArrow())
+
+        def in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if parts := list(batches):
+                yield from _best_overlaps(shared.value, pa.Table.from_batches(parts), k).to_batches()
+
+        per_block = blocks.mapInArrow(in_block, "id bigint, match bigint, sums array<double>")
+        found = pin(top_per_group(per_block.selectExpr("id", "match", *sums), ["id"], [F.desc("n"), "match"], k))
+        shared.unpersist()
+        return found
+
+    best = functools.reduce(DataFrame.union, map(best_in_scan, range(scans)))
     correlation = """
         IF(n * aa - a * a > 1e-12 * n * aa AND n * bb - b * b > 1e-12 * n * bb,
            (n * ab - a * b) / sqrt((n * aa - a * a) * (n * bb - b * b)), 0D) AS correlation

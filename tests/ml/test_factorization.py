@@ -1,30 +1,36 @@
 import numpy as np
 import pytest
 
-from gristline.ml.factorization import FactorSettings, RatingMatrix, cross_validate_biased
+from gristline.ml.factorization import FactorSettings, cross_validate_biased
+from gristline.plans import bounds
 from tests.support import table, tuples
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_movie_too_busy_for_one_task_is_solved_from_sums(implicit):
+def test_factors_solve_their_equations_when_everyone_rates_one_movie(implicit, monkeypatch):
     random = np.random.default_rng(0)
     stars = random.integers(1, 6, (30, 8)) * (random.random((30, 8)) < 0.5)
     stars[:, 0] = 4
     ratings = table(SCHEMA, [(int(user), int(movie), float(stars[user, movie])) for user, movie in np.argwhere(stars)])
-    model = FactorSettings(factors=3, sweeps=2, implicit=implicit).fit_numbered(ratings, block_rows=29)
+    settings = FactorSettings(factors=3, sweeps=1, implicit=implicit)
 
-    users, movies = (np.array([vector for _, vector in tuples(side)]) for side in (model.users, model.movies))
-    rated = stars > 0
+    def factors():
+        model = settings.fit(ratings)
+        return [np.array([vector for _, vector in tuples(side)]) for side in (model.users, model.movies)]
+
+    (users, movies), rated = factors(), stars > 0
     weight, target = (1 + stars, rated) if implicit else (rated, stars)
-    gradient = (weight * (users @ movies.T - target)) @ movies + 0.1 * rated.sum(axis=1, keepdims=True) * users
+    gradient = (weight * (users @ movies.T - target)).T @ users + 0.1 * rated.sum(axis=0)[:, None] * movies
     np.testing.assert_allclose(gradient, 0, atol=1e-9)
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 0)
+    np.testing.assert_allclose(factors()[1], movies)
 
 
 def test_ids_that_share_their_low_bits_stay_apart():
     ratings = table(SCHEMA, [(7, 1, 1.0), (7 + 2**32, 1, 5.0), (-7, 1 + 2**40, 3.0)])
-    model = RatingMatrix.of(ratings).factorise(FactorSettings(penalty=0.01, factors=2))
+    model = FactorSettings(penalty=0.01, factors=2).fit(ratings)
     predicted = tuples(model.predict(ratings), "rating", "score")
     assert predicted == [(rating, pytest.approx(rating, abs=0.1)) for rating in (1, 3, 5)]
 
