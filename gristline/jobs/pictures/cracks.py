@@ -1,100 +1,105 @@
 """Finding cracks in surface pictures, from raw pixels or from the features of frozen networks."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import PurePosixPath
-from typing import NamedTuple
 
-import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import map_matrix
 from gristline.jobs.pictures.datasets import (
-    GARMENT_PIXELS,
-    GARMENT_SIDE,
     SURFACE_SUFFIX,
     TENSOR_SIDE,
     alternating_split,
-    load_garments,
     read_pictures,
     surface_pictures,
 )
-from gristline.jobs.pictures.networks import train_by_epoch
-from gristline.ml.estimators import class_label, compacted, with_probability
-from gristline.ml.moments import PrincipalComponents, moments
-from gristline.operators.cleaning import training_rows
-from gristline.operators.images import Network, apply_network, is_readable, onnx_network, to_tensor
+from gristline.ml.backbones import Backbone, convolutional_backbones
+from gristline.ml.estimators import class_label, compacted, fit_until_settled, with_probability
+from gristline.operators.cleaning import InvalidInput, training_rows
+from gristline.operators.images import is_readable, to_tensor
 from gristline.operators.metrics import accuracy, first_misclassified, log_loss
 from gristline.operators.relational import union_all
-from gristline.plans.bounds import broadcast_if_small, distinct_levels
+from gristline.plans.bounds import broadcast_if_small
 from gristline.plans.lineage import pin, work_folder
-from gristline.plans.parallel import concurrently, map_concurrently, spread
+from gristline.plans.parallel import map_concurrently, spread
 from gristline.reporting import report
 from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table
 
 HEAD_PENALTY = 0.01
-FILTER_SIDE = 4
-FILTERS = 12
-PRETRAINING_EPOCHS = 3
 
 
-class Backbone(NamedTuple):
-    """A frozen network: the side of the square colour tensors that it takes, and how a task loads it."""
-
-    side: int
-    load: Callable[[], Network]
+def _in_colour(pictures: DataFrame) -> DataFrame:
+    return pictures.where("channels = 3").where(is_readable())
 
 
 def _split_surfaces(pictures: DataFrame) -> DataFrame:
     """The readable colour surface pictures with `position` and `is_test`. Only their paths are sorted."""
-    usable = surface_pictures(pictures).where("channels = 3").where(is_readable())
+    usable = _in_colour(surface_pictures(pictures))
     listed = alternating_split(usable.select("path", "label")).drop("label")
     return spread(usable, "path").join(broadcast_if_small(listed), "path")
 
 
-def _fit_head(surfaces: DataFrame, inputs: Column) -> tuple[LogisticRegressionModel, DataFrame]:
-    """A softmax layer for two classes, learnt from the training files, and every file's `probability`."""
-    rows = pin(
-        surfaces.select("path", class_label("label"), "position", "is_test", array_to_vector(inputs).alias("features"))
-    )
-    head = LogisticRegression(regParam=HEAD_PENALTY, maxIter=30, tol=1e-4).fit(compacted(training_rows(rows)))
-    scored = with_probability(head, rows).selectExpr(
-        "path", "int(label) AS label", "position", "is_test", "probability", "int(probability > 0.5) AS prediction"
-    )
-    return head, scored
+def _fit_head(surfaces: DataFrame, inputs: Column) -> LogisticRegressionModel:
+    """A softmax layer for two classes, learnt from the training files."""
+    examples = surfaces.where("NOT is_test").select(class_label("label"), array_to_vector(inputs).alias("features"))
+    head = LogisticRegression(regParam=HEAD_PENALTY, tol=1e-4)
+    return fit_until_settled(head, compacted(training_rows(pin(examples))))
+
+
+def _with_verdict(pictures: DataFrame, inputs: Column, head: LogisticRegressionModel) -> DataFrame:
+    scored = with_probability(head, pictures.withColumn("features", array_to_vector(inputs)))
+    described = scored.drop("height", "width", "channels", "pixels", "features")
+    return described.selectExpr("*", "int(probability > 0.5) AS prediction")
 
 
 def crack_softmax_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each surface picture's probability of showing a crack, from one linear layer on its 16 by 16 pixels."""
-    surfaces = _split_surfaces(load_table(spark, tables, "image_files"))
-    scored = pin(_fit_head(surfaces, to_tensor(TENSOR_SIDE, TENSOR_SIDE))[1])
+    surfaces, tensor = _split_surfaces(load_table(spark, tables, "image_files")), to_tensor(TENSOR_SIDE, TENSOR_SIDE)
+    scored = pin(_with_verdict(surfaces, tensor, _fit_head(surfaces, tensor)))
     validation = scored.where("is_test")
     report("Crack detector on the validation files", accuracy(validation, "label", "prediction"))
     report("First misclassified validation files", first_misclassified(validation, "label", "prediction", "position"))
     return scored.drop("position")
 
 
-def compare_heads(pictures: DataFrame, backbones: Mapping[str, Backbone], models: str) -> DataFrame:
-    """Train an output layer on each backbone, publish it under the backbone's name, and test it."""
+def with_published_verdict(pictures: DataFrame, models: str, name: str) -> DataFrame:
+    """Replace the pixels of readable colour pictures by the `probability` and `prediction` of a published model."""
     spark = pictures.sparkSession
-    surfaces = _split_surfaces(pictures)
+    path = ModelStore(spark, models).path(name)
+    backbone, head = Backbone.load(spark, f"{path}/backbone"), LogisticRegressionModel.load(f"{path}/head")
+    return _with_verdict(_in_colour(pictures), backbone.features(), head)
+
+
+def detect_cracks(spark: SparkSession, images: str, models: str, name: str) -> DataFrame:
+    """Apply the published crack model `name` to every readable colour picture of a table or a folder tree."""
+    return with_published_verdict(read_pictures(spark, images), models, name)
+
+
+def compare_heads(pictures: DataFrame, backbones: Mapping[str, Backbone], models: str) -> DataFrame:
+    """Train an output layer on each backbone, publish the two together, and test the reloaded copy."""
+    if not backbones:
+        raise InvalidInput("There are no networks to compare.")
+    spark, surfaces = pictures.sparkSession, _split_surfaces(pictures)
+    n_train = surfaces.where("NOT is_test").count()
 
     def trial(name: str) -> DataFrame:
-        side, load = backbones[name]
-        head, scored = _fit_head(surfaces, apply_network(to_tensor(side, side, "bilinear"), load))
-        ModelStore(spark, models).publish(name, head.save)
-        judged = scored.withColumn("loss", log_loss(F.expr("IF(label = 1, probability, 1 - probability)")))
-        return judged.agg(
+        head = _fit_head(surfaces, backbones[name].features())
+
+        def save(path: str) -> None:
+            backbones[name].save(spark, f"{path}/backbone")
+            head.save(f"{path}/head")
+
+        ModelStore(spark, models).publish(name, save)
+        return with_published_verdict(surfaces.where("is_test"), models, name).agg(
             F.lit(name).alias("backbone"),
             F.lit(head.numFeatures).alias("n_features"),
-            F.expr("count_if(NOT is_test) AS n_train"),
-            F.expr("count_if(is_test) AS n_test"),
-            F.expr("avg(IF(is_test, loss, NULL)) AS test_loss"),
-            F.expr("avg(IF(is_test, double(prediction = label), NULL)) AS test_accuracy"),
+            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.expr("count(*) AS n_test"),
+            F.avg(log_loss(F.expr("IF(label = 1, probability, 1 - probability)"))).alias("test_loss"),
+            F.expr("avg(double(prediction = label)) AS test_accuracy"),
         )
 
     return union_all(map_concurrently(spark, trial, backbones))
@@ -103,50 +108,13 @@ def compare_heads(pictures: DataFrame, backbones: Mapping[str, Backbone], models
 def compare_onnx_backbones(
     spark: SparkSession, images: str, networks: Sequence[str], models: str, side: int = 224
 ) -> DataFrame:
-    """Compare pretrained ONNX networks as feature extractors for crack detection, and publish a head for each."""
+    """Compare pretrained ONNX networks as feature extractors for crack detection, and publish a model for each."""
     files = {PurePosixPath(path).stem: spark.read.format("binaryFile").load(path).first().content for path in networks}
-    backbones = {name: Backbone(side, onnx_network(bytes(model), (3, side, side))) for name, model in files.items()}
+    backbones = {name: Backbone(side, "bilinear", onnx=bytes(model)) for name, model in files.items()}
     return compare_heads(read_pictures(spark, images, SURFACE_SUFFIX), backbones, models)
 
 
-def _in_grey(tensors: np.ndarray) -> np.ndarray:
-    return tensors.reshape(len(tensors), -1, GARMENT_SIDE, GARMENT_SIDE).mean(axis=1)
-
-
-def dense_backbone(garments: DataFrame) -> Backbone:
-    """The hidden layer of a network that has learnt to tell garments apart."""
-    network = train_by_epoch(garments, distinct_levels(garments, "label"), PRETRAINING_EPOCHS)[-1]
-
-    def features(tensors: np.ndarray) -> np.ndarray:
-        return network.embedding(_in_grey(tensors).reshape(len(tensors), -1))
-
-    return Backbone(GARMENT_SIDE, lambda: features)
-
-
-def filter_backbone(garments: DataFrame) -> Backbone:
-    """A pooled convolution layer whose filters are principal components of garment patches (Chan et al., 2015)."""
-    across = GARMENT_SIDE // FILTER_SIDE
-    size = FILTER_SIDE**2
-
-    def patch_by_patch(pixels: np.ndarray) -> np.ndarray:
-        patches = pixels.reshape(-1, across, FILTER_SIDE, across, FILTER_SIDE).swapaxes(2, 3) / 255
-        return (patches - patches.mean(axis=(3, 4), keepdims=True)).reshape(len(pixels), -1)
-
-    starts = f"explode(sequence(1, {GARMENT_PIXELS}, {size})) AS start"
-    patches = garments.select(map_matrix("pixels", patch_by_patch).alias("values")).selectExpr("*", starts)
-    filters = PrincipalComponents.of(moments(patches, F.expr(f"slice(values, start, {size})"), size)).axes[:, :FILTERS]
-
-    def features(tensors: np.ndarray) -> np.ndarray:
-        windows = sliding_window_view(_in_grey(tensors), (FILTER_SIDE, FILTER_SIDE), axis=(1, 2))
-        responses = np.abs(windows.reshape(len(tensors), -1, size) @ filters)
-        return np.hstack([responses.max(axis=1), responses.mean(axis=1)])
-
-    return Backbone(GARMENT_SIDE, lambda: features)
-
-
-def pretrained_head_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """How well two networks that were pretrained on garments and then frozen serve to find cracks."""
-    garments = training_rows(pin(load_garments(spark, tables)))
-    dense, convolutional = concurrently(spark, lambda: dense_backbone(garments), lambda: filter_backbone(garments))
-    backbones = {"dense": dense, "convolutional": convolutional}
-    return compare_heads(load_table(spark, tables, "image_files"), backbones, work_folder(spark, "crack-heads"))
+def pretrained_head_comparison(spark: SparkSession, tables: str, models: str | None = None) -> DataFrame:
+    """How well the frozen networks of `network_layers` serve to find cracks. Their models are published in `models`."""
+    backbones = convolutional_backbones(load_table(spark, tables, "network_layers"))
+    return compare_heads(load_table(spark, tables, "image_files"), backbones, models or work_folder(spark, "cracks"))

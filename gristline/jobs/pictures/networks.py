@@ -1,5 +1,6 @@
 """Dense networks on the garment pictures: training one, and applying one that is supplied."""
 
+import time
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from gristline.operators.sampling import with_holdout
 from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin, work_folder
 from gristline.plans.parallel import spread
-from gristline.sources.logs import log_training_run
+from gristline.sources.logs import TrainingRun, log_training_runs
 from gristline.sources.models import ModelStore, load_arrays, save_arrays
 from gristline.sources.tables import table_path
 
@@ -46,7 +47,7 @@ class GarmentModel(NamedTuple):
         return cls(DenseNetwork.from_arrays(arrays), arrays["classes"].tolist(), spark.read.parquet(f"{path}/history"))
 
 
-def train_by_epoch(pictures: DataFrame, classes: list[str], epochs: int) -> list[DenseNetwork]:
+def _train_by_epoch(pictures: DataFrame, classes: list[str], epochs: int) -> list[DenseNetwork]:
     """A network with one hidden layer as it stands after each epoch. It takes pixels divided by 255."""
     merged = pin(as_examples(pictures, "pixels", level_index("label", classes)))
     examples = merged.withColumn("features", F.expr("transform(features, pixel -> float(pixel / 255))"))
@@ -77,7 +78,7 @@ def _history(pictures: DataFrame, classes: list[str], networks: list[DenseNetwor
 def _train(pictures: DataFrame) -> GarmentModel:
     split = pin(with_holdout(pictures, "path", VALIDATION_SHARE))
     classes = distinct_levels(split, "label")
-    networks = train_by_epoch(training_rows(split), classes, EPOCHS)
+    networks = _train_by_epoch(training_rows(split), classes, EPOCHS)
     history = pin(_history(split, classes, networks))
     return GarmentModel(networks[history.where("is_best").first().epoch - 1], classes, history)
 
@@ -95,19 +96,14 @@ def train_garment_network(spark: SparkSession, images: str, models: str, version
     if store.has(version):
         return GarmentModel.load(spark, store.path(version)).history
 
+    began = time.monotonic()
     model = _train(_read_garments(spark, images))
     store.publish(version, model.save)
     best = model.history.where("is_best").first()
-    log_training_run(
-        spark,
-        log,
-        model="garment network",
-        version=version,
-        loss_function="cross-entropy",
-        optimizer="adam",
-        validation_loss=best.validation_loss,
-        validation_accuracy=best.validation_accuracy,
-    )
+    runtime, summary = time.monotonic() - began, f"{best.n_images} pictures of {len(model.classes)} classes"
+    scores = best.validation_loss, best.validation_accuracy
+    run = TrainingRun("garment network", version, "cross-entropy", "adam", runtime, summary, *scores)
+    log_training_runs(spark, log, [run])
     return model.history
 
 
