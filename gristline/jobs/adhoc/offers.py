@@ -1,5 +1,7 @@
 """Whom to send a retention offer: a model search put together from a team's own Python steps."""
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -7,24 +9,27 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.functions.draws import uniform
 from gristline.jobs.request_log import CHURN_INPUTS, labelled_requests
 from gristline.ml.encoding import Inputs
 from gristline.ml.estimators import class_label
-from gristline.ml.stages import FittedStep, Score, Step, TabularEncoder
-from gristline.ml.tuning import grid, search
+from gristline.ml.stages import FittedStep, Resampled, Score, Step, TabularEncoder
+from gristline.ml.tuning import grid, log_uniform, random_settings, search
 from gristline.operators.cleaning import training_rows
 from gristline.operators.custom import map_groups, map_rows
 from gristline.operators.sampling import with_folds
 from gristline.plans.lineage import pin
 from gristline.reporting import report
+from gristline.sources.tables import load_table
 
 OFFER_COST = 1.0
-KEPT_CUSTOMER_VALUE = 4.0
-THRESHOLDS = (0.25, 0.5)
+MARGIN_PER_LIKED_TITLE = 0.4
+LIKED_RATING = 4.0
+THRESHOLDS = (0.4, 0.65)
 FOLDS = 2
 OFFER_INPUTS = Inputs(numeric=("age", "log_streams"), categorical=("market", "subscriber_type"))
 _PREPARED = "unique_id string, y_true int, market string, subscriber_type string, age double, log_streams double"
-_CAMPAIGN = "market string, n_customers bigint, n_offers bigint, n_leavers_reached bigint, profit double"
+_CAMPAIGN = "market string, n_customers bigint, n_offers bigint, n_leavers_reached bigint"
 
 
 def prepare_requests(requests: pd.DataFrame) -> pd.DataFrame:
@@ -43,37 +48,60 @@ def cap_ages(training: DataFrame) -> Step:
     return lambda rows: rows.withColumn("age", F.when(F.col("age") > ceiling, ceiling).otherwise(F.col("age")))
 
 
-def profit_per_customer(predictions: DataFrame) -> float:
+def thin_out_stayers(training: DataFrame) -> DataFrame:
+    """Resampling step: train on every leaver and on half of those who stayed."""
+    return training.where((F.col("y_true") == 1) | (uniform("unique_id", seed="stayers") < 0.5))
+
+
+def liked_titles(viewer: pd.DataFrame) -> pd.DataFrame:
+    """Group function: how often one viewer liked a title."""
+    return pd.DataFrame({"user_id": viewer["user_id"][:1], "n_liked": (viewer["rating"] >= LIKED_RATING).sum()})
+
+
+def profit_per_customer(kept_value: float, predictions: DataFrame) -> float:
     """Tuning score: what sending an offer to every predicted leaver earns."""
-    profit = F.col("prediction") * (F.col("y_true") * KEPT_CUSTOMER_VALUE - OFFER_COST)
+    profit = F.col("prediction") * (F.col("y_true") * kept_value - OFFER_COST)
     return predictions.agg(F.avg(profit)).first()[0] or 0.0
 
 
-def campaign_result(market: pd.DataFrame) -> pd.DataFrame:
-    """Group function: the offers and the profit in one market."""
+def campaign_reach(market: pd.DataFrame) -> pd.DataFrame:
+    """Group function: the offers in one market, and the leavers among those who got one."""
     offered = market[market["prediction"] == 1]
-    reached = int(offered["y_true"].sum())
-    profit = reached * KEPT_CUSTOMER_VALUE - len(offered) * OFFER_COST
     name = market[["market"]].head(1)
-    return name.assign(n_customers=len(market), n_offers=len(offered), n_leavers_reached=reached, profit=profit)
+    return name.assign(n_customers=len(market), n_offers=len(offered), n_leavers_reached=int(offered["y_true"].sum()))
 
 
 def add_up_parts(parts: pd.DataFrame) -> pd.DataFrame:
-    """Merges the results of a market that was too large for one task."""
-    return parts.groupby("market", as_index=False).sum()
+    """Merges the results of the parts of a group, whose key is the first column."""
+    return parts if len(parts) == 1 else parts.groupby(parts.columns[0], as_index=False).sum()
+
+
+def kept_customer_value(ratings: DataFrame) -> float:
+    """What keeping a customer earns: the margin on the titles that the average viewer likes."""
+    stars = ratings.select("user_id", "rating")
+    viewers = map_groups(stars, ["user_id"], liked_titles, "user_id bigint, n_liked bigint", combine=add_up_parts)
+    return MARGIN_PER_LIKED_TITLE * (viewers.agg(F.avg("n_liked")).first()[0] or 0.0)
 
 
 def user_defined_steps(spark: SparkSession, tables: str) -> DataFrame:
     """Per market, what a retention campaign earns on held-out requests under the most profitable threshold."""
+    kept_value = kept_customer_value(load_table(spark, tables, "ratings"))
     prepared = map_rows(labelled_requests(spark, tables, *CHURN_INPUTS.columns), prepare_requests, _PREPARED)
     rows = pin(with_folds(prepared, "unique_id", 0.25, FOLDS).select("*", class_label("y_true")))
-    classifier = LogisticRegression(regParam=0.001, maxIter=15)
-    pipeline = Pipeline(stages=[FittedStep(cap_ages), TabularEncoder(OFFER_INPUTS), classifier])
-    found = search(
-        training_rows(rows), pipeline, grid({classifier.threshold: THRESHOLDS}), Score(profit_per_customer), FOLDS
-    )
-    report("Profit per customer by threshold", found.results)
+    classifier = LogisticRegression(tol=1e-4)
+    steps = [FittedStep(cap_ages), TabularEncoder(OFFER_INPUTS), Resampled(thin_out_stayers, classifier)]
+    thresholds = grid({classifier.threshold: THRESHOLDS})
+    penalties = random_settings({classifier.regParam: lambda random: log_uniform(random, 1e-4, 1e-2)}, len(thresholds))
+    settings = [threshold | penalty for threshold, penalty in zip(thresholds, penalties)]
+    profit = Score(functools.partial(profit_per_customer, kept_value))
+    found = search(training_rows(rows), Pipeline(stages=steps), settings, profit, FOLDS)
+    report("Profit per customer by setting", found.results)
 
     decided = pin(found.best_model.transform(rows.where("is_test")).select("market", "y_true", "prediction"))
-    campaigns = map_groups(decided, ["market"], campaign_result, _CAMPAIGN, combine=add_up_parts)
-    return campaigns.withColumn("threshold", F.lit(found.best_setting[classifier.threshold]))
+    return map_groups(decided, ["market"], campaign_reach, _CAMPAIGN, combine=add_up_parts).withColumns(
+        {
+            "profit": F.col("n_leavers_reached") * kept_value - F.col("n_offers") * OFFER_COST,
+            "threshold": F.lit(found.best_setting[classifier.threshold]),
+            "kept_value": F.lit(kept_value),
+        }
+    )

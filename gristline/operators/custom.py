@@ -43,21 +43,20 @@ def map_groups(
 ) -> DataFrame:
     """Apply a function to each group as a pandas frame.
 
-    A group of over `max_rows` does not fit a task. It is cut into parts, and `combine` merges the parts'
-    results, which must carry the keys. Without `combine` such a group is an error.
+    A group of over `max_rows` does not fit a task and is cut into parts. `combine` merges the results of a group's
+    parts, which must carry the keys, and is applied to every group. Without it, such a group is an error.
     """
     sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {max_rows}) AS _parts"))
     oversized = broadcast_if_small(sizes.where("_parts > 1"))
-    if oversized.isEmpty():
-        return rows.groupBy(*keys).applyInPandas(function, schema)
     if combine is None:
-        raise TooManyRows(f"A group has over {max_rows:,} rows. Pass `combine` to work on it in parts.")
+        if not oversized.isEmpty():
+            raise TooManyRows(f"A group has over {max_rows:,} rows. Pass `combine` to work on it in parts.")
+        return rows.groupBy(*keys).applyInPandas(function, schema)
 
     def on_part(part: pd.DataFrame) -> pd.DataFrame:
         return function(part.drop(columns="_part"))
 
-    whole = join_null_safe(rows, oversized, keys, "left_anti").groupBy(*keys).applyInPandas(function, schema)
-    part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_parts")).alias("_part")
-    in_parts = join_null_safe(rows, oversized, keys).select(*rows.columns, part)
+    part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.coalesce("_parts", F.lit(1))).alias("_part")
+    in_parts = join_null_safe(rows, oversized, keys, "left").select(*rows.columns, part)
     partial = in_parts.groupBy(*keys, "_part").applyInPandas(on_part, schema)
-    return whole.unionByName(partial.groupBy(*keys).applyInPandas(combine, schema))
+    return partial.groupBy(*keys).applyInPandas(combine, schema)

@@ -15,10 +15,10 @@ _AREA = """
 """
 
 
-def feature_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often (`n`) each `feature` takes each non-null `value`. Counts of separate batches add up."""
-    values = long_values(rows, features, by, "feature")
-    return values.groupBy(*by, "feature", F.expr("double(value) AS value")).agg(F.expr("count(*) AS n"))
+def feature_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), times: str = "1") -> DataFrame:
+    """How often (`n`) each `feature` takes each non-null `value`, if a row counts `times` times. Counts add up."""
+    values = long_values(rows.selectExpr("*", f"bigint({times}) AS _times"), features, [*by, "_times"], "feature")
+    return values.groupBy(*by, "feature", F.expr("double(value) AS value")).agg(F.expr("sum(_times) AS n"))
 
 
 def earth_movers_distance(counts: DataFrame, baseline: DataFrame, period: str) -> DataFrame:

@@ -80,12 +80,6 @@ def number_rows(rows: DataFrame, order: Order, position: str = "position") -> Nu
     return Numbered(slotted.withColumn(position, place).drop("_slot"), starts[-1])
 
 
-def slice_rows(rows: DataFrame, order: Order, start: int, stop: int) -> DataFrame:
-    """The rows at positions `start` up to but not including `stop`."""
-    numbered = number_rows(rows, order, "_position").rows
-    return numbered.where(f"_position >= {start} AND _position < {stop}").drop("_position")
-
-
 def with_running_totals(
     rows: DataFrame,
     by: Sequence[str],

@@ -43,13 +43,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
-def table_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that two tables hold a different number of times, with `n_left` and `n_right`."""
-    tagged = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
-    counts = F.expr("count_if(_is_left) AS n_left"), F.expr("count_if(NOT _is_left) AS n_right")
-    return tagged.groupBy(*left.columns).agg(*counts).where("n_left != n_right")
-
-
 def long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "measure") -> DataFrame:
     """Several columns as one: a row of `by`, the column's name and its `value` for every non-null value."""
     return rows.unpivot(list(by), list(columns), name, "value").where("value IS NOT NULL")

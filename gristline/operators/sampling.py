@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gristline.functions.draws import Seed, random_index, uniform
 from gristline.functions.literals import quoted
 from gristline.operators.neighbors import nearest_rows
-from gristline.operators.ordering import with_position
+from gristline.operators.ordering import with_position, with_running_totals
 from gristline.operators.relational import join_null_safe
 from gristline.plans.bounds import broadcast_if_small
+from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import pin
 from gristline.plans.parallel import shuffle_width
 
@@ -23,12 +24,6 @@ def sample_share(rows: DataFrame, key: str, share: float, seed: Seed = 0) -> Dat
     return rows.where(uniform(key, seed=seed) < share)
 
 
-def sample_count(rows: DataFrame, key: str, count: int, seed: Seed = 0) -> DataFrame:
-    """Exactly `count` rows, or all if there are fewer."""
-    chosen = with_random_quota(rows.withColumn("_all", F.lit(0)), "_all", key, lambda _: F.lit(count), seed)
-    return chosen.where("is_chosen").select(*rows.columns)
-
-
 def with_holdout(rows: DataFrame, key: str | Sequence[str], share: float, seed: Seed = 0) -> DataFrame:
     """Add `is_test`, true for about `share` of the keys."""
     return rows.withColumn("is_test", uniform(*([key] if isinstance(key, str) else key), seed=seed) < share)
@@ -176,6 +171,24 @@ def resample(rows: DataFrame, label: str, key: str, quotas: DataFrame, seed: See
     return count_off(drawn.select(*samples, *rows.columns, "_times"), "_times", "copy_no").drop("_times")
 
 
+def resample_counts(counts: DataFrame, label: str, quotas: DataFrame, seed: Seed = 0) -> DataFrame:
+    """`resample` for a table of different rows with their `count`, which becomes the number of their draws.
+
+    Draws are evenly spaced along each class's shuffled rows, from a random start, so none is ever made as a row.
+    """
+    samples = [name for name in quotas.columns if name not in (label, "n_draws")]
+    values = [name for name in counts.columns if name != "count"]
+    draw = uniform(*values, seed=seed)
+    lined_up = with_running_totals(counts, [label], [draw, *values], {"_upto": "count"}, _bucket(counts, draw))
+
+    def drawn_by(position: Column) -> Column:
+        return F.floor(position / F.col("_upto_total") * F.col("n_draws") + uniform(label, *samples, seed=seed))
+
+    times = drawn_by(F.col("_upto")) - drawn_by(F.col("_upto") - F.col("count"))
+    offered = join_null_safe(lined_up, broadcast_if_small(quotas), [label])
+    return offered.select(*samples, *values, times.alias("count")).where("count > 0")
+
+
 def oversample(rows: DataFrame, label: str, key: str, seed: Seed = 0) -> DataFrame:
     """Fill every class up to the largest with random copies of its own rows. Originals have `copy_no` 0."""
     copies = resample(rows, label, key, _shortfalls(rows, label), seed)
@@ -196,16 +209,16 @@ def synthetic_rows(
     minority = join_null_safe(points, quotas.select(*classes), classes)
     shuffled = pin(with_random_position(minority, classes, "base_id", seed).drop("group_size"))
 
-    # One more than `k`, since a row is usually among the nearest to its own point.
-    circles = nearest_rows(shuffled, shuffled.drop("position"), "point", "base_id", k + 1, classes)
-    others = f"slice(array_remove(neighbors.base_id, base_id), 1, {k}) AS others"
-    bases = join_null_safe(shuffled, circles, ["point", *classes]).selectExpr("* EXCEPT (neighbors)", others)
+    # One more than `k`, since a row is usually among the nearest to its own point. Each brings its point along.
+    offered = shuffled.drop("position").withColumn("towards", F.col("point"))
+    spot = F.struct("point", *classes).alias("spot")
+    circles = pin(nearest_rows(shuffled, offered, "point", "base_id", k + 1, classes).select(spot, "neighbors"))
+    bases = join_null_safe(shuffled, draw_positions(quotas, seed), ["position", *classes]).select("*", spot)
+    others = f"slice(filter(neighbors, other -> other.base_id != base_id), 1, {k}) AS others"
+    drawn = join_lookup(bases, circles, "spot", "draw_no").selectExpr("*", others)
 
     pick = random_index(F.size("others"), *classes, "draw_no", seed=f"{seed}:neighbor").cast("int")
-    drawn = join_null_safe(bases, draw_positions(quotas, seed), ["position", *classes]).withColumns(
-        {"neighbor_id": F.get("others", pick), "gap": uniform(*classes, "draw_no", seed=f"{seed}:gap")}
-    )
-    ends = shuffled.select(*classes, F.col("base_id").alias("neighbor_id"), F.col("point").alias("towards"))
-    between = F.expr("zip_with(point, towards, (a, b) -> a + gap * (b - a))").alias(features)
-    joined = join_null_safe(drawn, ends, ["neighbor_id", *classes])
-    return joined.select(*classes, "draw_no", "base_id", "neighbor_id", "gap", between)
+    gap = uniform(*classes, "draw_no", seed=f"{seed}:gap")
+    between = F.expr("zip_with(point, neighbor.towards, (a, b) -> a + gap * (b - a))").alias(features)
+    paired = drawn.withColumns({"neighbor": F.get("others", pick), "gap": gap})
+    return paired.select(*classes, "draw_no", "base_id", F.expr("neighbor.base_id AS neighbor_id"), "gap", between)

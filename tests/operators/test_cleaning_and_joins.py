@@ -25,11 +25,7 @@ def test_names_are_tidied_unless_they_would_collide(spark):
 
 def test_missing_values(dirty):
     kept = cleaning.drop_empty_columns(cleaning.nan_to_null(dirty))
-    assert tuples(cleaning.rows_with_missing(kept), "n", cleaning.missing_columns(kept.columns)) == [
-        (2, "v"),
-        (3, "k,v"),
-        (4, "k"),
-    ]
+    assert tuples(kept, "n", cleaning.missing_columns(kept.columns)) == [(1, ""), (2, "v"), (3, "k,v"), (4, "k")]
 
 
 def test_repeated_keys(dirty):
@@ -55,10 +51,9 @@ def test_joins(dirty):
         relational.natural_join(dirty, names.drop("k"))
 
 
-def test_unions_and_differences():
+def test_unions_line_columns_up_by_name():
     left, right = table("a int", [(1,), (1,), (None,)]), table("b int, a int", [(7, 1), (8, None)])
     assert tuples(relational.union_all([left.limit(1), right])) == [(1, 7), (1, None), (None, 8)]
-    assert tuples(relational.table_differences(left, right.drop("b"))) == [(1, 2, 1)]
 
 
 def test_sql_sees_its_tables_and_leaves_no_views(spark, dirty):
@@ -86,5 +81,7 @@ def test_oversized_groups_are_done_in_parts_or_refused(spark):
 
     small, hot = tuples(custom.map_groups(rows, ["k"], size, schema, combine, max_rows=20))
     assert small == (0, 10, 10) and hot[1] == 90 and hot[2] < 40
+    doubled = custom.map_groups(rows, ["k"], size, schema, lambda parts: parts.assign(n=2 * parts.n))
+    assert tuples(doubled, "n") == [(20,), (180,)]
     with pytest.raises(TooManyRows):
         custom.map_groups(rows, ["k"], size, schema, max_rows=20)

@@ -48,12 +48,11 @@ def test_ranks_become_columns():
     assert tuples(ordering.ranks_as_columns(ranked, ["k"], "name", 2)) == [(1, "a", "b"), (2, "c", None)]
 
 
-def test_numbering_and_slicing(skewed):
+def test_numbering(skewed):
     numbered, n_rows = ordering.number_rows(skewed, ["t", "key"])
     in_order = tuples(skewed, "t", "key")
     assert n_rows == len(in_order)
     assert tuples(numbered, "position", "t", "key") == [(position, *row) for position, row in enumerate(in_order)]
-    assert tuples(ordering.slice_rows(skewed, ["t", "key"], 100, 250), "t", "key") == in_order[100:250]
     assert ordering.number_rows(skewed.limit(0), ["t"]).n_rows == 0
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from gristline.operators import sampling
+from gristline.plans import bounds
 from tests.support import plan_of, table, tuples
 
 SIZES = {"hot": 600, "six": 6, "two": 2, "one": 1, None: 10}
@@ -34,8 +35,8 @@ def test_stratified_holdout_is_exact_repeatable_and_unshuffled(rows):
 def test_plain_samples_and_splits(rows):
     parts = [tuples(part) for part in sampling.random_split(rows, "key", [3, 1])]
     assert sorted(parts[0] + parts[1]) == tuples(rows) and 120 < len(parts[1]) < 190
-    first, other = (tuples(sampling.sample_count(rows, "key", 50, seed)) for seed in (1, 2))
-    assert len(first) == len(other) == 50 and first != other
+    first, other = (tuples(sampling.sample_share(rows, "key", 0.1, seed)) for seed in (1, 2))
+    assert 40 < len(first) < 85 and 40 < len(other) < 85 and first != other
 
 
 def test_undersampling_and_oversampling_level_the_classes(rows):
@@ -53,6 +54,12 @@ def test_one_row_can_be_drawn_thousands_of_times(rows):
     assert tuples(drawn, "copy_no") == list(zip(range(1, 3001)))
 
 
+def test_counted_rows_are_drawn_in_proportion_and_fill_their_quota():
+    counts = table("label int, v int, count bigint", [(0, 1, 10**9), (0, None, 3 * 10**9), (1, 1, 1), (1, 2, 2)])
+    drawn = sampling.resample_counts(counts, "label", table("label int, n_draws bigint", [(0, 8), (1, 3000)]))
+    assert tuples(drawn) == [(0, 1, 2), (0, None, 6), (1, 1, 1000), (1, 2, 2000)]
+
+
 def test_copies_get_numbers_of_their_own(rows):
     numbered = tuples(sampling.with_copy_number(rows.select("label")))
     assert Counter(numbered) == {(label, number + 1): 1 for label, size in SIZES.items() for number in range(size)}
@@ -69,7 +76,9 @@ def test_classes_take_turns_and_leftovers_follow(labels, expected):
     assert tuples(sampling.interleave_classes(files, "label", "path"), "position", "path") == list(enumerate(expected))
 
 
-def test_synthetic_rows_with_copies_pairs_and_loners():
+@pytest.mark.parametrize("broadcast_bytes", [bounds.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_synthetic_rows_with_copies_pairs_and_loners(monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", broadcast_bytes)
     points = {"big": [[0.0]] * 30, "copies": [[5.0]] * 9 + [[6.0]], "pair": [[1.0], [3.0]], "alone": [[9.0]]}
     flat = [(label, point) for label, held in points.items() for point in held]
     rows = table("key int, label string, x array<double>", [(key, *row) for key, row in enumerate(flat)])
