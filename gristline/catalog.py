@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from gristline import jobs
 from gristline.jobs.adhoc.questions import query_tables
 from gristline.jobs.churn.model import publish_scorecard, train_churn_model
+from gristline.jobs.churn.retraining import retrain_monthly
 from gristline.jobs.churn.scoring import score_request_stream, score_requests
 from gristline.jobs.churn.streams import store_unique_events, update_churn_table
 from gristline.jobs.churn.table import ingest_churn_table, load_event_batch
 from gristline.jobs.corpus.preparation import clean_corpus
 from gristline.jobs.corpus.quality import find_significant_terms
 from gristline.jobs.monitoring.drift import watch_input_drift
+from gristline.jobs.monitoring.serving import report_serving_load
 from gristline.jobs.motion.recognition import predict_activities, train_activity_model
 from gristline.jobs.movies.catalog import parse_catalog, publish_top_movies
 from gristline.jobs.movies.factors import (
@@ -25,7 +27,7 @@ from gristline.jobs.movies.factors import (
     score_pairs,
     train_recommender,
 )
-from gristline.jobs.pictures.cracks import compare_onnx_backbones
+from gristline.jobs.pictures.cracks import compare_onnx_backbones, detect_cracks
 from gristline.jobs.pictures.datasets import list_surface_pictures
 from gristline.jobs.pictures.garments import classify_sparse_lines
 from gristline.jobs.pictures.networks import classify_garments, train_garment_network
@@ -42,11 +44,13 @@ JOBS: dict[str, Callable] = {
         update_churn_table,
         store_unique_events,
         train_churn_model,
+        retrain_monthly,
         tune_churn_boosting,
         publish_scorecard,
         score_requests,
         score_request_stream,
         watch_input_drift,
+        report_serving_load,
         clean_weather_reports,
         train_activity_model,
         predict_activities,
@@ -66,16 +70,18 @@ JOBS: dict[str, Callable] = {
         train_garment_network,
         classify_garments,
         compare_onnx_backbones,
+        detect_cracks,
         query_tables,
     )
 }
 
 
 def _is_query(function: Callable) -> bool:
-    """Queries are the public functions from `(spark, tables)` to a DataFrame, other than the `load_` helpers."""
+    """Queries are the public functions that need only `(spark, tables)` for a DataFrame, but for `load_` helpers."""
     signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return (
-        list(signature.parameters) == ["spark", "tables"]
+        required == ["spark", "tables"]
         and signature.return_annotation is DataFrame
         and not function.__name__.startswith(("_", "load_"))
     )

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristline.functions.dates import week_start
+from gristline.jobs.monitoring.outliers import load_flagged_requests
 from gristline.jobs.monitoring.quality import STRESS_CHURN_PERCENTS
-from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, labelled_requests, logged_requests
+from gristline.jobs.request_log import BASELINE_VERSION, CHURN_INPUTS, logged_requests
 from gristline.operators.cleaning import conform
 from gristline.operators.drift import earth_movers_distance, feature_counts
-from gristline.operators.sampling import resample
+from gristline.operators.sampling import resample_counts
 from gristline.plans.bounds import literal_table
 from gristline.plans.lineage import pin, work_folder
+from gristline.sources.commits import Batch
 from gristline.sources.schemas import SCHEMAS
 from gristline.sources.stored import UpdatedTable
 from gristline.sources.tables import load_table, read_table, table_path
@@ -35,23 +37,38 @@ def weekly_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return earth_movers_distance(counts.drop("in_baseline"), baseline, "week_start")
 
 
+def weekly_monitoring_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per week: its churn share, its share of outliers, and how far inputs and outcomes have moved."""
+    features, week = [*WATCHED_INPUTS, "y_true"], week_start("logged_at").alias("week_start")
+    counts = pin(load_flagged_requests(spark, tables).groupBy(week, "in_baseline", "is_outlier", *features).count())
+    shares = counts.groupBy("week_start").agg(
+        F.expr("sum(count) AS n_requests"),
+        F.expr("sum(count * y_true) / sum(IF(y_true IS NULL, NULL, count)) AS churn_share"),
+        F.expr("sum(count * int(is_outlier)) / sum(IF(is_outlier IS NULL, NULL, count)) AS outlier_share"),
+    )
+    baseline = feature_counts(counts.where("in_baseline"), features, times="count")
+    moved = earth_movers_distance(feature_counts(counts, features, ["week_start"], "count"), baseline, "week_start")
+    distances = (F.expr(f"max(IF(feature = '{name}', distance, NULL)) AS {name}_distance") for name in features)
+    return shares.join(moved.groupBy("week_start").agg(*distances), "week_start", "left")
+
+
 def class_mix_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """How far the inputs move when real requests are resampled to rising shares of churn.
+    """How far the inputs and the share of outliers move when real requests are resampled to rising shares of churn.
 
     Outcomes are known only weeks later. This shows whether the inputs alone would give such a shift away.
     """
-    requests = pin(labelled_requests(spark, tables, *WATCHED_INPUTS))
-    n_rows = requests.count()
+    features = [*WATCHED_INPUTS, "y_true", "is_outlier"]
+    labelled = load_flagged_requests(spark, tables).where("y_true IN (0, 1)")
+    requests = pin(labelled.withColumn("is_outlier", F.expr("int(is_outlier)")).groupBy(*features).count())
+    n_rows = requests.agg(F.sum("count")).first()[0] or 0
     sizes = [
         (percent, outcome, round(n_rows * share / 100))
         for percent in STRESS_CHURN_PERCENTS
         for outcome, share in ((0, 100 - percent), (1, percent))
     ]
     quotas = literal_table(spark, sizes, "churn_percent int, y_true int, n_draws bigint")
-    drawn = resample(requests, "y_true", "unique_id", quotas)
-    features = [*WATCHED_INPUTS, "y_true"]
-    counts = pin(feature_counts(drawn, features, ["churn_percent"]))
-    return earth_movers_distance(counts, feature_counts(requests, features), "churn_percent")
+    counts = pin(feature_counts(resample_counts(requests, "y_true", quotas), features, ["churn_percent"], "count"))
+    return earth_movers_distance(counts, feature_counts(requests, features, times="count"), "churn_percent")
 
 
 def watch_input_drift(
@@ -75,14 +92,14 @@ def watch_input_drift(
     counts = UpdatedTable(spark, f"{target}/counts", _DAILY_COUNTS, ["day", "feature", "value"])
     drift = UpdatedTable(spark, f"{target}/drift", _DAILY_DRIFT, ["day", "feature"])
 
-    def update_days(changed: DataFrame, batch_id: int) -> None:
-        counts.upsert(changed, batch_id)
+    def update_days(changed: DataFrame, batch: Batch) -> None:
+        counts.upsert(changed, batch)
         touched = counts.read().join(changed, ["day", "feature"], "left_semi")
-        drift.upsert(earth_movers_distance(pin(touched), baseline, "day"), batch_id)
+        drift.upsert(earth_movers_distance(pin(touched), baseline, "day"), batch)
 
     requests = read_arrivals(spark, inbox, "requests", file_format, files_per_batch).dropDuplicates(["unique_id"])
     daily = feature_counts(requests.withColumn("day", F.expr("date(logged_at)")), WATCHED_INPUTS, ["day"])
-    run_stream(batch_sink(daily, update_days, "update"), checkpoint, follow)
+    run_stream(spark, batch_sink(daily, update_days, "update"), checkpoint, follow)
     return drift.read()
 
 

@@ -17,8 +17,11 @@ ALERT_PERCENTS = (5, 10)
 
 
 def flag_outliers(requests: DataFrame, columns: list[str]) -> DataFrame:
-    """Add each row's `distance` from the rows `in_baseline`, and whether it exceeds 99% of theirs."""
-    with ExampleShards(as_examples(requests.where("in_baseline"), doubles(columns))) as shards:
+    """Add each row's `distance` from the rows `in_baseline`, and whether it exceeds 99% of theirs.
+
+    Both are null for a row that lacks one of the `columns`.
+    """
+    with ExampleShards(as_examples(requests.where("in_baseline").dropna(subset=columns), doubles(columns))) as shards:
         envelope = fit_envelope(shards)
     if envelope is None:
         return requests.selectExpr("*", "double(NULL) AS distance", "boolean(NULL) AS is_outlier")
@@ -37,8 +40,13 @@ def weekly_alerts(flagged: DataFrame) -> DataFrame:
 
 
 def _flagged_requests(spark: SparkSession, tables: str) -> DataFrame:
+    return load_flagged_requests(spark, tables).dropna(subset=list(CHURN_INPUTS.numeric))
+
+
+def load_flagged_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request with its outcome, `in_baseline`, `distance` and `is_outlier`."""
     columns = list(CHURN_INPUTS.numeric)
-    requests = logged_requests(spark, tables, "logged_at", "model_version", *columns).dropna(subset=columns)
+    requests = logged_requests(spark, tables, "logged_at", "model_version", "y_true", *columns)
     return flag_outliers(pin(requests.withColumn("in_baseline", F.col("model_version") == BASELINE_VERSION)), columns)
 
 

@@ -109,3 +109,21 @@ WEEKLY_DRIFT_REPORT = f"""
 DRIFT_STREAM_WINDOWS = f"""
     SELECT period AS day, feature, n_values, distance FROM {_distances("logged_at::date", _INPUTS)}
 """
+
+SERVING_LOAD_REPORT = f"""
+    WITH timed AS MATERIALIZED (
+        SELECT unique_id, logged_at, model_version,
+               CASE WHEN regexp_full_match(runtime, '[0-9][0-9][0-9]+:[0-5][0-9]:[0-5][0-9]')
+                    THEN runtime[:-7]::bigint * 3600 + runtime[-5:-4]::int * 60 + runtime[-2:]::int END AS seconds
+        FROM {_REQUESTS}
+    ), loads AS (
+        SELECT a.*, count(*) AS in_flight
+        FROM timed a JOIN timed b ON a.model_version = b.model_version
+            AND a.logged_at BETWEEN b.logged_at - to_seconds(coalesce(b.seconds, 0)) AND b.logged_at
+        GROUP BY ALL
+    )
+    SELECT logged_at::date AS day, model_version, count(*) AS n_requests, count(seconds) AS n_timed,
+           avg(seconds) AS mean_seconds, median(seconds) AS median_seconds, max(seconds) AS max_seconds,
+           max(in_flight) AS peak_in_flight
+    FROM loads GROUP BY ALL
+"""

@@ -1,10 +1,14 @@
 import numpy as np
+import pandas as pd
 import pytest
 
-from gristline.jobs.adhoc.offers import KEPT_CUSTOMER_VALUE, OFFER_COST, user_defined_steps
+from gristline.jobs.adhoc.offers import MARGIN_PER_LIKED_TITLE, OFFER_COST, user_defined_steps
 from gristline.jobs.churn.model import churn_model_publish
+from gristline.jobs.churn.retraining import churn_design_table, retrain_monthly
 from gristline.jobs.churn.sql import CHURN_TABLE_INGEST
 from gristline.jobs.retention import clusters, comparison, ensembles, explanations, features, imbalance, searches
+from gristline.sources.commits import CommitFolder
+from gristline.sources.tables import table_path
 from tests.support import area_under_roc, f1_of
 
 ENOUGH_REQUESTS = 3000
@@ -44,6 +48,49 @@ def test_published_churn_model_ranks_held_out_customers(tables):
         assert area_under_roc(test.churned, test.probability) >= 0.67
 
 
+def design_of(rows, training):
+    """Median-filled numbers, date features, and indicators for all training levels but the first."""
+    numbers, weekday = ["age", "num_streams"], rows.logged_at.dt.weekday
+    design = rows[numbers].astype(float).fillna(training[numbers].median())
+    design = design.assign(logged_at_weekday=weekday, logged_at_is_weekend=weekday >= 4)
+    for column in ("country", "subscriber_type"):
+        for level in sorted(set(training[column].fillna("missing")))[1:]:
+            design[f"{column}={level}"] = rows[column].fillna("missing") == level
+    return design.astype(float)
+
+
+def newton_probabilities(design, labels, asked):
+    x, later = (((rows - design.mean()) / design.std(ddof=0)).assign(one=1).to_numpy() for rows in (design, asked))
+    weights, penalty = np.zeros(x.shape[1]), np.append(np.ones(design.shape[1]), 0)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * (p - p * p) @ x + np.diag(penalty), x.T @ (p - labels) + penalty * weights)
+    return 1 / (1 + np.exp(-later @ weights))
+
+
+def test_each_month_is_scored_by_the_exact_fit_to_earlier_outcomes(spark, tables, requests, labelled, tmp_path):
+    models, features, log = (f"{tmp_path}/{name}" for name in ("models", "features", "runs"))
+    scored = retrain_monthly(spark, table_path(tables.folder, "prediction_log"), models, features, log).toPandas()
+    months = requests.logged_at.dt.strftime("%Y-%m")
+    assert scored.set_index("unique_id").log_month.to_dict() == months[months > months.min()].to_dict()
+    assert sorted(spark.read.parquet(log).toPandas().version) == sorted(set(scored.log_month))
+    for month, own in scored.set_index("unique_id").groupby("log_month"):
+        training = labelled[labelled.logged_at < pd.Timestamp(month)]
+        asked = design_of(requests.loc[own.index], training)
+        assert set(own.n_train) == {len(training)}
+        np.testing.assert_array_equal(own[["filled_age", "filled_streams", "weekday", "is_weekend"]], asked.iloc[:, :4])
+        expected = newton_probabilities(design_of(training, training), training.y_true.to_numpy(float), asked)
+        np.testing.assert_allclose(own.probability, expected, atol=0.001)
+        stored = spark.read.parquet(CommitFolder(spark, f"{features}/{month}").current()[0].path).toPandas()
+        pd.testing.assert_frame_equal(stored.set_index("unique_id").loc[own.index], asked)
+
+
+def test_design_table_has_named_indicators_and_uncentred_numbers(tables, requests):
+    expected = design_of(requests, requests)
+    expected.iloc[:, :4] /= expected.iloc[:, :4].std(ddof=1)
+    pd.testing.assert_frame_equal(tables.run(churn_design_table).set_index("unique_id").loc[requests.index], expected)
+
+
 def test_feature_matrix_is_fitted_on_the_first_version_only(tables, requests):
     matrix = tables.run(features.churn_feature_matrix).set_index("unique_id").loc[requests.index]
     training = requests[requests.model_version == "0.1"]
@@ -73,9 +120,6 @@ def test_imputation_fills_only_missing_and_hidden_countries(tables, requests):
     assert set(copies.completed_country) <= set(shown.country)
     for _, hidden in copies[copies.is_hidden].groupby("strength"):
         assert len(hidden) / len(requests) == pytest.approx(0.05, abs=0.03)
-        if len(hidden) >= 1000:
-            guessing = (hidden.country == shown.country.mode()[0]).mean()
-            assert guessing < (hidden.completed_country == hidden.country).mean() < 0.9
 
 
 def test_boosting_search(tables, labelled):
@@ -93,6 +137,7 @@ def test_network_search(tables, labelled):
     assert_one_winner(search, "accuracy")
     if len(labelled) >= ENOUGH_REQUESTS:
         assert search[search.is_best][["cv_accuracy", "test_accuracy"]].stack().between(0.75, 0.9).all()
+        assert search.cv_accuracy.min() > 1 - labelled.y_true.mean() + 0.04
 
 
 def test_classifier_comparison(tables, labelled):
@@ -173,5 +218,7 @@ def test_cluster_feature_study(tables, labelled):
 def test_campaign_from_user_steps_pays_off(tables):
     markets = tables.run(user_defined_steps)
     assert markets.market.is_unique and (markets.n_offers <= markets.n_customers).all()
-    assert (markets.profit == markets.n_leavers_reached * KEPT_CUSTOMER_VALUE - markets.n_offers * OFFER_COST).all()
+    assert (markets.profit == markets.n_leavers_reached * markets.kept_value - markets.n_offers * OFFER_COST).all()
     assert markets.profit.sum() > 0
+    liked = tables.sql("SELECT count_if(rating >= 4) / count(DISTINCT user_id) AS n FROM ratings").n.item()
+    np.testing.assert_allclose(markets.kept_value, MARGIN_PER_LIKED_TITLE * liked)

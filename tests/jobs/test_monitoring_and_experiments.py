@@ -7,6 +7,7 @@ import pytest
 from gristline.jobs.experiments import markets, sites
 from gristline.jobs.experiments.sql import MARKET_T_STATISTICS, SITE_BINOMIAL_TESTS
 from gristline.jobs.monitoring import drift, outliers, quality
+from gristline.jobs.monitoring.sql import WEEKLY_DRIFT_REPORT
 from tests.support import assert_same_rows
 
 
@@ -44,6 +45,16 @@ def test_weekly_alerts_follow_the_outlier_share(tables, flagged):
     assert list(alerts.over_5_percent) == list(shares > 0.05) and list(alerts.over_10_percent) == list(shares > 0.1)
 
 
+def test_weekly_summary_holds_shares_and_distances_side_by_side(tables, requests, flagged):
+    summary = tables.run(drift.weekly_monitoring_summary).sort_values("week_start")
+    weeks, flagged_weeks = (rows.groupby(rows.logged_at.dt.to_period("W")) for rows in (requests, flagged))
+    np.testing.assert_array_equal(summary.n_requests, weeks.size())
+    np.testing.assert_allclose(summary.churn_share, weeks.y_true.mean().astype(float))
+    np.testing.assert_allclose(summary.outlier_share, flagged_weeks.is_outlier.mean())
+    distances = tables.sql(WEEKLY_DRIFT_REPORT).pivot(index="week_start", columns="feature", values="distance")
+    np.testing.assert_allclose(summary.filter(like="_distance"), distances[["age", "num_streams", "y_true"]], atol=1e-9)
+
+
 def test_resampled_f1_is_close_to_the_reweighted_one(tables, requests):
     labelled = requests.dropna(subset="y_true")
     n, recall = len(labelled), (labelled.y_pred == labelled.y_true).groupby(labelled.y_true).mean().to_numpy()
@@ -63,6 +74,7 @@ def test_inputs_drift_further_as_the_churn_share_rises(tables):
     np.testing.assert_allclose(outcome["mean"], outcome.index / 100, atol=0.005)
     np.testing.assert_allclose(outcome.distance, abs(outcome["mean"] - outcome.baseline_mean))
     assert usage.distance[93] > usage.distance[33]
+    assert moved.loc["is_outlier", "mean"].between(0.001, 0.2).all()
 
 
 def test_site_tests_match_summed_binomial_probabilities(tables):
