@@ -1,18 +1,17 @@
 """The shared Spark session and the sample tables.
 
-`TEST_DATA_DIR` names the folder that holds `sf0.001`, `sf0.01` and `sf0.1`. `TEST_SCALE` picks one of them;
-models are held to their quality marks only where the tables are large enough for that.
+`TEST_DATA_DIR` names the folder that holds `sf0.001`, `sf0.01` and `sf0.1`. `TEST_SCALE` picks the one that most
+tests use.
 """
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from gristline.catalog import QUERIES
 from gristline.session import get_session
-from tests.support import Tables
+from tests.support import Tables, sample_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -25,7 +24,7 @@ def spark():
 @pytest.fixture(scope="session")
 def tables(spark, request):
     """Small queries mostly wait for Spark to plan them, so a run of the whole suite starts them side by side."""
-    sample = Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
+    sample = Tables(spark, sample_folder(os.environ.get("TEST_SCALE", "sf0.01")))
     pool = ThreadPoolExecutor(6)
     if sum("tables" in test.fixturenames for test in request.session.items) >= len(QUERIES):
         sample.start(QUERIES.values(), pool)

@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gristline import jobs
 from gristline.catalog import QUERIES
-from tests.support import assert_same_rows
+from tests.support import Tables, assert_same_rows, sample_folder
 
 STATEMENTS = {
     name.lower(): statement
@@ -16,9 +17,26 @@ STATEMENTS = {
     for name, statement in vars(importlib.import_module(module.name)).items()
     if name.isupper()
 }
+EXACT_QUERIES = sorted(STATEMENTS.keys() & QUERIES.keys())
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() & QUERIES.keys()))
+@pytest.fixture(scope="module")
+def odd_tables(spark):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    if not sample_folder("odd").exists():
+        pytest.skip("The sample tables have no folder `odd`.")
+    tables = Tables(spark, sample_folder("odd"))
+    with ThreadPoolExecutor(4) as pool:
+        tables.start((QUERIES[name] for name in EXACT_QUERIES), pool)
+        yield tables
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_matches_its_sql(tables, name):
     result = tables.result(QUERIES[name])
     assert_same_rows(result, tables.expected(STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql_on_odd_rows(odd_tables, name):
+    assert_same_rows(odd_tables.result(QUERIES[name]), odd_tables.expected(STATEMENTS[name]))

@@ -2,6 +2,7 @@
 
 import decimal
 import math
+import os
 import re
 import struct
 import zlib
@@ -24,6 +25,11 @@ from gristline.sources.schemas import SCHEMAS
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def table(schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame in the test session."""
     return literal_table(SparkSession.active(), rows, schema)
