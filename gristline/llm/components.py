@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristline.llm.frames import stage
+from gristline.plans.bounds import hint_if_small
+from gristline.plans.joins import join_lookup
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -11,14 +13,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     `links` has the two ends of a link as its columns. Every link points from the larger node to the smaller. In each
     pass a node keeps only its smallest parent, jumps on to that one's parent, and hands its other links over to it.
-    Roots are never a join key that matches, and rows are merged before every shuffle. The passes end when the graph
-    is a set of stars, after a number of them that is logarithmic in the longest path.
+    The links to a busy root never meet in one task, and rows are merged before every shuffle. The passes end when the
+    graph is a set of stars, after a number of them that is logarithmic in the longest path.
     """
     edges = _downward(links, *links.columns)
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        jumps = parents.toDF("root", "beyond")
-        moves = edges.join(parents, "node").join(jumps, "root", "left")
+        parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+        jumps = join_lookup(edges, parents.toDF("root", "beyond"), "root", "node", "left")
+        moves = jumps.join(hint_if_small(parents), "node")
         if moves.where("root != parent OR beyond IS NOT NULL").isEmpty():
             return edges
         edges = _downward(moves, "IF(root = parent, node, parent)", "coalesce(beyond, root)")

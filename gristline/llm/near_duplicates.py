@@ -13,6 +13,7 @@ A group may hold a third of the corpus, so its pairs are never listed and it nev
 So the components are those of all banded pairs that survive and are confirmed.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristline.llm.batches import map_column, raw_bytes
+from gristline.llm.batches import as_lists, map_column, offsets_of, raw_bytes
 from gristline.llm.components import smallest_reachable
 from gristline.llm.frames import document_key, stage
 from gristline.llm.minhash import VALUE_TYPE, ExactSets, Similarity, fewest_agreements, sketch, surviving_pairs
 from gristline.plans.bounds import hint_if_small
+from gristline.plans.joins import join_lookup
 
 BLOCK_ROWS = 500
 # A document takes the room of one more row in its block for every so many shingles.
@@ -68,62 +70,71 @@ def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> Da
     """`document`, `n_shingles` and the `first` document of its group, for every row."""
     texts = documents.select(document_key().alias("document"), "text")
     schema = "n_shingles bigint, digest binary, signature binary"
-    sketches = map_column(texts, "text", schema, lambda some: sketch(some, similarity))
-    sketches = stage(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
+    sketches = stage(map_column(texts, "text", schema, lambda some: sketch(some, similarity)), "sketches")
 
-    by_id = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")
-    copies = sketches.where("n_shingles > 0").groupBy("digest")
-    sets = stage(copies.agg(F.min("node").alias("node"), F.min(by_id).alias("least")), "shingle-sets")
-    roots = _roots(sketches.join(sets, "node", "left_semi"), texts, similarity, block_rows)
+    def first_by_id(*columns: str) -> Column:
+        return F.min(F.struct(F.isnull("document.doc_id").alias("unnamed"), "document", *columns)).alias("first")
 
-    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.min("least")["document"].alias("first"))
-    grouped = sketches.join(rooted.join(firsts, "root").select("digest", "first"), "digest", "left")
+    copies = sketches.where("n_shingles > 0").groupBy("digest")
+    sets = copies.agg(first_by_id("n_shingles", "signature"), F.count("*").alias("copies"))
+    sets = stage(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "sets")
+    roots = _roots(sets.select("node", "document", "n_shingles", "signature"), texts, similarity, block_rows)
+
+    labelled = _with_labels(sets, roots)
+    groups = labelled.groupBy("label").agg(first_by_id(), F.sum("copies").alias("rows")).where("rows > 1")
+    groups = stage(groups.select("label", F.col("first.document").alias("first")), "groups")
+    firsts = stage(join_lookup(labelled, groups, "label", "node").select("digest", "first"), "grouped-sets")
+    grouped = join_lookup(sketches, firsts, "digest", "document", "left")
     return grouped.select("document", "n_shingles", F.coalesce("first", "document").alias("first"))
 
 
-def _roots(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _roots(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """`node` and `root` for the representatives that are linked to a smaller one."""
-    memberships = _shared_buckets(sketches, similarity)
-    homes = memberships.groupBy("node").agg(F.min("leader").alias("home"))
-    housed = stage(sketches.join(homes, "node").drop("digest"), "homes")
-    room = F.sum(1 + F.col("n_shingles") / SHINGLES_PER_ROW) / block_rows
-    blocks = housed.join(housed.groupBy("home").agg(F.ceil(room).alias("blocks")), "home")
-    blocks = blocks.withColumn("block", F.xxhash64("home", _salt("blocks")))
-    wanted = texts.join(hint_if_small(housed.select("document")), "document", "left_semi")
-    crowd = blocks.join(wanted.dropDuplicates(["document"]), "document")
-    crowd = stage(crowd.select("node", "home", "block", "signature", "text"), "candidates")
+    memberships = _shared_buckets(sets, similarity)
+    crowd = _candidates(sets, memberships, texts, block_rows)
 
     residents = crowd.select("node", F.col("block").alias("cell"))
     guests = crowd.select(F.col("home").alias("node"), F.col("block").alias("cell"))
     visits = residents.union(guests).distinct().withColumns({"side": F.lit(0), "label": F.col("node")})
     roots = smallest_reachable(_confirmed_links(visits, crowd, similarity))
 
-    labelled = crowd.drop("text").join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    visits = _open_visits(_tiles(memberships, labelled, block_rows), fewest_agreements(similarity))
+    tiles = _tiles(memberships, _with_labels(crowd.drop("text"), roots), block_rows)
+    visits = _with_labels(_open_visits(tiles, fewest_agreements(similarity)), roots)
     return smallest_reachable(roots.union(_confirmed_links(visits, crowd, similarity)))
 
 
-def _salt(parts: str) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)
+def _with_labels(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add `label`, which names the component of each row's `node`."""
+    return rows.join(hint_if_small(roots), "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """`node`, `bucket` and its smallest node as `leader`, for the buckets that hold two nodes or more."""
     band_bytes = similarity.band_values * VALUE_TYPE.itemsize
-    bands = sketches.selectExpr("node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
+    bands = sets.selectExpr("node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     bucket = F.expr(f"xxhash64(band, substring(signature, 1 + band * {band_bytes}, {band_bytes}))")
     members = bands.select("node", bucket.alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = hint_if_small(stage(shared.drop("n"), "shared-buckets"))
-    return stage(members.join(shared, "bucket"), "memberships")
+    return stage(join_lookup(members, stage(shared.drop("n"), "shared-buckets"), "bucket", "node"), "memberships")
+
+
+def _candidates(sets: DataFrame, memberships: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
+    """`home`, `block`, `signature` and `text` of every `node` that shares a bucket."""
+    housed = stage(sets.join(memberships.groupBy("node").agg(F.min("leader").alias("home")), "node"), "homes")
+    room = F.sum(1 + F.col("n_shingles") / SHINGLES_PER_ROW) / block_rows
+    crowded = stage(housed.groupBy("home").agg(F.ceil(room).alias("blocks")).where("blocks > 1"), "crowded-homes")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
+    blocks = join_lookup(housed, crowded, "home", "node", "left").withColumn("block", block)
+    wanted = texts.join(hint_if_small(housed.select("document")), "document", "left_semi")
+    crowd = blocks.join(wanted.dropDuplicates(["document"]), "document")
+    return stage(crowd.select("node", "home", "block", "signature", "text"), "candidates")
 
 
 def _tiles(memberships: DataFrame, labelled: DataFrame, block_rows: int) -> DataFrame:
     """Lists of `members` that between them cover all pairs of a bucket which are not in its largest component.
 
     The rest of a bucket is cut into slices 0 to `rest - 1` and the largest component into the slices after them. A
-    tile is a slice of the rest, alone or facing a later slice.
+    tile is a slice of the rest, alone or facing a later slice. Slices follow the blocks, so a tile touches few cells.
     """
     members = memberships.join(labelled.select("node", "label"), "node")
     shares = members.groupBy("bucket", "label").count()
@@ -132,13 +143,13 @@ def _tiles(memberships: DataFrame, labelled: DataFrame, block_rows: int) -> Data
         F.ceil(F.max("count") / block_rows).alias("main"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("rest"),
     )
-    plans = hint_if_small(stage(plans.where("rest > 0"), "open-buckets"))
-    members = memberships.join(plans, "bucket").join(labelled, "node")
+    plans = stage(plans.where("rest > 0"), "open-buckets")
+    members = join_lookup(memberships, plans, "bucket", "node").join(labelled, "node")
 
-    in_largest = F.col("label") == F.col("largest")
-    sliced = members.withColumn("slice", F.when(in_largest, F.col("rest") + _salt("main")).otherwise(_salt("rest")))
+    in_largest, draw = F.col("label") == F.col("largest"), F.xxhash64("block")
+    own_slice = F.when(in_largest, F.col("rest") + F.pmod(draw, "main")).otherwise(F.pmod(draw, "rest"))
     last_partner = F.when(in_largest, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
-    facing = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+    facing = members.withColumn("slice", own_slice).withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
     member = F.struct("node", "label", "block", "signature", F.expr("int(slice > partner)").alias("side"))
     tile = ["bucket", F.least("slice", "partner"), F.greatest("slice", "partner")]
     return facing.groupBy(*tile).agg(F.collect_list(member).alias("members")).select("members")
@@ -149,30 +160,36 @@ def _signature_matrix(signatures: pa.Array) -> np.ndarray:
 
 
 def _open_visits(tiles: DataFrame, needed: list[int]) -> DataFrame:
-    """The cells to which each node must go, because a pair of it with a node of another component survives."""
+    """The cells to which each node must go, because a pair of it with a node of another component survives.
+
+    Two blocks meet again in many bands. Each meeting yields one list of visitors, no longer than a block, and the
+    lists of a cell are united before anything is sent there.
+    """
 
-    def visits_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def meetings_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         members = batch["members"].flatten()
         nodes, labels, blocks, sides = (members.field(name).to_numpy() for name in ("node", "label", "block", "side"))
         signatures = _signature_matrix(members.field("signature"))
-        block_names, block_numbers = np.unique(blocks, return_inverse=True)
-        found, first = [], 0
-        for size in batch["members"].value_lengths().to_pylist():
-            tile = slice(first, first + size)
-            for left, right in surviving_pairs(signatures[tile], labels[tile], sides[tile], needed):
+        (block_names, blocks), (node_names, nodes) = np.unique_inverse(blocks), np.unique_inverse(nodes)
+        found = []
+        for first, stop in itertools.pairwise(offsets_of(batch["members"].value_lengths().to_numpy())):
+            for left, right in surviving_pairs(signatures[first:stop], labels[first:stop], sides[first:stop], needed):
                 rows, partners = first + np.append(left, right), first + np.append(right, left)
-                found.append(np.unique(rows * len(block_names) + block_numbers[partners]))
-            first += size
-        rows, others = np.divmod(np.unique(np.concatenate(found)), len(block_names))
-        columns = [nodes[rows], labels[rows], blocks[rows], block_names[others]]
-        return pa.record_batch(columns, names=["node", "label", "own", "other"])
+                meetings = blocks[rows] * len(block_names) + blocks[partners]
+                found.append(np.unique(meetings * len(node_names) + nodes[rows]))
+        meetings, visitors = np.divmod(np.unique(np.concatenate(found)), len(node_names))
+        meetings, starts = np.unique(meetings, return_index=True)
+        own, other = np.divmod(meetings, len(block_names))
+        lists = as_lists(node_names[visitors], np.append(starts, len(visitors)))
+        return pa.record_batch({"own": block_names[own], "other": block_names[other], "visitors": lists})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (visits_of(batch) for batch in batches if batch.num_rows)
+        return (meetings_of(batch) for batch in batches if batch.num_rows)
 
-    visits = tiles.mapInArrow(compare, "node bigint, label bigint, own bigint, other bigint").distinct()
-    cell = F.xxhash64(F.least("own", "other"), F.greatest("own", "other"))
-    return visits.select("node", cell.alias("cell"), F.expr("int(own > other)").alias("side"), "label")
+    meetings = tiles.mapInArrow(compare, "own bigint, other bigint, visitors array<bigint>").groupBy("own", "other")
+    united = meetings.agg(F.array_distinct(F.flatten(F.collect_list("visitors"))).alias("visitors"))
+    cell, side = F.xxhash64(F.least("own", "other"), F.greatest("own", "other")), F.expr("int(own > other)")
+    return united.select(F.explode("visitors").alias("node"), cell.alias("cell"), side.alias("side"))
 
 
 def _confirmed_links(visits: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
