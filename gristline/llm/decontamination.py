@@ -22,6 +22,7 @@ from gristline.functions.literals import array_literal
 from gristline.llm.frames import document_key, stage, without_documents
 from gristline.plans.bounds import hint_if_small
 from gristline.plans.joins import join_lookup
+from gristline.plans.parallel import shuffle_width
 
 BITS = 64
 BLOCKS = 6
@@ -60,7 +61,7 @@ def find_leaks(
 
     # Copies of a passage give equal tiles, which are searched once.
     tiles = stage(tiles.withColumn("tile", F.sha2(F.concat_ws(" ", "size", "words"), 256)), "leak-tiles")
-    distinct = tiles.select("tile", "size", "words").distinct()
+    distinct = tiles.select("tile", "size", "words").distinct().repartition(shuffle_width(tiles.sparkSession), "tile")
     matches = _verified(_near_items(_windows(distinct), items, radius), items, shingle_words)
     best = F.struct((-F.col("similarity")).alias("lack"), "place", "size", "hamming")
     matches = matches.where(F.col("similarity") >= min_similarity)
@@ -101,7 +102,9 @@ def with_simhash(rows: DataFrame) -> DataFrame:
     tallies = [*(tally(shift, lanes) for shift in range(lane_bits)), tally(BITS - 1, 1)]
     hashed = rows.withColumn("hashes", F.expr("array_distinct(transform(words, word -> xxhash64(word)))"))
     counted = hashed.withColumn("tallies", F.expr(f"array({', '.join(tallies)})"))
-    return counted.withColumn("fingerprint", F.expr(" | ".join(map(majority, range(BITS))))).drop("hashes", "tallies")
+    # If it could be null, a join would push a null check down here that counts all votes again for every bit.
+    fingerprint = F.expr(f"coalesce({' | '.join(map(majority, range(BITS)))}, 0L)")
+    return counted.withColumn("fingerprint", fingerprint).drop("hashes", "tallies")
 
 
 def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
