@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code over a column of texts, a few megabytes at a time."""
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -82,19 +84,35 @@ def _typed(columns: Sequence, fields: StructType) -> pa.RecordBatch:
     return pa.record_batch(arrays, names=fields.names)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and each allocator would otherwise keep its peak of all stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_pieces(
-    rows: DataFrame, column: str, schema: str | StructType, work: Callable[[pa.RecordBatch], Sequence]
+    rows: DataFrame,
+    column: str,
+    schema: str | StructType,
+    work: Callable[[pa.RecordBatch], Sequence],
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The rows that `work` makes of each piece of `rows`. It returns one array for each column of `schema`."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_typed(work(piece), fields) for batch in batches for piece in pieces(batch, column))
+        for batch in batches:
+            _release_memory()
+            yield from (_typed(work(piece), fields) for piece in pieces(batch, column, piece_bytes))
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
 
-def map_column(rows: DataFrame, column: str, schema: str, work: Callable[[pa.Array], Sequence]) -> DataFrame:
+def map_column(
+    rows: DataFrame, column: str, schema: str, work: Callable[[pa.Array], Sequence], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Replace a text or binary column by the columns that `work` makes of it, row for row. Null becomes empty."""
     others = rows.drop(column).schema
     names = others.names
@@ -102,7 +120,7 @@ def map_column(rows: DataFrame, column: str, schema: str, work: Callable[[pa.Arr
     def extend(piece: pa.RecordBatch) -> list:
         return [*(piece[name] for name in names), *work(piece[column].fill_null(""))]
 
-    return map_pieces(rows, column, StructType([*others, *StructType.fromDDL(schema)]), extend)
+    return map_pieces(rows, column, StructType([*others, *StructType.fromDDL(schema)]), extend, piece_bytes)
 
 
 def with_text_columns(rows: DataFrame, schema: str, work: Callable[[pa.Array], Sequence]) -> DataFrame:
@@ -111,7 +129,9 @@ def with_text_columns(rows: DataFrame, schema: str, work: Callable[[pa.Array], S
 
     def run(texts: pa.Array) -> pa.Array:
         parts = pieces(pa.record_batch({"text": texts.fill_null("")}), "text")
-        return pa.concat_arrays([_typed(work(part["text"]), fields).to_struct_array() for part in parts])
+        made = pa.concat_arrays([_typed(work(part["text"]), fields).to_struct_array() for part in parts])
+        _release_memory()
+        return made
 
     both = rows.select(F.struct("*").alias("row"), F.arrow_udf(run, fields)("text").alias("made"))
     kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in fields.names)

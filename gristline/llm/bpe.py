@@ -23,6 +23,8 @@ from gristline.llm.batches import as_binary, as_lists, map_column, offsets_of, p
 from gristline.llm.chunks import ChunkEncoder, read_tokenizer
 
 REMEMBERED_PAIRS = 1 << 18
+# Encoding and decoding a piece takes about thirty times its size.
+PIECE_BYTES = 1 << 20
 # The last symbol of a word is spelled with the character this far up, in a private use plane.
 _WORD_END_SHIFT = 0xF0000
 
@@ -171,7 +173,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, with_decoded: bo
         return [ids, decoder().decode(ids)] if with_decoded else [ids]
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_column(documents.select("doc_id", "text"), "text", schema, encode)
+    return map_column(documents.select("doc_id", "text"), "text", schema, encode, PIECE_BYTES)
 
 
 def decoded_text(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
