@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristline.functions.arrays import computed_once
 from gristline.llm.batches import as_lists, map_column, python_values
 from gristline.llm.frames import document_key, stage
 from gristline.plans.bounds import hint_if_small
@@ -117,8 +118,13 @@ class LineIndex:
             F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"),
             F.coalesce("line_nos", F.array().cast("array<int>")).alias("dropped"),
         )
-        kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])")
-        row = F.col("row").withField("text", F.array_join(kept, "\n"))
+
+        def kept(lines: Column) -> Column:
+            line_nos = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+            return F.array_join(F.transform(line_nos, lambda line_no: lines[line_no]), "\n")
+
+        # A filter on the new text is pushed below the split, and would otherwise split the text again for every line.
+        row = F.col("row").withField("text", computed_once(F.col("lines"), kept))
         row = row.withField("n_lines", F.size("lines").cast("bigint"))
         return joined.select(row.withField("n_dropped", F.size("dropped").cast("bigint")).alias("row")).select("row.*")
 
