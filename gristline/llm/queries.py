@@ -1,6 +1,5 @@
 """Each corpus operator applied to a whole table, with its results reduced to counts and digests for auditing."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,6 @@ from gristline.llm.line_dedup import drop_repeated_lines
 from gristline.llm.minhash import Similarity
 from gristline.llm.near_duplicates import group_near_duplicates
 from gristline.llm.page_text import extract_main_text, fit_page_model, label_by_markup, sample_pages
-from gristline.llm.rans import checksum
 from gristline.llm.secret_scan import STRONG_KINDS, find_secrets
 from gristline.llm.tables import read_corpus_table
 from gristline.llm.token_store import read_token_store, write_token_store
@@ -96,17 +94,13 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place, length and checksum as read back from it."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([checksum(ids) for ids in lists.to_numpy(zero_copy_only=False)], pa.int64())
-
     documents, folder = read_corpus_table(spark, tables, "documents"), work_folder(spark, "token-store")
     write_token_store(documents, folder, tokenizer_file(BYTE_TOKENIZER), DOCUMENT_END_ID)
-    return read_token_store(spark, folder).select(
+    return read_token_store(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32"),
+        F.expr("octet_length(ids) div 4 AS n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gristline.llm.batches import as_lists, map_pieces, offsets_of, per_worker, pieces
+from gristline.llm.batches import as_binary, as_lists, map_pieces, offsets_of, per_worker, pieces
 from gristline.llm.chunks import id_type, read_tokenizer, unpack_ids, vocabulary_size, with_packed_ids
 from gristline.llm.frames import ROW_GROUP_BYTES, stage
 from gristline.llm.rans import Block, Coder, scaled_frequencies
@@ -27,7 +27,6 @@ from gristline.plans.bounds import literal_table
 BLOCK_SCHEMA = """
     shard int, start_in_shard bigint, first_doc_id bigint, last_doc_id bigint, doc_ids array<bigint>,
     lengths array<int>, n_symbols int, lanes int, checkpoints binary, words binary"""
-DOCUMENT_SCHEMA = "doc_id bigint, start bigint, ids array<int>"
 
 # Blocks are few, large and already compressed.
 _BLOCK_FILE_OPTIONS = {
@@ -62,11 +61,14 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_path: str, en
     literal_table(spark, starts, "shard int, start bigint").coalesce(1).write.parquet(f"{folder}/shards")
 
 
-def read_token_store(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, between: tuple[int, int] | None = None, as_bytes: bool = False
+) -> DataFrame:
     """`doc_id`, `start` (the number of ids before it in the stream) and `ids` of every stored document.
 
     `between` reads only that range of `doc_id`, both ends included: other blocks are skipped, and decoding starts at
-    the nearest checkpoint. Nothing is shuffled. A damaged block fails the job with `CorruptBlock`.
+    the nearest checkpoint. `as_bytes` gives `ids` as little-endian 32-bit integers in one binary value instead of an
+    array. Nothing is shuffled. A damaged block fails the job with `CorruptBlock`.
     """
     frequencies = spark.read.parquet(f"{folder}/frequencies").toArrow().sort_by("id")["frequency"].to_numpy()
     shard_starts = dict(spark.read.parquet(f"{folder}/shards").collect())
@@ -81,7 +83,9 @@ def read_token_store(spark: SparkSession, folder: str, between: tuple[int, int]
             doc_ids, offsets = doc_ids[first:stop], offsets[first : max(first, stop) + 1]
         ids = coder().decode(Block(*(row[field].as_py() for field in Block._fields)), offsets[0], offsets[-1])
         starts = shard_starts[row["shard"].as_py()] + row["start_in_shard"].as_py() + offsets[:-1]
-        return pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": as_lists(ids, offsets - offsets[0])})
+        cuts = offsets - offsets[0]
+        values = as_binary(ids.astype("<i4", copy=False), cuts).cast(pa.binary()) if as_bytes else as_lists(ids, cuts)
+        return pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": values})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (documents_of(row) for batch in batches for row in batch.to_struct_array())
@@ -90,7 +94,7 @@ def read_token_store(spark: SparkSession, folder: str, between: tuple[int, int]
     if between:
         begins_in_time = F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= between[1])
         blocks = blocks.where(begins_in_time & (F.col("last_doc_id") >= between[0]))
-    return blocks.mapInArrow(decode, DOCUMENT_SCHEMA)
+    return blocks.mapInArrow(decode, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
