@@ -12,7 +12,7 @@ from gristline.operators.cleaning import unique_names
 from gristline.operators.ordering import number_rows
 from gristline.operators.quantiles import distribution, quartiles
 from gristline.operators.relational import join_null_safe, long_values
-from gristline.plans.bounds import distinct_levels, literal_table
+from gristline.plans.bounds import distinct_levels
 from gristline.plans.lineage import pin
 
 
@@ -100,19 +100,18 @@ def crosstab(rows: DataFrame, index: Sequence[str], columns: str) -> DataFrame:
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's `r` for every ordered pair of columns, each over the `n` rows that have both values."""
-    pairs = list(itertools.combinations_with_replacement(columns, 2))
-    entries = ", ".join(f"{pair}, double({quoted(a)}), double({quoted(b)})" for pair, (a, b) in enumerate(pairs))
-    measured = (
-        rows.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, a, b)")
-        .groupBy("pair")
-        .agg(F.expr("regr_count(a, b) AS n"), pearson("a", "b").alias("r"))
-    )
-    cells = sorted({(pair, *names) for pair, (a, b) in enumerate(pairs) for names in ((a, b), (b, a))})
-    square = literal_table(rows.sparkSession, cells, "pair int, column_a string, column_b string")
-    return square.join(measured, "pair", "left").selectExpr(
-        "column_a", "column_b", "coalesce(n, 0) AS n", "IF(column_a = column_b, sign(r), r) AS r"
-    )
+    """Pearson's `r` for every ordered pair of columns, each over the `n` rows that have both values.
+
+    All pairs are measured in one aggregation, so a task passes on a single row.
+    """
+    values = rows.selectExpr(*(f"double({quoted(name)}) AS value{place}" for place, name in enumerate(columns)))
+    measures, cells = [], []
+    for a, b in itertools.combinations_with_replacement(range(len(columns)), 2):
+        r, n = pearson(f"value{a}", f"value{b}"), F.regr_count(f"value{a}", f"value{b}")
+        measures += [n.alias(f"n{a}_{b}"), (F.sign(r) if a == b else r).alias(f"r{a}_{b}")]
+        for first, second in sorted({(a, b), (b, a)}):
+            cells.append(f"{literal(columns[first])}, {literal(columns[second])}, n{a}_{b}, r{a}_{b}")
+    return values.agg(*measures).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_a, column_b, n, r)")
 
 
 def trend_lines(rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
