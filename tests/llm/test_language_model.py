@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gristline.llm import attention, queries, sql
 from gristline.llm.chunks import tokenizer_file
 from gristline.llm.language_model import score_documents
-from gristline.llm.word_baseline import score_words, word_counts
+from gristline.llm.word_baseline import commonest_words, score_words, word_counts
 from tests.llm.corpora import ODD_ROWS, documents, in_order
 from tests.support import assert_same_rows
 
@@ -105,6 +105,17 @@ def test_word_baseline_matches_brute_force(copied_words):
     assert in_order((*row[:-1], round(row[-1], 4)) for row in scored.collect()) == in_order(expected)
 
 
+def test_a_frequent_long_word_stays_out_of_the_shuffle():
+    address = "https://example.org/" + "footer/" * 20
+    counts = word_counts(documents([(number, f"{address} own{number}") for number in range(30)]))
+
+    def copied(**limits):
+        return {row.word for row in commonest_words(counts, **limits).collect()}
+
+    assert copied(max_words=5) == copied(max_words=100, max_bytes=len(address)) == {address, ""}
+    assert copied(max_words=100, max_bytes=len(address) - 1) == set()
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.language_model_scores(spark, str(tmp_path)).isEmpty()
