@@ -14,7 +14,7 @@ from gristline.operators.relational import join_aggregate
 from gristline.operators.sampling import random_split, with_copy_number
 from gristline.plans.bounds import literal_table
 from gristline.plans.joins import join_lookup
-from gristline.plans.lineage import pin, work_folder
+from gristline.plans.lineage import pin, store, work_folder
 from gristline.plans.parallel import map_concurrently, spread
 from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table, read_table, table_path
@@ -32,7 +32,8 @@ HIGHEST_RATING = 5.0
 def _keyed_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """The ratings, each with a `row_key` of its own to draw on, even if it is a copy of another."""
     numbered = with_copy_number(load_table(spark, tables, "ratings"))
-    return pin(numbered.select("user_id", "movie_id", "rating", F.xxhash64(*numbered.columns).alias("row_key")))
+    keyed = numbered.select("user_id", "movie_id", "rating", F.xxhash64(*numbered.columns).alias("row_key"))
+    return store(keyed, "keyed-ratings")
 
 
 def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:

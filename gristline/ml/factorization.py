@@ -1,18 +1,23 @@
 """Matrix factorisation of `user_id`, `movie_id` and `rating` by alternating least squares.
 
-The normal equations of every user and movie are added up by a join and an aggregation. MLlib would keep all ratings of
-one movie in one task, where half the users may have rated it, and takes only 32-bit ids.
+The ratings are shuffled once, into blocks of users. In a sweep, each block solves for its own users and sends on only
+its part of every movie's normal equations, which Spark adds up. With too many movies to send their vectors to every
+task, the equations of both sides come from a join instead. MLlib would keep all ratings of one movie in one task, where
+half the users may have rated it, and takes only 32-bit ids.
 """
 
 import itertools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import map_matrix
+from gristline.functions.arrays import from_matrix, map_matrix, to_matrix
 from gristline.functions.draws import uniform
+from gristline.ml.rating_blocks import RatingBlock, RatingBlocks, Side, deal_by_user
 from gristline.operators.matching import top_dot_products
 from gristline.plans.joins import join_lookup
 from gristline.plans.lineage import pin
@@ -21,6 +26,9 @@ from gristline.plans.parallel import concurrently, spread
 SIDES = ("user_id", "movie_id")
 _FACTORS = "id bigint, vector array<double>"
 
+# For a block and a model's number: the baseline that the factors add to, and which ratings the model learns from.
+View = Callable[[RatingBlock, int], tuple[np.ndarray | float, np.ndarray | bool]]
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -76,41 +84,166 @@ class FactorSettings:
     implicit: bool = False
     seed: int = 0
 
-    def fit(self, ratings: DataFrame) -> FactorModel:
-        """A model of stored or pinned ratings. Movies start alike in their first factor and at random in the others."""
-        noise = (uniform("id", seed=f"{self.seed}:{factor}") - 0.5 for factor in range(1, self.factors))
-        start = F.array(F.lit(1.0), *(draw / self.factors**0.5 for draw in noise))
-        movies = pin(ratings.selectExpr("movie_id AS id").distinct().withColumn("vector", start))
-        for _ in range(self.sweeps):
-            users = self._solve(ratings.selectExpr("user_id AS id", "movie_id AS other", "rating"), movies)
-            movies = self._solve(ratings.selectExpr("movie_id AS id", "user_id AS other", "rating"), users)
-        return FactorModel(users, movies)
-
-    def _solve(self, ratings: DataFrame, others: DataFrame) -> DataFrame:
-        """The best vector for each `id` while the other side's stay fixed, from its summed normal equations."""
-        width = self.factors
-        weight, target = ("rating", "1 + rating") if self.implicit else ("1", "rating")
-        pairs = list(itertools.combinations_with_replacement(range(width), 2))
-        sums = [
-            f"{self.penalty} * count(*)",
-            *(f"sum(({target}) * vector[{i}])" for i in range(width)),
-            *(f"sum({weight} * vector[{i}] * vector[{j}])" for i, j in pairs),
-        ]
-        # Under implicit feedback every pair that was not rated counts too, as a weak vote for 0.
-        unrated = np.zeros(len(pairs))
-        if self.implicit:
-            unrated += others.selectExpr(*(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in pairs)).first()
-
-        def solve(summed: np.ndarray) -> np.ndarray:
-            penalty, right, products = np.split(summed, [1, width + 1], axis=1)
-            left = np.zeros((len(summed), width, width))
-            rows, columns = np.triu_indices(width)
-            left[:, rows, columns] = left[:, columns, rows] = products + unrated
-            return np.linalg.solve(left + penalty[..., None] * np.eye(width), right[..., None])[..., 0]
-
-        joined = join_lookup(ratings, others.toDF("other", "vector"), "other", "id")
-        equations = joined.groupBy("id").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-        return pin(equations.select("id", map_matrix("sums", solve).alias("vector")))
+    def fit(self, ratings: DataFrame | RatingBlocks) -> FactorModel:
+        """A model of stored or pinned ratings. Several fits can share the result of `deal_by_user`."""
+        dealt = deal_by_user(ratings) if isinstance(ratings, DataFrame) else ratings
+        if isinstance(dealt, DataFrame):
+            return _fit_by_joins(self, dealt)
+        start = dealt.catalog.select(F.lit(0).alias("model"), "slot", self.start("id"))
+        sweep, movies = _fit_in_blocks(self, dealt, start, 1, lambda block, model: (0.0, True))
+        return FactorModel(sweep.users(dealt), pin(movies.join(dealt.catalog, "slot").select("id", "vector")))
+
+    def start(self, key: Column | str) -> Column:
+        """A movie's first `vector`. Movies start alike in their first factor and at random in the others."""
+        noise = (uniform(key, seed=f"{self.seed}:{factor}") - 0.5 for factor in range(1, self.factors))
+        return F.array(F.lit(1.0), *(draw / self.factors**0.5 for draw in noise)).alias("vector")
+
+    @property
+    def pairs(self) -> list[tuple[int, int]]:
+        """The upper triangle of a matrix of normal equations."""
+        return list(itertools.combinations_with_replacement(range(self.factors), 2))
+
+
+def _solutions(sums: np.ndarray, unrated: np.ndarray | float, width: int) -> np.ndarray:
+    """The best vector for each row of normal equations: the penalty, the right side, and the upper triangle."""
+    penalty, right, products = np.split(sums, [1, width + 1], axis=1)
+    left = np.zeros((len(sums), width, width))
+    rows, columns = np.triu_indices(width)
+    left[:, rows, columns] = left[:, columns, rows] = products + unrated
+    return np.linalg.solve(left + penalty[..., None] * np.eye(width), right[..., None])[..., 0]
+
+
+def _solved(settings: FactorSettings, others: DataFrame) -> Column:
+    """The `vector` that solves the equations in `sums` while the other side's vectors stay fixed."""
+    # Under implicit feedback every pair that was not rated counts too, as a weak vote for 0.
+    products = (f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in settings.pairs)
+    unrated = np.array(others.selectExpr(*products).first()) if settings.implicit else 0.0
+    return map_matrix("sums", lambda sums: _solutions(sums, unrated, settings.factors)).alias("vector")
+
+
+def _fit_by_joins(settings: FactorSettings, ratings: DataFrame) -> FactorModel:
+    weight, target = ("rating", "1 + rating") if settings.implicit else ("1", "rating")
+    sums = [
+        f"{settings.penalty} * count(*)",
+        *(f"sum(({target}) * vector[{i}])" for i in range(settings.factors)),
+        *(f"sum({weight} * vector[{i}] * vector[{j}])" for i, j in settings.pairs),
+    ]
+
+    def solve(own: str, other: str, others: DataFrame) -> DataFrame:
+        joined = join_lookup(ratings.select(own, other, "rating"), others.toDF(other, "vector"), other, own)
+        equations = joined.groupBy(F.col(own).alias("id")).agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+        return pin(equations.select("id", _solved(settings, others)))
+
+    movies = pin(ratings.selectExpr("movie_id AS id").distinct().select("id", settings.start("id")))
+    for _ in range(settings.sweeps):
+        users = solve("user_id", "movie_id", movies)
+        movies = solve("movie_id", "user_id", users)
+    return FactorModel(users, movies)
+
+
+@dataclass(frozen=True, eq=False)
+class _Sweep:
+    """A sweep of several models. `movies` has the axes model, slot and factor, and NaN stands for no vector."""
+
+    settings: FactorSettings
+    movies: np.ndarray
+    view: View
+
+    def solve_users(self, block: RatingBlock) -> Iterator[tuple]:
+        """For each model, the vectors of the block's users, followed by the model's view of the block."""
+        width = self.settings.factors
+        flat = np.nan_to_num(self.movies.reshape(-1, width))
+        unrated = (flat.T @ flat)[np.triu_indices(width)] if self.settings.implicit else 0.0
+        for model, movies in enumerate(self.movies):
+            baseline, trains = self.view(block, model)
+            users = np.full((len(block.users.ids), width), np.nan)
+            for slots, sums in self._equations(block.users, block.movies, movies, block.rating - baseline, trains):
+                users[slots] = _solutions(sums, unrated, width)
+            yield users, baseline, trains
+
+    def users(self, blocks: RatingBlocks) -> DataFrame:
+        """Each user's `id` and `vector`. They are worked out from the blocks whenever they are read."""
+
+        def in_block(block: RatingBlock) -> Iterator[pa.RecordBatch]:
+            for users, _, _ in self.solve_users(block):
+                solved = np.flatnonzero(~np.isnan(users[:, 0]))
+                yield pa.record_batch({"id": block.users.ids.take(solved), "vector": from_matrix(users[solved])})
+
+        return blocks.map(in_block, f"id {blocks.user_type}, vector array<double>")
+
+    def next_movies(self, blocks: RatingBlocks) -> DataFrame:
+        """The `vector` for each `model` and movie `slot` that suits this sweep's users best."""
+
+        def in_block(block: RatingBlock) -> Iterator[pa.RecordBatch]:
+            for model, (users, baseline, trains) in enumerate(self.solve_users(block)):
+                if parts := list(self._equations(block.movies, block.users, users, block.rating - baseline, trains)):
+                    slots, sums = map(np.concatenate, zip(*parts))
+                    models = np.full(len(slots), model)
+                    yield pa.record_batch({"model": models, "slot": slots, "sums": from_matrix(sums)})
+
+        totals = ", ".join(f"sum(sums[{i}])" for i in range(1 + self.settings.factors + len(self.settings.pairs)))
+        partial = blocks.map(in_block, "model bigint, slot bigint, sums array<double>")
+        equations = partial.groupBy("model", "slot").agg(F.expr(f"array({totals}) AS sums"))
+        return equations.select("model", "slot", _solved(self.settings, self.users(blocks)))
+
+    def _equations(
+        self, own: Side, other: Side, vectors: np.ndarray, rating: np.ndarray, trains: np.ndarray | bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In chunks: slots of one side, and their normal equations given the `vectors` of the other."""
+        usable = other.ids.is_valid().to_numpy(zero_copy_only=False) & ~np.isnan(vectors[:, 0])
+        implicit, upper = self.settings.implicit, np.triu_indices(self.settings.factors)
+        target = np.nan_to_num(1 + rating if implicit else rating)
+        for slots, rows in own.groups(trains & usable[other.slot]):
+            met = vectors.take(other.slot[rows], axis=0)
+            weighted = met * np.nan_to_num(rating[rows])[..., None] if implicit else met
+            penalty = np.full(len(slots), self.settings.penalty * rows.shape[1])
+            yield slots, np.column_stack([penalty, (target[rows][:, None] @ met)[:, 0], (weighted.mT @ met)[:, *upper]])
+
+
+def _by_slot(movies: DataFrame, shape: tuple[int, int, int]) -> np.ndarray:
+    """A table of `model`, `slot` and `vector` as one array, with NaN where it has no row."""
+    fetched, vectors = movies.toArrow(), np.full(shape, np.nan)
+    if fetched.num_rows:
+        vectors[fetched["model"].to_numpy(), fetched["slot"].to_numpy()] = to_matrix(fetched["vector"])
+    return vectors
+
+
+def _fit_in_blocks(
+    settings: FactorSettings, blocks: RatingBlocks, movies: DataFrame, models: int, view: View
+) -> tuple[_Sweep, DataFrame]:
+    """The last sweep from the starting `movies`, and the movies that it leads to."""
+    for _ in range(settings.sweeps):
+        sweep = _Sweep(settings, _by_slot(movies, (models, blocks.n_movies, settings.factors)), view)
+        movies = sweep.next_movies(blocks)
+    return sweep, movies
+
+
+def _validate_in_blocks(
+    blocks: RatingBlocks, baselines: DataFrame, folds: int, settings: FactorSettings, damping: float
+) -> DataFrame:
+    """Add user biases and factors to each movie's `baselines` by fold. Neither leaves the user's block."""
+    by_fold = blocks.catalog.join(baselines, "id").selectExpr("id", "slot", "posexplode(baselines) AS (model, value)")
+    shape = folds, blocks.n_movies
+    of_movie = _by_slot(by_fold.selectExpr("model", "slot", "array(value) AS vector"), (*shape, 1))[..., 0]
+
+    def view(block: RatingBlock, model: int) -> tuple[np.ndarray, np.ndarray]:
+        user, trains, baseline = block.users.slot, block.fold != model, of_movie[model][block.movies.slot]
+        excess = np.bincount(user, np.nan_to_num(block.rating - baseline) * trains)
+        return baseline + (excess / (np.bincount(user, trains) + damping))[user], trains
+
+    start = by_fold.select("model", "slot", settings.start(F.struct("id", "model")))
+    sweep, fitted = _fit_in_blocks(settings, blocks, start, folds, view)
+    movies = _by_slot(fitted, (*shape, settings.factors))
+
+    def predict(block: RatingBlock) -> Iterator[pa.RecordBatch]:
+        for model, (users, baseline, trains) in enumerate(sweep.solve_users(block)):
+            tested = np.flatnonzero(~trains)
+            score = np.einsum("ij,ij->i", users[block.users.slot[tested]], movies[model][block.movies.slot[tested]])
+            found = block.rating[tested], block.fold[tested].astype(np.int32), baseline[tested] + np.nan_to_num(score)
+            columns = [pa.array(values, from_pandas=True) for values in found]
+            yield pa.record_batch(columns, ["rating", "fold", "prediction"])
+
+    return blocks.map(predict, "rating double, fold int, prediction double")
 
 
 def cross_validate_biased(
@@ -132,13 +265,19 @@ def cross_validate_biased(
     (means,) = ratings.agg(per_model("coalesce(avg(IF(fold = {model}, NULL, rating)), 0)")).first()
     rows = ratings.select(*SIDES, "rating", "fold", F.lit(means).alias("baselines"))
     bias = f"sum(IF(fold = {{model}}, 0, rating - baselines[{{model}}])) / (count_if(fold != {{model}}) + {damping})"
+    biases, shifted = per_model(bias).alias("biases"), per_model("baselines[{model}] + biases[{model}]")
+    dealt = deal_by_user(ratings.dropna(subset=SIDES), "fold")
+    if isinstance(dealt, RatingBlocks):
+        of_movies = rows.groupBy(F.col("movie_id").alias("id")).agg(biases).withColumn("baselines", F.lit(means))
+        return _validate_in_blocks(dealt, pin(of_movies.withColumn("baselines", shifted)), folds, settings, damping)
+
     for key, other in (reversed(SIDES), SIDES):
-        rows = join_lookup(rows, pin(rows.groupBy(key).agg(per_model(bias).alias("biases"))), key, other)
-        rows = rows.withColumn("baselines", per_model("baselines[{model}] + biases[{model}]")).drop("biases")
+        rows = join_lookup(rows, pin(rows.groupBy(key).agg(biases)), key, other)
+        rows = rows.withColumn("baselines", shifted).drop("biases")
 
     rows = pin(rows)
     training = rows.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
     residuals = training.selectExpr(*under_model("model"), "rating - baselines[model] AS rating")
-    model = settings.fit(residuals)
+    model = _fit_by_joins(settings, residuals)
     tested = rows.selectExpr(*under_model("fold"), "rating", "fold", "baselines[fold] AS baseline")
     return model.predict(tested, "left").selectExpr("rating", "fold", "baseline + coalesce(score, 0) AS prediction")

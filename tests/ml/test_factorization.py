@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
+from gristline.ml import rating_blocks
 from gristline.ml.factorization import FactorSettings, cross_validate_biased
 from gristline.plans import bounds
-from tests.support import table, tuples
+from tests.support import shuffled_rows, table, tuples
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
@@ -38,3 +39,26 @@ def test_ids_that_share_their_low_bits_stay_apart():
 def test_unknown_ids_get_the_mean_of_the_other_folds():
     ratings = table(f"{SCHEMA}, fold int", [(1, 1, 1.0, 0), (2, 2, 2.0, 0), (3, 3, 5.0, 1)])
     assert tuples(cross_validate_biased(ratings, 2), "rating", "prediction") == [(1, 5), (2, 5), (5, 1.5)]
+
+
+def many_ratings(spark):
+    """6,000 ratings of 20 movies by 1,000 users."""
+    columns = "id % 1000 AS user_id", "pmod(xxhash64(id), 20) AS movie_id", "double(pmod(hash(id), 5) + 1) AS rating"
+    return spark.range(0, 6000, 1, 2).selectExpr(*columns, "int(id % 3) AS fold")
+
+
+def test_cross_validation_shuffles_each_rating_once(spark):
+    assert 6000 <= shuffled_rows(lambda: cross_validate_biased(many_ratings(spark), 3).collect()) < 7000
+
+
+def test_blocks_and_joins_predict_the_same_with_repeats_and_null_ids(spark, monkeypatch):
+    odd = table(f"{SCHEMA}, fold int", [(None, 1, 5.0, 0), (1, None, 1.0, 1), (2, 99, 2.0, 2), (2, 99, 2.0, 2)])
+    ratings, settings = many_ratings(spark).union(odd), FactorSettings(factors=2, sweeps=2)
+
+    def predicted():
+        return tuples(cross_validate_biased(ratings, 3, settings))
+
+    monkeypatch.setattr(rating_blocks, "MAX_BLOCK_RATINGS", 2500)
+    in_blocks = predicted()
+    monkeypatch.setattr(rating_blocks, "MAX_MOVIES", 0)
+    np.testing.assert_allclose(in_blocks, predicted())

@@ -5,6 +5,7 @@ import math
 import os
 import re
 import struct
+import uuid
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Executor, Future
@@ -73,6 +74,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of `work` write to shuffles."""
+    context, group = SparkSession.active().sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, repr(value) if isinstance(value, list) else value) for value in row]
     return tuple((missing, 0 if missing else value) for missing, value in exact)
