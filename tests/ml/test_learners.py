@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from gristline.ml import clustering, envelope, linear, moments, networks, silhouette, svm, trees
-from gristline.ml.examples import ExampleShards, score_by_setting
+from gristline.ml.examples import ExampleShards, Shards, score_by_setting
 from gristline.ml.fitting import fit_models
 from tests.support import squared_distances, table, tuples
 
@@ -204,3 +204,20 @@ def test_least_squares_with_dependent_constant_and_far_off_features():
 def test_equal_vectors_have_no_variance_to_share():
     stats = moments.moments(table("v array<double>", [([0.1, 0.7],)] * 13), "v", 2)
     assert moments.PrincipalComponents.of(stats).cumulative_shares() == [None, None]
+
+
+def test_deep_trees_are_finished_in_tasks_with_the_same_result(noisy, monkeypatch):
+    x, y = noisy
+    specs = [trees.TreeSpec("tree", min_leaf=2, impurity="entropy"), trees.TreeSpec("tree", depth=7)]
+    passes, total = [], Shards.total
+
+    def scores(shards):
+        return [model.score(x) for models in trees.fit_trees(shards, specs).values() for model in models]
+
+    with ExampleShards(examples_of((x, y), (x[:700], ~y[:700]))) as shards:
+        by_levels = scores(shards)
+        monkeypatch.setattr(trees, "CELLS_PER_PASS", 4096)
+        monkeypatch.setattr(trees, "SUBTREE_ROWS", 300)
+        monkeypatch.setattr(Shards, "total", lambda *arguments: passes.append(1) or total(*arguments))
+        np.testing.assert_array_equal(scores(shards), by_levels)
+    assert len(passes) < 30
