@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gristline.functions.draws import random_index
 from gristline.functions.strings import split_list
 from gristline.ml.factorization import FactorModel, FactorSettings, cross_validate_biased
+from gristline.ml.rating_blocks import deal_by_user
 from gristline.operators.metrics import regression_errors
 from gristline.operators.ordering import top_per_group
 from gristline.operators.relational import join_aggregate
@@ -40,7 +41,7 @@ def recommender_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out error of the recommender under five penalties, beside that of implicit feedback."""
     ratings = _keyed_ratings(spark, tables)
     held_out, training = random_split(ratings, "row_key", [TEST_SHARE, 1 - TEST_SHARE])
-    n_ratings = ratings.count()
+    n_ratings, training = ratings.count(), deal_by_user(training)
 
     def trial(setting: tuple[str, float]) -> tuple:
         feedback, penalty = setting

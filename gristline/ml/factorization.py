@@ -53,9 +53,10 @@ class FactorModel:
     def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add a `score` to user-movie pairs. Unknown ids are dropped, or score null if `how` is 'left'."""
         product = "aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-        pairs = join_lookup(pairs, self.movies.toDF("movie_id", "_traits"), "movie_id", "user_id", how)
+        # The users come first, since their join is the one that may shuffle the pairs.
         pairs = join_lookup(pairs, self.users.toDF("user_id", "_taste"), "user_id", "movie_id", how)
-        return pairs.selectExpr("* EXCEPT (_taste, _traits)", f"{product} AS score")
+        pairs = join_lookup(pairs, self.movies.toDF("movie_id", "_traits"), "movie_id", "user_id", how)
+        return pairs.selectExpr(*SIDES, "* EXCEPT (user_id, movie_id, _taste, _traits)", f"{product} AS score")
 
     def movies_for_users(self, k: int, users: DataFrame | None = None) -> DataFrame:
         """The `k` best movies with `score` and `rank`, for all users or those of a table with `user_id`."""

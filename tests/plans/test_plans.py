@@ -5,7 +5,7 @@ import pytest
 from gristline.plans import bounds, lineage, parallel
 from gristline.plans.joins import join_lookup
 from gristline.reporting import report
-from tests.support import plan_of, tuples
+from tests.support import plan_of, shuffled_rows, tuples
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -71,3 +71,18 @@ def test_a_long_report_is_stored_whole(spark, caplog):
     with caplog.at_level("INFO", "gristline"):
         report("Weeks", spark.range(500))
     assert spark.read.parquet(caplog.text.split()[-1]).count() == 500
+
+
+def test_lookup_spreads_a_busy_key_and_copies_no_other(spark, monkeypatch, request, uncoalesced):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(8000).selectExpr("id", "IF(id < 4000, 0, id % 1000) AS key")
+    lookup, found = spark.range(1000).selectExpr("id AS key", "-id AS answer"), []
+
+    def join():
+        found.extend(join_lookup(rows, lookup, "key", "id").selectExpr("*", "spark_partition_id() AS task").collect())
+
+    assert shuffled_rows(join) < 12_000
+    assert len(found) == 8000 and all(row.answer == -row.key for row in found)
+    assert len({row.task for row in found if row.key == 0}) > 1
