@@ -1,3 +1,4 @@
+import os
 from unittest import mock
 
 import pytest
@@ -86,3 +87,12 @@ def test_lookup_spreads_a_busy_key_and_copies_no_other(spark, monkeypatch, reque
     assert shuffled_rows(join) < 12_000
     assert len(found) == 8000 and all(row.answer == -row.key for row in found)
     assert len({row.task for row in found if row.key == 0}) > 1
+
+
+def test_large_summaries_are_merged_on_the_executors(spark):
+    def merge(left, right):
+        return left[0] + right[0], os.getpid()
+
+    summaries = spark.sparkContext.parallelize([(number, None) for number in range(5)], 6)
+    total, merged_by = parallel.tree_reduce(summaries, merge, large=True)
+    assert total == 10 and merged_by != os.getpid()
