@@ -3,10 +3,12 @@
 A text is laid out in overlapping windows of `context + stride` ids. Only the last `stride` positions of a window are
 predicted, so every token is scored exactly once and sees at least `context` tokens before it.
 
-The softmax is factored by class: the network predicts the class of the next token, and the token's share of its
-class comes from corpus counts. The product sums to one over the vocabulary at the cost of a few outputs.
+The softmax is hierarchical (Morin and Bengio, 2005): the network predicts the class of the next token, and then each
+turn on the way to that token in the class's Huffman tree. So it tells all tokens apart, and the product sums to one
+over the vocabulary at the cost of a few outputs.
 """
 
+import heapq
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,30 +27,40 @@ Weights = dict[str, np.ndarray]
 
 
 class Shape(NamedTuple):
-    """The size of a network. The `own_rows` commonest tokens have an embedding; the others share their class's."""
+    """The size of a network. Every token has an embedding; beyond a number of `own_rows`, they share their class's."""
 
     width: int = 8
     context: int = 4
     stride: int = 8
     classes: int = 16
-    own_rows: int = 2048
+    own_rows: int | None = None
 
 
 class Lexicon(NamedTuple):
-    """For each id: its embedding row, its class, and the natural logarithm of its share of that class."""
+    """For each id: its embedding row, its class, and the start of its path through that class's tree.
+
+    A step of `paths` is twice a fork's number, plus 1 for a right turn. `fork_odds` are that turn's log odds by counts.
+    """
 
     rows: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    path_starts: np.ndarray
+    paths: np.ndarray
+    fork_odds: np.ndarray
 
 
 class Windows(NamedTuple):
-    """A batch of windows, one to a row: embedding rows, classes to predict, and which lie inside their text."""
+    """A batch of windows, one to a row: embedding rows, classes to predict, and which lie inside their text.
+
+    `steps` are the paths of the tokens to predict, end to end, and `owners` their places in the flattened `targets`.
+    """
 
     rows: np.ndarray
     targets: np.ndarray
     inside: np.ndarray
     text: np.ndarray
+    steps: np.ndarray
+    owners: np.ndarray
 
 
 def fit_lexicon(counts: np.ndarray, shape: Shape) -> Lexicon:
@@ -70,16 +82,37 @@ def fit_lexicon(counts: np.ndarray, shape: Shape) -> Lexicon:
 
     classes = np.full(len(counts), np.bincount(chosen).argmax())
     classes[seen] = chosen
-    rows = shape.own_rows + classes
-    rows[commonest[: shape.own_rows]] = np.arange(min(shape.own_rows, len(counts)))
-    return Lexicon(rows, classes, np.log((totals + 0.5) / np.bincount(classes, totals + 0.5)[classes]))
-
-
-def initial_weights(shape: Shape, seed: int = 0) -> Weights:
-    """Small random weights. With one head, the query and key projections are a single matrix."""
+    own_rows = min(len(counts) if shape.own_rows is None else shape.own_rows, len(counts))
+    rows = own_rows + classes
+    rows[commonest[:own_rows]] = np.arange(own_rows)
+    return Lexicon(rows, classes, *_huffman_paths(totals + 0.5, classes))
+
+
+def _huffman_paths(totals: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One tree per class, in which common tokens have short paths."""
+    paths, odds = [[] for _ in totals], []
+    for own in np.unique(classes):
+        branches = sorted((float(totals[token]), [token]) for token in np.flatnonzero(classes == own).tolist())
+        while len(branches) > 1:
+            (left, on_left), (right, on_right) = heapq.heappop(branches), heapq.heappop(branches)
+            for step, tokens in enumerate((on_left, on_right), 2 * len(odds)):
+                for token in tokens:
+                    paths[token].append(step)
+            odds.append(right / left)
+            heapq.heappush(branches, (left + right, on_left + on_right))
+    steps = np.fromiter((step for path in paths for step in path), np.int32)
+    return np.cumsum([0, *map(len, paths)]), steps, np.log(odds)
+
+
+def initial_weights(shape: Shape, lexicon: Lexicon, seed: int = 0) -> Weights:
+    """Small random weights. With one head, the query and key projections are a single matrix.
+
+    A fork's last weight is its bias, which starts where the counts put it.
+    """
     draw = np.random.default_rng(seed).normal
     weights = {
-        "embedding": draw(0, 0.3, (shape.own_rows + shape.classes, shape.width)),
+        "embedding": draw(0, 0.3, (lexicon.rows.max() + 1, shape.width)),
+        "fork": np.column_stack([np.zeros((len(lexicon.fork_odds), shape.width)), lexicon.fork_odds]),
         "query_key": draw(0, 0.1, (shape.width, shape.width)),
         "distance": np.zeros(shape.context + shape.stride),
         "value": draw(0, 0.3, (shape.width, shape.width)),
@@ -98,12 +131,16 @@ def cut_windows(
     lead, padding = shape.context + 1, np.full(shape.stride, ids[-1])
     padded = np.append(np.insert(ids, np.repeat(offsets[:-1], lead), ids[-1]), padding)
     rows = sliding_window_view(lexicon.rows.astype(np.int32).take(padded), shape.context + shape.stride)
-    targets = sliding_window_view(lexicon.classes.astype(np.int16).take(padded[lead:]), shape.stride)
+    targets = sliding_window_view(padded[lead:], shape.stride)
     order = np.random.default_rng(len(ids)).permutation(len(texts)) if shuffled else np.arange(len(texts))
     for some in np.array_split(order, -(-len(order) // WINDOWS_PER_STEP)):
         text, first = texts[some], firsts[some]
         inside, start = np.arange(shape.stride) < (offsets[text + 1] - first)[:, None], first + text * lead
-        yield Windows(rows[start].astype(np.intp), targets[start].astype(np.intp), inside, text)
+        tokens = targets[start].astype(np.intp)
+        path_starts = lexicon.path_starts.take(tokens.ravel())
+        owners, depths = places_in_runs((lexicon.path_starts.take(tokens.ravel() + 1) - path_starts) * inside.ravel())
+        steps = lexicon.paths.take(path_starts.take(owners) + depths)
+        yield Windows(rows[start].astype(np.intp), lexicon.classes.take(tokens), inside, text, steps, owners)
 
 
 class ForwardPass:
@@ -131,18 +168,34 @@ class ForwardPass:
         self._totals = self._odds.sum(axis=0)
         self._target_cells = windows.targets.ravel() * len(self._totals) + np.arange(len(self._totals))
 
+        self._forks, self._turns = (windows.steps >> 1).astype(np.intp), (windows.steps & 1).astype(np.float32) * 2 - 1
+        self._fork_weights = weights["fork"].take(self._forks, axis=0)
+        self._fork_inputs = np.column_stack([self._hidden, np.ones_like(self._totals)]).take(windows.owners, axis=0)
+        self._odds_against = _bounded_exp(-self._turns * np.einsum("ij,ij->i", self._fork_weights, self._fork_inputs))
+
     def log_probabilities(self) -> np.ndarray:
-        """The natural logarithm of the probability of each target class; 0 beyond the end of a text."""
+        """The natural logarithm of the probability of each target token; 0 beyond the end of a text."""
         chances = self._odds.take(self._target_cells) / self._totals
-        return np.log(chances).reshape(self._windows.inside.shape) * self._windows.inside
+        within_class = np.bincount(self._windows.owners, np.log1p(self._odds_against), len(chances))
+        return (np.log(chances) - within_class).reshape(self._windows.inside.shape) * self._windows.inside
 
     def gradients(self) -> Weights:
         """The gradient of the mean cross entropy with respect to every weight."""
+        whole = {name: np.zeros_like(values) for name, values in self._weights.items()}
+        for name, (rows, gradient) in self.gradients_by_row().items():
+            whole[name][rows] = gradient
+        return whole
+
+    def gradients_by_row(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """The same for only the rows that the batch uses: their numbers and their gradients."""
         weights, attention, inside = self._weights, self._attention, self._windows.inside.ravel()
         shares = inside / np.float32(np.count_nonzero(inside))
         by_logits = self._odds * (shares / self._totals)
         by_logits.ravel()[self._target_cells] -= shares
         by_hidden = by_logits.T @ weights["output"].T.copy()
+        owners = self._windows.owners
+        by_turns = -self._turns * self._odds_against / (1 + self._odds_against) * shares.take(owners)
+        by_hidden += _summed(owners, (by_turns * column for column in self._fork_weights.T[:-1]), len(by_hidden))
         by_attended = by_hidden @ weights["value"].T.copy() * self._norms
         by_scores = self._unflat(by_attended) @ self._keys
         by_scores -= self._unflat((by_attended * self._attended) @ np.ones_like(self._keys[0]))
@@ -152,31 +205,34 @@ class ForwardPass:
         by_inputs += by_scores.mT @ self._queries
         by_inputs[:, -attention.shape[1] :] += self._unflat(by_hidden + by_queries @ weights["query_key"].T.copy())
 
-        rows, table_rows = self._windows.rows.ravel(), len(weights["embedding"])
-        by_rows = [np.bincount(rows, values, table_rows) for values in _flat(by_inputs).T]
-        return {
-            "embedding": np.stack(by_rows, axis=1, dtype=np.float32),
+        dense = {
             "query_key": self._own.T @ by_queries,
             "distance": np.bincount(self._distances.clip(0).ravel(), by_scores.sum(axis=0).ravel()),
             "value": self._attended.T @ by_hidden,
             "output": (by_logits @ self._hidden).T,
             "bias": by_logits.sum(axis=1, keepdims=True),
         }
+        return {name: (np.arange(len(gradient)), gradient) for name, gradient in dense.items()} | {
+            "embedding": _by_row(self._windows.rows.ravel(), _flat(by_inputs).T),
+            "fork": _by_row(self._forks, (by_turns * column for column in self._fork_inputs.T)),
+        }
 
     def _unflat(self, values: np.ndarray) -> np.ndarray:
         return values.reshape(*self._windows.targets.shape, -1)
 
 
 def train(weights: Weights, batches: Iterable[Windows], rate: float) -> Weights:
-    """The weights after one step of Adam on each batch."""
+    """The weights after one step of Adam on each batch. A step leaves the rows alone that its batch does not use."""
     weights = {name: values.copy() for name, values in weights.items()}
     means, variances = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step, windows in enumerate(batches, start=1):
         unbiased_rate = rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        for name, gradient in ForwardPass(weights, windows).gradients().items():
-            means[name] += (1 - _MOMENTUM) * (gradient - means[name])
-            variances[name] += (1 - _VARIANCE_DECAY) * (gradient * gradient - variances[name])
-            weights[name] -= unbiased_rate * means[name] / (np.sqrt(variances[name]) + _EPSILON)
+        for name, (rows, gradient) in ForwardPass(weights, windows).gradients_by_row().items():
+            values, mean, variance = (table[name].take(rows, axis=0) for table in (weights, means, variances))
+            mean += (1 - _MOMENTUM) * (gradient - mean)
+            variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
+            values -= unbiased_rate * mean / (np.sqrt(variance) + _EPSILON)
+            weights[name][rows], means[name][rows], variances[name][rows] = values, mean, variance
     return weights
 
 
@@ -184,12 +240,24 @@ def log10_probabilities(
     weights: Weights, lexicon: Lexicon, shape: Shape, ids: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
     """The log10 probability of each text, its end included."""
-    totals = np.add.reduceat(lexicon.log_shares.take(ids), offsets[:-1])
+    totals = np.zeros(len(offsets) - 1)
     for windows in cut_windows(ids, offsets, lexicon, shape):
         np.add.at(totals, windows.text, ForwardPass(weights, windows).log_probabilities().sum(axis=1, dtype=float))
     return totals / np.log(10)
 
 
+def _summed(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, column, size) for column in columns], axis=1, dtype=np.float32)
+
+
+def _by_row(rows: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different `rows`, and the sum of each column for each of them."""
+    places = np.bincount(rows)
+    used = np.flatnonzero(places > 0)
+    places[used] = np.arange(len(used))
+    return used, _summed(places.take(rows), columns, len(used))
+
+
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 

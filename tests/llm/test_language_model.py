@@ -26,8 +26,9 @@ END = 6
 @pytest.fixture
 def network():
     draw = np.random.default_rng(3)
-    weights = {name: draw.normal(0, 0.7, values.shape) for name, values in attention.initial_weights(SHAPE).items()}
-    return weights, attention.fit_lexicon(draw.integers(0, 50, (END + 1, 5)).astype(float), SHAPE)
+    lexicon = attention.fit_lexicon(draw.integers(0, 50, (END + 1, 5)).astype(float), SHAPE)
+    start = attention.initial_weights(SHAPE, lexicon)
+    return {name: draw.normal(0, 0.7, values.shape) for name, values in start.items()}, lexicon
 
 
 def token_by_token(weights, lexicon, ids):
@@ -38,7 +39,10 @@ def token_by_token(weights, lexicon, ids):
         focus = np.exp(seen @ (seen[-1] @ weights["query_key"]) + weights["distance"][len(seen) - 1 :: -1])
         hidden = seen[-1] + (focus / focus.sum()) @ seen @ weights["value"]
         odds = np.exp(hidden @ weights["output"] + weights["bias"][:, 0])
-        yield (odds / odds.sum())[lexicon.classes] * np.exp(lexicon.log_shares)
+        right = 1 / (1 + np.exp(-weights["fork"] @ np.append(hidden, 1)))
+        turns = np.column_stack([1 - right, right]).ravel()
+        shares = [turns[path].prod() for path in np.split(lexicon.paths, lexicon.path_starts[1:-1])]
+        yield (odds / odds.sum())[lexicon.classes] * shares
 
 
 def test_batched_windows_score_every_token_once_from_its_past(network):
@@ -65,6 +69,20 @@ def test_gradients_match_finite_differences(network):
             assert gradient[cell] == pytest.approx((loss(name, cell, 1e-5) - loss(name, cell, -1e-5)) / 2e-5, abs=1e-5)
 
 
+def test_the_network_tells_tokens_of_one_class_apart():
+    shape, ids = attention.Shape(classes=1), np.append(np.tile(np.arange(END), 100), END)
+    lexicon, offsets = attention.fit_lexicon(np.bincount(ids)[:, None].astype(float), shape), np.array([0, len(ids)])
+    batches = list(attention.cut_windows(ids, offsets, lexicon, shape)) * 60
+    weights = attention.train(attention.initial_weights(shape, lexicon), batches, 0.04)
+    (score,) = attention.log10_probabilities(weights, lexicon, shape, ids, offsets)
+    assert score / len(ids) > -0.1 > math.log10(1 / END)
+
+
+def test_every_token_has_its_own_embedding():
+    lexicon = attention.fit_lexicon(np.random.default_rng(0).random((3000, 4)), attention.Shape())
+    assert len(set(lexicon.rows)) == 3000
+
+
 def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled():
     cycle = "one two three four five six seven eight nine ten".split() * 2000
     rows = [(number, " ".join(cycle[number:])) for number in range(24)]
