@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gristline.functions.arrays import from_matrix, to_matrix
+from gristline.functions.arrays import bounded_slices, from_matrix, to_matrix
 from gristline.functions.literals import ColumnOrName
 
 # Means and deviations of red, green and blue that colour models are commonly trained with.
@@ -36,13 +36,12 @@ def _bilinear(pictures: np.ndarray, axis: int, size: int) -> np.ndarray:
 def to_tensor(height: int, width: int, method: str = "nearest") -> Column:
     """A readable picture resized ('nearest' or 'bilinear'), divided by 255 and laid out channel by channel.
 
-    Colour pictures are also normalised per channel. Pictures of equal size in a batch are done together.
+    Colour pictures are also normalised per channel. A batch is worked off in slices of a bounded number of values, in
+    which pictures of equal size are done together.
     """
     resize = {"nearest": _nearest, "bilinear": _bilinear}[method]
 
-    @F.arrow_udf("array<double>")
-    def tensors(shapes: pa.Array, pixels: pa.Array) -> pa.Array:
-        sizes = to_matrix(shapes)
+    def resized(sizes: np.ndarray, pixels: pa.Array) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(sizes[:, 2] * height * width)])
         values = np.empty(ends[-1])
         for shape in np.unique(sizes, axis=0):
@@ -55,7 +54,14 @@ def to_tensor(height: int, width: int, method: str = "nearest") -> Column:
             values[ends[alike, None] + np.arange(flat.shape[1])] = flat
         return pa.ListArray.from_arrays(ends.astype(np.int32), values)
 
-    return tensors(F.array("height", "width", "channels"), "pixels")
+    @F.arrow_udf("array<double>")
+    def tensors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes, pixels = to_matrix(batch.field("shape")), batch.field("pixels")
+            for some in bounded_slices(sizes.prod(axis=1) + sizes[:, 2] * height * width):
+                yield resized(sizes[some], pixels[some])
+
+    return tensors(F.struct(F.array("height", "width", "channels").alias("shape"), "pixels"))
 
 
 def apply_network(inputs: ColumnOrName, load: Callable[[], Network], batch_size: int = 512) -> Column:

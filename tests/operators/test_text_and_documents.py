@@ -104,3 +104,15 @@ def test_networks_are_applied_whatever_the_batch_size():
     rows = table("x array<double>", [([float(n), 1.0],) for n in range(9)]).coalesce(1)
     outputs = tuples(rows, images.apply_network("x", lambda: lambda x: np.hypot(*x.T), batch_size=2)[0])
     assert outputs == [pytest.approx((math.hypot(n, 1),)) for n in range(9)]
+
+
+def test_tensors_reach_a_network_in_slices_of_bounded_size(spark):
+    shape = "1 AS height", "1 AS width", "1 AS channels"
+    pictures = spark.range(0, 200, 1, 1).selectExpr("id", *shape, "array(smallint(id)) AS pixels")
+
+    def network(tensors):
+        return np.column_stack([tensors.mean(axis=1) * 255, np.full(len(tensors), tensors.size)])
+
+    found = tuples(pictures, "id", images.apply_network(images.to_tensor(100, 100), lambda: network))
+    assert [grey for _, (grey, _) in found] == pytest.approx(range(200))
+    assert max(held for _, (_, held) in found) <= 510_000
