@@ -1,11 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gristline.operators import matching
+from gristline.operators import matching, overlaps
 from gristline.operators.cells import CellSearch
 from gristline.operators.neighbors import SearchLimits, nearest_rows, places_within
 from tests.support import squared_distances, table, tuples
@@ -113,3 +114,26 @@ def test_top_overlaps_match_brute_force_when_everyone_shares_an_item():
                 (user, other, len(a), pytest.approx(np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else 0))
             )
     assert tuples(matching.top_overlaps(rows.where("id >= 50"), rows, 8, block_rows=50)) == expected
+
+
+@pytest.mark.parametrize("bitmap_words", [10_000, 200])
+def test_a_block_emits_only_overlaps_that_can_enter_a_list(bitmap_words, monkeypatch):
+    monkeypatch.setattr(overlaps, "MAX_BITMAP_WORDS", bitmap_words)
+    rated = np.random.default_rng(4).random((1000, 40)) < np.linspace(0.9, 0.02, 40)
+    rated[0, 1:], rated[0, 0] = False, True
+    ids, items = np.nonzero(rated)
+    parts = overlaps.Raters.in_parts(ids, items, np.ones(len(ids)))
+    targets = pa.table({"id": ids, "item": items, "value": np.ones(len(ids))}).filter(ids < 30)
+    shared = rated[:30].astype(int) @ rated.T * (1 - np.eye(30, 1000, dtype=int))
+    best = np.argsort(-shared, kind="stable")[:, :20]
+
+    def emitted(floors):
+        rows = pa.Table.from_batches([batch for part in parts for batch in part.best_overlaps(targets, floors, 20)])
+        return {(row["id"], row["match"]): row["sums"][0] for row in rows.to_pylist()}
+
+    floors = pa.table({"id": np.arange(30), "match": best[:, 3], "n": shared[np.arange(30), best[:, 3]]})
+    unpruned, pruned = emitted(floors.slice(0, 0)), emitted(floors)
+    for found, length in ((unpruned, 20), (pruned, 3)):
+        assert all(n == shared[pair] > 0 for pair, n in found.items())
+        assert {(user, other) for user in range(30) for other in best[user, :length]} <= found.keys()
+    assert len(pruned) < len(unpruned) / 3
