@@ -15,7 +15,7 @@ from gristline.operators.relational import join_aggregate
 from gristline.operators.sampling import random_split, with_copy_number
 from gristline.plans.bounds import literal_table
 from gristline.plans.joins import join_lookup
-from gristline.plans.lineage import pin, store, work_folder
+from gristline.plans.lineage import store, work_folder
 from gristline.plans.parallel import map_concurrently, spread
 from gristline.sources.models import ModelStore
 from gristline.sources.tables import load_table, read_table, table_path
@@ -69,7 +69,7 @@ def biased_factorization_folds(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_recommender(spark: SparkSession, ratings: str, models: str, penalty: float = 0.1) -> None:
     """Fit the recommender to all ratings and publish it in place of the previous one."""
-    stored = pin(spread(read_table(spark, ratings, "ratings").drop("rated_at"), "user_id"))
+    stored = store(spread(read_table(spark, ratings, "ratings").drop("rated_at"), "user_id"), "training-ratings")
     ModelStore(spark, models).publish(VERSION, FactorSettings(penalty).fit(stored).save)
 
 

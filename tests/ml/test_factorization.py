@@ -62,3 +62,7 @@ def test_blocks_and_joins_predict_the_same_with_repeats_and_null_ids(spark, monk
     in_blocks = predicted()
     monkeypatch.setattr(rating_blocks, "MAX_MOVIES", 0)
     np.testing.assert_allclose(in_blocks, predicted())
+
+
+def test_training_shuffles_each_rating_once(spark):
+    assert 6000 <= shuffled_rows(lambda: FactorSettings().fit(many_ratings(spark)).users.collect()) < 7000
