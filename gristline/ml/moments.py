@@ -1,5 +1,6 @@
 """Models that need only means and covariances, and so only one pass: least squares and principal components."""
 
+import functools
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from gristline.functions.arrays import map_matrix, to_matrix
+from gristline.functions.arrays import map_matrix, matrix_slices
 from gristline.functions.literals import ColumnOrName
 from gristline.plans.parallel import reduce_batches
 
@@ -31,7 +32,10 @@ class Moments:
 
 
 def _of_batch(batch: pa.RecordBatch) -> tuple:
-    x = to_matrix(batch.column(0)).astype(float)
+    return functools.reduce(_merged, (_of_matrix(x.astype(float)) for x in matrix_slices(batch.column(0))))
+
+
+def _of_matrix(x: np.ndarray) -> tuple:
     # Measuring from the first row keeps the deviations of a constant column exactly 0.
     shifted = x - x[0]
     deviations = shifted - shifted.mean(axis=0)
