@@ -55,7 +55,8 @@ def thin_out_stayers(training: DataFrame) -> DataFrame:
 
 def liked_titles(viewer: pd.DataFrame) -> pd.DataFrame:
     """Group function: how often one viewer liked a title."""
-    return pd.DataFrame({"user_id": viewer["user_id"][:1], "n_liked": (viewer["rating"] >= LIKED_RATING).sum()})
+    n_liked = (viewer["rating"].to_numpy() >= LIKED_RATING).sum(keepdims=True)
+    return pd.DataFrame({"user_id": viewer["user_id"].to_numpy()[:1], "n_liked": n_liked})
 
 
 def profit_per_customer(kept_value: float, predictions: DataFrame) -> float:

@@ -1,18 +1,27 @@
 """Running a user's own SQL and Python on tables."""
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, StringType, StructType
 
 from gristline.functions.literals import quoted
 from gristline.operators.relational import join_null_safe
 from gristline.plans.bounds import TooManyRows, broadcast_if_small
+from gristline.plans.parallel import shuffle_width
 
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 MAX_GROUP_ROWS = 1_000_000
+RESULTS_AT_ONCE = 1000
+
+_PLAIN_TYPES = (BooleanType, IntegralType, FloatType, DoubleType, StringType)
 
 
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
@@ -33,6 +42,63 @@ def map_rows(rows: DataFrame, function: FrameFunction, schema: str) -> DataFrame
     return rows.mapInPandas(over_batches, schema)
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, cut anew so that each starts at the `_first` row of a group."""
+    pending = []
+    for batch in filter(len, batches):
+        firsts = np.flatnonzero(batch["_first"].to_numpy(zero_copy_only=False))
+        if len(firsts) and (pending or firsts[-1]):
+            yield pa.Table.from_batches([*pending, batch.slice(0, firsts[-1])])
+            pending, batch = [], batch.slice(firsts[-1])
+        pending.append(batch)
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _frames(groups: pa.Table) -> Iterator[pd.DataFrame]:
+    spans = itertools.pairwise([*np.flatnonzero(groups["_first"].to_numpy()).tolist(), groups.num_rows])
+    groups = groups.drop_columns("_first")
+    # A null changes the pandas type of whole numbers and flags, which must not spread to other groups.
+    if any(c.null_count and (pa.types.is_integer(c.type) or pa.types.is_boolean(c.type)) for c in groups.columns):
+        return (groups[first:end].to_pandas() for first, end in spans)
+    whole = groups.to_pandas()
+    return (whole.iloc[first:end].reset_index(drop=True) for first, end in spans)
+
+
+def _as_batches(results: Iterator[pd.DataFrame], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Frames under a schema. Columns that are labelled by text are matched by name, and others by position."""
+    for _, alike in itertools.groupby(filter(len, results), lambda frame: (list(frame), frame.dtypes.tolist())):
+        for some in itertools.batched(alike, RESULTS_AT_ONCE):
+            frame = pd.concat(some, ignore_index=True)
+            if not any(isinstance(label, str) for label in frame):
+                frame.columns = schema.names
+            if set(frame) != set(schema.names):
+                raise ValueError(f"The function returned the columns {list(frame)} instead of {schema.names}.")
+            yield from pa.Table.from_pandas(frame, schema, preserve_index=False, nthreads=1).to_batches()
+
+
+def _apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], function: FrameFunction, schema: str
+) -> DataFrame:
+    """Call `function` on some `columns` of each group.
+
+    Sending a small group to Python costs far more than most functions do, so groups travel many to a batch. That is
+    for columns of plain types; the others need the conversions of `applyInPandas`.
+    """
+    returned = StructType.fromDDL(schema)
+    if not keys or not all(isinstance(field.dataType, _PLAIN_TYPES) for field in (*rows.schema, *returned)):
+        return rows.groupBy(*keys).applyInPandas(lambda group: function(group.filter(items=columns)), schema)
+    declared = to_arrow_schema(returned)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            yield from _as_batches(map(function, _frames(groups)), declared)
+
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return dealt.select(*map(quoted, columns), is_first.alias("_first")).mapInArrow(over_batches, returned)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -51,12 +117,9 @@ def map_groups(
     if combine is None:
         if not oversized.isEmpty():
             raise TooManyRows(f"A group has over {max_rows:,} rows. Pass `combine` to work on it in parts.")
-        return rows.groupBy(*keys).applyInPandas(function, schema)
-
-    def on_part(part: pd.DataFrame) -> pd.DataFrame:
-        return function(part.drop(columns="_part"))
+        return _apply_to_groups(rows, keys, rows.columns, function, schema)
 
     part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.coalesce("_parts", F.lit(1))).alias("_part")
     in_parts = join_null_safe(rows, oversized, keys, "left").select(*rows.columns, part)
-    partial = in_parts.groupBy(*keys, "_part").applyInPandas(on_part, schema)
-    return partial.groupBy(*keys).applyInPandas(combine, schema)
+    partial = _apply_to_groups(in_parts, [*keys, "_part"], rows.columns, function, schema)
+    return _apply_to_groups(partial, keys, partial.columns, combine, schema)

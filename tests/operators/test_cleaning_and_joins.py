@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gristline.operators import cleaning, custom, relational
 from gristline.plans.bounds import TooManyRows
-from tests.support import table, tuples
+from tests.support import plan_of, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,14 @@ def test_oversized_groups_are_done_in_parts_or_refused(spark):
     assert tuples(doubled, "n") == [(20,), (180,)]
     with pytest.raises(TooManyRows):
         custom.map_groups(rows, ["k"], size, schema, max_rows=20)
+
+
+def test_groups_travel_together_but_reach_the_function_whole_and_alone(spark):
+    key = f"CASE WHEN id < 25000 THEN 0 WHEN id < 25900 THEN {2**60} + id % 300 END AS k"
+
+    def size(group):
+        return pd.DataFrame({"n": [group.index[-1] + 1], "k": group.k[:1]})
+
+    sizes = custom.map_groups(spark.range(25_905).selectExpr(key), ["k"], size, "k bigint, n bigint")
+    assert tuples(sizes) == [(0, 25_000), *((2**60 + number, 3) for number in range(300)), (None, 5)]
+    assert "FlatMapGroupsInPandas" not in plan_of(sizes)
