@@ -221,3 +221,12 @@ def test_deep_trees_are_finished_in_tasks_with_the_same_result(noisy, monkeypatc
         monkeypatch.setattr(Shards, "total", lambda *arguments: passes.append(1) or total(*arguments))
         np.testing.assert_array_equal(scores(shards), by_levels)
     assert len(passes) < 30
+
+
+def test_shallow_ensembles_score_without_following_each_row(ring, monkeypatch):
+    x, _ = ring
+    ((model,),) = fit_models(examples_of(ring), [trees.TreeSpec("forest", depth=2, trees=5)]).values()
+    bins = trees._binned(x, model.borders)
+    expected = sum(nodes["value"][trees._leaves(nodes, bins, np.full(len(x), root))] for nodes, root in model.trees)
+    monkeypatch.delattr(trees, "_leaves")
+    np.testing.assert_array_equal(model.score(x), expected)
