@@ -14,6 +14,8 @@ from gristline.plans.parallel import reduce_batches
 
 # Directions with less than this share of the largest variance are rounding noise of dependent features.
 NOISE_SHARE = 1e-13
+# Beyond this width a scatter matrix takes over a megabyte, too much to fetch from every task.
+WIDE_VECTOR = 360
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def _merged(left: tuple, right: tuple) -> tuple:
 
 def moments(rows: DataFrame, vectors: ColumnOrName, width: int) -> Moments:
     """The moments of a column of arrays that all hold `width` numbers."""
-    found = reduce_batches(rows.select(vectors), _of_batch, _merged)
+    found = reduce_batches(rows.select(vectors), _of_batch, _merged, large=width > WIDE_VECTOR)
     return Moments(*(found or (0, np.zeros(width), np.zeros((width, width)))))
 
 

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 
@@ -230,3 +232,15 @@ def test_shallow_ensembles_score_without_following_each_row(ring, monkeypatch):
     expected = sum(nodes["value"][trees._leaves(nodes, bins, np.full(len(x), root))] for nodes, root in model.trees)
     monkeypatch.delattr(trees, "_leaves")
     np.testing.assert_array_equal(model.score(x), expected)
+
+
+def test_passes_with_large_sums_fetch_only_their_total(spark):
+    def ones(shard):
+        return {"sums": (np.ones(200_000), None)}
+
+    def add(left, right):
+        return left[0] + right[0], os.getpid()
+
+    shards = Shards(spark.sparkContext.parallelize(range(4), 4))
+    _, (total, added_by) = (shards.total(ones, add)["sums"] for _ in range(2))
+    assert (total == 4).all() and added_by != os.getpid()
