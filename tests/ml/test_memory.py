@@ -5,8 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from gristline.functions.arrays import from_matrix
+from gristline.functions.arrays import from_matrix, map_matrix
 from gristline.ml import moments
+from tests.support import tuples
 
 
 def with_peak_mb(work):
@@ -24,3 +25,10 @@ def test_moments_of_a_wide_batch_take_little_memory():
     np.testing.assert_allclose(mean, pixels.mean(axis=0))
     np.testing.assert_allclose(scatter / (count - 1), np.cov(pixels.T), atol=1e-8)
     assert peak < 100
+
+
+def test_matrix_functions_get_wide_rows_in_slices(spark):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", "array_repeat(id, 784) AS pixels")
+    found = tuples(rows, "id", map_matrix("pixels", lambda x: np.column_stack([x[:, 0], np.full(len(x), x.size)])))
+    assert [first for _, (first, _) in found] == list(range(2000))
+    assert max(held for _, (_, held) in found) < 510_000
