@@ -1,4 +1,4 @@
-"""What lies within walking distance. Searches run once per position, however many rooms share it."""
+"""What lies within walking distance. Category mixes are found once per position, however many rooms share it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ MAX_VENUES = 100
 TOP_CATEGORIES = 10
 
 
-def venues_around(origins: DataFrame, venues: DataFrame) -> DataFrame:
-    """The nearest venues within walking distance of each position, as its array `places`."""
-    return places_within(origins, venues, "venue_id", WALKING_DISTANCE_M, MAX_VENUES)
+def venues_around(origins: DataFrame, venues: DataFrame, *keep: str) -> DataFrame:
+    """The nearest venues within walking distance of each position, as its array `places` beside the columns `keep`."""
+    return places_within(origins, venues, "venue_id", WALKING_DISTANCE_M, MAX_VENUES, keep=keep)
 
 
 def category_mix(origins: DataFrame, responses: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def _located_rooms(spark: SparkSession, tables: str) -> DataFrame:
 def listing_nearby_venues(spark: SparkSession, tables: str) -> DataFrame:
     """Up to 100 venues within 500 metres of every room, nearest first."""
     rooms = _located_rooms(spark, tables)
-    nearby = venues_around(rooms, known_venues(load_table(spark, tables, "web_responses")))
-    listed = rooms.join(nearby, POSITION).selectExpr("room_id", "posexplode_outer(places) AS (place, venue)")
+    nearby = venues_around(rooms, known_venues(load_table(spark, tables, "web_responses")), "room_id")
+    listed = nearby.selectExpr("room_id", "posexplode_outer(places) AS (place, venue)")
     venues = listed.where("place IS NOT NULL").select("room_id", "place", "venue.*")
     return venues.selectExpr("room_id", "place + 1 AS rank", "venue_id", "name AS venue_name", "category", "distance_m")
 

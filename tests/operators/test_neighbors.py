@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from gristline.operators import matching, overlaps
 from gristline.operators.cells import CellSearch
 from gristline.operators.neighbors import SearchLimits, nearest_rows, places_within
-from tests.support import squared_distances, table, tuples
+from tests.support import plan_of, squared_distances, table, tuples
 
 BOTH_ROUTES = pytest.mark.parametrize(
     "limits",
@@ -137,3 +137,12 @@ def test_a_block_emits_only_overlaps_that_can_enter_a_list(bitmap_words, monkeyp
         assert all(n == shared[pair] > 0 for pair, n in found.items())
         assert {(user, other) for user in range(30) for other in best[user, :length]} <= found.keys()
     assert len(pruned) < len(unpruned) / 3
+
+
+@BOTH_ROUTES
+def test_origins_that_share_a_position_keep_their_ids_without_a_join(limits):
+    origins = table("room int, latitude double, longitude double", [(1, 5.0, 5.0), (None, 5.0, 5.0), (3, None, 5.0)])
+    places = table("id int, lat double, lng double", [(number, 5.0, 5 + number / 1000) for number in range(100)])
+    found = places_within(origins, places, "id", 500, 3, limits, keep=["room"])
+    assert "SortMergeJoin" not in plan_of(found)
+    assert tuples(found, "room", "places.id") == [(1, [0, 1, 2]), (None, [0, 1, 2])]
