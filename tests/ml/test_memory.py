@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from gristline.functions.arrays import from_matrix, map_matrix
 from gristline.ml import moments
+from gristline.operators import neighbors
 from tests.support import tuples
 
 
@@ -32,3 +33,15 @@ def test_matrix_functions_get_wide_rows_in_slices(spark):
     found = tuples(rows, "id", map_matrix("pixels", lambda x: np.column_stack([x[:, 0], np.full(len(x), x.size)])))
     assert [first for _, (first, _) in found] == list(range(2000))
     assert max(held for _, (_, held) in found) < 510_000
+
+
+def test_a_crowded_cell_is_searched_in_slices():
+    random = np.random.default_rng(1)
+    queries, points = random.random((10_000, 2)), random.random((2000, 2))
+    asking = pa.table({"at": from_matrix(queries), "query": np.arange(10_000), "reach": np.full(10_000, np.inf)})
+    held = pa.table({"at": from_matrix(points), "match": np.arange(2000)})
+    found, peak = with_peak_mb(lambda: neighbors._Search(100, 0.0, neighbors.SearchLimits()).in_cell(asking, held))
+    assert found["query"].to_pylist() == list(range(10_000))
+    nearest = np.argsort(np.linalg.norm(points - queries[-1], axis=1))[:100]
+    assert [pair["match"] for pair in found["found"][-1].as_py()] == nearest.tolist()
+    assert peak < 60
