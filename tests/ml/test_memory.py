@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from gristline.functions.arrays import from_matrix, map_matrix
-from gristline.ml import moments
+from gristline.ml import moments, text_search
 from gristline.operators import neighbors
 from tests.support import tuples
 
@@ -45,3 +45,13 @@ def test_a_crowded_cell_is_searched_in_slices():
     nearest = np.argsort(np.linalg.norm(points - queries[-1], axis=1))[:100]
     assert [pair["match"] for pair in found["found"][-1].as_py()] == nearest.tolist()
     assert peak < 60
+
+
+def test_packing_a_text_shard_takes_a_few_bytes_per_term():
+    slots, numbers = np.tile(np.arange(1000, dtype=np.int32), (1000, 1)), np.arange(1000)
+    terms = {"slots": from_matrix(slots), "counts": from_matrix(np.float32(slots.T + 1))}
+    documents = pa.table({"doc_id": -numbers, "part": numbers % 2, "label": numbers % 2} | terms)
+    weightings = text_search._Weightings(np.ones((1000, 2), np.float32), np.arange(2))
+    shard, peak = with_peak_mb(lambda: weightings.pack(documents))
+    assert shard.counts[shard.ends[:-1]].tolist() == list(range(1000, 0, -1))
+    assert peak < 10
