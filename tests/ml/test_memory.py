@@ -48,10 +48,10 @@ def test_a_crowded_cell_is_searched_in_slices():
 
 
 def test_packing_a_text_shard_takes_a_few_bytes_per_term():
-    slots, numbers = np.tile(np.arange(1000, dtype=np.int32), (1000, 1)), np.arange(1000)
-    terms = {"slots": from_matrix(slots), "counts": from_matrix(np.float32(slots.T + 1))}
-    documents = pa.table({"doc_id": -numbers, "part": numbers % 2, "label": numbers % 2} | terms)
+    numbers, slots = np.divmod(np.arange(1_000_000), 1000)
+    terms = {"slot": np.int32(slots), "count": np.float32(numbers + 1)}
+    entries = pa.table({"doc_id": -numbers, "part": numbers % 2, "label": numbers % 2} | terms)
     weightings = text_search._Weightings(np.ones((1000, 2), np.float32), np.arange(2))
-    shard, peak = with_peak_mb(lambda: weightings.pack(documents))
+    shard, peak = with_peak_mb(lambda: weightings.pack(entries))
     assert shard.counts[shard.ends[:-1]].tolist() == list(range(1000, 0, -1))
     assert peak < 10
