@@ -1,7 +1,9 @@
+import operator
 import os
 from unittest import mock
 
 import pytest
+from pyspark import RDD
 
 from gristline.plans import bounds, lineage, parallel
 from gristline.plans.joins import join_lookup
@@ -96,3 +98,18 @@ def test_large_summaries_are_merged_on_the_executors(spark):
     summaries = spark.sparkContext.parallelize([(number, None) for number in range(5)], 6)
     total, merged_by = parallel.tree_reduce(summaries, merge, large=True)
     assert total == 10 and merged_by != os.getpid()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_reduction_ends_when_its_shuffles_are_wider_than_asked_for(spark, monkeypatch, large):
+    partition_by, asked = RDD.partitionBy, []
+
+    def widened(pairs, partitions, place):
+        asked.append(partitions)
+        assert len(asked) <= 3
+        return partition_by(pairs, 5, place)
+
+    monkeypatch.setattr(parallel, "FAN_IN", 2)
+    monkeypatch.setattr(RDD, "partitionBy", widened)
+    assert parallel.tree_reduce(spark.sparkContext.parallelize(range(10), 5), operator.add, large) == 45
+    assert asked == ([3, 2, 1] if large else [3, 2])
