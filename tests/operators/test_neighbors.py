@@ -146,3 +146,21 @@ def test_origins_that_share_a_position_keep_their_ids_without_a_join(limits):
     found = places_within(origins, places, "id", 500, 3, limits, keep=["room"])
     assert "SortMergeJoin" not in plan_of(found)
     assert tuples(found, "room", "places.id") == [(1, [0, 1, 2]), (None, [0, 1, 2])]
+
+
+def test_targets_that_a_block_cannot_improve_on_are_not_counted(monkeypatch):
+    raters = overlaps.Raters(np.repeat(np.arange(100, 200), 2), np.tile([1, 2], 100), np.arange(200.0))
+    targets = pa.table({"id": [1, 1, 2, 2, 2, 3, 3], "item": [1, 2, 1, 2, 9, 1, 2], "value": np.ones(7)})
+    floors = pa.table({"id": [1, 2, 3], "match": [50, 50, 50], "n": [2, 2, 1]})
+    digits, counted = overlaps._digits, []
+
+    def watched(bitmaps):
+        found = digits(bitmaps)
+        counted.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(overlaps, "_digits", watched)
+    (found,) = raters.best_overlaps(targets, floors, 100)
+    assert counted == [1]
+    expected = [(3, 100 + rater, [2, 2, 4 * rater + 1]) for rater in range(100)]
+    assert [(row["id"], row["match"], row["sums"][:3]) for row in found.to_pylist()] == expected
