@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gristline.functions.strings import word_count
 from gristline.jobs.corpus.preparation import load_texts
-from gristline.ml.estimators import class_label, compacted, fit_until_settled, linear_svm, with_prediction
+from gristline.ml.estimators import class_label
+from gristline.ml.sparse_svm import with_svm_prediction
 from gristline.ml.text_models import TermTable
 from gristline.operators.charts import box_summary
 from gristline.operators.cleaning import training_rows
@@ -45,9 +46,9 @@ def sentence_classifier(spark: SparkSession, tables: str) -> DataFrame:
     sentences = pin(
         labelled.select(*key, "is_test", class_label(F.expr("label - 1")), terms("sentence").alias("terms"))
     )
-    vectors = TermTable.fit(training_rows(sentences)).vectors(sentences)
-    model = fit_until_settled(linear_svm(PENALTY, tol=1e-4), compacted(vectors.where("NOT is_test")))
-    scored = with_prediction(model, vectors)
+    vocabulary = TermTable.fit(training_rows(sentences))
+    vectors = vocabulary.vectors(sentences)
+    scored = with_svm_prediction(vectors.where("NOT is_test"), vectors, vocabulary.width, PENALTY)
     predicted = pin(scored.selectExpr(*key, "int(label + 1) AS label", "is_test", "int(prediction + 1) AS prediction"))
     report(
         "Sentence classifier on the test rows", classification_report(predicted.where("is_test"), "label", "prediction")
