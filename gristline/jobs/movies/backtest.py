@@ -10,6 +10,7 @@ from gristline.jobs.movies.neighbors import (
     best_score_first,
     current_ratings,
     nearest_users,
+    ratings_of,
     recent_cutoff,
     recommend_from_neighbors,
 )
@@ -29,7 +30,7 @@ def best_rated_unseen(history: DataFrame, targets: DataFrame, k: int = LIST_LENG
     """
     means = history.groupBy("movie_id").agg(F.expr("avg(rating) AS score"), F.expr("count(*) AS n"))
     chart = number_rows(means.where(f"n > {ENOUGH_RATINGS}").drop("n"), best_score_first()).rows
-    seen = join_lookup(history.join(targets, "user_id", "left_semi"), chart, "movie_id", "user_id")
+    seen = join_lookup(ratings_of(history, targets), chart, "movie_id", "user_id")
     places = targets.join(seen, "user_id", "left").groupBy("user_id").agg(F.expr("collect_list(position) AS seen"))
     unseen = f"slice(array_except(sequence(0L, size(seen) + {k - 1}L), seen), 1, {k})"
     listed = places.selectExpr("user_id", f"posexplode({unseen}) AS (place, position)")

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
-from gristline.jobs.movies import factors
+from gristline.jobs.movies import factors, neighbors
+from gristline.plans.lineage import pin
+from tests.support import shuffled_rows, table, tuples
 
 ENOUGH_RATINGS = 20_000
 
@@ -53,3 +55,20 @@ def test_closest_users_like_the_favourites(tables, ratings):
     assert list(closest["rank"]) == list(range(1, len(closest) + 1))
     theirs = ratings.merge(favourites)
     assert ratings.user_id.nunique() < 1000 or theirs.merge(closest).rating.mean() > theirs.rating.mean()
+
+
+def test_lists_from_neighbors_shuffle_only_the_ratings_of_the_users_concerned(spark):
+    columns = "id div 2 AS user_id", "id % 3 AS movie_id", "double(id % 5 + 1) AS rating"
+    everyone, found = pin(spark.range(20_000).selectExpr(*columns)), []
+    similar = table("user_id bigint, neighbor_id bigint, similarity double", [(0, 1, 1.0), (0, 2, -0.5)])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+
+    def recommend():
+        found.extend(tuples(neighbors.recommend_from_neighbors(everyone, similar, unseen_only=True, by_magnitude=True)))
+
+    spark.conf.set(setting, -1)
+    try:
+        assert shuffled_rows(recommend) < 100
+    finally:
+        spark.conf.unset(setting)
+    assert found == [(0, 2, pytest.approx((3 - 0.5) / 1.5), 1)]
