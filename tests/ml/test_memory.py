@@ -7,8 +7,12 @@ import pyarrow as pa
 
 from gristline.functions.arrays import from_matrix, map_matrix
 from gristline.ml import moments, text_search
+from gristline.ml.encoding import Inputs
+from gristline.ml.examples import score_by_setting
+from gristline.ml.networks import NetworkSpec
+from gristline.ml.studies import Study, holdout_roles
 from gristline.operators import neighbors
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def with_peak_mb(work):
@@ -55,3 +59,12 @@ def test_packing_a_text_shard_takes_a_few_bytes_per_term():
     shard, peak = with_peak_mb(lambda: weightings.pack(entries))
     assert shard.counts[shard.ends[:-1]].tolist() == list(range(1000, 0, -1))
     assert peak < 10
+
+
+def test_a_study_encodes_and_scores_in_one_python_process(spark):
+    columns = "id", "nullif(id % 7, 3) AS age", "string(nullif(id % 4, 0)) AS country", "id % 2 AS churned"
+    rows, specs = spark.range(0, 200, 1, 1).selectExpr(*columns), [NetworkSpec((4,), outputs=2, epochs=1)]
+    study = Study(rows, Inputs(("age",), ("country",)), "churned", holdout_roles("id", 2, 0.3))
+    scored = study.test(specs)
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    np.testing.assert_allclose(tuples(scored), tuples(score_by_setting(study.held_out, study.fit(specs))), rtol=1e-6)
