@@ -244,3 +244,17 @@ def test_passes_with_large_sums_fetch_only_their_total(spark):
     shards = Shards(spark.sparkContext.parallelize(range(4), 4))
     _, (total, added_by) = (shards.total(ones, add)["sums"] for _ in range(2))
     assert (total == 4).all() and added_by != os.getpid()
+
+
+def test_many_narrow_networks_advance_side_by_side_as_each_would_alone():
+    random, tasks, sizes = np.random.default_rng(5), list(range(12)), (3, 4, 4, 1)
+    shard = {task: (random.normal(size=(200, 3)), random.normal(size=200), np.ones(200)) for task in tasks}
+    spec, flat = networks.NetworkSpec((4, 4), 1), networks._initial(sizes, "relu", np.zeros(12), random)
+
+    def trained(some):
+        running = {0: (spec, np.stack([flat[some], 0 * flat[some]]), 0.01)}
+        return networks._train_on_shard(running, some, 3, 0, {task: shard[task] for task in some})["state", 0]
+
+    np.testing.assert_allclose(trained(tasks), np.hstack([trained([task]) for task in tasks]), rtol=1e-4, atol=1e-4)
+    _, *hidden, _ = networks._forward(networks._as_layers(flat, sizes), "relu", np.ones((12, 64, 3), np.float32))
+    assert all(signal.swapaxes(0, 1).flags.c_contiguous for signal in hidden)
