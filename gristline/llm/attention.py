@@ -9,6 +9,7 @@ over the vocabulary at the cost of a few outputs.
 """
 
 import heapq
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,10 +19,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from gristline.llm.batches import places_in_runs
 
 WINDOWS_PER_STEP = 512
+WINDOWS_SCORED_AT_ONCE = 2048
 
 # Beyond this, gradients sink into subnormal numbers, on which processors are many times slower.
 _LARGEST_LOGIT = 15.0
 _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.99, 1e-6
+_BATCHES_CUT_AT_ONCE = 8
 
 Weights = dict[str, np.ndarray]
 
@@ -49,18 +52,43 @@ class Lexicon(NamedTuple):
     fork_odds: np.ndarray
 
 
+class Paths(NamedTuple):
+    """The steps of some tokens, level by level: the first of each path, then the second of those that have one, ...
+
+    The tokens are in `order`, longest path first, so a level of `n` steps belongs to the first `n` of them, and tokens
+    meet their steps by slicing. Each step has one of the `forks`, and one of the `signs`: -1 for a right turn, else 1.
+    """
+
+    order: np.ndarray
+    levels: list[slice]
+    forks: np.ndarray
+    signs: np.ndarray
+
+    def per_step(self, values: np.ndarray) -> list[np.ndarray]:
+        """For each level, the rows of `values` of its steps' tokens. The rows are given in `order`."""
+        return [values[: level.stop - level.start] for level in self.levels]
+
+    def per_token(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each token, at its own place, its steps' rows of `values` combined in double precision."""
+        totals = np.full((len(self.order), *values.shape[1:]), combine.identity, float)
+        for level, total in zip(self.levels, self.per_step(totals)):
+            combine(total, values[level], out=total)
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return totals.astype(values.dtype, copy=False).take(places, axis=0)
+
+
 class Windows(NamedTuple):
     """A batch of windows, one to a row: embedding rows, classes to predict, and which lie inside their text.
 
-    `steps` are the paths of the tokens to predict, end to end, and `owners` their places in the flattened `targets`.
+    `paths` are those of the tokens to predict, which are numbered by their places in the flattened `targets`.
     """
 
     rows: np.ndarray
     targets: np.ndarray
     inside: np.ndarray
     text: np.ndarray
-    steps: np.ndarray
-    owners: np.ndarray
+    paths: Paths
 
 
 def fit_lexicon(counts: np.ndarray, shape: Shape) -> Lexicon:
@@ -123,24 +151,44 @@ def initial_weights(shape: Shape, lexicon: Lexicon, seed: int = 0) -> Weights:
 
 
 def cut_windows(
-    ids: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, shape: Shape, shuffled: bool = False
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    lexicon: Lexicon,
+    shape: Shape,
+    shuffled: bool = False,
+    size: int = WINDOWS_PER_STEP,
 ) -> Iterator[Windows]:
     """Batches of the windows of texts that each finish with the end id, which also stands in before their start."""
     texts, places = places_in_runs(-(-np.diff(offsets) // shape.stride))
     firsts = offsets[texts] + places * shape.stride
     lead, padding = shape.context + 1, np.full(shape.stride, ids[-1])
     padded = np.append(np.insert(ids, np.repeat(offsets[:-1], lead), ids[-1]), padding)
-    rows = sliding_window_view(lexicon.rows.astype(np.int32).take(padded), shape.context + shape.stride)
-    targets = sliding_window_view(padded[lead:], shape.stride)
-    order = np.random.default_rng(len(ids)).permutation(len(texts)) if shuffled else np.arange(len(texts))
-    for some in np.array_split(order, -(-len(order) // WINDOWS_PER_STEP)):
-        text, first = texts[some], firsts[some]
-        inside, start = np.arange(shape.stride) < (offsets[text + 1] - first)[:, None], first + text * lead
-        tokens = targets[start].astype(np.intp)
-        path_starts = lexicon.path_starts.take(tokens.ravel())
-        owners, depths = places_in_runs((lexicon.path_starts.take(tokens.ravel() + 1) - path_starts) * inside.ravel())
-        steps = lexicon.paths.take(path_starts.take(owners) + depths)
-        yield Windows(rows[start].astype(np.intp), lexicon.classes.take(tokens), inside, text, steps, owners)
+    spans = _as_records(sliding_window_view(padded, lead + shape.stride))
+    rows, classes, path_lengths = map(_narrowed, (lexicon.rows, lexicon.classes, np.diff(lexicon.path_starts)))
+    masks = np.tri(shape.stride, dtype=bool)
+    windows = np.column_stack([texts, firsts + texts * lead, offsets[texts + 1] - firsts - 1])
+    if shuffled:
+        windows = windows.take(np.random.default_rng(len(ids)).permutation(len(texts)), axis=0)
+
+    def batch(text: np.ndarray, start: np.ndarray, last: np.ndarray) -> Windows:
+        span = spans[start].view(padded.dtype).reshape(len(start), -1)
+        tokens, inside = span[:, lead:].astype(np.intp), masks.take(last, axis=0, mode="clip")
+        paths = _paths_by_level(tokens.ravel(), (path_lengths.take(tokens) * inside).ravel(), lexicon)
+        seen, targets = rows.take(span[:, :-1]), classes.take(tokens)
+        return Windows(seen.astype(np.intp), targets.astype(np.intp), inside, text, paths)
+
+    # Batches that are cut in a row find the lexicon in the processor's cache.
+    for group in itertools.batched(np.array_split(windows, -(-len(windows) // size)), _BATCHES_CUT_AT_ONCE):
+        yield from [batch(*some.T) for some in group]
+
+
+def _paths_by_level(tokens: np.ndarray, lengths: np.ndarray, lexicon: Lexicon) -> Paths:
+    order = np.argsort(~lengths, kind="stable")
+    sizes = (len(tokens) - np.bincount(lengths).cumsum()).tolist()
+    starts = lexicon.path_starts.take(tokens.take(order))
+    steps = np.concatenate([lexicon.paths[depth:].take(starts[:size]) for depth, size in enumerate(sizes)])
+    levels = [slice(end - size, end) for size, end in zip(sizes, itertools.accumulate(sizes))]
+    return Paths(order, levels, (steps >> 1).astype(np.intp), 1 - 2 * (steps & 1).astype(np.float32))
 
 
 class ForwardPass:
@@ -161,23 +209,30 @@ class ForwardPass:
         self._queries = self._unflat(self._own @ weights["query_key"])
         self._attention = _bounded_exp(self._queries @ self._keys)
         self._attention *= _bounded_exp(weights["distance"][self._distances]) * (self._distances >= 0)
-        self._norms = 1 / (_flat(self._attention) @ np.ones_like(self._inputs[0]))
-        self._attended = _flat(self._attention @ self._inputs) * self._norms
-        self._hidden = self._own + self._attended @ weights["value"]
-        self._odds = _bounded_exp(weights["output"].T @ self._hidden.T + weights["bias"])
+        self._norms = _flat(self._attention) @ np.ones_like(self._inputs[0])
+        np.divide(1, self._norms, out=self._norms)
+        self._attended = _flat(self._attention @ self._inputs)
+        self._attended *= self._norms
+        self._hidden = self._attended @ weights["value"]
+        self._hidden += self._own
+        logits = weights["output"].T @ self._hidden.T
+        logits += weights["bias"]
+        self._odds = _bounded_exp(logits)
         self._totals = self._odds.sum(axis=0)
         self._target_cells = windows.targets.ravel() * len(self._totals) + np.arange(len(self._totals))
-
-        self._forks, self._turns = (windows.steps >> 1).astype(np.intp), (windows.steps & 1).astype(np.float32) * 2 - 1
-        self._fork_weights = weights["fork"].take(self._forks, axis=0)
-        self._fork_inputs = np.column_stack([self._hidden, np.ones_like(self._totals)]).take(windows.owners, axis=0)
-        self._odds_against = _bounded_exp(-self._turns * np.einsum("ij,ij->i", self._fork_weights, self._fork_inputs))
+        self._ordered = self._hidden.take(windows.paths.order, axis=0)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each target token; 0 beyond the end of a text."""
+        paths, inside = self._windows.paths, self._windows.inside
         chances = self._odds.take(self._target_cells) / self._totals
-        within_class = np.bincount(self._windows.owners, np.log1p(self._odds_against), len(chances))
-        return (np.log(chances) - within_class).reshape(self._windows.inside.shape) * self._windows.inside
+        one_in = np.add(1, self._odds_against(self._weights["fork"], paths.forks), dtype=float)
+        # One logarithm serves a whole path, unless the path is long enough for its product to overflow.
+        if len(paths.levels) * _LARGEST_LOGIT < np.log(np.finfo(float).max):
+            within_class = np.log(paths.per_token(np.multiply, one_in))
+        else:
+            within_class = paths.per_token(np.add, np.log(one_in))
+        return (np.log(chances) - within_class).reshape(inside.shape) * inside
 
     def gradients(self) -> Weights:
         """The gradient of the mean cross entropy with respect to every weight."""
@@ -186,17 +241,18 @@ class ForwardPass:
             whole[name][rows] = gradient
         return whole
 
-    def gradients_by_row(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """The same for only the rows that the batch uses: their numbers and their gradients."""
+    def gradients_by_row(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+        """The same for only the rows that the batch uses: which they are, and their gradients."""
         weights, attention, inside = self._weights, self._attention, self._windows.inside.ravel()
-        shares = inside / np.float32(np.count_nonzero(inside))
+        share = 1 / np.float32(np.count_nonzero(inside))
+        shares = inside * share
+        by_hidden, by_forks = self._fork_gradients(share)
         by_logits = self._odds * (shares / self._totals)
         by_logits.ravel()[self._target_cells] -= shares
-        by_hidden = by_logits.T @ weights["output"].T.copy()
-        owners = self._windows.owners
-        by_turns = -self._turns * self._odds_against / (1 + self._odds_against) * shares.take(owners)
-        by_hidden += _summed(owners, (by_turns * column for column in self._fork_weights.T[:-1]), len(by_hidden))
-        by_attended = by_hidden @ weights["value"].T.copy() * self._norms
+        by_hidden += by_logits.T @ weights["output"].T.copy()
+        dense = {"output": (by_logits @ self._hidden).T, "bias": by_logits.sum(axis=1, keepdims=True)}
+        by_attended = by_hidden @ weights["value"].T.copy()
+        by_attended *= self._norms
         by_scores = self._unflat(by_attended) @ self._keys
         by_scores -= self._unflat((by_attended * self._attended) @ np.ones_like(self._keys[0]))
         by_scores *= attention
@@ -205,18 +261,42 @@ class ForwardPass:
         by_inputs += by_scores.mT @ self._queries
         by_inputs[:, -attention.shape[1] :] += self._unflat(by_hidden + by_queries @ weights["query_key"].T.copy())
 
-        dense = {
+        dense |= {
             "query_key": self._own.T @ by_queries,
             "distance": np.bincount(self._distances.clip(0).ravel(), by_scores.sum(axis=0).ravel()),
             "value": self._attended.T @ by_hidden,
-            "output": (by_logits @ self._hidden).T,
-            "bias": by_logits.sum(axis=1, keepdims=True),
         }
-        return {name: (np.arange(len(gradient)), gradient) for name, gradient in dense.items()} | {
-            "embedding": _by_row(self._windows.rows.ravel(), _flat(by_inputs).T),
-            "fork": _by_row(self._forks, (by_turns * column for column in self._fork_inputs.T)),
+        rows, places = _renumbered(self._windows.rows.ravel(), len(weights["embedding"]))
+        return {name: (slice(None), gradient) for name, gradient in dense.items()} | {
+            "embedding": (rows, _summed(places, _flat(by_inputs), len(rows))),
+            "fork": by_forks,
         }
 
+    def _odds_against(self, forks: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The odds against the turn of each step, whose weights are at its place in `forks`."""
+        paths, inputs = self._windows.paths, np.ones((len(self._ordered), forks.shape[1]), self._ordered.dtype)
+        _as_records(inputs[:, :-1])[:] = _as_records(self._ordered)
+        logits = [
+            np.einsum("ij,ij->i", forks.take(places[level], axis=0, mode="clip"), some)
+            for level, some in zip(paths.levels, paths.per_step(inputs))
+        ]
+        return _bounded_exp(paths.signs * np.concatenate(logits))
+
+    def _fork_gradients(self, share: np.float32) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The gradients of the turns' cross entropy: for the hidden states, and for the forks in use."""
+        paths = self._windows.paths
+        rows, places = _renumbered(paths.forks, len(self._weights["fork"]))
+        forks = self._weights["fork"].take(rows, axis=0)
+        odds = self._odds_against(forks, places)
+        by_turns = (paths.signs * odds / (1 + odds) * share)[:, None]
+        widened = by_turns.repeat(self._ordered.shape[1], axis=1)
+        terms = forks[:, :-1].take(places, axis=0, mode="clip")
+        terms *= widened
+        by_hidden = paths.per_token(np.add, terms)
+        np.concatenate(paths.per_step(self._ordered), out=terms)
+        terms *= widened
+        return by_hidden, (rows, np.hstack([_summed(places, part, len(rows)) for part in (terms, by_turns)]))
+
     def _unflat(self, values: np.ndarray) -> np.ndarray:
         return values.reshape(*self._windows.targets.shape, -1)
 
@@ -224,15 +304,18 @@ class ForwardPass:
 def train(weights: Weights, batches: Iterable[Windows], rate: float) -> Weights:
     """The weights after one step of Adam on each batch. A step leaves the rows alone that its batch does not use."""
     weights = {name: values.copy() for name, values in weights.items()}
-    means, variances = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
+    states = {name: (values, np.zeros_like(values), np.zeros_like(values)) for name, values in weights.items()}
+    records = {name: [*map(_as_records, states[name])] for name in ("embedding", "fork")}
     for step, windows in enumerate(batches, start=1):
         unbiased_rate = rate * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
         for name, (rows, gradient) in ForwardPass(weights, windows).gradients_by_row().items():
-            values, mean, variance = (table[name].take(rows, axis=0) for table in (weights, means, variances))
+            parts = [table.take(rows, axis=0) for table in states[name]] if name in records else states[name]
+            values, mean, variance = parts
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
             values -= unbiased_rate * mean / (np.sqrt(variance) + _EPSILON)
-            weights[name][rows], means[name][rows], variances[name][rows] = values, mean, variance
+            for table, part in zip(records.get(name, ()), parts):
+                table.put(rows, part.view(table.dtype))
     return weights
 
 
@@ -241,21 +324,36 @@ def log10_probabilities(
 ) -> np.ndarray:
     """The log10 probability of each text, its end included."""
     totals = np.zeros(len(offsets) - 1)
-    for windows in cut_windows(ids, offsets, lexicon, shape):
+    for windows in cut_windows(ids, offsets, lexicon, shape, size=WINDOWS_SCORED_AT_ONCE):
         np.add.at(totals, windows.text, ForwardPass(weights, windows).log_probabilities().sum(axis=1, dtype=float))
     return totals / np.log(10)
 
 
-def _summed(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, column, size) for column in columns], axis=1, dtype=np.float32)
+def _renumbered(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones among `rows`, which are below `size`, and the place of each row among them."""
+    seen, places = np.zeros(size, bool), np.empty(size, np.intp)
+    seen[rows] = True
+    (used,) = seen.nonzero()
+    places[used] = np.arange(len(used))
+    return used, places.take(rows)
+
 
+def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the `values` of each of `size` rows. Viewed as complex numbers, two columns are added at once."""
+    columns = values if values.shape[1] % 2 else values.view(np.result_type(values, 1j))
+    sums = np.zeros((size, columns.shape[1]), np.result_type(columns, float))
+    for total, column in zip(sums.T, columns.T):
+        np.add.at(total, rows, column.astype(sums.dtype))
+    return sums.view(float).astype(np.float32)
 
-def _by_row(rows: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The different `rows`, and the sum of each column for each of them."""
-    places = np.bincount(rows)
-    used = np.flatnonzero(places > 0)
-    places[used] = np.arange(len(used))
-    return used, _summed(places.take(rows), columns, len(used))
+
+def _as_records(table: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, so that NumPy moves it in one piece."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gristline.llm.batches import as_binary, as_lists, map_column, offsets_of, per_worker, python_values, raw_bytes
-from gristline.llm.chunks import ChunkEncoder, read_tokenizer
+from gristline.llm.chunks import ChunkEncoder, bytes_by_symbol, read_tokenizer
 
 REMEMBERED_PAIRS = 1 << 18
 # Encoding and decoding a piece takes about thirty times its size.
@@ -125,13 +125,6 @@ def text_encoder(definition: str) -> ChunkEncoder:
     return ChunkEncoder(functools.partial(map, encode_chunk), specials)
 
 
-def _bytes_by_symbol() -> dict[str, int]:
-    """Byte-level vocabularies spell printable bytes as themselves and the others as the characters from 256 on."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
-
-
 class OffsetDecoder:
     """Holds the bytes of all tokens in one buffer with a table of offsets, so that decoding is one gather."""
 
@@ -140,7 +133,7 @@ class OffsetDecoder:
         self._spaced = parsed["decoder"] is None
         if not self._spaced and parsed["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"The decoder {parsed['decoder']['type']} is not supported.")
-        byte_of = _bytes_by_symbol()
+        byte_of = bytes_by_symbol()
         spellings = {
             number: token.encode() if self._spaced else bytes(map(byte_of.get, token))
             for token, number in parsed["model"]["vocab"].items()

@@ -4,10 +4,13 @@ BPE tokenizers never merge across the start of a word, so a text can be cut ther
 Most chunks have been seen before, which turns tokenising into dictionary encoding and a gather.
 """
 
+import codecs
 import itertools
 import json
 import os
+import re
 import string
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -16,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gristline.llm.batches import as_binary, map_column, per_worker, python_values, raw_bytes
 
@@ -27,6 +31,8 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Texts are always cut between these two bytes, so no chunk holds them and they can mark the end of one.
 _CHUNK_END = b"\n0"
 _CHUNKS_PER_CALL = 512
+# Latin, Greek and Cyrillic letters. Unlike a Unicode category, these ranges do not depend on a library's version.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏΑ-ΡΣ-ώЀ-ҁ]*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +51,13 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+def bytes_by_symbol() -> dict[str, int]:
+    """Byte-level vocabularies spell printable bytes as themselves and the others as the characters from 256 on."""
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
+
+
 def _byte_roles(special_tokens: Iterable[str]) -> bytes:
     """A translation table from each byte to its roles. No role lets a cut touch a special token."""
     specials = [token.encode() for token in special_tokens]
@@ -108,6 +121,8 @@ class ChunkEncoder:
 
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = between(_BLANK, _OPENER)
+        # No word follows a text's last byte, whatever the next text starts with.
+        cut[text_offsets - 1] = False
         cut[1:-1] |= between(_BREAK, _OPENER) | between(_ALPHANUMERIC, _PUNCTUATION)
         cut[text_offsets] = True
         return np.flatnonzero(cut)
@@ -122,6 +137,8 @@ def library_encoder(definition: str) -> ChunkEncoder:
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     tokenizer.add_special_tokens([_CHUNK_END.decode()])
     end_id = tokenizer.token_to_id(_CHUNK_END.decode())
+    merge, byte_of = tokenizer.model.tokenize, bytes_by_symbol()
+    symbols = "".join(sorted(byte_of, key=byte_of.get))
 
     def encode_chunks(chunks: list[bytes]) -> Iterator[bytes]:
         for some in itertools.batched(chunks, _CHUNKS_PER_CALL):
@@ -130,6 +147,20 @@ def library_encoder(definition: str) -> ChunkEncoder:
             ends = np.flatnonzero(ids == end_id)
             yield from python_values(as_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
 
+    def encode_words_directly(chunks: list[bytes]) -> Iterator[bytes]:
+        """A plain word needs no splitting, which takes the library longer than merging does."""
+        plain = [bool(_PLAIN_WORD.fullmatch(chunk.decode(errors="replace"))) for chunk in chunks]
+        others = encode_chunks([chunk for chunk, is_plain in zip(chunks, plain) if not is_plain])
+        for chunk, is_plain in zip(chunks, plain):
+            if is_plain:
+                word, _ = codecs.charmap_decode(chunk, "strict", symbols)
+                yield array("i", [token.id for token in merge(word)]).tobytes()
+            else:
+                yield next(others)
+
+    keeps_words = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+    if keeps_words and not any(map(_PLAIN_WORD.fullmatch, specials)):
+        return ChunkEncoder(encode_words_directly, specials)
     return ChunkEncoder(encode_chunks, specials)
 
 

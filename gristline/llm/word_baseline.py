@@ -17,6 +17,8 @@ from gristline.llm.frames import stage
 
 COPIED_WORDS = 500_000
 COPIED_BYTES = 24 << 20
+# The room for one task's hash table of counts, and what an entry takes beside two copies of its word.
+TABLE_BYTES, ENTRY_BYTES = 32 << 20, 100
 # No word is empty, so the empty word can stand for the end of a text.
 END = ""
 
@@ -41,7 +43,8 @@ def score_words(documents: DataFrame, counts: DataFrame, key: Column, copied_wor
     text is just its end. Repeated rows stay repeated, and no rows give no rows.
     """
     counts = stage(counts, "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    sums = (F.coalesce(F.sum(column), F.lit(0)) for column in ("n", 2 * F.octet_length("word") + ENTRY_BYTES))
+    total, table_bytes, distinct = counts.agg(*sums, F.count("*")).first()
     copied = commonest_words(counts, copied_words).toArrow()
     common = per_worker(documents.sparkSession, pa.Table.combine_chunks, copied)
 
@@ -61,6 +64,8 @@ def score_words(documents: DataFrame, counts: DataFrame, key: Column, copied_wor
     scored = map_column(documents.select(F.struct(key).alias("key"), "text"), "text", schema, score_common)
     numbered = scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare_words")})
     numbered = stage(numbered, "word-scores")
+    if table_bytes <= TABLE_BYTES * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        counts = counts.hint("shuffle_hash")
     rare = numbered.select("row", F.explode("rare_words").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0))

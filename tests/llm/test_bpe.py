@@ -53,6 +53,35 @@ def test_backtracking_equals_merging_for_random_vocabularies(seed):
         assert encoder.encode(word) == [token.id for token in BPE(vocabulary, merges).tokenize(word)]
 
 
+def test_plain_words_get_their_ids_without_being_split(monkeypatch):
+    library = tools(queries.BYTE_TOKENIZER)[0]
+    letters = filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250), *range(0x391, 0x3CF), 0x400, 0x481]))
+    text = " ".join(f"{letter} a{letter}s" for letter in letters)
+    monkeypatch.delattr(Tokenizer, "encode_batch_fast")
+    ids, _ = library_encoder(library.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_the_library_splits_no_plain_word():
+    word = "".join(filter(chunks._PLAIN_WORD.fullmatch, map(chr, range(0x10000))))
+    assert len(tools(queries.BYTE_TOKENIZER)[0].pre_tokenizer.pre_tokenize_str(word)) == 1
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    library = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    library.add_tokens(["zqz"])
+    ids, _ = library_encoder(library.to_str()).encode(pa.array(["one tzqzwo"]))
+    assert ids.tolist() == library.encode("one tzqzwo", add_special_tokens=False).ids
+
+
+def test_blanks_that_end_a_text_do_not_depend_on_the_next_text():
+    library, *encoders, _ = tools(queries.BYTE_TOKENIZER)
+    texts = ["\n\n", "one\n\n", "", "two"]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for encoder in encoders:
+        assert as_lists(*encoder.encode(pa.array(texts))).to_pylist() == expected
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(chunks, "CACHE_BYTES", 2000)
     library, backtracking = tools(queries.WORD_TOKENIZER)[:2]

@@ -12,12 +12,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gristline.llm import attention, queries, sql
+from gristline.llm import attention, queries, sql, word_baseline
 from gristline.llm.chunks import tokenizer_file
 from gristline.llm.language_model import score_documents
 from gristline.llm.word_baseline import commonest_words, score_words, word_counts
 from tests.llm.corpora import ODD_ROWS, documents, in_order
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, tuples
 
 SHAPE = attention.Shape(width=4, context=2, stride=3, classes=3, own_rows=4)
 END = 6
@@ -69,6 +69,37 @@ def test_gradients_match_finite_differences(network):
             assert gradient[cell] == pytest.approx((loss(name, cell, 1e-5) - loss(name, cell, -1e-5)) / 2e-5, abs=1e-5)
 
 
+def test_levels_hold_the_path_of_every_token_inside_a_text(network):
+    _, lexicon = network
+    ids = np.array([1, 2, 5, 0, END, 3, 4, END])
+    (windows,) = attention.cut_windows(ids, np.array([0, 5, 8]), lexicon, SHAPE)
+    paths, found = windows.paths, {place: [] for place in np.flatnonzero(windows.inside)}
+    for level, places in zip(paths.levels, paths.per_step(paths.order)):
+        for place, fork, sign in zip(places, paths.forks[level], paths.signs[level], strict=True):
+            found[place].append(2 * fork + (sign < 0))
+    whole = np.split(lexicon.paths, lexicon.path_starts[1:-1])
+    assert list(found.values()) == [whole[token].tolist() for token in ids]
+
+
+@pytest.mark.parametrize("width", [1, 3, 8])
+def test_gradients_are_summed_in_double_precision(width):
+    draw = np.random.default_rng(width)
+    rows, values = draw.integers(0, 5, 1000), draw.normal(size=(1000, width)).astype(np.float32)
+    expected = np.array([values[rows == row].sum(axis=0, dtype=float) for row in range(6)], np.float32)
+    np.testing.assert_array_equal(attention._summed(rows, values, 6), expected)
+
+
+@pytest.mark.parametrize("depth", [0, 47, 60])
+def test_a_path_of_unlikely_turns_is_scored_however_long_it_is(depth):
+    shape, ids, offsets = attention.Shape(classes=1), np.array([0]), np.array([0, 1])
+    lexicon = attention.fit_lexicon(3.0 ** np.arange(depth + 1)[:, None], shape)
+    batches = attention.cut_windows(ids, offsets, lexicon, shape)
+    weights = attention.train(attention.initial_weights(shape, lexicon), batches, 0.0)
+    weights["fork"][:, -1] = 15
+    (score,) = attention.log10_probabilities(weights, lexicon, shape, ids, offsets)
+    assert score == pytest.approx(-depth * math.log10(1 + math.exp(15)))
+
+
 def test_the_network_tells_tokens_of_one_class_apart():
     shape, ids = attention.Shape(classes=1), np.append(np.tile(np.arange(END), 100), END)
     lexicon, offsets = attention.fit_lexicon(np.bincount(ids)[:, None].astype(float), shape), np.array([0, len(ids)])
@@ -134,6 +165,15 @@ def test_a_frequent_long_word_stays_out_of_the_shuffle():
     assert copied(max_words=100, max_bytes=len(address) - 1) == set()
 
 
+def test_rare_words_are_sorted_only_if_their_counts_outgrow_a_hash_table(monkeypatch):
+    rows = documents([(1, "a b"), (2, "b c")])
+    hashed = score_words(rows, word_counts(rows), F.col("doc_id"), copied_words=0)
+    monkeypatch.setattr(word_baseline, "TABLE_BYTES", 0)
+    merged = score_words(rows, word_counts(rows), F.col("doc_id"), copied_words=0)
+    assert ["ShuffledHashJoin" in plan_of(scored) for scored in (hashed, merged)] == [True, False]
+    assert tuples(hashed) == [pytest.approx(row) for row in tuples(merged)]
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.language_model_scores(spark, str(tmp_path)).isEmpty()
